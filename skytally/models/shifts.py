@@ -115,39 +115,47 @@ def _with_pieces(differences: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
-def _clearest_steps(pieces: DataFrame, search: ShiftSearch) -> DataFrame:
-    """For each place that has a convincing step left, the `period` of the clearest."""
+def _with_step_tests(pieces: DataFrame) -> DataFrame:
+    """Test each period as the start of a new level within its piece.
+
+    Adds the `step`, its `score` in standard errors, and the months of `room` on its shorter side.
+    """
     in_order = Window.partitionBy(*_PAIR, "own_cut", "their_cut").orderBy("period")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     difference = F.col("difference")
     # Changes from month to month measure the noise without being inflated by the steps sought.
     change = difference - F.lag(difference).over(in_order)
     pieces = pieces.withColumn("noise", change * change / 2)
+    noise = F.greatest(F.avg("noise").over(whole), F.lit(_MIN_NOISE**2))
 
-    before, sum_before = (total(difference).over(earlier_rows(in_order)) for total in (F.count, F.sum))
+    before = F.count(difference).over(earlier_rows(in_order))
+    sum_before = F.sum(difference).over(earlier_rows(in_order))
     after = F.count(difference).over(whole) - before
-    step = (F.sum(difference).over(whole) - sum_before) / after - sum_before / before
-    noise = F.greatest(F.avg("noise").over(whole), F.lit(_MIN_NOISE**2))
-    has_room = F.least(before, after) >= search.min_months_each_side
-    tests = pieces.withColumns(
-        {
-            "step": F.when(has_room, step),
-            "score": F.when(has_room, step / F.sqrt(noise * (1 / before + 1 / after))),
-        }
-    )
+    step = (F.sum(difference).over(whole) - sum_before) / after - F.try_divide(sum_before, before)
+    score = step * F.sqrt(before * after / (before + after) / noise)
+    return pieces.withColumns({"step": step, "score": score, "room": F.least(before, after)})
+
 
-    votes = tests.groupBy(*PLACE, "period").agg(
-        *(F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("step", "score"))
+def _clearest_steps(pieces: DataFrame, search: ShiftSearch) -> DataFrame:
+    """For each place that has a convincing step left, the `period` of the clearest."""
+    has_room = F.col("room") >= search.min_months_each_side
+    votes = (
+        _with_step_tests(pieces)
+        .groupBy(*PLACE, "period")
+        .agg(
+            F.sort_array(F.collect_list(F.when(has_room, F.col("step")))).alias("steps"),
+            F.sort_array(F.collect_list(F.when(has_room, F.col("score")))).alias("scores"),
+            F.abs(F.sum(F.col("score") * F.abs("score"))).alias("fit"),
+        )
     )
-    # The score that more than half of the neighbours reach, in one and the same direction.
+    # Whether there is a step is put to a majority; its date is the one that fits all pairs best.
     lower, upper = middle_of_sorted("scores")
-    evidence = F.greatest(lower, -upper)
     convincing = (
         (F.array_size("scores") >= search.min_neighbours)
-        & (evidence >= search.min_standard_errors)
+        & (F.greatest(lower, -upper) >= search.min_standard_errors)
         & (F.abs(median_of_sorted("steps")) >= search.min_degrees)
     )
-    clearest = F.max_by("period", F.struct(evidence, "period"))
+    clearest = F.max_by("period", F.struct("fit", "period"))
     return votes.where(convincing).groupBy(*PLACE).agg(clearest.alias("period"))
 
 

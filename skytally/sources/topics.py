@@ -120,23 +120,24 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._source_options(EARLIEST))
+        reader = self.spark.read.format(self.connector).options(**self._source_options(EARLIEST))
         return _from_records(reader.load())
 
     def stream(self, start: str = EARLIEST, checkpoint: str | None = None) -> DataFrame:
         _check_start(start)
-        reader = self.spark.readStream.format("kafka").options(**self._source_options(start))
+        reader = self.spark.readStream.format(self.connector).options(**self._source_options(start))
         return _from_records(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
-        _to_records(messages).write.format("kafka").options(**self._sink_options()).save(
-            mode="append"
-        )
+        writer = _to_records(messages).write.format(self.connector)
+        writer.options(**self._sink_options()).mode("append").save()
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        return _to_records(messages).writeStream.format("kafka").options(**self._sink_options())
+        writer = _to_records(messages).writeStream.format(self.connector)
+        return writer.options(**self._sink_options())
 
     def _source_options(self, start: str) -> dict[str, str]:
         subscription = {"subscribe": self.name, "startingOffsets": start, "includeHeaders": "true"}

@@ -19,7 +19,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.read_parquet(str(files)).create_view(name)
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> tuple:
