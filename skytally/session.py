@@ -1,9 +1,13 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session, and the settings that suit the jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Writing a folder per place costs time per file, not per byte, so even few bytes are worth a task.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 # Runtime settings that apply unless spark-submit or the caller has chosen a value.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,8 +25,23 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    chosen = spark.conf.getAll
     for key, value in DEFAULT_SETTINGS.items():
-        if key not in chosen:
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply those of `settings` that the session leaves open.
+
+    A stream that starts in the block keeps them.
+    """
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in open_keys:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

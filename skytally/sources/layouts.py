@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skytally import schemas
 from skytally.functions.json_text import LOSSLESS_WRITING
 from skytally.schemas import INT, LONG, PLACE, TEXT, record
+from skytally.session import SMALL_TASKS, unless_chosen
 
 # File systems allow 255 bytes per path segment; this leaves room for the column name.
 _MAX_FOLDER_BYTES = 240
@@ -48,7 +49,8 @@ class Layout:
     def write(self, rows: DataFrame, path: str) -> None:
         """Add `rows` to the folder, keeping what it holds."""
         writer = self._to_files(rows).write.format(self.format).options(**self._write_options)
-        writer.partitionBy(*self.partitions).mode("append").save(path)
+        with unless_chosen(rows.sparkSession, SMALL_TASKS if self.partitions else {}):
+            writer.partitionBy(*self.partitions).mode("append").save(path)
 
     def sink(self, rows: DataFrame, path: str) -> DataStreamWriter:
         """A writer that adds each row of a stream to the folder exactly once."""

@@ -23,6 +23,10 @@ INPUT_TABLES = {
     "geocode_responses": schemas.GEOCODE_RESPONSE,
 }
 
+_JSON_COLUMNS = {"payload", "body"}
+_JSON_BYTES_WORTH_A_TASK = 64 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps an input table."""
@@ -31,12 +35,27 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a batch."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _spread_for_parsing(spark.read.schema(INPUT_TABLES[name]).parquet(path), path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    path = table_path(data_dir, name)
+    return _spread_for_parsing(stream_parquet(spark, path, INPUT_TABLES[name]), path)
+
+
+def _spread_for_parsing(table: DataFrame, path: str) -> DataFrame:
+    """Deal out a table of JSON text that is too small on disk to give every core a task.
+
+    JSON compresses so well that one split holds seconds of parsing. Large tables are left alone.
+    """
+    if _JSON_COLUMNS.isdisjoint(table.columns):
+        return table
+    spark = table.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, Location(spark, path).size_bytes()
+    tasks = min(cores, size // _JSON_BYTES_WORTH_A_TASK)
+    return table.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else table
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

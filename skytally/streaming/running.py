@@ -1,13 +1,14 @@
 """Starting, watching and stopping streams."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skytally.session import SMALL_TASKS, unless_chosen
 from skytally.sources.files import Location
 from skytally.sources.versioned import VersionedTable
 
@@ -43,7 +44,8 @@ class StreamRun:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer, or resume it from the checkpoint."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _unless_chosen(self.spark, {} if self.state_in_memory else _STATE_ON_DISK):
+        state = {} if self.state_in_memory else _STATE_ON_DISK
+        with unless_chosen(self.spark, SMALL_TASKS | state):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
 
     def fan_out(self, **writers: DataStreamWriter) -> list[StreamingQuery]:
@@ -84,19 +86,6 @@ class StreamRun:
         return self.start(console)
 
 
-@contextmanager
-def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session leaves open for a moment; a starting stream copies them."""
-    open_keys = settings.keys() - spark.conf.getAll.keys() if settings else set()
-    try:
-        for key in open_keys:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
-
-
 class StreamGroup:
     """Streams that stand and fall together: leaving the `with` block stops them all."""
 
