@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column or its name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def computed_once(costly: Column) -> Column:
+    """The same values, for `withColumn`, computed once however many filters test them later.
+
+    Spark copies an expression into each filter that it pushes down, but it pushes no filter on a
+    generated column below its generator.
+    """
+    return F.explode(F.array(costly))

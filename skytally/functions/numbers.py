@@ -61,16 +61,21 @@ def bit_set(small_number: Column) -> Column:
     return F.coalesce(F.bit_or(bit), F.lit(0))
 
 
-def middle_of_sorted(values: ColumnOrName) -> tuple[Column, Column]:
-    """The middle two entries of an array; the same one twice for an odd size."""
-    size = F.array_size(values)
-    return F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1))
+def bit_members(bits: ColumnOrName) -> Column:
+    """The numbers in a `bit_set`, as an ascending array."""
+    return F.filter(F.sequence(F.lit(0), F.lit(30)), lambda number: F.bit_get(bits, number) == 1)
 
 
-def median_of_sorted(values: ColumnOrName) -> Column:
-    """The median of an ascending array; null for an empty one."""
-    lower, upper = middle_of_sorted(values)
-    return (lower + upper) / 2
+def middle_of_sorted(values: ColumnOrName, count: Column | None = None) -> tuple[Column, Column]:
+    """The middle two of an array's entries, or of its first `count`; one twice for an odd count."""
+    count = F.array_size(values) if count is None else count
+    return F.get(values, F.shiftright(count - 1, 1)), F.get(values, F.shiftright(count, 1))
+
+
+def median_of_sorted(values: ColumnOrName, count: Column | None = None) -> Column:
+    """The median of a sorted array's entries, or of its first `count`; null if there are none."""
+    one, other = middle_of_sorted(values, count)
+    return (one + other) / 2
 
 
 def squared_deviations(value: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions import ColumnOrName, as_column
 
 # Alert levels as they appear in messages, from calm to severe.
-LEVEL_0, LEVEL_1, LEVEL_2 = "level_0", "level_1", "level_2"
+LEVELS = LEVEL_0, LEVEL_1, LEVEL_2 = "level_0", "level_1", "level_2"
 
 # Closed ranges outside of which a temperature (°C) or a wind speed is taken for a fault.
 PLAUSIBLE_TEMPERATURE = (-50.0, 60.0)
@@ -64,7 +64,8 @@ def is_climate_alert(
     temperature: float = CLIMATE_ALERT_TEMPERATURE, wind: float = CLIMATE_ALERT_WIND
 ) -> Column:
     """Whether a history row was hot or windy enough for an alert. A missing measure was not."""
-    return F.coalesce((F.col("temp_max") >= temperature) | (F.col("wind_max") >= wind), F.lit(False))
+    is_hot, is_windy = F.col("temp_max") >= temperature, F.col("wind_max") >= wind
+    return F.coalesce(is_hot | is_windy, F.lit(False))
 
 
 def if_plausible(value: ColumnOrName, bounds: tuple[float, float]) -> Column:

@@ -1,7 +1,6 @@
 """The whole batch layer: from saved archive answers to records and the enriched profile."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +12,14 @@ from skytally.operators import profiles
 from skytally.operators.messages import parse_history
 from skytally.schemas import LONG, record
 from skytally.sources import layouts
+from skytally.sources.layouts import Layout
 from skytally.sources.topics import FileTopic, Topic
 from skytally.sources.versioned import VersionedTable, Versions
 
 log = logging.getLogger(__name__)
 
-_PROFILE = replace(layouts.PROFILE, schema=record(schemas.PROFILE, day_rows=LONG))
-_ENRICHED = replace(
-    layouts.ENRICHED_PROFILE, schema=record(schemas.ENRICHED_PROFILE, day_rows=LONG, nb_months=LONG)
-)
+_PROFILE = Layout(record(schemas.PROFILE, day_rows=LONG))
+_ENRICHED = Layout(record(schemas.ENRICHED_PROFILE, day_rows=LONG, nb_months=LONG))
 
 
 class BatchLayer:
@@ -49,42 +47,34 @@ class BatchLayer:
 
         After a failure, call this again with the same `run_id`: finished stages are skipped.
         """
-        stages = (
-            ("publish days", self._days_sent, lambda: self._send_days(answers, geocodes, run_id)),
-            ("land history", self.history.versions, lambda: self._land(run_id)),
-            ("publish records", self._records_sent, lambda: self._send_records(run_id)),
-            ("build profile", self.profile.versions, lambda: self._build_profile(run_id)),
-            ("report incomplete places", self.incomplete.versions, lambda: self._report(run_id)),
-            ("enrich profile", self.enriched.versions, lambda: self._enrich(run_id)),
-        )
-        for name, output, stage in stages:
-            if output.has(run_id):
-                log.info("%s: already done in run %s", name, run_id)
-            else:
-                log.info("%s", name)
-                stage()
 
-    def _send_days(self, answers: DataFrame, geocodes: DataFrame, run_id: str) -> None:
-        with self._days_sent.publishing(label=run_id):
-            publish_archive_days(answers, geocodes, self.history_topic)
-
-    def _land(self, run_id: str) -> None:
-        messages = self.history_topic.read()
-        if self._days_sent.commits()[-1].version > 1:
-            # An earlier run or a failed attempt has sent some of the same messages.
-            messages = messages.select("message_id", "payload").distinct()
-        self.history.replace(parse_history(messages), run_id)
-
-    def _send_records(self, run_id: str) -> None:
-        with self._records_sent.publishing(label=run_id):
-            publish_records(self.history.read(), self.records_topic)
-
-    def _build_profile(self, run_id: str) -> None:
-        self.profile.replace(profiles.seasonal_profile(self.history.read()), run_id)
-
-    def _report(self, run_id: str) -> None:
-        self.incomplete.replace(profiles.incomplete_places(self.profile.read()), run_id)
-
-    def _enrich(self, run_id: str) -> None:
-        profile = profiles.with_month_count(self.profile.read())
-        self.enriched.replace(profiles.enrich_over_days(profile, self.history.read()), run_id)
+        def is_due(stage: str, output: Versions) -> bool:
+            done = output.has(run_id)
+            log.info("run %s, %s: %s", run_id, stage, "already done" if done else "starting")
+            return not done
+
+        if is_due("publish days", self._days_sent):
+            with self._days_sent.publishing(label=run_id):
+                publish_archive_days(answers, geocodes, self.history_topic)
+        if is_due("land history", self.history.versions):
+            self.history.replace(parse_history(self._distinct_messages()), run_id)
+
+        history = self.history.read()
+        if is_due("publish records", self._records_sent):
+            with self._records_sent.publishing(label=run_id):
+                publish_records(history, self.records_topic)
+        if is_due("build profile", self.profile.versions):
+            self.profile.replace(profiles.seasonal_profile(history), run_id)
+
+        profile = self.profile.read()
+        if is_due("report incomplete places", self.incomplete.versions):
+            self.incomplete.replace(profiles.incomplete_places(profile), run_id)
+        if is_due("enrich profile", self.enriched.versions):
+            enriched = profiles.enrich_over_days(profiles.with_month_count(profile), history)
+            self.enriched.replace(enriched, run_id)
+
+    def _distinct_messages(self) -> DataFrame:
+        messages = self.history_topic.read().select("message_id", "payload")
+        # Only an earlier run or a failed attempt can have sent the same messages before.
+        is_first_attempt = self._days_sent.commits()[-1].version == 1
+        return messages if is_first_attempt else messages.distinct()

@@ -1,15 +1,18 @@
 """Storing, validating and enriching the seasonal profile."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from skytally import schemas
 from skytally.operators import profiles
 from skytally.schemas import INT, LONG, PLACE_KEY, record
 from skytally.sources import layouts
-from skytally.sources.layouts import Layout
+from skytally.sources.layouts import Layout, profile_layout
 from skytally.sources.versioned import VersionedTable
 
-INCOMPLETE_PLACES = Layout(record(PLACE_KEY, nb_months=LONG, missing_months=T.ArrayType(INT)), "json")
+INCOMPLETE_PLACES = Layout(
+    record(PLACE_KEY, nb_months=LONG, missing_months=T.ArrayType(INT)), "json"
+)
 
 
 def _replace(rows: DataFrame, path: str, layout: Layout) -> VersionedTable:
@@ -18,9 +21,10 @@ def _replace(rows: DataFrame, path: str, layout: Layout) -> VersionedTable:
     return table
 
 
-def store_profile(history: DataFrame, path: str) -> VersionedTable:
-    """Replace the stored profile with that of `history`."""
-    return _replace(profiles.seasonal_profile(history), path, layouts.PROFILE)
+def store_profile(history: DataFrame, path: str, by_place: bool = True) -> VersionedTable:
+    """Replace the stored profile with that of `history`, as JSON `by_place` or as Parquet."""
+    layout = profile_layout(schemas.PROFILE, by_place)
+    return _replace(profiles.seasonal_profile(history), path, layout)
 
 
 def store_detection_profile(history: DataFrame, path: str) -> VersionedTable:
@@ -33,7 +37,9 @@ def report_incomplete(profile: DataFrame, path: str) -> VersionedTable:
     return _replace(profiles.incomplete_places(profile), path, INCOMPLETE_PLACES)
 
 
-def store_enriched(profile: DataFrame, path: str, history: DataFrame | None = None) -> VersionedTable:
+def store_enriched(
+    profile: DataFrame, path: str, history: DataFrame | None = None, by_place: bool = True
+) -> VersionedTable:
     """Replace the enriched table with the valid rows of `profile` and their dispersion.
 
     With `history` the dispersion is that of the daily values, which the wind rule needs. Without,
@@ -43,4 +49,4 @@ def store_enriched(profile: DataFrame, path: str, history: DataFrame | None = No
         enriched = profiles.enrich_over_profile(profile)
     else:
         enriched = profiles.enrich_over_days(profile, history)
-    return _replace(enriched, path, layouts.ENRICHED_PROFILE)
+    return _replace(enriched, path, profile_layout(schemas.ENRICHED_PROFILE, by_place))

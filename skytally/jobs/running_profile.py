@@ -41,17 +41,19 @@ class RunningProfile:
     def build(self, history: DataFrame) -> None:
         """Start over from a whole history."""
         with self._versions.publishing() as folder:
-            _STATE.write(_sums(history).withColumn("new_rows", F.lit(0).cast(LONG)), f"{folder}/sums")
+            _STATE.write(
+                _sums(history).withColumn("new_rows", F.lit(0).cast(LONG)), f"{folder}/sums"
+            )
 
     def refresh(self, messages: DataFrame) -> None:
         """Fold in the sound history messages that no earlier refresh has applied."""
-        refreshes = [commit for commit in self._versions.current() if not commit.whole]
+        refreshes = self._versions.current()[1:]
         applied = _APPLIED.read_folders(
             self._spark, [f"{self._versions.folder(commit)}/applied" for commit in refreshes]
         )
         unseen = messages.join(applied, "message_id", "left_anti")
         days = screen_history(unseen).where(F.col("reason").isNull())
-        with self._versions.publishing(whole=False) as folder:
+        with self._versions.publishing(since=None) as folder:
             _APPLIED.write(days.select(*_APPLIED.schema.names).distinct(), f"{folder}/applied")
             added = _sums(_APPLIED.read(self._spark, f"{folder}/applied"))
             _STATE.write(_merge(self._stored_sums(), added), f"{folder}/sums")

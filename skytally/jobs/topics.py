@@ -37,7 +37,9 @@ def export_in_order(topics: Mapping[str, DataFrame], path: str) -> DataFrame:
     ranges = label_topics(topics).repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds are sampled, so the numbers are stored before they are used twice.
     numbered = materialize(
-        ranges.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        ranges.withColumns(
+            {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+        )
     )
     sizes = numbered.groupBy("topic", "range").agg(
         F.count("*").alias("size"), F.min("serial").alias("first_serial")
@@ -49,8 +51,9 @@ def export_in_order(topics: Mapping[str, DataFrame], path: str) -> DataFrame:
         numbered.join(F.broadcast(shifts), ["topic", "range"])
         .withColumn("topic_position", F.col("serial") + F.col("shift"))
         .select(*_EXPORT.schema.names)
+        .sortWithinPartitions("topic", "topic_position")
     )
-    positioned.sortWithinPartitions("topic", "topic_position").write.partitionBy("topic").parquet(path)
+    positioned.write.partitionBy("topic").parquet(path)
     return _EXPORT.read(numbered.sparkSession, path)
 
 

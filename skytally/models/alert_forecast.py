@@ -15,7 +15,8 @@ from skytally.functions.weather import (
     CLIMATE_ALERT_WIND,
     is_climate_alert,
 )
-from skytally.models.linear import LinearModel, days_back
+from skytally.models.linear import LinearModel
+from skytally.models.lookback import MONTH, WEEK, days_ago, needed_from, recent_mean, with_day
 from skytally.operators.history import day_extremes
 from skytally.schemas import INT, LONG, PLACE_DAY, PLACE_KEY, PLACE_MONTH, record
 from skytally.sources.files import Location
@@ -60,8 +61,7 @@ class AlertForecaster:
             _MONTH_RATES.write(rates, f"{folder}/rates")
             examples = _with_features(days, _MONTH_RATES.read(self._spark, f"{folder}/rates"))
             estimator = LogisticRegression(regParam=0.001, tol=1e-5)
-            with cached(examples.select(*_FEATURES, F.col("alert").alias("label"))) as examples:
-                model = LinearModel.fit(estimator, examples, _FEATURES, _FALLBACK)
+            model = LinearModel.fit(estimator, examples, _FEATURES, F.col("alert")) or _FALLBACK
             model.save(Location(self._spark, folder) / "weights.json")
 
     def forecast(self, history: DataFrame, since: date) -> DataFrame:
@@ -71,7 +71,7 @@ class AlertForecaster:
         """
         files = Location(self._spark, self._versions.newest_folder())
         log_odds = LinearModel.load(files / "weights.json").score()
-        days = _alert_days(history).where(F.col("obs_date") >= F.date_sub(F.lit(since), 30))
+        days = _alert_days(needed_from(since, history))
         days = _with_features(days, _MONTH_RATES.read(self._spark, (files / "rates").path))
         return days.where(F.col("obs_date") >= since).select(
             *PLACE_DAY,
@@ -80,18 +80,18 @@ class AlertForecaster:
             (1 / (1 + F.exp(-log_odds))).alias("probability"),
         )
 
+    @staticmethod
+    def errors(forecasts: DataFrame) -> DataFrame:
+        """The forecasts' mean squared error (Brier score), beside that of the monthly rate."""
 
-def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """The forecasts' mean squared error (Brier score), beside that of the monthly alert rate."""
+        def brier(forecast: str) -> Column:
+            return F.avg((F.col(forecast) - F.col("alert")) ** 2)
 
-    def brier(forecast: str) -> Column:
-        return F.avg((F.col(forecast) - F.col("alert")) ** 2)
-
-    return forecasts.agg(
-        F.count("*").alias("days"),
-        brier("probability").alias("model_error"),
-        brier("baseline").alias("baseline_error"),
-    )
+        return forecasts.agg(
+            F.count("*").alias("days"),
+            brier("probability").alias("model_error"),
+            brier("baseline").alias("baseline_error"),
+        )
 
 
 def _alert_days(history: DataFrame) -> DataFrame:
@@ -106,24 +106,20 @@ def _with_features(days: DataFrame, rates: DataFrame) -> DataFrame:
     # Margins run from -1, far below the threshold, to 1, far above; spikes cannot stretch them.
     heat = F.tanh((F.col("temp_max") - CLIMATE_ALERT_TEMPERATURE) / _TEMPERATURE_SCALE)
     wind = F.tanh((F.col("wind_max") - CLIMATE_ALERT_WIND) / _WIND_SCALE)
-    margins = days.withColumns(
-        {"day": F.unix_date("obs_date"), "heat": heat, "wind": wind, "nearest": F.greatest(heat, wind)}
+    margins = with_day(days).withColumns(
+        {"heat": heat, "wind": wind, "nearest": F.greatest(heat, wind)}
     )
-
-    def mean(column: str, furthest: int, nearest: int = 1) -> Column:
-        return F.avg(column).over(days_back(furthest, nearest))
-
     # A measure that is not being reported cannot raise an alert.
-    never = F.lit(-1.0)
+    week_heat, week_wind = (F.coalesce(recent_mean(m, WEEK), F.lit(-1.0)) for m in ("heat", "wind"))
     looked_back = margins.withColumns(
         {
-            "recent_rate": mean("alert", 30),
-            "heat_margin": F.coalesce(mean("heat", 1), mean("heat", 7), never),
-            "wind_margin": F.coalesce(mean("wind", 1), mean("wind", 7), never),
-            "nearest_margin": mean("nearest", 1),
-            "week_heat_margin": F.coalesce(mean("heat", 7), never),
-            "week_wind_margin": F.coalesce(mean("wind", 7), never),
-            "margin_before": F.coalesce(mean("nearest", 2, 2), mean("nearest", 1)),
+            "recent_rate": recent_mean("alert", MONTH),
+            "heat_margin": F.coalesce(days_ago("heat", 1), week_heat),
+            "wind_margin": F.coalesce(days_ago("wind", 1), week_wind),
+            "nearest_margin": days_ago("nearest", 1),
+            "week_heat_margin": week_heat,
+            "week_wind_margin": week_wind,
+            "margin_before": F.coalesce(days_ago("nearest", 2), days_ago("nearest", 1)),
         }
     )
     odds = (F.col("alerts") + 1) / (F.col("days") - F.col("alerts") + 1)

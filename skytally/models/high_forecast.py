@@ -1,8 +1,8 @@
 """Forecasting each place's maximum temperature one day ahead.
 
 One regression, shared by all places, predicts the change since yesterday from the recent days and
-from the place's own seasonal curve. A second one without the curve serves the places that lack a
-full year of training days.
+from the place's own seasonal curve. A place that lacks a full year of training days has no curve,
+and leans more on its last month instead.
 """
 
 from datetime import date
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.numbers import clamp
-from skytally.models.linear import LinearModel, days_back
+from skytally.models.linear import LinearModel
+from skytally.models.lookback import MONTH, WEEK, days_ago, needed_from, recent_mean, with_day
 from skytally.operators.climate import CURVE, seasonal_curves_of_highs, seasonal_swing
 from skytally.operators.history import day_highs
 from skytally.schemas import PLACE, PLACE_DAY
@@ -24,8 +25,15 @@ from skytally.sources.versioned import Versions
 # A larger change from one day to the next is more likely a fault than weather, and tends to revert.
 _USUAL_STEP = 6.0
 
-_RECENT = ("last_step", "last_jump", "step_before", "pull_to_week", "pull_to_month")
-_SEASONAL = (*_RECENT, "pull_to_curve")
+_FEATURES = (
+    "last_step",
+    "last_jump",
+    "step_before",
+    "pull_to_week",
+    "pull_to_month",
+    "pull_to_curve",
+    "pull_without_curve",
+)
 # Without training data: go a tenth of the way back to the mean of the last month.
 _FALLBACK = LinearModel(0.0, {"pull_to_month": 0.1})
 
@@ -43,25 +51,19 @@ class HighForecaster:
         """Learn from the days before `until`, and store the result as the newest model."""
         highs = day_highs(history).where(F.col("obs_date") < until)
         with self._versions.publishing() as folder, cached(highs):
-            files = Location(self._spark, folder)
             _CURVES.write(seasonal_curves_of_highs(highs), f"{folder}/curves")
-            examples = _with_features(highs, _CURVES.read(self._spark, f"{folder}/curves")).select(
-                *_SEASONAL, (F.col("temp_max") - F.col("previous_value")).alias("label")
-            )
+            examples = _with_features(highs, _CURVES.read(self._spark, f"{folder}/curves"))
+            change = F.col("temp_max") - F.col("previous_value")
             estimator = LinearRegression(solver="normal", regParam=0.001)
-            with cached(examples):
-                recent = LinearModel.fit(estimator, examples, _RECENT, _FALLBACK)
-                seasonal = LinearModel.fit(estimator, examples.dropna(), _SEASONAL, recent)
-            recent.save(files / "recent.json")
-            seasonal.save(files / "seasonal.json")
+            model = LinearModel.fit(estimator, examples, _FEATURES, change) or _FALLBACK
+            model.save(Location(self._spark, folder) / "weights.json")
 
     def forecast(self, history: DataFrame, since: date) -> DataFrame:
         """The stored model's forecast for each day from `since` on that follows a measured day."""
         files = Location(self._spark, self._versions.newest_folder())
-        recent, seasonal = (LinearModel.load(files / f"{n}.json") for n in ("recent", "seasonal"))
-        highs = day_highs(history).where(F.col("obs_date") >= F.date_sub(F.lit(since), 30))
+        change = LinearModel.load(files / "weights.json").score()
+        highs = day_highs(needed_from(since, history))
         days = _with_features(highs, _CURVES.read(self._spark, (files / "curves").path))
-        change = F.coalesce(seasonal.score(), recent.score())
         return days.where(F.col("obs_date") >= since).select(
             *PLACE_DAY,
             F.col("temp_max").alias("actual"),
@@ -69,51 +71,51 @@ class HighForecaster:
             (F.col("previous_value") + change).alias("predicted"),
         )
 
+    @staticmethod
+    def errors(forecasts: DataFrame) -> DataFrame:
+        """The forecasts' root mean squared error, beside that of just repeating the day before."""
 
-def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """The forecasts' root mean squared error, beside that of just repeating the day before."""
+        def rmse(forecast: str) -> Column:
+            return F.sqrt(F.avg((F.col(forecast) - F.col("actual")) ** 2))
 
-    def rmse(forecast: str) -> Column:
-        return F.sqrt(F.avg((F.col(forecast) - F.col("actual")) ** 2))
-
-    return forecasts.agg(
-        F.count("*").alias("days"),
-        rmse("predicted").alias("model_error"),
-        rmse("previous_value").alias("baseline_error"),
-    )
+        return forecasts.agg(
+            F.count("*").alias("days"),
+            rmse("predicted").alias("model_error"),
+            rmse("previous_value").alias("baseline_error"),
+        )
 
 
 def _with_features(highs: DataFrame, curves: DataFrame) -> DataFrame:
     """The days that follow a measured day, with features that look only at earlier days."""
 
-    def mean_high(furthest: int, nearest: int = 1) -> Column:
-        return F.avg("temp_max").over(days_back(furthest, nearest))
-
-    def step(days_ago: int) -> Column:
-        later, earlier = mean_high(days_ago, days_ago), mean_high(days_ago + 1, days_ago + 1)
-        return F.coalesce(later - earlier, F.lit(0.0))
+    def step(days: int) -> Column:
+        return F.coalesce(days_ago("temp_max", days) - days_ago("temp_max", days + 1), F.lit(0.0))
 
     def usual_part(change: Column) -> Column:
         return clamp(change, -_USUAL_STEP, _USUAL_STEP)
 
-    looked_back = highs.withColumn("day", F.unix_date("obs_date")).withColumns(
+    looked_back = with_day(highs).withColumns(
         {
-            "previous_value": mean_high(1),
+            "previous_value": days_ago("temp_max", 1),
             "last_step": step(1),
             "step_before": step(2),
-            "week": mean_high(7),
-            "month": mean_high(30),
+            "week": recent_mean("temp_max", WEEK),
+            "month": recent_mean("temp_max", MONTH),
         }
     )
     previous, last_step = F.col("previous_value"), F.col("last_step")
+    to_week, to_month = F.col("week") - previous, F.col("month") - previous
+    to_curve = usual_part(F.col("base_temp") + seasonal_swing() - previous)
     # Only a jump that has left the level of the last week is taken for a fault.
-    off_level = previous - F.col("week")
+    jump = F.when(F.abs(to_week) > _USUAL_STEP, last_step - usual_part(last_step)).otherwise(0.0)
     features = {
         "last_step": usual_part(last_step),
-        "last_jump": F.when(F.abs(off_level) > _USUAL_STEP, last_step - usual_part(last_step)).otherwise(0.0),
+        "last_jump": jump,
         "step_before": usual_part(F.col("step_before")),
-        "pull_to_week": usual_part(-off_level),
-        "pull_to_month": F.col("month") - previous,
-        "pull_to_curve": usual_part(F.col("base_temp") + seasonal_swing() - previous),
+        "pull_to_week": usual_part(to_week),
+        "pull_to_month": to_month,
+        "pull_to_curve": F.coalesce(to_curve, F.lit(0.0)),
+        "pull_without_curve": F.when(F.isnull("base_temp"), usual_part(to_month)).otherwise(0.0),
     }
-    return looked_back.where(previous.isNotNull()).join(curves, list(PLACE), "left").withColumns(features)
+    days = looked_back.where(previous.isNotNull())
+    return days.join(curves, list(PLACE), "left").withColumns(features)

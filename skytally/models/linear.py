@@ -1,31 +1,27 @@
 """Linear models that MLlib fits and a plain column expression applies."""
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import Self
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.numbers import total
-from skytally.schemas import PLACE
 from skytally.sources.files import Location
+from skytally.sources.scratch import cached
 
-# With fewer examples than this per feature, a fit is less trustworthy than the fallback.
+# With fewer examples than this per feature, a fit is less trustworthy than a rule of thumb.
 MIN_EXAMPLES_PER_FEATURE = 10
 # A fit's last digits depend on the order in which tasks finish. Rounding makes reruns agree.
 _WEIGHT_DECIMALS = 6
 
 
-def days_back(furthest: int, nearest: int = 1) -> WindowSpec:
-    """A place's rows from `furthest` to `nearest` days before; needs the day's number as `day`."""
-    return Window.partitionBy(*PLACE).orderBy("day").rangeBetween(-furthest, -nearest)
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and one weight per feature column."""
@@ -39,17 +35,17 @@ class LinearModel:
         estimator: LinearRegression | LogisticRegression,
         examples: DataFrame,
         features: Sequence[str],
-        fallback: "LinearModel",
-    ) -> "LinearModel":
-        """Fit to the column `label`; `fallback` is returned if the examples cannot carry a fit."""
-        if examples.count() < MIN_EXAMPLES_PER_FEATURE * len(features):
-            return fallback
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        fitted = estimator.fit(assembler.transform(examples))
-        numbers = [round(float(n), _WEIGHT_DECIMALS) for n in (fitted.intercept, *fitted.coefficients)]
-        if not all(map(math.isfinite, numbers)):
-            return fallback
-        return cls(numbers[0], dict(zip(features, numbers[1:])))
+        label: Column,
+    ) -> Self | None:
+        """Fit `label` to the columns `features`; none if the examples cannot carry a fit."""
+        with cached(examples.select(*features, label.alias("label"))) as labelled:
+            if labelled.count() < MIN_EXAMPLES_PER_FEATURE * len(features):
+                return None
+            vector = array_to_vector(F.array(*features))
+            fitted = estimator.fit(labelled.select(vector.alias("features"), "label"))
+        numbers = np.round([fitted.intercept, *fitted.coefficients], _WEIGHT_DECIMALS)
+        intercept, *weights = numbers.tolist()
+        return cls(intercept, dict(zip(features, weights))) if np.isfinite(numbers).all() else None
 
     def score(self) -> Column:
         """The intercept plus the weighted features."""
@@ -61,6 +57,6 @@ class LinearModel:
         file.create(json.dumps(asdict(self), indent=2))
 
     @classmethod
-    def load(cls, file: Location) -> "LinearModel":
+    def load(cls, file: Location) -> Self:
         """Read a model that `save` wrote."""
         return cls(**json.loads(file.read_text()))

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.numbers import median_of_sorted, middle_of_sorted
-from skytally.operators.places import nearest_neighbours
+from skytally.operators.history import day_highs, highs_by_month, plausible_highs
+from skytally.operators.places import NEIGHBOUR, as_neighbour
 from skytally.operators.profiles import MONTHS
+from skytally.operators.regions import neighbours_highs
 from skytally.operators.sequences import earlier_rows
 from skytally.schemas import PLACE, PLACE_DAY
 from skytally.sources.scratch import materialize, materialize_measured
 
-_NEIGHBOUR = ("neighbour_country", "neighbour_city")
-_PAIR = (*PLACE, *_NEIGHBOUR)
+_PAIR = (*PLACE, *NEIGHBOUR)
 # Monthly differences are never taken to be steadier than half the resolution of a reading.
 _MIN_NOISE = 0.05
 
@@ -37,13 +38,11 @@ class ShiftSearch:
 
 
 def find_shifts(
-    highs: DataFrame, positions: DataFrame, search: ShiftSearch = ShiftSearch()
+    history: DataFrame, positions: DataFrame, search: ShiftSearch = ShiftSearch()
 ) -> DataFrame:
-    """The shifts in `history.day_highs`: from the month `shifted_from` on, `shift` degrees more."""
-    months = materialize(_months(highs))
-    taking_part = positions.join(months.select(*PLACE).distinct(), list(PLACE), "left_semi")
-    pairs = nearest_neighbours(taking_part, search.neighbours)
-    differences = materialize(_monthly_differences(months, pairs, search))
+    """The shifts in the daily highs: from the month `shifted_from` on, `shift` degrees more."""
+    months = materialize(highs_by_month(plausible_highs(history)))
+    differences = materialize(_monthly_differences(months, positions, search))
 
     # A cut is never made twice, so the number of months bounds the passes.
     cuts = differences.select(*PLACE, "period").limit(0)
@@ -55,7 +54,7 @@ def find_shifts(
         cuts = cuts.union(steps)
 
 
-def adjust(highs: DataFrame, shifts: DataFrame) -> DataFrame:
+def adjust(history: DataFrame, shifts: DataFrame) -> DataFrame:
     """Bring each day's high to its place's present level, by adding all later shifts."""
     by_place = shifts.groupBy(*PLACE).agg(
         F.sort_array(F.collect_list(F.struct("shifted_from", "shift"))).alias("shifts")
@@ -63,32 +62,24 @@ def adjust(highs: DataFrame, shifts: DataFrame) -> DataFrame:
     later = F.filter("shifts", lambda shift: shift["shifted_from"] > F.col("obs_date"))
     added_up = F.aggregate(later, F.lit(0.0), lambda so_far, shift: so_far + shift["shift"])
     return (
-        highs.join(by_place, list(PLACE), "left")
+        day_highs(history)
+        .join(by_place, list(PLACE), "left")
         .select(*PLACE_DAY, "temp_max", F.coalesce(added_up, F.lit(0.0)).alias("adjustment"))
         .withColumn("adjusted_temp_max", F.col("temp_max") + F.col("adjustment"))
     )
 
 
-def _months(highs: DataFrame) -> DataFrame:
-    """One row per place and `period` (a month of a year), with its 31 highs as an array."""
-    period = F.year("obs_date") * MONTHS + F.col("month") - 1
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("obs_date"), "temp_max")))
-    months = highs.groupBy(*PLACE, period.alias("period")).agg(by_day.alias("by_day"))
-    days = F.array(*(F.col("by_day")[day] for day in range(1, 32)))
-    return months.select(*PLACE, "period", days.alias("days"))
-
-
-def _as_neighbour(places: DataFrame, **renamed: str) -> DataFrame:
-    return places.withColumnsRenamed({**dict(zip(PLACE, _NEIGHBOUR)), **renamed})
+def _monthly_differences(months: DataFrame, positions: DataFrame, search: ShiftSearch) -> DataFrame:
+    """The median daily `difference` of a pair, less its usual one for the season.
 
-
-def _monthly_differences(months: DataFrame, pairs: DataFrame, search: ShiftSearch) -> DataFrame:
-    """Per pair and period, the median daily `difference`, less the pair's usual seasonal one."""
-    daily = F.zip_with("days", "their_days", lambda own, theirs: own - theirs)
+    There is one row per pair and `period`, which numbers the months through the years.
+    """
+    period = F.col("year") * MONTHS + F.col("month") - 1
+    daily = F.array_compact(F.zip_with("highs", "their_highs", lambda own, theirs: own - theirs))
     both = (
-        pairs.join(months, list(PLACE))
-        .join(_as_neighbour(months, days="their_days"), [*_NEIGHBOUR, "period"])
-        .select(*_PAIR, "period", F.sort_array(F.array_compact(daily)).alias("daily"))
+        neighbours_highs(months, positions, search.neighbours)
+        .join(months, [*PLACE, "year", "month"])
+        .select(*_PAIR, period.alias("period"), F.sort_array(daily).alias("daily"))
     )
     median = F.when(F.array_size("daily") >= search.min_shared_days, median_of_sorted("daily"))
     usual = F.avg("median").over(Window.partitionBy(*_PAIR, F.col("period") % MONTHS))
@@ -106,8 +97,9 @@ def _with_pieces(differences: DataFrame, cuts: DataFrame) -> DataFrame:
     def last_cut(cuts: str) -> Column:
         return F.array_max(F.filter(cuts, lambda cut: cut <= F.col("period")))
 
+    by_neighbour = as_neighbour(by_place).withColumnRenamed("cuts", "their_cuts")
     return (
-        differences.join(_as_neighbour(by_place, cuts="their_cuts"), list(_NEIGHBOUR), "left")
+        differences.join(by_neighbour, list(NEIGHBOUR), "left")
         .join(by_place, list(PLACE), "left")
         .withColumns({"own_cut": last_cut("cuts"), "their_cut": last_cut("their_cuts")})
         .drop("cuts", "their_cuts")
@@ -160,7 +152,7 @@ def _clearest_steps(pieces: DataFrame, search: ShiftSearch) -> DataFrame:
 
 
 def _measure_shifts(pieces: DataFrame, search: ShiftSearch) -> DataFrame:
-    """Size each cut by the median, over the neighbours, of the step between the adjoining pieces."""
+    """Size each cut by the median, over the neighbours, of the step between its two pieces."""
     levels = pieces.groupBy(*_PAIR, "own_cut", "their_cut").agg(
         F.avg("difference").alias("level"), F.min("period").alias("start")
     )

@@ -37,7 +37,9 @@ _MAX_CORRELATION = 0.9
 
 _SEASON = ("cos_weight", "sin_weight")
 _BLOCK_FIGURES = ("temp_mean", "temp_std", "wind_mean", "wind_std", "correlation", "hour_surprise")
-_BLOCK_TABLE = Layout(record(PLACE_KEY, block=INT, **dict.fromkeys(_SEASON + _BLOCK_FIGURES, NUMBER)))
+_BLOCK_TABLE = Layout(
+    record(PLACE_KEY, block=INT, **dict.fromkeys(_SEASON + _BLOCK_FIGURES, NUMBER))
+)
 _SECTOR_TABLE = Layout(record(PLACE_KEY, sector=INT, direction_surprise=NUMBER))
 
 
@@ -55,7 +57,9 @@ class UsualConditions:
         examples = seasons.join(_with_cells(readings).where(sound), "left", salt_by="reading_id")
         cells = materialize(_sums(_within_fences(_with_values(examples))))
         with self._versions.publishing() as folder:
-            _BLOCK_TABLE.write(_blocks(cells).join(seasons.table, list(PLACE), "left"), f"{folder}/blocks")
+            _BLOCK_TABLE.write(
+                _blocks(cells).join(seasons.table, list(PLACE), "left"), f"{folder}/blocks"
+            )
             _SECTOR_TABLE.write(_sectors(cells), f"{folder}/sectors")
 
     def score(self, readings: DataFrame) -> DataFrame:
@@ -82,7 +86,10 @@ class UsualConditions:
             "hour": F.col("hour_surprise"),
         }
         largest = F.greatest(
-            *(F.struct(part.alias("part"), F.lit(cause).alias("cause")) for cause, part in parts.items())
+            *(
+                F.struct(part.alias("part"), F.lit(cause).alias("cause"))
+                for cause, part in parts.items()
+            )
         )
         return standardized.select(
             "reading_id",
@@ -98,7 +105,11 @@ class UsualConditions:
 def _with_cells(readings: DataFrame) -> DataFrame:
     block = (utc_hour("event_time") / _BLOCK_HOURS).cast("int")
     return placed_and_timed(readings).withColumns(
-        {"obs_date": utc_date("event_time"), "block": block, "sector": compass_sector("winddirection")}
+        {
+            "obs_date": utc_date("event_time"),
+            "block": block,
+            "sector": compass_sector("winddirection"),
+        }
     )
 
 
@@ -117,8 +128,13 @@ def _within_fences(examples: DataFrame) -> DataFrame:
     for name, min_spread in _MIN_SPREAD.items():
         quartiles = F.percentile_approx(name, [0.25, 0.75])
         reach = _FENCE_REACH * F.greatest(quartiles[1] - quartiles[0], F.lit(min_spread))
-        fences += [(quartiles[0] - reach).alias(f"{name}_low"), (quartiles[1] + reach).alias(f"{name}_high")]
-    fenced = Lookup(examples.groupBy(*PLACE).agg(*fences), PLACE).join(examples, salt_by="reading_id")
+        fences += [
+            (quartiles[0] - reach).alias(f"{name}_low"),
+            (quartiles[1] + reach).alias(f"{name}_high"),
+        ]
+    fenced = Lookup(examples.groupBy(*PLACE).agg(*fences), PLACE).join(
+        examples, salt_by="reading_id"
+    )
     for name in _MIN_SPREAD:
         fenced = fenced.where(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")))
     return fenced
@@ -149,7 +165,9 @@ def _surprise() -> Column:
 
 
 def _sectors(cells: DataFrame) -> DataFrame:
-    return _totals_by(cells, "sector", COMPASS_SECTORS).withColumn("direction_surprise", _surprise())
+    return _totals_by(cells, "sector", COMPASS_SECTORS).withColumn(
+        "direction_surprise", _surprise()
+    )
 
 
 def _blocks(cells: DataFrame) -> DataFrame:

@@ -28,14 +28,16 @@ def zone_profile_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, Layout(_ZONE_MONTH))
 
 
-def assign_zones(profile: DataFrame, zone_profiles: VersionedTable, zones: int = ZONES) -> DataFrame:
+def assign_zones(
+    profile: DataFrame, zone_profiles: VersionedTable, zones: int = ZONES
+) -> DataFrame:
     """Each place with twelve valid months, its `zone` and its `distance` from the zone's mean.
 
     The zones' means replace the content of `zone_profiles`. A rerun gives the same zones.
     """
     months = F.sort_array(F.collect_list(F.struct("month", *_MEANS))).alias("months")
     places = valid_rows(profile).groupBy(*PLACE).agg(months).where(F.array_size("months") == MONTHS)
-    # Rounding removes the noise of the order of addition, which would change the clustering's start.
+    # Rounding removes the noise of the order of addition, which would change how k-means starts.
     vector = F.transform(
         F.concat(*(f"months.{mean}" for mean in _MEANS)), lambda x: F.round(x, _VECTOR_DECIMALS)
     )
@@ -69,7 +71,8 @@ def _with_zone(places: DataFrame, count: int, zones: int) -> DataFrame:
         F.count("*"),
     )
     if distinct <= zones:
-        known = F.lit(sorted(row["vector"] for row in vectors.collect())).cast("array<array<double>>")
+        few = sorted(row["vector"] for row in vectors.collect())
+        known = F.lit(few).cast("array<array<double>>")
         return places.withColumn("zone", (F.array_position(known, F.col("vector")) - 1).cast("int"))
     model = _best_clustering(vectors.withColumn("features", features), zones)
     return model.transform(places.withColumn("features", features))
@@ -78,7 +81,9 @@ def _with_zone(places: DataFrame, count: int, zones: int) -> DataFrame:
 def _best_clustering(vectors: DataFrame, zones: int) -> KMeansModel:
     complete = []
     for seed in range(_MAX_STARTS):
-        estimator = KMeans(k=zones, seed=seed, maxIter=200, weightCol="places", predictionCol="zone")
+        estimator = KMeans(
+            k=zones, seed=seed, maxIter=200, weightCol="places", predictionCol="zone"
+        )
         model = estimator.fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == zones:
             complete.append(model)

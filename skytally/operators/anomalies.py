@@ -36,6 +36,8 @@ from skytally.schemas import PLACE, PLACE_MONTH
 # The kinds of anomaly in order of precedence, with the column that holds each rule's verdict.
 FLAGS = {"temperature": "temp_anomaly", "wind": "wind_anomaly", "alert": "alert_anomaly"}
 
+_THRESHOLDS = ("temp_delta", "sigmas", "rare")
+
 
 @dataclass(frozen=True)
 class AnomalyRules:
@@ -175,15 +177,16 @@ def threshold_sweep(
     )
     # A count of zero keeps every combination in the report even if no reading was judged.
     nothing = readings.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("readings"))
-    combinations = [
-        F.struct(
-            *(F.lit(float(t)).alias(n) for (_, t), n in zip(steps, ("temp_delta", "sigmas", "rare"))),
-            F.coalesce(
-                *(F.when(F.col(kind) > rung, kind) for (rung, _), kind in zip(steps, FLAGS))
-            ).alias("variable"),
+
+    def combination(rungs: tuple[int, ...]) -> Column:
+        thresholds = (
+            F.lit(float(ladder[rung])).alias(name)
+            for name, ladder, rung in zip(_THRESHOLDS, ladders, rungs)
         )
-        for steps in product(*(list(enumerate(ladder)) for ladder in ladders))
-    ]
+        kinds = (F.when(F.col(kind) > rung, kind) for kind, rung in zip(FLAGS, rungs))
+        return F.struct(*thresholds, F.coalesce(*kinds).alias("variable"))
+
+    combinations = map(combination, product(*(range(len(ladder)) for ladder in ladders)))
     by_kind = (
         F.sum(F.when(F.col("variable") == kind, F.col("readings")).otherwise(0)).alias(
             f"{kind}_anomalies"
@@ -193,13 +196,13 @@ def threshold_sweep(
     return (
         tally.unionByName(nothing, allowMissingColumns=True)
         .select("readings", F.inline(F.array(*combinations)))
-        .groupBy("temp_delta", "sigmas", "rare")
+        .groupBy(*_THRESHOLDS)
         .agg(F.sum("readings").alias("judged"), *by_kind)
     )
 
 
 def backtest(history: DataFrame, rules: AnomalyRules = DEFAULT_RULES) -> DataFrame:
-    """Per place and year, the history rows that a profile of the earlier years would have flagged."""
+    """Per place and year, the history rows that a profile of the earlier years would flag."""
     rows = usable_rows(history)
     baselines = Lookup(profiles.valid_rows(_profile_of_earlier_years(rows)), [*PLACE_MONTH, "year"])
     variable = F.when(rules.temperature("temp_max"), "temperature").when(

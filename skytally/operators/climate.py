@@ -4,6 +4,8 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from skytally.functions.numbers import bit_set, exceeds, sample_deviation
 from skytally.functions.weather import is_climate_alert
 from skytally.operators.history import day_highs, usable_rows, with_departure
 from skytally.operators.profiles import MONTHS
-from skytally.schemas import NUMBER, PLACE, PLACE_KEY, PLACE_MONTH, record
+from skytally.schemas import INT, LONG, NUMBER, PLACE, PLACE_KEY, PLACE_MONTH, record
 
 # Days are counted from the first day of the archive.
 FIRST_DAY = date(2014, 1, 1)
@@ -23,6 +25,9 @@ EULER_GAMMA = 0.5772156649
 HOT_EXCESS = 5.0
 
 CURVE = record(PLACE_KEY, base_temp=NUMBER, cos_weight=NUMBER, sin_weight=NUMBER)
+_NORMAL = record(
+    PLACE_KEY, day_of_year=INT, samples=LONG, normal_temp=NUMBER, squares=NUMBER, temp_p90=NUMBER
+)
 
 
 def day_number() -> Column:
@@ -105,32 +110,40 @@ def heat_waves(history: DataFrame, excess: float = HOT_EXCESS, min_days: int = 3
 def daily_normals(history: DataFrame, reach_days: int = 7) -> DataFrame:
     """Per place and day of the year, statistics of all highs within `reach_days` of that day.
 
-    Days are numbered as in a common year, with 29 February counting as the 28th.
+    Days are numbered as in a common year, with 29 February counting as the 28th. Spark has no
+    window that wraps around the year, so NumPy takes over once a place is down to a row per day.
     """
+
+    def normals(place: tuple[pa.Scalar, ...], days: pa.Table) -> pa.Table:
+        days = days.sort_by("temp_max")
+        reach = np.arange(-reach_days, reach_days + 1)
+        near_day = (days["own_day"].to_numpy()[:, None] - 1 + reach).ravel() % COMMON_YEAR_DAYS + 1
+        # A stable sort lines up the samples one after the other, each still in ascending order.
+        by_day = np.argsort(near_day.astype(np.int16), kind="stable")
+        highs = days["temp_max"].to_numpy().repeat(len(reach))[by_day]
+        day, start, size = np.unique(near_day[by_day], return_index=True, return_counts=True)
+        mean = np.add.reduceat(highs, start) / size
+        return pa.table(
+            {
+                **{name: pa.repeat(value, len(day)) for name, value in zip(PLACE, place)},
+                "day_of_year": day.astype(np.int32),
+                "samples": size,
+                "normal_temp": mean,
+                "squares": np.add.reduceat((highs - mean.repeat(size)) ** 2, start),
+                "temp_p90": highs[start + (9 * size - 1) // 10],
+            }
+        )
+
     day = F.dayofmonth("obs_date")
     day = F.when((F.col("month") == 2) & (day == 29), 28).otherwise(day)
     own_day = F.dayofyear(F.make_date(F.lit(FIRST_DAY.year), "month", day))
-    reach = F.sequence(F.col("own_day") - reach_days, F.col("own_day") + reach_days)
-    # One shuffle by place serves both aggregates, so the copies for nearby days stay in the task.
-    samples = (
+    return (
         day_highs(history)
-        .repartition(*PLACE)
-        .groupBy(*PLACE, own_day.alias("own_day"))
-        .agg(F.collect_list("temp_max").alias("highs"), F.sum("temp_max").alias("sum"))
-        .withColumn("near_day", F.explode(reach))
-        .withColumn("day_of_year", F.pmod(F.col("near_day") - 1, F.lit(COMMON_YEAR_DAYS)) + 1)
-        .groupBy(*PLACE, "day_of_year")
-        .agg(F.sort_array(F.flatten(F.collect_list("highs"))).alias("highs"), F.sum("sum").alias("sum"))
-    )
-    size, mean = F.array_size("highs"), F.col("normal_temp")
-    squares = F.aggregate("highs", F.lit(0.0), lambda so_far, high: so_far + (high - mean) ** 2)
-    return samples.withColumn("normal_temp", F.col("sum") / size).select(
-        *PLACE,
-        "day_of_year",
-        size.cast("bigint").alias("samples"),
-        "normal_temp",
-        sample_deviation(squares, size).alias("temp_std"),
-        F.element_at("highs", F.ceil(9 * size / 10).cast("int")).alias("temp_p90"),
+        .select(*PLACE, own_day.alias("own_day"), "temp_max")
+        .groupBy(*PLACE)
+        .applyInArrow(normals, _NORMAL)
+        .withColumn("squares", sample_deviation("squares", "samples"))
+        .withColumnRenamed("squares", "temp_std")
     )
 
 

@@ -5,22 +5,25 @@ run without another shuffle. A group with very many distinct values is clipped b
 passes instead, until it is finished or small enough.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.numbers import exceeds, sample_deviation
+from skytally.functions.numbers import TOLERANCE, exceeds, sample_deviation
 from skytally.operators.distributions import value_counts
 from skytally.operators.history import usable_rows
 from skytally.operators.lookups import Lookup
-from skytally.schemas import PLACE_MONTH
+from skytally.schemas import INT, LONG, NUMBER, PLACE_MONTH, record
 from skytally.sources.scratch import materialize
 
 MAX_VALUES_IN_MEMORY = 100_000
 
 _RESULT = ("kept", "removed", "rounds", "clipped_mean", "clipped_std")
+_CLIPPED = record(kept=LONG, rounds=INT, mean=NUMBER, deviation=NUMBER)
 
 
 def clipped_profile(
@@ -31,17 +34,19 @@ def clipped_profile(
     Values more than `sigmas` sample deviations from the mean of those still kept are removed,
     again and again, until none is. `rounds` counts the times that something was removed.
     """
+    if sigmas < 1:
+        raise ValueError("clipping at less than one deviation could remove all values")
     keys = [*PLACE_MONTH, "measure"]
     measures = {name: name for name in ("temp_max", "wind_max")}
     counts = value_counts(usable_rows(history), PLACE_MONTH, measures)
-    counts = counts.withColumns({"removed_in": F.lit(None).cast("int")})
+    counts = counts.withColumn("removed_in", F.lit(None).cast("int"))
 
     finished = []
     while True:
         counts = materialize(counts)
         groups = _summarize(counts, keys)
         large = Lookup(groups.where(F.col("values") > max_values_in_memory), keys)
-        if large.table.isEmpty():
+        if not large.size_bytes:
             break
         done, counts = _clip_large_groups_once(counts, large, keys, sigmas)
         finished.append(done)
@@ -99,50 +104,31 @@ def _clip_large_groups_once(
 
 
 def _clip_in_arrays(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    kept = F.collect_list(F.when(_is_kept(), F.struct("value", "copies")))
-    groups = counts.groupBy(*keys).agg(*_progress(), F.sort_array(kept).alias("counts"))
-
-    def state(counts: Column, rounds: Column) -> Column:
-        """The statistics of `counts`, and which of them are `inliers` by these statistics."""
-
-        def describe(kept: Column, mean: Column, deviation: Column) -> Column:
-            inliers = F.filter(counts, lambda c: ~_is_outlier(c["value"], mean, deviation, sigmas))
-            return F.struct(
-                kept.alias("kept"),
-                rounds.alias("rounds"),
-                mean.alias("clipped_mean"),
-                deviation.alias("clipped_std"),
-                F.array_size(counts).alias("values"),
-                inliers.alias("inliers"),
-            )
-
-        return _with_moments(counts, describe)
-
-    def advance(now: Column, _: Column) -> Column:
-        has_outliers = F.array_size(now["inliers"]) < now["values"]
-        return F.when(has_outliers, state(now["inliers"], now["rounds"] + 1)).otherwise(now)
-
-    # Every round removes a distinct value, so one step per value is always enough.
-    final = F.aggregate("counts", state(F.col("counts"), F.col("rounds")), advance)
-    clipped = groups.select(*keys, "size", F.inline(F.array(final)))
-    return clipped.withColumn("removed", F.col("size") - F.col("kept")).select(*keys, *_RESULT)
-
-
-def _with_moments(counts: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
-    """Pass the size, mean and sample deviation of an array of value counts to `use`."""
-
-    def moments(size: Column, mean: Column, squares: Column) -> Column:
-        return F.struct(size.alias("size"), mean.alias("mean"), squares.alias("squares"))
-
-    def add(so_far: Column, count: Column) -> Column:
-        size = so_far["size"] + count["copies"]
-        offset = count["value"] - so_far["mean"]
-        pull = offset * (count["copies"] / size)
-        return moments(size, so_far["mean"] + pull, so_far["squares"] + so_far["size"] * offset * pull)
-
-    return F.aggregate(
-        counts,
-        moments(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0)),
-        add,
-        lambda m: use(m["size"], m["mean"], sample_deviation(m["squares"], m["size"])),
+    """Clip each group to the end. No column expression loops until done, so NumPy does it."""
+
+    @F.arrow_udf(_CLIPPED)
+    def clip(groups: pa.Array) -> pa.Array:
+        group = groups.value_parent_indices().to_numpy()
+        value, copies = (field.to_numpy() for field in groups.flatten().flatten())
+        rounds = np.zeros(len(groups), np.int32)
+        while True:
+            kept = np.bincount(group, copies).astype(np.int64)
+            mean = np.bincount(group, copies / kept[group] * value)
+            offset = value - mean[group]
+            deviation = np.sqrt(np.bincount(group, copies * offset**2) / np.maximum(kept - 1, 1))
+            is_outlier = np.abs(offset) - sigmas * deviation[group] >= TOLERANCE
+            if not is_outlier.any():
+                return pa.StructArray.from_arrays([kept, rounds, mean, deviation], _CLIPPED.names)
+            rounds[np.unique(group[is_outlier])] += 1
+            group, value, copies = (column[~is_outlier] for column in (group, value, copies))
+
+    still_kept = F.collect_list(F.when(_is_kept(), F.struct("value", "copies")))
+    groups = counts.groupBy(*keys).agg(*_progress(), still_kept.alias("counts"))
+    return groups.withColumn("clipped", clip("counts")).select(
+        *keys,
+        "clipped.kept",
+        (F.col("size") - F.col("clipped.kept")).alias("removed"),
+        (F.col("rounds") + F.col("clipped.rounds")).alias("rounds"),
+        F.col("clipped.mean").alias("clipped_mean"),
+        F.when(F.col("clipped.kept") > 1, F.col("clipped.deviation")).alias("clipped_std"),
     )

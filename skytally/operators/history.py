@@ -6,17 +6,20 @@ History may come with `obs_date` as unchecked text, as it is landed, or as a dat
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.numbers import any_true, count_true
+from skytally.functions import computed_once
+from skytally.functions.numbers import any_true, bit_members, bit_set, count_true
 from skytally.functions.places import blank_names_as_null, has_place
 from skytally.functions.times import valid_date
 from skytally.functions.weather import PLAUSIBLE_TEMPERATURE, PLAUSIBLE_WIND
 from skytally.operators.sequences import earlier_rows
 from skytally.schemas import DATE, DAY_MEASURES, PLACE, PLACE_DAY, PLACE_MONTH
 
+_DAYS_OF_A_MONTH = range(1, 32)
+
 
 def _with_calendar(history: DataFrame) -> DataFrame:
     if history.schema["obs_date"].dataType != DATE:
-        history = history.withColumn("obs_date", valid_date("obs_date"))
+        history = history.withColumn("obs_date", computed_once(valid_date("obs_date")))
     return history.withColumns({"year": F.year("obs_date"), "month": F.month("obs_date")})
 
 
@@ -44,13 +47,32 @@ def day_extremes(history: DataFrame) -> DataFrame:
     return usable_rows(history).groupBy(*PLACE_DAY).agg(*extremes())
 
 
+def plausible_highs(history: DataFrame) -> DataFrame:
+    """The usable rows whose `temp_max` is plausible."""
+    return usable_rows(history).where(F.col("temp_max").between(*PLAUSIBLE_TEMPERATURE))
+
+
 def day_highs(history: DataFrame) -> DataFrame:
     """One row per place and day that has a plausible `temp_max`, with the greatest such value."""
-    plausible = usable_rows(history).where(F.col("temp_max").between(*PLAUSIBLE_TEMPERATURE))
-    days = plausible.groupBy(*PLACE_DAY).agg(F.max("temp_max").alias("temp_max"))
+    days = plausible_highs(history).groupBy(*PLACE_DAY).agg(F.max("temp_max").alias("temp_max"))
     return days.withColumn("month", F.month("obs_date"))
 
 
+def highs_by_month(usable: DataFrame) -> DataFrame:
+    """One row per place, year and month with a `temp_max`, and in `highs` each day's greatest.
+
+    The array has 31 entries, null for days without a value. In this form, places are compared day
+    by day with a thirtieth of the rows to shuffle and join.
+    """
+    highs = (F.expr(f"max(if(day = {day}, temp_max, null))") for day in _DAYS_OF_A_MONTH)
+    return (
+        usable.where(F.col("temp_max").isNotNull())
+        .withColumn("day", F.dayofmonth("obs_date"))
+        .groupBy(*PLACE, "year", "month")
+        .agg(F.array(*highs).alias("highs"))
+    )
+
+
 def with_departure(highs: DataFrame) -> DataFrame:
     """Add to day highs their `departure` from the place's mean for the calendar month."""
     norm = F.avg("temp_max").over(Window.partitionBy(*PLACE_MONTH))
@@ -67,7 +89,9 @@ def deduplicate(history: DataFrame) -> DataFrame:
     days = (
         usable_rows(history)
         .groupBy(*PLACE_DAY)
-        .agg(F.max(F.struct(completeness, *DAY_MEASURES)).alias("best"), F.count("*").alias("copies"))
+        .agg(
+            F.max(F.struct(completeness, *DAY_MEASURES)).alias("best"), F.count("*").alias("copies")
+        )
     )
     return days.select(*PLACE_DAY, *(f"best.{name}" for name in DAY_MEASURES), "copies")
 
@@ -112,15 +136,34 @@ def quality_report(history: DataFrame) -> DataFrame:
 
 
 def gaps(history: DataFrame) -> DataFrame:
-    """The runs of days without any measure between each place's first and last day."""
-    days = usable_rows(history).where(has_a_measure()).select(*PLACE_DAY).distinct()
-    previous = F.lag("obs_date").over(Window.partitionBy(*PLACE).orderBy("obs_date"))
-    return days.select(
+    """The runs of days without any measure between each place's first and last day.
+
+    A month's days travel as the bits of one number, and only runs of days are ever sorted.
+    """
+    months = (
+        usable_rows(history)
+        .where(has_a_measure())
+        .groupBy(*PLACE, "year", "month")
+        .agg(bit_set(F.dayofmonth("obs_date") - 1).alias("days"))
+    )
+    days = F.col("days")
+
+    def dates_missing_from(others: Column) -> Column:
+        bits = bit_members(days.bitwiseAND(F.bitwise_not(others)))
+        return F.transform(bits, lambda bit: F.make_date("year", "month", bit + 1))
+
+    bounds = F.arrays_zip(
+        dates_missing_from(F.shiftleft(days, 1)).alias("run_start"),
+        dates_missing_from(F.shiftright(days, 1)).alias("run_end"),
+    )
+    previous = F.lag("run_end").over(Window.partitionBy(*PLACE).orderBy("run_start"))
+    between_runs = months.select(*PLACE, F.inline(bounds)).select(
         *PLACE,
         F.date_add(previous, 1).alias("gap_start"),
-        F.date_sub("obs_date", 1).alias("gap_end"),
-        (F.datediff("obs_date", previous) - 1).alias("missing_days"),
-    ).where(F.col("missing_days") > 0)
+        F.date_sub("run_start", 1).alias("gap_end"),
+        (F.datediff("run_start", previous) - 1).alias("missing_days"),
+    )
+    return between_runs.where(F.col("missing_days") > 0)
 
 
 def interpolate_holes(history: DataFrame, max_days: int = 3) -> DataFrame:

@@ -1,6 +1,5 @@
 """Joining a large, skewed table or a stream with a table that has one row per key."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.numbers import total
 from skytally.schemas import TEXT
+from skytally.session import size_in_bytes
 from skytally.sources.scratch import materialize_measured
 
 SALTS = 16
@@ -18,9 +18,7 @@ _FIELD_BYTES = 8
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -40,19 +38,19 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table, size = materialize_measured(table, F.sum(_row_bytes(table)))
-        self.is_small = size <= broadcast_limit(table.sparkSession)
+        self.table, self.size_bytes = materialize_measured(table, F.sum(_row_bytes(table)))
+        self.is_small = self.size_bytes <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", salt_by: str | None = None) -> DataFrame:
         """Add the lookup's columns to `rows`; `how` is "inner" or "left".
 
         `salt_by` names a well-spread column of `rows`. A shuffled join then deals every key out
         to `SALTS` tasks from the start, at the price of as many copies of the lookup. That pays
-        where a key has hundreds of rows.
+        where a key has hundreds of rows, which it has not in one batch of a stream.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        if salt_by is None:
+        if salt_by is None or rows.isStreaming:
             return rows.join(self.table.hint("merge"), self.keys, how)
         salted = rows.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
         copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -1,11 +1,11 @@
 """From JSON messages to typed rows and back. Everything here works on batches and streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytally import schemas
-from skytally.functions import ColumnOrName, as_column
+from skytally.functions import ColumnOrName, as_column, computed_once
 from skytally.functions.json_text import (
     decimal_number,
     framed_object,
@@ -28,8 +28,7 @@ def with_content(rows: DataFrame, text: str, schema: T.DataType) -> DataFrame:
     `content` is null unless the text is one complete JSON object. A field of another type than the
     declared one is null in it, leaves the other fields alone and sets `mistyped`.
     """
-    # Filters cannot be pushed below a generator, so each text is parsed once, not once per filter.
-    framed = rows.withColumn("frame", F.explode(F.array(parse_framed(text, schema))))
+    framed = rows.withColumn("frame", computed_once(parse_framed(text, schema)))
     frame = F.col("frame")
     parts = {"content": framed_object(frame, text), "mistyped": frame["fault"].isNotNull()}
     return framed.withColumns(parts).drop("frame")
@@ -82,7 +81,7 @@ def _recover_quoted_numbers(parsed: DataFrame) -> DataFrame:
     return reread.withColumns({**numbers, "recovered_fields": recovered}).drop("texts")
 
 
-def _unreadable():
+def _unreadable() -> Column:
     """The start of a `when` chain with the faults that any message can have."""
     is_blank = F.coalesce(F.trim("payload"), F.lit("")) == ""
     return F.when(is_blank, "empty").when(~F.col("is_object"), "not_object")
@@ -128,7 +127,9 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
     repeats_a_name = F.array_size(F.array_distinct(names)) < size
     fields = parsed.select(
-        "topic", "arrived_at", F.inline(F.when(repeats_a_name, last_of_each_name).otherwise(entries))
+        "topic", "arrived_at", F.inline(
+            F.when(repeats_a_name, last_of_each_name).otherwise(entries)
+        )
     )
 
     initial = F.substring("value", 1, 1)
@@ -140,8 +141,8 @@ def field_census(messages: DataFrame) -> DataFrame:
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    field_name = F.substr("key", F.lit(2))
-    return fields.groupBy("topic", field_name.alias("field_name"), json_type.alias("json_type")).agg(
+    field_name = F.substr("key", F.lit(2)).alias("field_name")
+    return fields.groupBy("topic", field_name, json_type.alias("json_type")).agg(
         F.count("*").alias("messages"),
         F.min("arrived_at").alias("first_seen"),
         F.max("arrived_at").alias("last_seen"),

@@ -29,7 +29,7 @@ def quartile_outliers(readings: DataFrame, history: DataFrame, reach: float = 1.
     move it.
     """
     measures = {kind: daily for kind, (daily, _, _) in _FENCES.items()}
-    quartiles = distributions.describe(usable_rows(history), PLACE_MONTH, measures)
+    quartiles = distributions.describe(_history_for(readings, history), PLACE_MONTH, measures)
     fences, checks = [], []
     for kind, (_, live, side) in _FENCES.items():
         lower, upper = F.col(f"{kind}_q25"), F.col(f"{kind}_q75")
@@ -65,6 +65,15 @@ def percentile_ranks(readings: DataFrame, history: DataFrame) -> DataFrame:
     return ranked.select("reading_id", *_RANKS)
 
 
+def _history_for(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """The usable history, less the months without readings if that can be had without a shuffle."""
+    rows = usable_rows(history)
+    if readings.isStreaming:
+        return rows
+    asked = Lookup(with_month(readings).select(*PLACE_MONTH).distinct(), PLACE_MONTH)
+    return asked.join(rows) if asked.is_small else rows
+
+
 def _null_as_nan(column: str) -> Column:
     """Unlike null, NaN equals itself in a join; it also sorts after all numbers."""
     return F.coalesce(column, F.lit(float("nan")))
@@ -78,7 +87,7 @@ def _ranks_of_values(readings: DataFrame, history: DataFrame) -> DataFrame:
         )
 
     counts = (
-        values(usable_rows(history), is_live=False)
+        values(_history_for(readings, history), is_live=False)
         .unionByName(values(readings, is_live=True))
         .groupBy(*PLACE_MONTH, "measure", "value")
         .agg(F.count_if(~F.col("is_live")).alias("copies"), F.bool_or("is_live").alias("is_asked"))

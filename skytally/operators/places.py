@@ -1,7 +1,7 @@
 """Places: where they are, how they are spelled and which ones lie near each other."""
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.places import has_place
@@ -10,6 +10,8 @@ from skytally.operators.nearest import nearest_sites
 from skytally.schemas import COORDINATES, PLACE, TEXT
 from skytally.sources.scratch import materialize
 
+NEIGHBOUR = ("neighbour_country", "neighbour_city")
+
 
 def summarize_lookups(geocodes: DataFrame) -> DataFrame:
     """One row per place with its position, if any, and how often it was looked up.
@@ -55,7 +57,7 @@ def _comparable(name: str) -> Column:
 
 
 def name_variants(rows: DataFrame) -> DataFrame:
-    """Spellings that differ only in case, outer spaces or Unicode form, and the commonest of them."""
+    """Spellings that differ only in case, outer spaces or Unicode form, and the commonest."""
     spellings = rows.where(has_place()).groupBy(*PLACE).agg(F.count("*").alias("row_count"))
     spellings = materialize(spellings.withColumn("folded", F.struct(*map(_comparable, PLACE))))
     groups = spellings.groupBy("folded").agg(
@@ -92,7 +94,10 @@ def nearest_neighbours(
     Places within `beyond_km` are taken for spellings of the same city and passed over.
     """
     places = materialize(positions.select(*PLACE, *COORDINATES))
-    renamed = {name: f"neighbour_{name}" for name in PLACE}
-    sites = places.withColumnsRenamed(renamed)
-    nearest = nearest_sites(places, sites, count, max_km, list(renamed.values()), beyond_km)
+    nearest = nearest_sites(places, as_neighbour(places), count, max_km, NEIGHBOUR, beyond_km)
     return places.join(nearest, list(COORDINATES)).drop(*COORDINATES)
+
+
+def as_neighbour(rows: DataFrame) -> DataFrame:
+    """Rename the place of each row to `neighbour_country` and `neighbour_city`."""
+    return rows.withColumnsRenamed(dict(zip(PLACE, NEIGHBOUR)))

@@ -18,22 +18,24 @@ from skytally.schemas import PLACE, PLACE_MONTH
 MONTHS = 12
 
 
-def profile_means() -> list[Column]:
+def profile_means(is_alert: Column | None = None) -> list[Column]:
     """Aggregates over history rows for the three figures of a profile."""
+    is_alert = is_climate_alert() if is_alert is None else is_alert
     return [
         F.avg("temp_max").alias("avg_temperature"),
         F.avg("wind_max").alias("avg_wind_speed"),
-        F.avg(is_climate_alert().cast("double")).alias("alert_probability"),
+        F.avg(is_alert.cast("double")).alias("alert_probability"),
     ]
 
 
-def seasonal_profile(history: DataFrame) -> DataFrame:
+def seasonal_profile(history: DataFrame, is_alert: Column | None = None) -> DataFrame:
     """The profile per country, city and calendar month, with its number of `day_rows`.
 
-    Nothing is left out: rows without a name or a valid date group under null.
+    Nothing is left out: rows without a name or a valid date group under null. `is_alert` replaces
+    the rule behind `alert_probability`, as in `is_climate_alert(temperature=30)`.
     """
     months = all_rows(history).groupBy(*PLACE_MONTH)
-    return months.agg(*profile_means(), F.count("*").alias("day_rows"))
+    return months.agg(*profile_means(is_alert), F.count("*").alias("day_rows"))
 
 
 def detection_profile(history: DataFrame) -> DataFrame:
@@ -55,9 +57,13 @@ def rejection_reason(
     )
 
 
-def valid_rows(profile: DataFrame) -> DataFrame:
-    """The profile rows with a full key and realistic means."""
-    return profile.where(rejection_reason().isNull())
+def valid_rows(
+    profile: DataFrame,
+    temperature: tuple[float, float] = PLAUSIBLE_TEMPERATURE,
+    wind: tuple[float, float] = PLAUSIBLE_WIND,
+) -> DataFrame:
+    """The profile rows with a full key and with means in the given ranges."""
+    return profile.where(rejection_reason(temperature, wind).isNull())
 
 
 def rejected_rows(profile: DataFrame) -> DataFrame:
@@ -84,6 +90,11 @@ def with_month_count(profile: DataFrame) -> DataFrame:
     return profile.withColumn("nb_months", F.count("month").over(Window.partitionBy(*PLACE)))
 
 
+def complete_places(profile: DataFrame) -> DataFrame:
+    """The profile without the places that lack a month."""
+    return with_month_count(profile).where(F.col("nb_months") == MONTHS).drop("nb_months")
+
+
 def enrich_over_profile(profile: DataFrame) -> DataFrame:
     """The valid profile, with the dispersion of its own means over rows of the same key.
 

@@ -1,11 +1,21 @@
 """Roll-ups and checks of the stored live readings."""
 
+from collections.abc import Mapping
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.numbers import bit_set
+from skytally.functions.numbers import any_true, bit_set, exceeds
 from skytally.functions.places import has_place
-from skytally.functions.times import hour_start, utc_date, utc_hour
+from skytally.functions.times import (
+    DAY_SECONDS,
+    hour_start,
+    seconds_between,
+    time_slot,
+    utc_date,
+    utc_hour,
+)
 from skytally.functions.weather import (
     PLAUSIBLE_TEMPERATURE,
     PLAUSIBLE_WIND,
@@ -18,6 +28,10 @@ from skytally.operators.history import usable_rows
 from skytally.operators.sequences import with_run_numbers
 from skytally.schemas import PLACE, PLACE_DAY
 
+# Weather does not jump by more than this and back again within an hour.
+SPIKE_STEPS = {"temperature": 10.0, "windspeed": 25.0}
+
+_SPIKE_REACH_SECONDS = 30 * 60
 _VALUES = ("temperature", "windspeed")
 
 
@@ -28,7 +42,8 @@ def placed_and_timed(readings: DataFrame) -> DataFrame:
 
 def observations(readings: DataFrame) -> DataFrame:
     """One row per place and event time, with the values of the poll that arrived last."""
-    polls = placed_and_timed(readings).groupBy(*PLACE, "event_time")
+    # This aggregate sorts its input, which is quickest with the most varied key in front.
+    polls = placed_and_timed(readings).groupBy("event_time", "city", "country")
     last = polls.agg(F.max(F.struct(*ARRIVAL, *_VALUES)).alias("last"))
     return last.select(*PLACE, "event_time", *(f"last.{name}" for name in _VALUES))
 
@@ -73,7 +88,7 @@ def stuck_stretches(readings: DataFrame, min_observations: int = 10) -> DataFram
     values = F.struct(*_VALUES)
     in_day = Window.partitionBy(*PLACE, "day").orderBy("event_time")
     series = observations(readings.dropna(subset=_VALUES)).withColumn("day", utc_date("event_time"))
-    at_an_end = F.lag("event_time").over(in_day).isNull() | F.lead("event_time").over(in_day).isNull()
+    at_an_end = F.lag("day").over(in_day).isNull() | F.lead("day").over(in_day).isNull()
     series = series.withColumn("at_an_end", at_an_end)
     pieces = (
         with_run_numbers(series, in_day, continues=values == F.lag(values).over(in_day))
@@ -90,7 +105,8 @@ def stuck_stretches(readings: DataFrame, min_observations: int = 10) -> DataFram
     pieces = pieces.where(F.col("at_an_end") | is_long)
     pieces = pieces.withColumn("inside_day", F.when(~F.col("at_an_end"), F.col("day")))
     in_place = Window.partitionBy(*PLACE, "inside_day").orderBy("stuck_from")
-    goes_on = (values == F.lag(values).over(in_place)) & (F.col("day") > F.lag("day").over(in_place))
+    starts_a_day = F.col("day") > F.lag("day").over(in_place)
+    goes_on = starts_a_day & (values == F.lag(values).over(in_place))
     stretches = (
         with_run_numbers(pieces, in_place, continues=goes_on)
         .groupBy(*PLACE, "inside_day", "run", *_VALUES)
@@ -105,6 +121,43 @@ def stuck_stretches(readings: DataFrame, min_observations: int = 10) -> DataFram
     )
 
 
+def spikes(readings: DataFrame, steps: Mapping[str, float] = SPIKE_STEPS) -> DataFrame:
+    """The observations that stand out, up or down, from both the one before and the one after.
+
+    `steps` gives the least jump for each measure, and both others must be within half an hour.
+    Each day of a place is searched on its own, together with half an hour of the adjoining days.
+    """
+    time, reach = F.col("event_time"), F.lit(timedelta(seconds=_SPIKE_REACH_SECONDS))
+    days = F.sequence(*(time_slot(edge, DAY_SECONDS) for edge in (time - reach, time + reach)))
+    in_day = Window.partitionBy("day", "city", "country").orderBy("event_time")
+    pause = F.greatest(
+        seconds_between(F.lag(time).over(in_day), time),
+        seconds_between(time, F.lead(time).over(in_day)),
+    )
+    triples = (
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.lag(measure).over(in_day).alias("value_before"),
+            F.col(measure).alias("observed_value"),
+            F.lead(measure).over(in_day).alias("value_after"),
+            F.lit(float(step)).alias("step"),
+        )
+        for measure, step in steps.items()
+    )
+    rise, fall = (F.col("observed_value") - F.col(f"value_{side}") for side in ("before", "after"))
+    stands_out = any_true(exceeds(s * rise, "step") & exceeds(s * fall, "step") for s in (1, -1))
+    return (
+        observations(readings)
+        .withColumn("day", F.explode(days))
+        .withColumns({"pause": pause, "triples": F.array(*triples)})
+        .where(F.col("day") == time_slot(time, DAY_SECONDS))
+        .where(F.col("pause") <= _SPIKE_REACH_SECONDS)
+        .select(*PLACE, "event_time", F.inline("triples"))
+        .where(stands_out)
+        .drop("step")
+    )
+
+
 def wind_rose(readings: DataFrame) -> DataFrame:
     """Per place, the readings by compass sector and wind alert level, with their share."""
     petals = (
@@ -118,7 +171,7 @@ def wind_rose(readings: DataFrame) -> DataFrame:
 
 
 def reconcile_with_history(readings: DataFrame, history: DataFrame) -> DataFrame:
-    """The live and the archived maxima per place and day, over the days on which readings arrived."""
+    """The live and the archived maxima per place and day, for the days when readings arrived."""
     span = (utc_date(end("arrived_at")).cast("string") for end in (F.min, F.max))
     first_day, last_day = readings.agg(*span).first()
     # Valid dates sort as text, so this filter suits both forms of history and reaches the scan.

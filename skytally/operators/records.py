@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions import ColumnOrName, as_column
+from skytally.functions.numbers import any_true
 from skytally.functions.places import blank_names_as_null
 from skytally.operators.anomalies import with_month
 from skytally.operators.history import day_extremes, extremes, usable_rows
@@ -39,7 +40,7 @@ class RecordKind:
         return F.min(F.when(value.isNotNull(), entry)).alias(self.name)
 
     def entry(self, *more: Column) -> Column:
-        """A struct of `record_kind`, the daily measure as `record_value`, its `standing` and more."""
+        """A struct of `record_kind`, the measure as `record_value`, its `standing` and more."""
         return F.struct(
             F.lit(self.name).alias("record_kind"),
             F.col(self.daily).alias("record_value"),
@@ -125,15 +126,35 @@ def progression(history: DataFrame) -> DataFrame:
 def top_days(history: DataFrame, count: int = 10) -> DataFrame:
     """Each country's `count` most extreme city days of each kind.
 
-    Spark applies the limit before the shuffle, so a large country sends few rows to its task.
+    The yearly extremes of a country's places are all different days, so the last of their own top
+    list sets a bar that every top day reaches. Only the rows that reach a bar are shuffled.
     """
-    days = day_extremes(history).select(*PLACE_DAY, F.inline(F.array(*(k.entry() for k in KINDS))))
-    ranking = Window.partitionBy("country", "record_kind").orderBy("standing", "obs_date", "city")
+    rows = usable_rows(history)
+    years = rows.groupBy(*PLACE, "year").agg(*extremes())
+    bars = (
+        _top_of_each_country(years, count)
+        .groupBy("country")
+        .pivot("record_kind", [kind.name for kind in KINDS])
+        .agg(F.max(F.when(F.col("list_position") == count, F.col("standing"))))
+    )
+    reaches_a_bar = any_true(
+        kind.standing(kind.daily) <= F.coalesce(kind.name, F.lit(float("inf"))) for kind in KINDS
+    )
+    contenders = Lookup(bars, ["country"]).join(rows, salt_by="obs_date").where(reaches_a_bar)
+    days = contenders.groupBy(*PLACE_DAY).agg(*extremes())
+    return _top_of_each_country(days, count, "obs_date", "city").select(
+        "country", "record_kind", "list_position", "city", "obs_date", "record_value"
+    )
+
+
+def _top_of_each_country(rows: DataFrame, count: int, *tie_break: str) -> DataFrame:
+    """Spark applies the limit before the shuffle, so a large country sends few rows to its task."""
+    ranking = Window.partitionBy("country", "record_kind").orderBy("standing", *tie_break)
     return (
-        days.where(F.col("standing").isNotNull())
+        rows.select("*", F.inline(F.array(*(kind.entry() for kind in KINDS))))
+        .where(F.col("standing").isNotNull())
         .withColumn("list_position", F.row_number().over(ranking))
         .where(F.col("list_position") <= count)
-        .select("country", "record_kind", "list_position", "city", "obs_date", "record_value")
     )
 
 

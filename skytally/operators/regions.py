@@ -1,17 +1,16 @@
 """Comparing and connecting the days of places that lie near each other."""
 
-from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.numbers import exceeds, median_of_sorted
+from skytally.functions.numbers import count_true, exceeds, median_of_sorted
 from skytally.operators.climate import HOT_EXCESS, hot_days
 from skytally.operators.components import connected_components
-from skytally.operators.history import usable_rows
+from skytally.operators.history import highs_by_month, usable_rows
 from skytally.operators.lookups import Lookup
-from skytally.operators.places import nearest_neighbours
+from skytally.operators.places import NEIGHBOUR, as_neighbour, nearest_neighbours
 from skytally.schemas import PLACE, PLACE_DAY
 from skytally.sources.scratch import materialize
 
@@ -20,50 +19,42 @@ _CELL_DAY = (*_CELL, "obs_date")
 _CELLS_AROUND_THE_GLOBE = 360
 
 
-def listeners(neighbours: DataFrame) -> Lookup:
-    """For each place, the places that want its values: itself and those it is a neighbour of."""
-    listener = [F.col(name).alias(f"for_{name}") for name in PLACE]
-    others = neighbours.select(*(F.col(f"neighbour_{n}").alias(n) for n in PLACE), *listener)
-    own = neighbours.select(*PLACE, *listener).distinct()
-    pairs = others.withColumn("is_own", F.lit(False)).union(own.withColumn("is_own", F.lit(True)))
-    return Lookup(pairs, PLACE)
-
-
-def with_values_around(
-    series: DataFrame, audience: Lookup, times: Sequence[str], value: str
-) -> DataFrame:
-    """Each place's `value` with the ascending array `around` of its neighbours' at the same time.
-
-    `series` has one row per place and `times`; `audience` comes from `listeners`.
-    """
-    is_own = F.col("is_own")
-    gathered = (
-        audience.join(series.select(*PLACE, *times, value))
-        .groupBy(*(F.col(f"for_{name}").alias(name) for name in PLACE), *times)
-        .agg(
-            F.max(F.when(is_own, F.col(value))).alias("own"),
-            F.sort_array(F.collect_list(F.when(~is_own, F.col(value)))).alias("around"),
-        )
-    )
-    return gathered.where(F.col("own").isNotNull()).withColumnRenamed("own", value)
-
-
 def neighbour_disagreements(
-    history: DataFrame, positions: DataFrame, max_difference: float = 5.0, min_neighbours: int = 2
+    history: DataFrame,
+    positions: DataFrame,
+    max_difference: float = 5.0,
+    neighbours: int = 5,
+    min_neighbours: int = 2,
 ) -> DataFrame:
-    """The days on which a place's high is far from the median of its five nearest neighbours'."""
-    measured = usable_rows(history).where(F.col("temp_max").isNotNull())
-    taking_part = positions.join(measured.select(*PLACE).distinct(), list(PLACE), "left_semi")
-    days = measured.groupBy(*PLACE_DAY).agg(F.max("temp_max").alias("temp_max"))
-    audience = listeners(nearest_neighbours(taking_part))
-    compared = with_values_around(days, audience, ["obs_date"], "temp_max").select(
-        *PLACE_DAY,
-        "temp_max",
-        median_of_sorted("around").alias("neighbour_median"),
-        F.array_size("around").alias("neighbours"),
+    """The days on which a place's high is far from the median of its nearest neighbours' highs."""
+    months = materialize(highs_by_month(usable_rows(history)))
+    around = (
+        neighbours_highs(months, positions, neighbours)
+        .groupBy(*PLACE, "year", "month")
+        .agg(F.collect_list("their_highs").alias("around"))
+    )
+    days = months.join(around, [*PLACE, "year", "month"]).select(
+        "*", F.posexplode("highs").alias("day", "temp_max")
     )
+    theirs = [F.get(F.get("around", neighbour), "day") for neighbour in range(neighbours)]
+    compared = days.withColumns(
+        {
+            "obs_date": F.make_date("year", "month", F.col("day") + 1),
+            "theirs": F.sort_array(F.array(*theirs), asc=False),
+            "neighbours": count_true(high.isNotNull() for high in theirs),
+        }
+    ).withColumn("neighbour_median", median_of_sorted("theirs", F.col("neighbours")))
     disagrees = exceeds(F.abs(F.col("temp_max") - F.col("neighbour_median")), max_difference)
-    return compared.where((F.col("neighbours") >= min_neighbours) & disagrees)
+    return compared.where((F.col("neighbours") >= min_neighbours) & disagrees).select(
+        *PLACE_DAY, "temp_max", "neighbour_median", "neighbours"
+    )
+
+
+def neighbours_highs(months: DataFrame, positions: DataFrame, count: int) -> DataFrame:
+    """For each place in `highs_by_month`, the months of its nearest others, as `their_highs`."""
+    taking_part = positions.join(months.select(*PLACE).distinct(), list(PLACE), "left_semi")
+    theirs = as_neighbour(months).withColumnRenamed("highs", "their_highs")
+    return nearest_neighbours(taking_part, count).join(theirs, list(NEIGHBOUR))
 
 
 def heat_events(history: DataFrame, positions: DataFrame, excess: float = HOT_EXCESS) -> DataFrame:

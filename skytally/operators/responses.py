@@ -15,7 +15,9 @@ _DAILY_ARRAYS = {
     "wind_max": "windspeed_10m_max",
 }
 _CURRENT_WEATHER = record(temperature=NUMBER, windspeed=NUMBER, winddirection=NUMBER, time=TEXT)
-_DAILY = record(time=T.ArrayType(TEXT), **dict.fromkeys(_DAILY_ARRAYS.values(), T.ArrayType(NUMBER)))
+_DAILY = record(
+    time=T.ArrayType(TEXT), **dict.fromkeys(_DAILY_ARRAYS.values(), T.ArrayType(NUMBER))
+)
 
 # A day's message id is its response's id followed by this many bits of day index.
 _DAY_INDEX_BITS = 20
@@ -41,7 +43,9 @@ def observations_by_coordinate(responses: DataFrame) -> DataFrame:
 
 def observations_by_city(responses: DataFrame, positions: DataFrame) -> DataFrame:
     """The observation in each usable answer for a place in `positions`, at that position."""
-    answered = _with_current_weather(responses).select(*PLACE, "response_id", "fetched_at", "weather")
+    answered = _with_current_weather(responses).select(
+        *PLACE, "response_id", "fetched_at", "weather"
+    )
     lookup = Lookup(positions.select(*PLACE, *COORDINATES), PLACE)
     return lookup.join(answered, salt_by="response_id").select(
         "response_id", "fetched_at", "city", "country", *COORDINATES, "weather.*"

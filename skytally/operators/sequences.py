@@ -1,12 +1,8 @@
-"""Order-dependent work on time series, without giving one task a whole series."""
-
-from collections.abc import Callable, Mapping, Sequence
+"""Building blocks for order-dependent work on time series."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skytally.functions.times import utc_date
-
 
 def earlier_rows(order: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
@@ -14,45 +10,10 @@ def earlier_rows(order: WindowSpec) -> WindowSpec:
 
 
 def with_run_numbers(rows: DataFrame, order: WindowSpec, continues: Column) -> DataFrame:
-    """Add `run`, which counts up at every row for which `continues` is not true."""
-    marked = rows.withColumn("run", F.when(continues, 0).otherwise(1))
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return marked.withColumn("run", F.sum("run").over(so_far))
+    """Add `run`, which counts up at every row for which `continues` is not true.
 
-
-def with_max_before(
-    rows: DataFrame, keys: Sequence[str], time: str, values: Mapping[str, Column]
-) -> DataFrame:
-    """Add, for each of `values`, its greatest value over the key's earlier rows.
-
-    Keys must not be null, and a key has at most one row per `time`.
+    Rows that tie in `order` get the same number.
     """
-    return _scan(rows, keys, time, values, F.asc, F.max, F.greatest)
-
-
-def with_min_after(
-    rows: DataFrame, keys: Sequence[str], time: str, values: Mapping[str, Column]
-) -> DataFrame:
-    """Add, for each of `values`, its least value over the key's later rows."""
-    return _scan(rows, keys, time, values, F.desc, F.min, F.least)
-
-
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    values: Mapping[str, Column],
-    direction: Callable[[str], Column],
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[..., Column],
-) -> DataFrame:
-    """Scan each day of a key on its own, and carry one summary per day across the days."""
-    rows = rows.withColumn("scan_day", utc_date(time))
-    key_day = [*keys, "scan_day"]
-    across_days = earlier_rows(Window.partitionBy(*keys).orderBy(direction("scan_day")))
-    within_day = earlier_rows(Window.partitionBy(*key_day).orderBy(direction(time)))
-
-    days = rows.groupBy(*key_day).agg(*(aggregate(v).alias(name) for name, v in values.items()))
-    carried = days.withColumns({name: aggregate(name).over(across_days) for name in values})
-    scanned = {name: combine(aggregate(v).over(within_day), name) for name, v in values.items()}
-    return rows.join(carried, key_day).withColumns(scanned).drop("scan_day")
+    marked = rows.withColumn("run", F.when(continues, 0).otherwise(1))
+    so_far = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return marked.withColumn("run", F.sum("run").over(so_far))

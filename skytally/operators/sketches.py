@@ -33,7 +33,9 @@ def _value_counts() -> list[Column]:
 def profile_quartiles(history: DataFrame, accuracy: int = QUARTILE_ACCURACY) -> DataFrame:
     """The estimated quartiles of the daily maxima per place and calendar month."""
     shares = {"q25": 0.25, "median": 0.5, "q75": 0.75}
-    quartiles = (q for p, column in _MEASURES.items() for q in _quantiles(column, p, shares, accuracy))
+    quartiles = (
+        q for p, column in _MEASURES.items() for q in _quantiles(column, p, shares, accuracy)
+    )
     return usable_rows(history).groupBy(*PLACE_MONTH).agg(*_value_counts(), *quartiles)
 
 

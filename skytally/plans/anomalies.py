@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally import schemas
 from skytally.jobs.backfill import rebuild_anomalies
 from skytally.jobs.profiles import store_detection_profile
-from skytally.operators import anomalies, outliers, profiles
+from skytally.operators import anomalies, episodes, outliers, profiles
 from skytally.operators.history import usable_rows
 from skytally.plans.replay import replay
 from skytally.sources import layouts
@@ -84,6 +84,11 @@ def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.daily_counts(*_readings_and_profile(spark, data_dir))
 
 
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's anomalies merged into spells, which are few enough to notify someone of."""
+    return episodes.anomaly_episodes(anomalies.detect(*_readings_and_profile(spark, data_dir)))
+
+
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies that 27 combinations of thresholds would raise."""
     return anomalies.threshold_sweep(*_readings_and_profile(spark, data_dir))

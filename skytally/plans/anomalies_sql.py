@@ -126,3 +126,18 @@ SELECT reading_id, avg((temp_max <= temperature)::INT) AS temperature_rank,
 FROM monthly_readings JOIN history USING (country, city, month)
 GROUP BY reading_id
 """
+
+ANOMALY_EPISODES = f"""
+WITH {HISTORY},
+paused AS (
+    SELECT *, coalesce(epoch(event_time - lag(event_time) OVER series) > 1800, true) AS begins
+    FROM {judged()} WHERE variable IS NOT NULL
+    WINDOW series AS (PARTITION BY country, city, variable ORDER BY event_time)
+),
+numbered AS (
+    SELECT *, sum(begins::INT) OVER (PARTITION BY country, city, variable ORDER BY event_time) AS n
+    FROM paused
+)
+SELECT country, city, variable, min(event_time) AS episode_start, max(event_time) AS episode_end,
+       count(*) AS reading_count, max(abs(observed_value - expected_value)) AS peak_deviation
+FROM numbered GROUP BY country, city, variable, n"""

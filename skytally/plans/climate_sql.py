@@ -83,7 +83,8 @@ SELECT y.*, y.avg_temperature - o.avg_temperature AS temp_departure,
        y.avg_wind_speed - o.avg_wind_speed AS wind_departure,
        y.avg_temperature - earlier.avg_temperature AS temp_change
 FROM yearly y JOIN overall o USING (country, city, month)
-LEFT JOIN (SELECT * REPLACE (year + 1 AS year) FROM yearly) earlier USING (country, city, year, month)
+LEFT JOIN (SELECT * REPLACE (year + 1 AS year) FROM yearly) earlier
+    USING (country, city, year, month)
 """
 
 CLIMATE_ROLLUP = f"""
@@ -100,7 +101,9 @@ WITH {HIGHS}
 SELECT country, city, min(obs_date) AS start_date, max(obs_date) AS end_date,
        count(*)::INT AS length_days, max(high) AS peak_temp, avg(excess) AS avg_excess
 FROM (
-    SELECT *, obs_date - (row_number() OVER (PARTITION BY country, city ORDER BY obs_date))::INT AS run
+    SELECT *,
+           obs_date - (row_number() OVER (PARTITION BY country, city ORDER BY obs_date))::INT
+               AS run
     FROM highs WHERE excess > 5 + 1e-9
 )
 GROUP BY country, city, run HAVING count(*) >= 3
@@ -109,7 +112,8 @@ GROUP BY country, city, run HAVING count(*) >= 3
 REGIONAL_HEAT_EVENTS = f"""
 WITH RECURSIVE {HIGHS}, {POSITIONS},
 hot AS MATERIALIZED (
-    SELECT row_number() OVER (ORDER BY obs_date, country, city) AS id, country, city, obs_date, high,
+    SELECT row_number() OVER (ORDER BY obs_date, country, city) AS id,
+           country, city, obs_date, high,
            floor(latitude) AS north, floor(longitude) AS east
     FROM highs JOIN positions USING (country, city) WHERE excess > 5 + 1e-9
 ),
@@ -133,7 +137,8 @@ GROUP BY event
 DAILY_NORMALS = f"""
 WITH {HIGHS},
 numbered AS (
-    SELECT *, dayofyear(replace(strftime(obs_date, '2001-%m-%d'), '02-29', '02-28')::DATE) AS number,
+    SELECT *,
+           dayofyear(replace(strftime(obs_date, '2001-%m-%d'), '02-29', '02-28')::DATE) AS number,
            unnest(range(-7, 8)) AS distance
     FROM highs
 )

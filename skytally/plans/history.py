@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.jobs.history import CorrectedHistory, land
 from skytally.jobs.rollups import store_deduplicated
-from skytally.operators import history
+from skytally.operators import history, repairs
 from skytally.operators.places import place_positions
 from skytally.operators.regions import neighbour_disagreements
 from skytally.plans.replay import replay
@@ -63,3 +63,14 @@ def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a city's high disagrees with the cities around it."""
     positions = place_positions(read_table(spark, data_dir, "geocode_responses"))
     return neighbour_disagreements(read_table(spark, data_dir, "daily_history"), positions)
+
+
+def fahrenheit_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities whose history is evidently in Fahrenheit."""
+    return repairs.fahrenheit_places(read_table(spark, data_dir, "daily_history"))
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one repaired row per city and day, and return them."""
+    repaired = repairs.repair(read_table(spark, data_dir, "daily_history"))
+    return store_deduplicated(repaired, new_workspace(spark, "repaired-history")).read()

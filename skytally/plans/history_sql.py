@@ -109,3 +109,41 @@ JOIN days other ON other.country = other_country AND other.city = other_city
                AND other.obs_date = own.obs_date
 GROUP BY ALL HAVING neighbours >= 2 AND abs(own.temp_max - neighbour_median) > 5 + 1e-9
 """
+
+_FAHRENHEIT = f"""{HISTORY},
+fahrenheit AS (
+    SELECT country, city, avg(too_hot::INT) AS share,
+           min(obs_date) FILTER (too_hot) AS first_date, max(obs_date) FILTER (too_hot) AS last_date
+    FROM (SELECT *, temp_max > 60 AND temp_max <= 140 AS too_hot FROM history)
+    GROUP BY ALL HAVING share >= 0.1 AND last_date - first_date + 1 >= 7
+)"""
+
+FAHRENHEIT_PLACES = f"WITH {_FAHRENHEIT} SELECT * FROM fahrenheit"
+
+REPAIR_HISTORY = f"""
+WITH {_FAHRENHEIT},
+celsius AS (
+    SELECT country, city, obs_date, wind_max AS wind,
+           if(share IS NULL, temp_max, (temp_max - 32) * 5 / 9) AS high,
+           if(share IS NULL, temp_min, (temp_min - 32) * 5 / 9) AS low
+    FROM history LEFT JOIN fahrenheit USING (country, city)
+),
+possible AS (
+    SELECT * REPLACE (
+        if(high BETWEEN -90 AND 60, high, NULL) AS high,
+        if(low BETWEEN -90 AND 60, low, NULL) AS low,
+        if(wind BETWEEN 0 AND 410, wind, NULL) AS wind
+    )
+    FROM celsius
+),
+repaired AS (
+    SELECT country, city, obs_date, if(low > high, low, high) AS temp_max,
+           if(low > high, high, low) AS temp_min, wind AS wind_max
+    FROM possible WHERE coalesce(high, low, wind) IS NOT NULL
+)
+SELECT *, count(*) OVER (PARTITION BY country, city, obs_date) AS copies
+FROM repaired
+QUALIFY row_number() OVER (
+    PARTITION BY country, city, obs_date
+    ORDER BY list_count([temp_max, temp_min, wind_max]) DESC,
+             temp_max DESC NULLS LAST, temp_min DESC NULLS LAST, wind_max DESC NULLS LAST) = 1"""

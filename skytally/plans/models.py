@@ -1,13 +1,15 @@
 """Training the models and applying the stored copies."""
 
+import json
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.models import alert_forecast, high_forecast, shifts, zones
+from skytally.models import shifts, zones
+from skytally.models.alert_forecast import AlertForecaster
+from skytally.models.high_forecast import HighForecaster
 from skytally.models.usual_conditions import UsualConditions
-from skytally.operators.history import day_highs
 from skytally.operators.places import place_positions
 from skytally.operators.profiles import seasonal_profile
 from skytally.sources.files import Location
@@ -20,38 +22,36 @@ log = logging.getLogger(__name__)
 HELD_OUT_FROM = date(2024, 1, 1)
 
 
-def _report_errors(errors: DataFrame, workspace: str) -> None:
-    report = errors.selectExpr("to_json(struct(*))").first()[0]
-    (Location(errors.sparkSession, workspace) / "held_out_errors.json").create(report)
+def _held_out_forecasts(
+    spark: SparkSession, data_dir: str, forecaster: type[HighForecaster | AlertForecaster]
+) -> DataFrame:
+    """Train and store a model, forecast from the stored copy, and report the errors beside it."""
+    history = read_table(spark, data_dir, "daily_history")
+    workspace = new_workspace(spark, "forecast")
+    model = forecaster(spark, f"{workspace}/model")
+    model.train(history, until=HELD_OUT_FROM)
+    forecasts = materialize(model.forecast(history, since=HELD_OUT_FROM))
+    report = json.dumps(model.errors(forecasts).first().asDict())
+    (Location(spark, workspace) / "held_out_errors.json").create(report)
     log.info("held-out errors: %s", report)
+    return forecasts
 
 
 def forecast_next_day_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-ahead forecasts of each city's high on the held-out dates."""
-    history = read_table(spark, data_dir, "daily_history")
-    workspace = new_workspace(spark, "high-forecast")
-    model = high_forecast.HighForecaster(spark, f"{workspace}/model")
-    model.train(history, until=HELD_OUT_FROM)
-    forecasts = materialize(model.forecast(history, since=HELD_OUT_FROM))
-    _report_errors(high_forecast.forecast_errors(forecasts), workspace)
-    return forecasts
+    return _held_out_forecasts(spark, data_dir, HighForecaster)
 
 
 def forecast_alert_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-ahead chances of a climate alert on the held-out dates."""
-    history = read_table(spark, data_dir, "daily_history")
-    workspace = new_workspace(spark, "alert-forecast")
-    model = alert_forecast.AlertForecaster(spark, f"{workspace}/model")
-    model.train(history, until=HELD_OUT_FROM)
-    forecasts = materialize(model.forecast(history, since=HELD_OUT_FROM))
-    _report_errors(alert_forecast.forecast_errors(forecasts), workspace)
-    return forecasts
+    return _held_out_forecasts(spark, data_dir, AlertForecaster)
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities grouped into five climate zones."""
     profile = seasonal_profile(read_table(spark, data_dir, "daily_history"))
-    return zones.assign_zones(profile, zones.zone_profile_table(spark, new_workspace(spark, "zones")))
+    means = zones.zone_profile_table(spark, new_workspace(spark, "zones"))
+    return zones.assign_zones(profile, means)
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +65,10 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and by how much each city's highs shifted against its neighbours'."""
     positions = place_positions(read_table(spark, data_dir, "geocode_responses"))
-    return shifts.find_shifts(day_highs(read_table(spark, data_dir, "daily_history")), positions)
+    return shifts.find_shifts(read_table(spark, data_dir, "daily_history"), positions)
 
 
 def homogenize_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily highs, adjusted for the shifts in its history."""
-    highs = day_highs(read_table(spark, data_dir, "daily_history"))
-    return shifts.adjust(highs, temperature_shifts(spark, data_dir))
+    history = read_table(spark, data_dir, "daily_history")
+    return shifts.adjust(history, temperature_shifts(spark, data_dir))

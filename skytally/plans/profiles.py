@@ -32,7 +32,7 @@ def enriched_profile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid profile with the dispersion and exact quartiles of the daily values."""
     history = _history(spark, data_dir)
     path = new_workspace(spark, "enriched-profile")
-    return store_enriched(profiles.seasonal_profile(history), path, history).read()
+    return store_enriched(profiles.seasonal_profile(history), path, history, by_place=False).read()
 
 
 def incomplete_cities(spark: SparkSession, data_dir: str) -> DataFrame:

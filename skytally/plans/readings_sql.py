@@ -80,3 +80,24 @@ FROM live FULL JOIN archived USING (country, city, obs_date)
 WHERE obs_date BETWEEN (SELECT min(arrived_at)::DATE FROM readings)
                    AND (SELECT max(arrived_at)::DATE FROM readings)
 """
+
+READING_SPIKES = f"""
+WITH observations AS (
+    SELECT * FROM readings WHERE {HAS_PLACE} AND event_time IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY country, city, event_time ORDER BY arrived_at DESC, reading_id DESC) = 1
+),
+measures AS (
+    SELECT country, city, event_time, 'temperature' AS measure, temperature AS value, 10 AS step
+    FROM observations
+    UNION ALL
+    SELECT country, city, event_time, 'windspeed', windspeed, 25 FROM observations
+)
+SELECT country, city, event_time, measure, lag(value) OVER series AS value_before,
+       value AS observed_value, lead(value) OVER series AS value_after
+FROM measures
+WINDOW series AS (PARTITION BY country, city, measure ORDER BY event_time)
+QUALIFY epoch(event_time - lag(event_time) OVER series) <= 1800
+    AND epoch(lead(event_time) OVER series - event_time) <= 1800
+    AND abs(value - value_before) > step + 1e-9 AND abs(value - value_after) > step + 1e-9
+    AND (value > value_before) = (value > value_after)"""

@@ -4,13 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.session import executor_memory
 from skytally.sources.files import Location
 from skytally.sources.scratch import new_workspace
 from skytally.sources.tables import stream_table, table_path
 from skytally.streaming.running import StreamRun
 
-# Up to this size on disk, even the state of five windows per row fits in memory.
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
+# State stays on the heap only if that is this many times larger than the table is on disk.
+# Five windows per reading take about a hundred times the reading's compressed size.
+_HEAP_PER_TABLE_BYTE = 512
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,7 @@ class Replay:
 def replay(spark: SparkSession, data_dir: str, table: str, purpose: str) -> Replay:
     """Prepare the replay of an input table."""
     workspace = new_workspace(spark, purpose)
-    is_small = Location(spark, table_path(data_dir, table)).size_bytes() <= SMALL_TABLE_BYTES
-    run = StreamRun(spark, f"{workspace}/checkpoint", state_in_memory=is_small)
+    table_bytes = Location(spark, table_path(data_dir, table)).size_bytes()
+    fits = table_bytes * _HEAP_PER_TABLE_BYTE <= executor_memory(spark)
+    run = StreamRun(spark, f"{workspace}/checkpoint", state_in_memory=fits)
     return Replay(stream_table(spark, data_dir, table), run, f"{workspace}/output")

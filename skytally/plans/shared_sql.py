@@ -13,7 +13,8 @@ REALISTIC_TEMPERATURE = "avg_temperature BETWEEN -50 - 1e-9 AND 60 + 1e-9"
 REALISTIC_WIND = "avg_wind_speed BETWEEN -1e-9 AND 60 + 1e-9"
 REALISTIC = f"{REALISTIC_TEMPERATURE} AND {REALISTIC_WIND}"
 WIND_LEVEL = """
-    CASE WHEN windspeed < 10 THEN 'level_0' WHEN windspeed <= 20 THEN 'level_1' ELSE 'level_2' END"""
+    CASE WHEN windspeed < 10 THEN 'level_0' WHEN windspeed <= 20 THEN 'level_1'
+         ELSE 'level_2' END"""
 HEAT_LEVEL = """
     CASE WHEN temperature < 25 THEN 'level_0' WHEN temperature <= 35 THEN 'level_1'
          ELSE 'level_2' END"""

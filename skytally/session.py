@@ -1,12 +1,18 @@
 """The Spark session, and the settings that suit the jobs."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Writing a folder per place costs time per file, not per byte, so even few bytes are worth a task.
-SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# For writing a folder per place.
+FOLDER_WRITING = {
+    # The time goes into creating files, so even few bytes are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # A hot folder is split at this size, which grows some ninefold when it is written as JSON.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 # Runtime settings that apply unless spark-submit or the caller has chosen a value.
 DEFAULT_SETTINGS = {
@@ -14,6 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split a hot join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row of weather compresses to a few bytes, so a megabyte is a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -31,6 +40,30 @@ def build_session(
     return spark
 
 
+def size_in_bytes(setting: str, default_unit: str = "") -> int:
+    """The number of bytes that a setting such as "64m" stands for."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?b?)", setting.strip().lower()).groups()
+    prefix = (unit or default_unit).removesuffix("b")
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(prefix)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all tasks in its own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def executor_memory(spark: SparkSession) -> int:
+    """The heap, in bytes, of a process that runs tasks."""
+    key = "spark.driver.memory" if is_local(spark) else "spark.executor.memory"
+    return size_in_bytes(spark.sparkContext.getConf().get(key, "1g"), default_unit="m")
+
+
+def bundled_listing(spark: SparkSession) -> dict[str, str]:
+    """The setting that lists many folders with two tasks per core instead of one per folder."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 @contextmanager
 def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within a block, apply those of `settings` that the session leaves open.

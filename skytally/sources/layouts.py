@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from skytally import schemas
 from skytally.functions.json_text import LOSSLESS_WRITING
 from skytally.schemas import INT, LONG, PLACE, TEXT, record
-from skytally.session import SMALL_TASKS, unless_chosen
+from skytally.session import FOLDER_WRITING, bundled_listing, unless_chosen
+from skytally.sources.files import Location
 
 # File systems allow 255 bytes per path segment; this leaves room for the column name.
 _MAX_FOLDER_BYTES = 240
@@ -48,8 +49,10 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Add `rows` to the folder, keeping what it holds."""
+        if (Location(rows.sparkSession, path) / "_spark_metadata").exists():
+            raise ValueError(f"{path} is filled by a stream; its readers would miss a batch")
         writer = self._to_files(rows).write.format(self.format).options(**self._write_options)
-        with unless_chosen(rows.sparkSession, SMALL_TASKS if self.partitions else {}):
+        with unless_chosen(rows.sparkSession, FOLDER_WRITING if self.partitions else {}):
             writer.partitionBy(*self.partitions).mode("append").save(path)
 
     def sink(self, rows: DataFrame, path: str) -> DataStreamWriter:
@@ -68,10 +71,11 @@ class Layout:
 
         `only` picks partition values, as in `{"country": "Chile"}`; other folders are not opened.
         """
-        if parts is None:
-            rows = self._reader(spark).load(path)
-        else:
-            rows = self._reader(spark).option("basePath", path).load(list(parts))
+        with unless_chosen(spark, bundled_listing(spark)):
+            if parts is None:
+                rows = self._reader(spark).load(path)
+            else:
+                rows = self._reader(spark).option("basePath", path).load(list(parts))
         for name, value in (only or {}).items():
             wanted = _folder_name(F.lit(value)) if name in self._spelled_out else value
             rows = rows.where(F.col(name) == wanted)
@@ -133,7 +137,13 @@ LANDED_MESSAGES = Layout(
     record(record(message_id=LONG), schemas.DAY), "json", PLACE, stored_as={"obs_date": "date"}
 )
 DAYS = Layout(schemas.DAY)
-PROFILE = Layout(schemas.PROFILE, "json", PLACE)
-ENRICHED_PROFILE = Layout(schemas.ENRICHED_PROFILE, "json", PLACE)
 DETECTION_PROFILE = Layout(schemas.DETECTION_PROFILE)
 QUARANTINE = Layout(record(message_id=LONG, reason=TEXT, payload=TEXT))
+
+
+def profile_layout(schema: T.StructType, by_place: bool) -> Layout:
+    """A profile as JSON in a folder per place, which is easy to browse, or else as plain Parquet.
+
+    A place has only twelve rows, so with many places Parquet is far quicker to write and to read.
+    """
+    return Layout(schema, "json", PLACE) if by_place else Layout(schema)

@@ -1,7 +1,6 @@
 """The input tables, and readers for stored history and profiles."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,9 +70,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
     """The means of any stored profile, and `wind_std`, which is null unless it was enriched."""
     by_place, versioned = _inspect(spark, path)
-    layout = layouts.DETECTION_PROFILE
-    if by_place:
-        layout = replace(layouts.PROFILE, schema=layout.schema)
+    layout = layouts.profile_layout(schemas.DETECTION_PROFILE, by_place)
     return _read(spark, path, layout, versioned)
 
 

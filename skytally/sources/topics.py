@@ -6,6 +6,7 @@ Either kind hands over messages as rows of `message_id`, `arrived_at` and `paylo
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +42,17 @@ class Topic(Protocol):
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port,host:port/name`, or else in the folder `address`."""
+    """The topic at `kafka://host:port,host:port/name`, or else in the folder `address`.
+
+    Options for the Kafka connector may follow the name, as in `?maxOffsetsPerTrigger=1000000`.
+    """
     if not address.startswith(_KAFKA_SCHEME):
         return FileTopic(spark, address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    topic, _, options = address.removeprefix(_KAFKA_SCHEME).partition("?")
+    servers, _, name = topic.partition("/")
     if not servers or not name:
-        raise ValueError(f"expected {_KAFKA_SCHEME}servers/topic, got {address}")
-    return KafkaTopic(spark, servers, name)
+        raise ValueError(f"expected {_KAFKA_SCHEME}servers/topic, got {_KAFKA_SCHEME}{topic}")
+    return KafkaTopic(spark, servers, name, dict(parse_qsl(options)))
 
 
 def stream_parquet(
@@ -95,8 +100,6 @@ class FileTopic:
         return messages.where(written > F.timestamp_micros(F.lit(int(skipped_until))))
 
     def publish(self, messages: DataFrame) -> None:
-        if (Location(self.spark, self.path) / "_spark_metadata").exists():
-            raise ValueError(f"{self.path} is filled by a stream; readers would miss a batch")
         _MESSAGES.write(messages, self.path)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:

@@ -4,7 +4,7 @@ Overwriting a folder in place breaks the queries that are reading it and, if the
 the table. Here every write goes to a new subfolder, and an empty marker file publishes it:
 
     profile/version=7/...
-    profile/_commits/7.whole.<label>
+    profile/_commits/7_<first version that it replaces>_<label>
 
 Readers ignore subfolders without a marker. A table has one writer at a time.
 """
@@ -12,6 +12,7 @@ Readers ignore subfolders without a marker. A table has one writer at a time.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,30 +25,39 @@ from skytally.sources.layouts import Layout
 VERSION = "version"
 _MARKERS = "_commits"
 
-# A stream looks at consolidating after this many updates, and leaves this many whole versions
-# in place for readers that are still at work on them.
+# A stream merges versions once its table consists of this many, and leaves this many of the
+# table's latest states in place for readers that are still at work on them.
 TIDY_EVERY = 32
-KEPT_VERSIONS = 10
+KEPT_VERSIONS = 30
 
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One published write. If it is `whole`, it makes all earlier ones obsolete."""
+    """One published write. It takes the place of all earlier ones from the version `since` on."""
 
     version: int
-    whole: bool
+    since: int
     label: str
 
     @classmethod
-    def from_marker(cls, name: str) -> "Commit":
+    def from_marker(cls, name: str) -> Self:
         """The commit that a marker file stands for."""
-        version, kind, label = name.split(".", 2)
-        return cls(int(version), kind == "whole", unquote(label))
+        version, since, label = name.split("_", 2)
+        return cls(int(version), int(since), unquote(label))
 
     @property
     def marker(self) -> str:
         """The name of the commit's marker file."""
-        return f"{self.version}.{'whole' if self.whole else 'part'}.{quote(self.label, safe='')}"
+        return f"{self.version}_{self.since}_{quote(self.label, safe='')}"
+
+
+def _in_force(commits: Sequence[Commit]) -> list[Commit]:
+    """Those of `commits` that no later one of them has taken the place of."""
+    kept: list[Commit] = []
+    for commit in reversed(commits):
+        if not kept or commit.version < kept[-1].since:
+            kept.append(commit)
+    return kept[::-1]
 
 
 class Versions:
@@ -55,17 +65,21 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self._root = Location(spark, path)
-        self._own: list[Commit] = []
+        self._own: set[Commit] = set()
 
     def commits(self) -> list[Commit]:
         """All published writes, oldest first."""
         return sorted(map(Commit.from_marker, (self._root / _MARKERS).names()))
 
     def current(self) -> list[Commit]:
-        """The commits that make up the content now: the last whole one and all after it."""
+        """The commits that make up the content now, oldest first."""
+        return _in_force(self.commits())
+
+    def obsolete(self, keep: int = 1) -> list[Commit]:
+        """The commits that none of the content's last `keep` states needs."""
         commits = self.commits()
-        since = max((commit.version for commit in commits if commit.whole), default=0)
-        return [commit for commit in commits if commit.version >= since]
+        oldest_state = commits[: max(0, len(commits) - keep + 1)]
+        return sorted(set(oldest_state) - set(_in_force(oldest_state)))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was published."""
@@ -75,6 +89,10 @@ class Versions:
         """The subfolder that holds a commit's files."""
         return (self._root / f"{VERSION}={commit.version}").path
 
+    def marker_file(self, commit: Commit) -> Location:
+        """The file that publishes a commit."""
+        return self._root / _MARKERS / commit.marker
+
     def newest_folder(self) -> str:
         """The subfolder of the last published write."""
         commits = self.commits()
@@ -83,27 +101,29 @@ class Versions:
         return self.folder(commits[-1])
 
     @contextmanager
-    def publishing(self, whole: bool = True, label: str = "") -> Iterator[str]:
-        """Yield a new subfolder to fill, and publish it if the block ends without an error."""
+    def publishing(self, since: int | None = 0, label: str = "") -> Iterator[str]:
+        """Yield a new subfolder to fill, and publish it if the block ends without an error.
+
+        It takes the place of the versions from `since` on: by default of all, with None of none.
+        """
         taken = [name for name in self._root.names() if name.startswith(f"{VERSION}=")]
         version = 1 + max((int(name.partition("=")[2]) for name in taken), default=0)
-        commit = Commit(version, whole, label)
+        commit = Commit(version, version if since is None else since, label)
         Location(self._root.spark, self.folder(commit)).make_folder()
         yield self.folder(commit)
-        (self._root / _MARKERS / commit.marker).create()
-        self._own.append(commit)
+        self.marker_file(commit).create()
+        self._own.add(commit)
 
     def discard_own_obsolete(self, keep: int) -> None:
-        """Delete what this object itself wrote before its last `keep` whole commits.
+        """Delete the `obsolete` versions that this object itself wrote.
 
         A stream that replaces a table in every batch would otherwise fill the disk. Versions from
         other runs are never touched.
         """
-        wholes = [commit for commit in self._own if commit.whole]
-        while len(wholes) >= keep and self._own[0] < wholes[-keep]:
-            commit = self._own.pop(0)
-            (self._root / _MARKERS / commit.marker).remove()
+        for commit in sorted(self._own.intersection(self.obsolete(keep))):
+            self.marker_file(commit).remove()
             Location(self._root.spark, self.folder(commit)).remove()
+            self._own.remove(commit)
 
 
 class VersionedTable:
@@ -122,11 +142,11 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole content of the table."""
-        self._write(rows, True, label)
+        self._write(rows, 0, label)
 
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows`. In a table with keys they must hold each key at most once."""
-        self._write(rows, False, label)
+        self._write(rows, None, label)
 
     def consolidate(self) -> None:
         """Rewrite the content as one version, which is the quickest to read."""
@@ -135,14 +155,15 @@ class VersionedTable:
     def tidy(self) -> None:
         """Keep a table that a stream updates in every batch quick to read.
 
-        It is consolidated only once the updates outweigh the rest, which keeps the rewriting
-        proportional to what was added.
+        A version is merged with all later ones once they outweigh it. So the number of versions
+        stays bounded, and a row is rewritten only a logarithmic number of times.
         """
         commits = self.versions.current()
-        if commits and len(commits) % TIDY_EVERY == 0:
-            bulk, *updates = (Location(self.spark, self.versions.folder(c)) for c in commits)
-            if sum(update.size_bytes() for update in updates) >= bulk.size_bytes():
-                self.consolidate()
+        if len(commits) >= TIDY_EVERY:
+            sizes = [Location(self.spark, self.versions.folder(c)).size_bytes() for c in commits]
+            outweighed = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+            merged = commits[next(outweighed, -2) :]
+            self._write(self._content_of(merged), merged[0].since, label="")
         self.versions.discard_own_obsolete(KEPT_VERSIONS)
 
     def read(self) -> DataFrame:
@@ -151,7 +172,16 @@ class VersionedTable:
 
     def read_with_version(self) -> DataFrame:
         """The content of the table, with the `version` that wrote each row."""
-        commits = self.versions.current()
+        return self._content_of(self.versions.current())
+
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that the given commits wrote, each with its `version`."""
+        layout = replace(self.layout, schema=record(self.layout.schema, **{VERSION: INT}))
+        if not commits:
+            return layout.empty(self.spark)
+        return layout.read(self.spark, self.path, [self.versions.folder(c) for c in commits])
+
+    def _content_of(self, commits: Sequence[Commit]) -> DataFrame:
         if len(commits) < 2 or not self.keys:
             return self.read_commits(commits)
         # The bulk of the table is only probed with the updated keys, never grouped.
@@ -164,15 +194,8 @@ class VersionedTable:
             updates = ranked.where(F.col("age") == 1).drop("age")
         return untouched.unionByName(updates)
 
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given commits wrote, each with its `version`."""
-        layout = replace(self.layout, schema=record(self.layout.schema, **{VERSION: INT}))
-        if not commits:
-            return layout.empty(self.spark)
-        return layout.read(self.spark, self.path, [self.versions.folder(c) for c in commits])
-
-    def _write(self, rows: DataFrame, whole: bool, label: str) -> None:
+    def _write(self, rows: DataFrame, since: int | None, label: str) -> None:
         if label and self.versions.has(label):
             return
-        with self.versions.publishing(whole, label) as folder:
+        with self.versions.publishing(since, label) as folder:
             self.layout.write(rows, folder)

@@ -86,7 +86,7 @@ class ProfileEditions:
     def publish(self, profile: DataFrame, valid_from: datetime | None = None) -> None:
         """Add an edition for the readings that arrive from `valid_from` on; by default from now."""
         micros = ((valid_from or datetime.now(UTC)) - _EPOCH) // timedelta(microseconds=1)
-        with self._versions.publishing(label=str(micros)) as folder:
+        with self._versions.publishing(since=None, label=str(micros)) as folder:
             layouts.DETECTION_PROFILE.write(profile, folder)
 
     def valid_between(self, first_micros: int, last_micros: int) -> tuple[Edition, ...]:
@@ -103,7 +103,9 @@ class ProfileEditions:
 
     def lookup(self, editions: tuple[Edition, ...]) -> Lookup:
         """The given editions as one lookup, keyed by place, month and `profile_version`."""
-        profile = layouts.DETECTION_PROFILE.empty(self.spark).withColumn("profile_version", F.lit(0))
+        profile = layouts.DETECTION_PROFILE.empty(self.spark).withColumn(
+            "profile_version", F.lit(0)
+        )
         for edition in editions:
             rows = layouts.DETECTION_PROFILE.read(self.spark, edition.folder)
             profile = profile.union(rows.withColumn("profile_version", F.lit(edition.number)))
@@ -134,8 +136,11 @@ def start_detection_with_editions(
         number = F.lit(needed[0].number)
         for edition in needed[1:]:
             number = F.when(arrival >= edition.valid_from, edition.number).otherwise(number)
-        readings = anomalies.with_month(graded_readings(batch)).withColumn("profile_version", number)
+        readings = anomalies.with_month(graded_readings(batch)).withColumn(
+            "profile_version", number
+        )
         matched = lookup(needed).join(readings, salt_by="reading_id")
         table.add(anomalies.only_anomalies(matched, rules), label)
+        table.tidy()
 
     return run.for_each_batch(source, judge)

@@ -5,23 +5,21 @@ all episodes in every batch. Here a batch is reduced to one span per place and h
 with the stored episodes that it can touch, and only those are written back.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.times import seconds_between, time_slot
+from skytally.functions.times import seconds_between
 from skytally.functions.weather import SCALES
 from skytally.operators.distributions import by_measure
+from skytally.operators.episodes import MAX_PAUSE_SECONDS, join_up, to_spans
 from skytally.operators.grading import graded_readings
 from skytally.operators.readings import placed_and_timed
-from skytally.operators.sequences import earlier_rows, with_run_numbers
 from skytally.schemas import FLAG, INSTANT, LONG, NUMBER, PLACE, PLACE_KEY, TEXT, record
 from skytally.sources.layouts import Layout
 from skytally.sources.versioned import VersionedTable
 from skytally.streaming.running import StreamRun
 
-MAX_PAUSE_SECONDS = 30 * 60
-
 _SERIES = (*PLACE, "hazard")
 _EPISODE = record(
     PLACE_KEY,
@@ -51,18 +49,17 @@ class Episodes:
         return run.for_each_batch(_severe_alerts(graded_readings(source)), self._merge)
 
     def _merge(self, alerts: DataFrame, label: str) -> None:
-        # Alerts within one slot are less than a pause apart, so they belong to one episode.
-        spans = alerts.groupBy(*_SERIES, time_slot("event_time", self._pause).alias("slot")).agg(
-            F.min("event_time").alias("episode_start"),
-            F.max("event_time").alias("episode_end"),
-            F.count("*").alias("reading_count"),
-            F.max("value").alias("peak_value"),
+        spans = to_spans(alerts, _SERIES, self._pause)
+        start, key = F.col("episode_start"), F.col("key")
+        stored = self._within_reach(spans).withColumn("stored_start", start)
+        merged = join_up(
+            stored.unionByName(spans, allowMissingColumns=True),
+            _SERIES,
+            self._pause,
+            F.collect_list("stored_start").alias("stored_starts"),
         )
-        stored = self._within_reach(spans).withColumn("stored_start", F.col("episode_start"))
-        merged = self._join_up(stored.unionByName(spans.drop("slot"), allowMissingColumns=True))
-        start = F.col("episode_start")
         keyed = merged.withColumn("key", F.explode(F.array_union(F.array(start), "stored_starts")))
-        changes = keyed.withColumns({"absorbed": F.col("key") != start, "episode_start": F.col("key")})
+        changes = keyed.withColumns({"absorbed": key != start, "episode_start": key})
         self._table.add(changes, label)
         self._table.tidy()
 
@@ -78,22 +75,6 @@ class Episodes:
             .select(*_EPISODE.names)
         )
 
-    def _join_up(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*_SERIES).orderBy("episode_start", "stored_start")
-        latest_end = F.max("episode_end").over(earlier_rows(in_order))
-        goes_on = seconds_between(latest_end, "episode_start") <= self._pause
-        return (
-            with_run_numbers(spans, in_order, continues=goes_on)
-            .groupBy(*_SERIES, "run")
-            .agg(
-                F.min("episode_start").alias("episode_start"),
-                F.max("episode_end").alias("episode_end"),
-                F.sum("reading_count").alias("reading_count"),
-                F.max("peak_value").alias("peak_value"),
-                F.collect_list("stored_start").alias("stored_starts"),
-            )
-        )
-
 
 def _severe_alerts(readings: DataFrame) -> DataFrame:
     """One row per reading and hazard whose measured `value` is severe."""

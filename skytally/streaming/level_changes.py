@@ -1,19 +1,24 @@
 """Notifying only when a place's wind or heat alert level changes.
 
-Going through a place's readings one by one in arrival order would put a busy city on a single
-task. The same rule can be stated on sets: a reading counts unless one with the same or a later
-event time arrived before it. That needs only aggregates and scans, which run day by day.
+A reading counts if it was observed later than every reading that arrived before it. Going through
+a place's readings one by one would put a busy city on a single task. So repeated polls are dropped
+before the shuffle, each day of arrivals is scanned on its own, and just one value per place and
+day is carried across the days.
+
+That value is a mark: an event time and a level in one number, which sorts by the event time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.weather import SCALES, AlertScale
+from skytally.functions import ColumnOrName
+from skytally.functions.times import utc_date
+from skytally.functions.weather import LEVELS, SCALES
 from skytally.operators.feeds import ARRIVAL
 from skytally.operators.grading import graded_readings
 from skytally.operators.readings import placed_and_timed
-from skytally.operators.sequences import with_max_before, with_min_after
+from skytally.operators.sequences import earlier_rows
 from skytally.schemas import INSTANT, LONG, NUMBER, PLACE, PLACE_KEY, TEXT, record
 from skytally.sources.layouts import Layout
 from skytally.sources.scratch import cached
@@ -21,6 +26,7 @@ from skytally.sources.versioned import VersionedTable
 from skytally.streaming.running import StreamRun
 
 _HAZARDS = tuple(scale.hazard for scale in SCALES)
+_LEVEL_BITS = 2
 _LEVEL = record(PLACE_KEY, hazard=TEXT, event_time=INSTANT, level=TEXT)
 _CHANGE = record(
     record(reading_id=LONG, hazard=TEXT),
@@ -40,62 +46,92 @@ class LevelChanges:
         self.levels = VersionedTable(spark, f"{path}/levels", Layout(_LEVEL))
 
     def start(self, source: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Follow a stream whose batches come in arrival order. Repeats and stragglers are ignored."""
+        """Follow a stream whose batches come in arrival order, ignoring repeats and stragglers."""
         return run.for_each_batch(placed_and_timed(graded_readings(source)), self._follow)
 
     def _follow(self, readings: DataFrame, label: str) -> None:
-        with cached(_accepted(readings, self.levels.read())) as accepted:
+        with cached(_advancing_within_days(_first_polls(readings))) as marked:
+            days = _last_marks(marked, self.levels.read())
             # Changes go first: a replay after a crash in between then starts from the same levels.
-            self.changes.add(_changes(accepted), label)
-            self.levels.replace(_final_levels(accepted), label)
+            self.changes.add(_changes(marked, days), label)
+            self.levels.replace(_final_levels(days), label)
         self.changes.tidy()
         self.levels.tidy()
 
 
-def _accepted(readings: DataFrame, levels: DataFrame) -> DataFrame:
-    """Per place and event time, one column per hazard with the reading that counts, if any."""
-    # A stored level takes part as a reading without arrival, which sorts before all others.
-    candidates = readings.unionByName(levels, allowMissingColumns=True)
+def _mark(level: str) -> Column:
+    rank = F.array_position(F.lit(list(LEVELS)), F.col(level))
+    return F.shiftleft(F.unix_micros("event_time"), _LEVEL_BITS) + rank
+
+
+def _micros(mark: ColumnOrName) -> Column:
+    return F.shiftright(mark, _LEVEL_BITS)
+
+
+def _level(mark: ColumnOrName) -> Column:
+    return F.get(F.lit(list(LEVELS)), F.pmod(mark, F.lit(1 << _LEVEL_BITS)).cast("int") - 1)
+
+
+def _if_later(mark: Column, other: Column) -> Column:
+    """`mark`, unless `other` has the same or a later event time."""
+    return F.when(other.isNull() | (_micros(mark) > _micros(other)), mark)
 
-    def first_arrival(scale: AlertScale) -> Column:
-        takes_part = F.col(scale.measure).isNotNull() | (F.col("hazard") == scale.hazard)
-        level = F.coalesce("level", scale.column).alias("level")
-        entry = F.struct(*ARRIVAL, level, F.col(scale.measure).alias("value"))
-        return F.min(F.when(takes_part, entry)).alias(scale.hazard)
 
-    firsts = candidates.groupBy(*PLACE, "event_time").agg(*map(first_arrival, SCALES))
-    scanned = with_min_after(firsts, PLACE, "event_time", {f"later_{h}": F.col(h) for h in _HAZARDS})
-    in_order = (
-        F.when(F.isnull(f"later_{h}") | (F.col(h) < F.col(f"later_{h}")), F.col(h)).alias(h)
-        for h in _HAZARDS
+def _first_polls(readings: DataFrame) -> DataFrame:
+    """The first polls to bring each measure of an observation, with a mark per measured hazard."""
+    measures = [scale.measure for scale in SCALES]
+    marks = (F.when(F.isnotnull(s.measure), _mark(s.column)).alias(s.hazard) for s in SCALES)
+    polls = readings.groupBy("event_time", "city", "country", *map(F.isnull, measures))
+    first = F.min(F.struct(*ARRIVAL, *measures, *marks)).alias("first")
+    return polls.agg(first).select(*PLACE, "event_time", "first.*")
+
+
+def _advancing_within_days(polls: DataFrame) -> DataFrame:
+    """Keep the marks that count within their `day` of arrival, each with the one before it."""
+    before = earlier_rows(Window.partitionBy("day", "city", "country").orderBy(*ARRIVAL))
+    return (
+        polls.withColumn("day", utc_date("arrived_at"))
+        .withColumns({h: _if_later(F.col(h), F.max(h).over(before)) for h in _HAZARDS})
+        .withColumns({f"{h}_before": F.max(h).over(before) for h in _HAZARDS})
     )
-    return scanned.select(*PLACE, "event_time", *in_order)
 
 
-def _dated_level(hazard: str) -> Column:
-    return F.when(F.col(hazard).isNotNull(), F.struct("event_time", f"{hazard}.level"))
+def _last_marks(marked: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per place and day, the last mark that counts and the one `carried` in from earlier days."""
+    # Stored levels take part as a day of null, which sorts before all others.
+    stored = levels.withColumns({h: F.when(F.col("hazard") == h, _mark("level")) for h in _HAZARDS})
+    before = earlier_rows(Window.partitionBy(*PLACE).orderBy("day"))
+    return (
+        marked.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*PLACE, "day")
+        .agg(*(F.max(hazard).alias(hazard) for hazard in _HAZARDS))
+        .withColumns({h: _if_later(F.col(h), F.max(h).over(before)) for h in _HAZARDS})
+        .withColumns({f"{h}_carried": F.max(h).over(before) for h in _HAZARDS})
+    )
 
 
-def _changes(accepted: DataFrame) -> DataFrame:
-    previous = {f"previous_{hazard}": _dated_level(hazard) for hazard in _HAZARDS}
-    steps = (
-        F.struct(
-            f"{hazard}.reading_id",
-            F.lit(hazard).alias("hazard"),
-            F.col(f"previous_{hazard}.level").alias("old_level"),
-            F.col(f"{hazard}.level").alias("new_level"),
-            F.col(f"{hazard}.value").alias("observed_value"),
+def _changes(marked: DataFrame, days: DataFrame) -> DataFrame:
+    steps = []
+    for scale in SCALES:
+        before, carried = F.col(f"{scale.hazard}_before"), F.col(f"{scale.hazard}_carried")
+        steps.append(
+            F.struct(
+                F.lit(scale.hazard).alias("hazard"),
+                _level(F.coalesce(_if_later(before, carried), carried)).alias("old_level"),
+                _level(_if_later(F.col(scale.hazard), carried)).alias("new_level"),
+                F.col(scale.measure).alias("observed_value"),
+            )
         )
-        for hazard in _HAZARDS
-    )
     return (
-        with_max_before(accepted, PLACE, "event_time", previous)
-        .select(*PLACE, "event_time", F.inline(F.array(*steps)))
+        marked.join(days.drop(*_HAZARDS), ["day", "city", "country"])
+        .select("reading_id", *PLACE, "event_time", F.inline(F.array(*steps)))
         .where(F.col("old_level") != F.col("new_level"))
     )
 
 
-def _final_levels(accepted: DataFrame) -> DataFrame:
-    places = accepted.groupBy(*PLACE).agg(*(F.max(_dated_level(h)).alias(h) for h in _HAZARDS))
-    levels = places.unpivot(list(PLACE), list(_HAZARDS), "hazard", "last")
-    return levels.where(F.col("last").isNotNull()).select(*PLACE, "hazard", "last.*")
+def _final_levels(days: DataFrame) -> DataFrame:
+    places = days.groupBy(*PLACE).agg(*(F.max(hazard).alias(hazard) for hazard in _HAZARDS))
+    marks = places.unpivot(list(PLACE), list(_HAZARDS), "hazard", "mark").dropna()
+    return marks.withColumns(
+        {"event_time": F.timestamp_micros(_micros("mark")), "level": _level("mark")}
+    )

@@ -1,9 +1,12 @@
 """Streams that pass readings on: grading, archiving and dropping repeated polls."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skytally.functions.weather import SCALES, AlertScale
 from skytally.operators.feeds import ARRIVAL
 from skytally.operators.grading import archived_form, grade, graded_messages, graded_readings
 from skytally.operators.messages import parse_live
@@ -12,7 +15,7 @@ from skytally.sources.archive import Archive
 from skytally.sources.layouts import Layout
 from skytally.sources.topics import Topic
 from skytally.sources.versioned import VersionedTable
-from skytally.streaming.running import StreamRun
+from skytally.streaming.running import StreamRun, at_most_late
 
 _OBSERVATION = record(
     record(reading_id=LONG),
@@ -26,10 +29,14 @@ _OBSERVATION = record(
 
 
 def start_grading(
-    messages: DataFrame, destination: Topic, run: StreamRun, lenient: bool = False
+    messages: DataFrame,
+    destination: Topic,
+    run: StreamRun,
+    lenient: bool = False,
+    scales: Sequence[AlertScale] = SCALES,
 ) -> StreamingQuery:
     """Publish one graded message per live message. `lenient` also reads quoted numbers."""
-    graded = grade(parse_live(messages, lenient))
+    graded = grade(parse_live(messages, lenient), scales)
     return run.start(destination.sink(graded_messages(graded)))
 
 
@@ -43,16 +50,20 @@ def observation_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, Layout(_OBSERVATION))
 
 
-def start_deduplication(source: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
+def start_deduplication(
+    source: DataFrame, table: VersionedTable, run: StreamRun, lateness: str | None = None
+) -> StreamingQuery:
     """Pass on only the first reading of each observation, however much later a repeat comes.
 
+    With `lateness`, older observations are forgotten and all their readings are dropped.
+
     `dropDuplicates` would keep an arbitrary one of the copies within a batch. So this keeps the
     first arrival as an aggregate, and lets it out while the observation has been seen in one batch
     only. A batch is known by its timestamp, which Spark saves and reuses in a replay.
     """
-    identity = (*PLACE, *COORDINATES, "event_time")
+    identity = ("event_time", *COORDINATES, *PLACE)
     observations = (
-        graded_readings(source)
+        at_most_late(graded_readings(source), lateness)
         .where(F.col("event_time").isNotNull())
         .withColumn("batch", F.current_timestamp())
         .groupBy(*identity)

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skytally.session import SMALL_TASKS, unless_chosen
+from skytally.session import FOLDER_WRITING, unless_chosen
 from skytally.sources.files import Location
 from skytally.sources.versioned import VersionedTable
 
@@ -45,7 +45,7 @@ class StreamRun:
         """Start a writer, or resume it from the checkpoint."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         state = {} if self.state_in_memory else _STATE_ON_DISK
-        with unless_chosen(self.spark, SMALL_TASKS | state):
+        with unless_chosen(self.spark, FOLDER_WRITING | state):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
 
     def fan_out(self, **writers: DataStreamWriter) -> list[StreamingQuery]:
@@ -118,3 +118,11 @@ def run_to_end(*queries: StreamingQuery) -> None:
     with StreamGroup() as group:
         group.add(*queries)
         group.wait()
+
+
+def at_most_late(readings: DataFrame, lateness: str | None) -> DataFrame:
+    """Let an aggregate over event time drop readings that are later than `lateness`, like "2 days".
+
+    That bounds its state. Without, a reading counts however late it is, and state grows for ever.
+    """
+    return readings.withWatermark("event_time", lateness) if lateness else readings

@@ -22,7 +22,8 @@ from skytally.schemas import PLACE
 from skytally.sources import layouts
 from skytally.sources.archive import Archive
 from skytally.sources.topics import FileTopic, Topic
-from skytally.streaming import aggregates, feeds
+from skytally.streaming import feeds
+from skytally.streaming.aggregates import sliding_window_table, start_sliding_windows
 from skytally.streaming.anomalies import start_detection
 from skytally.streaming.readings import start_archiving, start_grading
 from skytally.streaming.running import StreamGroup, StreamRun
@@ -42,7 +43,7 @@ class SpeedLayer:
         self.anomaly_topic = anomaly_topic or FileTopic(spark, f"{folder}/anomaly_topic")
         self.reading_archive = Archive(spark, f"{folder}/readings", layouts.READING_ARCHIVE)
         self.anomaly_archive = Archive(spark, f"{folder}/anomalies", layouts.ANOMALY_ARCHIVE)
-        self.windows = aggregates.sliding_window_table(spark, f"{folder}/windows")
+        self.windows = sliding_window_table(spark, f"{folder}/windows")
         self.reading_feed = feeds.reading_feed(spark, f"{folder}/reading_feed")
         self.anomaly_feed = feeds.anomaly_feed(spark, f"{folder}/anomaly_feed")
 
@@ -52,27 +53,28 @@ class SpeedLayer:
         profile: DataFrame,
         run: StreamRun,
         rules: AnomalyRules = DEFAULT_RULES,
+        lateness: str | None = None,
     ) -> None:
         """Start all streams, watch them, and stop them all when one fails or all have ended.
 
         A stream that ends once it has caught up must not start before the one that feeds it has
-        ended. Streams that run on are all started at once.
+        ended. Streams that run on are all started at once. `lateness` bounds the windows' state.
         """
         with StreamGroup() as group:
             grading = group.add(start_grading(messages, self.graded_topic, run.part("grading")))
             if not run.every:
                 group.wait(grading)
 
-            graded = self.graded_topic.stream()
-            group.add(
-                start_archiving(graded, self.reading_archive, run.part("archive")),
-                aggregates.start_sliding_windows(graded, self.windows, run.part("windows")),
-                feeds.start_feed(graded_readings(graded), self.reading_feed, run.part("reading_feed")),
-            )
+            graded = graded_readings(self.graded_topic.stream())
             outputs = self.anomaly_topic, self.anomaly_archive
             detection = group.add(
                 *start_detection(graded, profile, *outputs, run.part("detection"), rules)
             )
+            group.add(
+                start_sliding_windows(graded, self.windows, run.part("windows"), lateness),
+                feeds.start_feed(graded, self.reading_feed, run.part("reading_feed")),
+                start_archiving(graded, self.reading_archive, run.part("archive")),
+            )
             if not run.every:
                 group.wait(detection)
 

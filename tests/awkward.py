@@ -64,8 +64,12 @@ def _readings(random: Random) -> list[dict]:
         for _ in range(random.randrange(60, 130)):
             minute += random.choice([0, 1, 1, 2, 5, 15, 30, 31, 60, 61, 240])
             if not values or random.random() < (0.08 if place[0] == "Pole" else 0.8):
-                values = {"temperature": random.choice(TEMPERATURES), "windspeed": random.choice(WINDS)}
-            position = place[2:] or random.choice([(None, None), (-17.25, 180.0), (89.9, -170.0), (5.0, 5.0)])
+                values = {
+                    "temperature": random.choice(TEMPERATURES), "windspeed": random.choice(WINDS)
+                }
+            position = place[2:] or random.choice(
+                [(None, None), (-17.25, 180.0), (89.9, -170.0), (5.0, 5.0)]
+            )
             observed = at(minute) + timedelta(microseconds=random.choice([0, 0, 0, 1_999]))
             rows.append(
                 {
@@ -103,8 +107,16 @@ def _daily_history(random: Random) -> list[dict]:
             other_load = {**row, **_day_values(random, day)}
             misdated = {**row, "obs_date": random.choice(BAD_DATES)}
             unmeasured = {**_names(place), "obs_date": str(day)}
-            odd_cases = [[], [row, row], [row, other_load], [misdated], [unmeasured], [row, unmeasured]]
+            odd_cases = [
+                [], [row, row], [row, other_load], [misdated], [unmeasured], [row, unmeasured]
+            ]
             rows += random.choice([[row]] * 30 + odd_cases)
+    for day in (date(2024, 6, 1) + timedelta(days=n) for n in range(40)):
+        values = _day_values(random, day)
+        values |= {
+            name: values[name] and values[name] * 1.8 + 32 for name in ("temp_max", "temp_min")
+        }
+        rows.append({"country": "Pole", "city": "Fahrenheit", "obs_date": str(day), **values})
     return rows + [{}, {"country": "Pole", "city": "Undated", "obs_date": "n/a", "temp_max": 1.0}]
 
 
@@ -139,7 +151,9 @@ def _reading_messages(random: Random) -> list[dict]:
     for _ in range(400):
         names = _names(random.choice([*NAMES, ("007", 12)]))
         document = {**names, "latitude": 1.5, "longitude": -2, **_observation(random)}
-        payload = _text(random, _spoiled(random, document, ["latitude", "temperature", "windspeed"]))
+        payload = _text(
+            random, _spoiled(random, document, ["latitude", "temperature", "windspeed"])
+        )
         rows.append({"arrived_at": at(random.randrange(50)), "payload": payload})
     return rows
 
@@ -162,7 +176,9 @@ def _current_responses(random: Random) -> list[dict]:
     for _ in range(150):
         weather = _spoiled(random, _observation(random), ["temperature", "windspeed"])
         body = {"latitude": 1.0, "current_weather": random.choice([weather] * 9 + [None, 5, {}])}
-        by_coordinate = {"asked_latitude": "48.850", "asked_longitude": random.choice([" 2,3", None])}
+        by_coordinate = {
+            "asked_latitude": "48.850", "asked_longitude": random.choice([" 2,3", None])
+        }
         request = random.choice([_names(random.choice(NAMES)), by_coordinate])
         rows.append({"fetched_at": at(0), **request, "body": _text(random, body)})
     return rows
@@ -196,7 +212,9 @@ def _geocode_responses(random: Random) -> list[dict]:
     for place in LOCATED:
         best, older = match(*place[2:]), match(40.0, 40.0)
         rows.append({"fetched_at": at(0), **_names(place), "results": [older]})
-        rows += [{"fetched_at": at(60), **_names(place), "results": [best, older]} for _ in range(2)]
+        rows += [
+            {"fetched_at": at(60), **_names(place), "results": [best, older]} for _ in range(2)
+        ]
     return rows
 
 

@@ -43,7 +43,9 @@ def reading(reading_id: int, minute: float | None = 0, **values: object) -> dict
 def day(obs_date: object, temp_max: float | None = 10.0, **values: object) -> dict:
     """A history row of the home place."""
     text = None if obs_date is None else str(obs_date)
-    return {**HOME, "obs_date": text, "temp_max": temp_max, "temp_min": 0.0, "wind_max": 5.0, **values}
+    return {
+        **HOME, "obs_date": text, "temp_max": temp_max, "temp_min": 0.0, "wind_max": 5.0, **values
+    }
 
 
 def messages(*payloads: str | dict | None, first_id: int = 0) -> list[dict]:

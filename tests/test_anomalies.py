@@ -60,7 +60,9 @@ def test_the_sweep_agrees_with_the_detector_for_unsorted_thresholds(spark):
 
 
 def test_a_constant_wind_has_no_spread_in_the_backtest(spark):
-    steady = [day(f"{year}-01-0{n}", wind_max=33.3) for year in range(2014, 2020) for n in (1, 2, 3)]
+    steady = [
+        day(f"{year}-01-0{n}", wind_max=33.3) for year in range(2014, 2020) for n in (1, 2, 3)
+    ]
     history = frame(spark, schemas.HISTORY, [*steady, day("2020-01-01", wind_max=33.3 + 1e-8)])
     flagged = anomalies.backtest(history).where("wind_anomalies > 0")
     assert rows_of(flagged, "year", "judged", "wind_anomalies") == [(2020, 1, 1)]

@@ -48,7 +48,8 @@ def assert_both_measures(pairs, shares, error):
 
 
 def test_profile_quartiles(spark, data_dir):
-    statement = f"WITH {HISTORY} SELECT country, city, month, {SORTED_VALUES} FROM history GROUP BY ALL"
+    statement = f"""
+        WITH {HISTORY} SELECT country, city, month, {SORTED_VALUES} FROM history GROUP BY ALL"""
     result = profiles.approx_profile_quartiles(spark, data_dir)
     pairs = paired(result, run_sql(statement, data_dir), "country", "city", "month")
     assert_both_measures(pairs, {"q25": 0.25, "median": 0.5, "q75": 0.75}, error=0.0001)

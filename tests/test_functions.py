@@ -17,7 +17,9 @@ from tests.compare import values_of
 
 def check(spark, expression, cases, name="x", kind=NUMBER):
     """`expression` turns each key of `cases`, given as column `name`, into its value."""
-    rows = frame(spark, record(n=INT, **{name: kind}), ({"n": n, name: x} for n, x in enumerate(cases)))
+    rows = frame(
+        spark, record(n=INT, **{name: kind}), ({"n": n, name: x} for n, x in enumerate(cases))
+    )
     results = values_of(rows.withColumn("result", expression), "result", by="n")
     assert dict(zip(cases, results)) == cases
 
@@ -50,7 +52,9 @@ def test_climate_alert_needs_one_measure_at_its_threshold(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_real_days_in_the_one_notation_are_valid_dates(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    invalid = ["2023-02-29", "2020-1-1", "2020-01-01\n", " 2020-01-01", "0000-01-01", "2020", "", None]
+    invalid = [
+        "2023-02-29", "2020-1-1", "2020-01-01\n", " 2020-01-01", "0000-01-01", "2020", "", None
+    ]
     cases = {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(invalid)}
     check(spark, times.valid_date("x"), cases, kind=TEXT)
 

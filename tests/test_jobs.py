@@ -21,7 +21,10 @@ from tests.compare import assert_same_rows, rows_of, run_sql, values_of
 
 
 def sent_days(spark, *days, first_id=0):
-    payloads = ({**HOME, "date": date, "temp_max": high, "temp_min": 0, "wind_max": 5} for date, high in days)
+    payloads = (
+        {**HOME, "date": date, "temp_max": high, "temp_min": 0, "wind_max": 5}
+        for date, high in days
+    )
     return frame(spark, schemas.MESSAGE, messages(*payloads, first_id=first_id))
 
 
@@ -36,14 +39,19 @@ def test_current_weather_is_published_with_the_position_that_was_asked_for(spark
     answers = frame(
         spark,
         schemas.CURRENT_RESPONSE,
-        ({"response_id": n, "fetched_at": at(n), "body": body, **r} for n, r in enumerate(requests)),
+        (
+            {"response_id": n, "fetched_at": at(n), "body": body, **r}
+            for n, r in enumerate(requests)
+        ),
     )
     position = {"latitude": 10.0, "longitude": 20.0}
     lookup = {"response_id": 1, "fetched_at": at(0), **HOME, "results": [position]}
     topic = FileTopic(spark, str(tmp_path / "live"))
     report = ingest.unlocated_report(spark, str(tmp_path / "report"))
 
-    ingest.publish_current_by_city(answers, frame(spark, schemas.GEOCODE_RESPONSE, [lookup]), topic, report)
+    ingest.publish_current_by_city(
+        answers, frame(spark, schemas.GEOCODE_RESPONSE, [lookup]), topic, report
+    )
     ingest.publish_current_by_coordinate(answers, topic)
 
     assert payloads_of(topic) == [
@@ -61,7 +69,9 @@ def test_landing_twice_appends_twice(spark, tmp_path):
 
 
 def test_the_records_document_is_nested_and_numeric(spark, tmp_path):
-    days = [day("2020-01-02", 30.0, temp_min=None), day("2020-01-03", 30.0, city="Brae", wind_max=9.5)]
+    days = [
+        day("2020-01-02", 30.0, temp_min=None), day("2020-01-03", 30.0, city="Brae", wind_max=9.5)
+    ]
     topic = FileTopic(spark, str(tmp_path))
     history.publish_records(frame(spark, schemas.HISTORY, days), topic)
     brae = {**HOME, "city": "Brae", "date": "2020-01-03"}
@@ -86,14 +96,18 @@ def test_a_rerun_replaces_the_profile_and_keeps_all_null_columns(spark, tmp_path
 
 
 def test_enrichment_over_several_profile_rows_per_key(spark):
-    rows = ({**HOME, "month": 1, "avg_temperature": t, "avg_wind_speed": 5.0} for t in (1, 2, 3, 99))
+    rows = (
+        {**HOME, "month": 1, "avg_temperature": t, "avg_wind_speed": 5.0} for t in (1, 2, 3, 99)
+    )
     enriched = enrich_over_profile(frame(spark, schemas.PROFILE, rows))
     columns = ("temp_std", "temp_min", "temp_q25", "temp_median", "temp_q75", "temp_max")
     assert rows_of(enriched, *columns) == [(1.0, 1.0, 1.0, 2.0, 3.0, 3.0)] * 3
 
 
 def test_a_backfill_takes_thresholds_and_replaces_its_output(spark, tmp_path):
-    live = frame(spark, schemas.READING, [reading(1, temperature=14.0), reading(2, temperature=16.0)])
+    live = frame(
+        spark, schemas.READING, [reading(1, temperature=14.0), reading(2, temperature=16.0)]
+    )
     days = frame(spark, schemas.HISTORY, [day("2020-01-01")])
     strict = rebuild_anomalies(live, days, str(tmp_path), AnomalyRules(temp_delta=3))
     assert values_of(strict.read(), "reading_id") == [1, 2]
@@ -103,7 +117,9 @@ def test_a_backfill_takes_thresholds_and_replaces_its_output(spark, tmp_path):
 def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
     table = history.CorrectedHistory(spark, str(tmp_path))
     table.store(deduplicate(frame(spark, schemas.HISTORY, [day("2020-01-01"), day("2020-01-02")])))
-    sent = sent_days(spark, ("2020-01-01", 10), ("2020-01-02", 11), ("2020-01-02", 12), ("2020-01-03", 13))
+    sent = sent_days(
+        spark, ("2020-01-01", 10), ("2020-01-02", 11), ("2020-01-02", 12), ("2020-01-03", 13)
+    )
     table.merge(sent)
     assert values_of(table.read(), "change", by="obs_date") == ["unchanged", "updated", "inserted"]
     table.merge(sent)
@@ -143,7 +159,9 @@ def test_rolled_up_days_feed_the_profile_once(spark, tmp_path):
 
 def test_exported_files_keep_the_order(spark, tmp_path, awkward_tables, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    raw = {n: read_table(spark, awkward_tables, n) for n in ("reading_messages", "history_messages")}
+    raw = {
+        n: read_table(spark, awkward_tables, n) for n in ("reading_messages", "history_messages")
+    }
     exported = topics.export_in_order(raw, str(tmp_path / "export"))
     assert_same_rows(exported.drop("arrived_at"), run_sql(ingestion_sql.TOPIC_DUMP, awkward_tables))
     for name, topic in raw.items():

@@ -41,13 +41,17 @@ def test_anything_but_one_complete_object_gives_a_row_of_nulls(spark):
 
 
 def test_a_mistyped_field_is_null_and_spares_the_others(spark):
-    payload = {"latitude": "48.85", "longitude": [1], "city": 12, "windspeed": "NaN", "temperature": 7}
+    payload = {
+        "latitude": "48.85", "longitude": [1], "city": 12, "windspeed": "NaN", "temperature": 7
+    }
     parsed = parse_live(topic_of(spark, payload))
     assert rows_of(parsed, *payload) == [(None, None, "12", None, 7.0)]
 
 
 def test_lenient_parsing_recovers_quoted_numbers(spark):
-    topic = topic_of(spark, {"latitude": " 48.85", "longitude": 2, "windspeed": "n/a"}, '{"latitude": "1"')
+    topic = topic_of(
+        spark, {"latitude": " 48.85", "longitude": 2, "windspeed": "n/a"}, '{"latitude": "1"'
+    )
     parsed = parse_live(topic, lenient=True)
     columns = ("message_id", "latitude", "longitude", "windspeed", "recovered_fields")
     assert rows_of(parsed, *columns) == [(0, 48.85, 2.0, None, 1), (1, None, None, None, 0)]
@@ -72,7 +76,8 @@ def test_a_history_message_needs_a_place_and_a_date(spark):
         {**HOME, "date": "2019-02-30"},
         {**HOME, "date": "2020-01-01", "temp_max": "warm"},
     )
-    assert values_of(screen_history(topic), "reason", by="message_id") == ["no_place", "bad_date", None]
+    reasons = values_of(screen_history(topic), "reason", by="message_id")
+    assert reasons == ["no_place", "bad_date", None]
 
 
 def test_filters_do_not_multiply_the_parsing(spark, tmp_path, capsys):
@@ -93,7 +98,10 @@ def test_the_census_counts_a_repeated_name_by_its_last_value(spark):
 
 
 def test_graded_messages_leave_out_nulls_and_read_back_unchanged(spark):
-    rows = [reading(1, 0.123456 / 60, city='Zoë "x"', windspeed=None), {"reading_id": 2, "arrived_at": at(2)}]
+    rows = [
+        reading(1, 0.123456 / 60, city='Zoë "x"', windspeed=None),
+        {"reading_id": 2, "arrived_at": at(2)},
+    ]
     graded = grade(frame(spark, schemas.READING, rows))
     sent = graded_messages(graded)
     assert json.loads(values_of(sent, "payload", by="message_id")[1]) == {

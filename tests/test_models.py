@@ -55,8 +55,10 @@ def data_dir(request):
 def test_the_high_forecast_beats_repeating_the_day_before(spark, data_dir):
     forecasts = models.forecast_next_day_max(spark, data_dir)
     assert_same_rows(forecasts.drop("predicted"), run_sql(HELD_OUT_HIGHS, data_dir))
-    actual, previous, predicted = np.array(rows_of(forecasts, "actual", "previous_value", "predicted")).T
-    errors = high_forecast.forecast_errors(forecasts).first()
+    actual, previous, predicted = np.array(
+        rows_of(forecasts, "actual", "previous_value", "predicted")
+    ).T
+    errors = high_forecast.HighForecaster.errors(forecasts).first()
     assert errors.model_error == pytest.approx(np.sqrt(np.mean((predicted - actual) ** 2)))
     assert errors.model_error < np.sqrt(np.mean((previous - actual) ** 2))
 
@@ -64,7 +66,9 @@ def test_the_high_forecast_beats_repeating_the_day_before(spark, data_dir):
 def test_the_alert_forecast_beats_the_monthly_rate(spark, data_dir):
     forecasts = models.forecast_alert_probability(spark, data_dir)
     assert_same_rows(forecasts.drop("probability"), run_sql(HELD_OUT_ALERTS, data_dir))
-    alert, baseline, probability = np.array(rows_of(forecasts, "alert", "baseline", "probability")).T
+    alert, baseline, probability = np.array(
+        rows_of(forecasts, "alert", "baseline", "probability")
+    ).T
     assert ((probability >= 0) & (probability <= 1)).all()
     assert np.mean((probability - alert) ** 2) < np.mean((baseline - alert) ** 2)
 
@@ -83,7 +87,9 @@ def test_a_forecast_is_repeatable_and_blind_to_its_own_and_later_days(
     for days in (history, altered.repartition(5)):
         forecaster(spark, str(tmp_path)).train(days, until=models.HELD_OUT_FROM)
         forecasts = forecaster(spark, str(tmp_path)).forecast(days, since=models.HELD_OUT_FROM)
-        results.append(forecasts.where("obs_date <= '2024-06-01'").select(*schemas.PLACE_DAY, column))
+        results.append(
+            forecasts.where("obs_date <= '2024-06-01'").select(*schemas.PLACE_DAY, column)
+        )
     assert_same_rows(*results)
 
 
@@ -122,7 +128,13 @@ def test_zones_are_a_repeatable_and_tight_clustering(spark, medium_tables, tmp_p
 @pytest.mark.parametrize(("climates", "expected"), [(1, 1), (3, 3), (6, 5)])
 def test_there_are_no_more_zones_than_distinct_climates(spark, tmp_path, climates, expected):
     rows = (
-        {**HOME, "city": str(n), "month": month, "avg_temperature": n % climates, "avg_wind_speed": 5}
+        {
+            **HOME,
+            "city": str(n),
+            "month": month,
+            "avg_temperature": n % climates,
+            "avg_wind_speed": 5,
+        }
         for n in range(2 * climates)
         for month in range(1, 13)
     )
@@ -134,7 +146,9 @@ def test_there_are_no_more_zones_than_distinct_climates(spark, tmp_path, climate
 
 def test_planted_shifts_are_found_blamed_on_the_right_place_and_removed(spark):
     random = Random(4)
-    planted = {"1": [(date(2018, 7, 1), 2.0)], "4": [(date(2017, 3, 1), -1.5), (date(2019, 9, 1), 1.5)]}
+    planted = {
+        "1": [(date(2018, 7, 1), 2.0)], "4": [(date(2017, 3, 1), -1.5), (date(2019, 9, 1), 1.5)]
+    }
     cities = {str(n): (10 + n / 10, 20.0) for n in range(7)} | {"Remote": (60.0, 20.0)}
     rows, weather = [], 0.0
     for today in (date(2015, 1, 1) + timedelta(days=n) for n in range(7 * 365)):
@@ -144,21 +158,25 @@ def test_planted_shifts_are_found_blamed_on_the_right_place_and_removed(spark):
             moved = sum(size for since, size in planted.get(city, []) if today >= since)
             high = 15 + n + season * (1 + n / 20) + weather + moved + random.gauss(0, 0.8)
             if city != "2" or today.year >= 2018:
-                rows.append(day(today, random.choice([high] * 200 + [None, -999.0, 55.0]), city=city))
-    highs = day_highs(frame(spark, schemas.HISTORY, rows))
+                rows.append(
+                    day(today, random.choice([high] * 200 + [None, -999.0, 55.0]), city=city)
+                )
+    history = frame(spark, schemas.HISTORY, rows)
     positions = frame(
         spark,
         record(PLACE_KEY, latitude=NUMBER, longitude=NUMBER),
         ({**HOME, "city": c, "latitude": p[0], "longitude": p[1]} for c, p in cities.items()),
     )
 
-    found = shifts.find_shifts(highs, positions)
+    found = shifts.find_shifts(history, positions)
 
     assert rows_of(found, "city", "shifted_from", "shift") == [
-        (city, since, pytest.approx(size, abs=0.2)) for city in planted for since, size in planted[city]
+        (city, since, pytest.approx(size, abs=0.2)) for city in planted for since, size in planted[
+            city
+        ]
     ]
-    adjusted = shifts.adjust(highs, found)
-    assert adjusted.count() == highs.count()
+    adjusted = shifts.adjust(history, found)
+    assert adjusted.count() == day_highs(history).count()
     early = adjusted.where("obs_date BETWEEN '2018-01-01' AND '2018-06-30' AND adjustment <> 0")
     assert rows_of(early.select("city", "adjustment").distinct()) == [
         ("1", pytest.approx(2.0, abs=0.2)),
@@ -191,7 +209,9 @@ def test_held_out_oddities_outscore_usual_readings(spark, tmp_path):
     unmeasured = usual(5_000, temperature=None, windspeed=None, winddirection=None)
     held_out = [*map(usual, range(2_880, 3_300)), *oddities.values(), unmeasured]
     scored = UsualConditions(spark, str(tmp_path)).score(frame(spark, schemas.READING, held_out))
-    *ordinary, warm_night, gale, easterly, blank = rows_of(scored, "reading_id", "score", "main_cause")
+    *ordinary, warm_night, gale, easterly, blank = rows_of(
+        scored, "reading_id", "score", "main_cause"
+    )
     threshold = np.quantile([score for _, score, _ in ordinary], 0.99)
     for (_, score, cause), expected in zip((warm_night, gale, easterly), oddities):
         assert score > threshold

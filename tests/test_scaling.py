@@ -12,12 +12,24 @@ from skytally.operators.lookups import SALTS, Lookup, broadcast_limit
 from skytally.operators.profiles import seasonal_profile
 from skytally.plans.catalog import plans, sql_for
 from skytally.sources import layouts
+from skytally.sources.archive import Archive
+from skytally.sources.layouts import Layout
 from skytally.sources.tables import read_table
+from skytally.sources.topics import FileTopic, stream_parquet
+from skytally.streaming.readings import start_archiving
+from skytally.streaming.running import StreamRun, run_to_end
 from tests.builders import HOME, frame, reading
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, values_of
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 ROWS = 60_000
+SPLITTING_EARLY = {
+    BROADCAST_LIMIT: "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+}
 
 
 @pytest.fixture
@@ -36,18 +48,26 @@ def plan_of(capsys):
 def skewed_readings(spark):
     """Readings of which the home city holds a third."""
     city = F.when(F.col("id") % 3 == 0, HOME["city"]).otherwise((F.col("id") % 100).cast("string"))
-    constants = {name: F.lit(value) for name, value in reading(0).items()}
+    constants = {name: F.lit(value) for name, value in reading(0, winddirection=0.0).items()}
     return spark.range(ROWS, numPartitions=8).withColumns(
         {**constants, "reading_id": F.xxhash64("id"), "city": city}
     )
 
 
+@pytest.fixture
+def skewed_stream(spark, skewed_readings, tmp_path):
+    Layout(schemas.READING).write(skewed_readings, str(tmp_path / "inbox"))
+    return stream_parquet(spark, str(tmp_path / "inbox"), schemas.READING)
+
+
 @pytest.fixture
 def profile(spark):
     return frame(spark, schemas.DETECTION_PROFILE, [{**HOME, "month": 1, "avg_temperature": 30.0}])
 
 
-@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("512", 512), ("10MB", 10 << 20), ("1g", 1 << 30)])
+@pytest.mark.parametrize(
+    ("setting", "size"), [("-1", -1), ("512", 512), ("10MB", 10 << 20), ("1g", 1 << 30)]
+)
 def test_the_broadcast_limit_is_the_sessions(spark, configure, setting, size):
     configure({BROADCAST_LIMIT: setting})
     assert broadcast_limit(spark) == size
@@ -75,28 +95,39 @@ def test_a_large_profile_spreads_the_hot_city(skewed_readings, profile, configur
     assert max(tasks) < ROWS / 3 / 4
 
 
-def test_an_unsalted_lookup_leaves_a_join_that_spark_can_split(
-    skewed_readings, configure, plan_of
-):
-    configure(
-        {
-            BROADCAST_LIMIT: "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-        }
-    )
+def test_an_unsalted_lookup_leaves_a_join_that_spark_can_split(skewed_readings, configure, plan_of):
+    configure(SPLITTING_EARLY)
     totals = Lookup(skewed_readings.groupBy("city").count(), ["city"])
     assert "skew=true" in plan_of(totals.join(skewed_readings))
 
 
+def test_a_stream_splits_the_hot_city_against_a_large_profile(
+    spark, skewed_stream, profile, configure, tmp_path
+):
+    configure(SPLITTING_EARLY)
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    sink = topic.sink(anomalies.anomaly_messages(anomalies.detect(skewed_stream, profile)))
+    run_to_end(StreamRun(spark, str(tmp_path / "checkpoint")).start(sink))
+    per_task = values_of(topic.read().groupBy(F.input_file_name()).count(), "count")
+    assert sum(per_task) == ROWS / 3
+    assert max(per_task) < ROWS / 3 / 2
+
+
 def test_a_hot_folder_is_written_by_several_tasks(skewed_readings, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "160k"})
     layouts.READING_ARCHIVE.write(archived_form(skewed_readings), str(tmp_path))
     assert len(list(tmp_path.glob("*/city=Alba/*.json"))) > 1
 
 
+def test_a_stream_also_splits_a_hot_folder(spark, skewed_stream, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "160k"})
+    archive = Archive(spark, str(tmp_path / "archive"), layouts.READING_ARCHIVE)
+    run = StreamRun(spark, str(tmp_path / "checkpoint"))
+    run_to_end(start_archiving(skewed_stream, archive, run))
+    assert len(list(tmp_path.glob("archive/*/city=Alba/*.json"))) > 1
+    assert archive.read().count() == ROWS
+
+
 def test_the_profile_reads_only_its_columns_and_shuffles_once(spark, small_tables, plan_of):
     plan = plan_of(seasonal_profile(read_table(spark, small_tables, "daily_history")))
     assert "temp_min" not in plan
@@ -122,6 +153,10 @@ def test_reconciliation_filters_the_history_in_the_scan(spark, small_tables, pla
         "reading_percentile_rank",
         "name_unplaced_readings",
         "ingest_daily_archive",
+        "top_extreme_days",
+        "quartile_outliers",
+        "neighbour_check",
+        "repair_history",
     ],
 )
 def test_results_are_the_same_when_nothing_is_broadcast(spark, awkward_tables, configure, name):

@@ -1,9 +1,9 @@
 import json
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.operators.grading import archived_form
@@ -118,9 +118,28 @@ def test_tidying_deletes_only_what_the_same_run_wrote(spark, tmp_path, monkeypat
     assert rows_of(table.read()) == [("a", 0), ("b", 2)]
 
 
+def test_tidying_bounds_the_versions_without_rewriting_the_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "TIDY_EVERY", 4)
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
+    table = VersionedTable(spark, str(tmp_path), PAIRS, keys=["key"])
+    expected = {str(n): n for n in range(5_000)}
+    table.replace(pairs(spark, *expected.items()))
+    for value in range(9):
+        expected[str(value % 4)] = -value
+        table.add(pairs(spark, (str(value % 4), -value)))
+        opened = table.read()
+        table.tidy()
+        assert len(table.versions.current()) < 4
+    assert table.versions.current()[0].version == 1
+    assert len(list(tmp_path.glob("version=*"))) <= 5
+    assert dict(rows_of(table.read())) == dict(rows_of(opened)) == expected
+
+
 def test_compaction_merges_crowded_folders_and_keeps_later_appends(spark, tmp_path):
     archive = Archive(spark, str(tmp_path), layouts.READING_ARCHIVE)
-    archive.append(readings_of(spark, reading(1), reading(2, city="a/b {c}"), reading(3, city="Solo")))
+    archive.append(
+        readings_of(spark, reading(1), reading(2, city="a/b {c}"), reading(3, city="Solo"))
+    )
     archive.append(readings_of(spark, reading(4), reading(5, city="a/b {c}")))
     before = rows_of(archive.read())
     assert archive.compact() == CompactionReport(files_before=5, files_after=3)
@@ -171,6 +190,12 @@ def test_a_stream_can_go_on_appending_to_a_compacted_archive(spark, tmp_path):
     run_to_end(start_archiving(inbox.stream(), archive, run))
     assert rows_of(archive.read(), "reading_id", "city") == [(n, "100% Zoë") for n in (1, 2, 3)]
 
+    for file in values_of(archive.replaced_files(), "file"):
+        Path(file.removeprefix("file:")).unlink()
+    assert values_of(archive.read(), "reading_id") == [1, 2, 3]
+    with pytest.raises(ValueError, match="filled by a stream"):
+        archive.append(readings_of(spark, reading(4)))
+
 
 def fake_session(master, shared_folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: shared_folder)
@@ -178,7 +203,8 @@ def fake_session(master, shared_folder):
 
 
 def test_workspaces_lie_in_the_shared_folder():
-    assert new_workspace(fake_session("yarn", "hdfs:/shared/"), "job").startswith("hdfs:/shared/job-")
+    workspace = new_workspace(fake_session("yarn", "hdfs:/shared/"), "job")
+    assert workspace.startswith("hdfs:/shared/job-")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

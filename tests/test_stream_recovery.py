@@ -47,7 +47,9 @@ class Trial:
 
     def run(self, drain, table="readings"):
         schema = INPUT_TABLES[table]
-        rows = sorted(awkward_rows(table), key=lambda row: (row["arrived_at"], row[schema.names[0]]))
+        rows = sorted(
+            awkward_rows(table), key=lambda row: (row["arrived_at"], row[schema.names[0]])
+        )
         size = -(-len(rows) // DELIVERIES)
         *early, last = (rows[start : start + size] for start in range(0, len(rows), size))
         inbox = Inbox(self.spark, self.folder / "inbox", schema)
@@ -133,7 +135,9 @@ def test_outages(spark, trial):
 
 def test_record_watch(spark, trial):
     trial.run_job(anomalies.start_record_watch, monthly_records(trial.history), trial.output)
-    trial.expect(anomalies.BROKEN_RECORDS.read(spark, trial.output), live_sql.STREAM_RECORD_BREAKERS)
+    trial.expect(
+        anomalies.BROKEN_RECORDS.read(spark, trial.output), live_sql.STREAM_RECORD_BREAKERS
+    )
 
 
 def test_detection_fills_topic_and_archive_alike(spark, trial):
@@ -174,6 +178,9 @@ def test_speed_layer(spark, trial):
 
     timed = layer.reading_archive.read().where("event_time IS NOT NULL").count()
     assert sum(values_of(layer.windows.read(), "total_wind_alerts")) == 5 * timed
-    for feed, topic in [(layer.reading_feed, layer.graded_topic), (layer.anomaly_feed, layer.anomaly_topic)]:
+    for feed, topic in [
+        (layer.reading_feed, layer.graded_topic), (layer.anomaly_feed, layer.anomaly_topic)
+    ]:
         newest = topic.read().orderBy(["arrived_at", "message_id"], ascending=False).take(50)
-        assert values_of(feed.read(), "reading_id", by="feed_position") == [m.message_id for m in newest]
+        shown = values_of(feed.read(), "reading_id", by="feed_position")
+        assert shown == [message.message_id for message in newest]

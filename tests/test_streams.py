@@ -1,21 +1,24 @@
 """What the streams do from one batch to the next."""
 
+from random import Random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skytally import schemas
+from skytally.plans.live_sql import STREAM_ALERT_LEVEL_CHANGES
 from skytally.sources import layouts
 from skytally.sources.archive import Archive
 from skytally.sources.topics import FileTopic
 from skytally.sources.versioned import VersionedTable
-from skytally.streaming import aggregates, anomalies
+from skytally.streaming import aggregates, anomalies, readings
 from skytally.streaming.episodes import Episodes
 from skytally.streaming.level_changes import LevelChanges
 from skytally.streaming.outages import FeedOutages
 from skytally.streaming.running import StreamGroup, StreamRun, run_to_end
-from tests.builders import HOME, Inbox, at, frame, reading
-from tests.compare import rows_of, values_of
+from tests.builders import HOME, Inbox, at, frame, reading, write_parquet
+from tests.compare import assert_same_rows, rows_of, run_sql, values_of
 
 
 @pytest.fixture
@@ -59,7 +62,9 @@ def test_a_very_late_reading_updates_only_its_own_windows(spark, inbox, run, out
     assert not any("stateStore" in key for key in spark.conf.getAll)
 
 
-def test_closed_windows_are_written_once_and_their_state_is_released(spark, inbox, output, tmp_path):
+def test_closed_windows_are_written_once_and_their_state_is_released(
+    spark, inbox, output, tmp_path
+):
     run = StreamRun(spark, str(tmp_path / "checkpoint"), state_in_memory=True)
     inbox.deliver([reading(1, 0), reading(2, 59)])
     inbox.deliver([reading(3, 0), reading(4, 200)])
@@ -74,6 +79,46 @@ def test_closed_windows_are_written_once_and_their_state_is_released(spark, inbo
     assert query.lastProgress.stateOperators[0].numRowsTotal == 5
 
 
+def test_a_lateness_bounds_what_deduplication_remembers(spark, inbox, output, tmp_path):
+    run = StreamRun(spark, str(tmp_path / "checkpoint"), state_in_memory=True)
+    table = readings.observation_table(spark, output)
+    for delivery in ([(1, 0), (2, 500)], [(3, 500)], [(4, 0), (5, 1), (6, 490)]):
+        inbox.deliver(reading(*poll) for poll in delivery)
+    query = readings.start_deduplication(inbox.stream(), table, run, lateness="1 hour")
+    run_to_end(query)
+    assert values_of(table.read(), "reading_id") == [1, 2, 6]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_a_lateness_releases_old_hours_of_the_country_counts(spark, inbox, output, tmp_path):
+    run = StreamRun(spark, str(tmp_path / "checkpoint"), state_in_memory=True)
+    table = aggregates.country_alert_table(spark, output)
+    inbox.deliver([reading(1, 0), reading(2, 59), reading(3, 600)])
+    query = aggregates.start_country_alerts(inbox.stream(), table, run, lateness="1 hour")
+    run_to_end(query)
+    assert rows_of(table.read(), "hour_start", "reading_count") == [(at(0), 2), (at(600), 1)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_stragglers_from_days_ago_change_no_level(spark, inbox, run, output, tmp_path):
+    random = Random(6)
+    polls = [
+        reading(
+            90 * n,
+            90 * (n - random.choice([0, 0, 0, 1, 2, 20, 50, -20 * (n % 37 == 0)])),
+            windspeed=random.choice([None, 5.0, 15.0, 25.0]),
+            temperature=random.choice([None, None, 20.0, 40.0]),
+        )
+        for n in range(400)
+    ]
+    write_parquet(tmp_path / "readings.parquet", schemas.READING, polls)
+    inbox.deliver(polls[:205])
+    inbox.deliver(polls[205:])
+    follower = LevelChanges(spark, output)
+    run_to_end(follower.start(inbox.stream(), run))
+    assert_same_rows(follower.changes.read(), run_sql(STREAM_ALERT_LEVEL_CHANGES, tmp_path))
+
+
 def test_a_late_alert_joins_two_episodes(spark, inbox, run, output):
     episodes, columns = Episodes(spark, output), ("episode_start", "episode_end", "reading_count")
     inbox.deliver(reading(n, minute, windspeed=21.0) for n, minute in enumerate([0, 60, 121]))
@@ -106,7 +151,9 @@ def test_levels_survive_a_crash_between_their_two_writes(spark, inbox, run, outp
     inbox.deliver([reading(1, 10)])
     run_to_end(LevelChanges(spark, output).start(inbox.stream(), run))
     straggler, repeat = reading(2, 5, windspeed=30.0), reading(3, 10, windspeed=30.0)
-    inbox.deliver([straggler, repeat, reading(4, 11, windspeed=None), reading(5, 11, windspeed=15.0)])
+    inbox.deliver(
+        [straggler, repeat, reading(4, 11, windspeed=None), reading(5, 11, windspeed=15.0)]
+    )
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(VersionedTable, "replace", crash)
         run_to_end(LevelChanges(spark, output).start(inbox.stream(), run))
@@ -129,7 +176,9 @@ def test_a_new_profile_is_taken_up_while_the_detector_runs(spark, inbox, running
         inbox.deliver([reading(1)])
         query.processAllAvailable()
         editions.publish(profile_with_mean(spark, 30.0), valid_from=at(3))
-        broken = profile_with_mean(spark, 40.0).withColumn("month", F.raise_error(F.lit("lost")).cast("int"))
+        broken = profile_with_mean(spark, 40.0).withColumn(
+            "month", F.raise_error(F.lit("lost")).cast("int")
+        )
         with pytest.raises(Exception, match="lost"):
             editions.publish(broken, valid_from=at(3))
         inbox.deliver([reading(2), reading(3)])
@@ -144,7 +193,9 @@ def test_a_new_profile_is_taken_up_while_the_detector_runs(spark, inbox, running
 def test_detection_ends_when_either_output_fails(spark, inbox, running, output):
     class BrokenTopic(FileTopic):
         def sink(self, messages):
-            return super().sink(messages.withColumn("payload", F.raise_error("payload").cast("string")))
+            return super().sink(
+                messages.withColumn("payload", F.raise_error("payload").cast("string"))
+            )
 
     inbox.deliver([reading(1)])
     queries = anomalies.start_detection(

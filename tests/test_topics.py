@@ -17,7 +17,10 @@ def send(topic, *payloads, first_id=0):
 
 
 def test_an_address_names_kafka_or_a_folder(spark):
-    assert open_topic(spark, "kafka://a:9092,b:9092/live") == KafkaTopic(spark, "a:9092,b:9092", "live")
+    servers = "a:9092,b:9092"
+    assert open_topic(spark, f"kafka://{servers}/live") == KafkaTopic(spark, servers, "live")
+    paced = open_topic(spark, f"kafka://{servers}/live?maxOffsetsPerTrigger=9&minPartitions=4")
+    assert paced.options == {"maxOffsetsPerTrigger": "9", "minPartitions": "4"}
     assert open_topic(spark, "hdfs://a/live") == FileTopic(spark, "hdfs://a/live")
     with pytest.raises(ValueError, match="servers/topic"):
         open_topic(spark, "kafka://a:9092")
@@ -42,7 +45,9 @@ def test_an_unknown_start_position_is_refused(spark, tmp_path):
 
 def test_a_reading_keeps_its_id_from_one_kafka_topic_to_the_next(spark, tmp_path):
     connector = fake_kafka.register(spark)
-    live, graded = (KafkaTopic(spark, str(tmp_path), n, connector=connector) for n in ("live", "graded"))
+    live, graded = (
+        KafkaTopic(spark, str(tmp_path), n, connector=connector) for n in ("live", "graded")
+    )
     from_another_producer = [json.dumps({"windspeed": 25}), []]
     (tmp_path / "live").write_text(json.dumps(from_another_producer) + "\n")
     send(live, {"windspeed": 12}, first_id=7)
