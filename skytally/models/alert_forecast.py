@@ -16,7 +16,15 @@ from skytally.functions.weather import (
     is_climate_alert,
 )
 from skytally.models.linear import LinearModel
-from skytally.models.lookback import MONTH, WEEK, days_ago, needed_from, recent_mean, with_day
+from skytally.models.lookback import (
+    MONTH,
+    WEEK,
+    days_ago,
+    needed_from,
+    recent_mean,
+    with_day,
+    with_next_day,
+)
 from skytally.operators.history import day_extremes
 from skytally.schemas import INT, LONG, PLACE_DAY, PLACE_KEY, PLACE_MONTH, record
 from skytally.sources.files import Location
@@ -64,14 +72,17 @@ class AlertForecaster:
             model = LinearModel.fit(estimator, examples, _FEATURES, F.col("alert")) or _FALLBACK
             model.save(Location(self._spark, folder) / "weights.json")
 
-    def forecast(self, history: DataFrame, since: date) -> DataFrame:
+    def forecast(self, history: DataFrame, since: date, ahead: bool = False) -> DataFrame:
         """The stored model's `probability` for each day from `since` on that follows a known day.
 
         `baseline` is the place's alert rate for the month in training, or one half without one.
+        `ahead` adds the day after each place's last, whose `alert` is not known yet.
         """
         files = Location(self._spark, self._versions.newest_folder())
         log_odds = LinearModel.load(files / "weights.json").score()
         days = _alert_days(needed_from(since, history))
+        if ahead:
+            days = with_next_day(days)
         days = _with_features(days, _MONTH_RATES.read(self._spark, (files / "rates").path))
         return days.where(F.col("obs_date") >= since).select(
             *PLACE_DAY,
@@ -88,7 +99,7 @@ class AlertForecaster:
             return F.avg((F.col(forecast) - F.col("alert")) ** 2)
 
         return forecasts.agg(
-            F.count("*").alias("days"),
+            F.count("alert").alias("days"),
             brier("probability").alias("model_error"),
             brier("baseline").alias("baseline_error"),
         )

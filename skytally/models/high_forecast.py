@@ -12,11 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.numbers import clamp
-from skytally.models.linear import LinearModel
-from skytally.models.lookback import MONTH, WEEK, days_ago, needed_from, recent_mean, with_day
-from skytally.operators.climate import CURVE, seasonal_curves_of_highs, seasonal_swing
+from skytally.models.linear import WEIGHT_DECIMALS, LinearModel
+from skytally.models.lookback import (
+    MONTH,
+    WEEK,
+    days_ago,
+    needed_from,
+    recent_mean,
+    with_day,
+    with_next_day,
+)
+from skytally.operators.climate import CURVE_WEIGHTS, seasonal_curves_of_highs, seasonal_swing
 from skytally.operators.history import day_highs
-from skytally.schemas import PLACE, PLACE_DAY
+from skytally.schemas import NUMBER, PLACE, PLACE_DAY, PLACE_KEY, record
 from skytally.sources.files import Location
 from skytally.sources.layouts import Layout
 from skytally.sources.scratch import cached
@@ -37,7 +45,7 @@ _FEATURES = (
 # Without training data: go a tenth of the way back to the mean of the last month.
 _FALLBACK = LinearModel(0.0, {"pull_to_month": 0.1})
 
-_CURVES = Layout(CURVE)
+_CURVES = Layout(record(PLACE_KEY, **dict.fromkeys(CURVE_WEIGHTS, NUMBER)))
 
 
 class HighForecaster:
@@ -51,18 +59,25 @@ class HighForecaster:
         """Learn from the days before `until`, and store the result as the newest model."""
         highs = day_highs(history).where(F.col("obs_date") < until)
         with self._versions.publishing() as folder, cached(highs):
-            _CURVES.write(seasonal_curves_of_highs(highs), f"{folder}/curves")
+            weights = (F.round(name, WEIGHT_DECIMALS).alias(name) for name in CURVE_WEIGHTS)
+            curves = seasonal_curves_of_highs(highs).select(*PLACE, *weights)
+            _CURVES.write(curves, f"{folder}/curves")
             examples = _with_features(highs, _CURVES.read(self._spark, f"{folder}/curves"))
             change = F.col("temp_max") - F.col("previous_value")
             estimator = LinearRegression(solver="normal", regParam=0.001)
             model = LinearModel.fit(estimator, examples, _FEATURES, change) or _FALLBACK
             model.save(Location(self._spark, folder) / "weights.json")
 
-    def forecast(self, history: DataFrame, since: date) -> DataFrame:
-        """The stored model's forecast for each day from `since` on that follows a measured day."""
+    def forecast(self, history: DataFrame, since: date, ahead: bool = False) -> DataFrame:
+        """The stored model's forecast for each day from `since` on that follows a measured day.
+
+        `ahead` adds the day after each place's last, whose `actual` is not known yet.
+        """
         files = Location(self._spark, self._versions.newest_folder())
         change = LinearModel.load(files / "weights.json").score()
         highs = day_highs(needed_from(since, history))
+        if ahead:
+            highs = with_next_day(highs)
         days = _with_features(highs, _CURVES.read(self._spark, (files / "curves").path))
         return days.where(F.col("obs_date") >= since).select(
             *PLACE_DAY,
@@ -79,7 +94,7 @@ class HighForecaster:
             return F.sqrt(F.avg((F.col(forecast) - F.col("actual")) ** 2))
 
         return forecasts.agg(
-            F.count("*").alias("days"),
+            F.count("actual").alias("days"),
             rmse("predicted").alias("model_error"),
             rmse("previous_value").alias("baseline_error"),
         )

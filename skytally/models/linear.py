@@ -19,7 +19,7 @@ from skytally.sources.scratch import cached
 # With fewer examples than this per feature, a fit is less trustworthy than a rule of thumb.
 MIN_EXAMPLES_PER_FEATURE = 10
 # A fit's last digits depend on the order in which tasks finish. Rounding makes reruns agree.
-_WEIGHT_DECIMALS = 6
+WEIGHT_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class LinearModel:
                 return None
             vector = array_to_vector(F.array(*features))
             fitted = estimator.fit(labelled.select(vector.alias("features"), "label"))
-        numbers = np.round([fitted.intercept, *fitted.coefficients], _WEIGHT_DECIMALS)
+        numbers = np.round([fitted.intercept, *fitted.coefficients], WEIGHT_DECIMALS)
         intercept, *weights = numbers.tolist()
         return cls(intercept, dict(zip(features, weights))) if np.isfinite(numbers).all() else None
 

@@ -18,6 +18,13 @@ def needed_from(since: date, history: DataFrame) -> DataFrame:
     return history.where(F.col("obs_date") >= str(since - timedelta(days=MONTH)))
 
 
+def with_next_day(days: DataFrame) -> DataFrame:
+    """Add a row without measures for the day after each place's last."""
+    following = days.groupBy(*PLACE).agg(F.date_add(F.max("obs_date"), 1).alias("obs_date"))
+    following = following.withColumn("month", F.month("obs_date"))
+    return days.unionByName(following, allowMissingColumns=True)
+
+
 def with_day(days: DataFrame) -> DataFrame:
     """Add `day`, the number by which the other functions here order and count days."""
     return days.withColumn("day", F.unix_date("obs_date"))

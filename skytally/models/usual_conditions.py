@@ -27,6 +27,8 @@ from skytally.sources.versioned import Versions
 
 _BLOCK_HOURS = 3
 _BLOCKS = 24 // _BLOCK_HOURS
+# Directions outside 0 to 360 degrees share a sector of their own, which is as rare as they are.
+_OFF_COMPASS = COMPASS_SECTORS
 # A block's own readings are blended with this many typical readings of the whole day.
 _BORROWED_READINGS = 20
 # Training leaves out values this many interquartile ranges beyond a quartile.
@@ -104,12 +106,10 @@ class UsualConditions:
 
 def _with_cells(readings: DataFrame) -> DataFrame:
     block = (utc_hour("event_time") / _BLOCK_HOURS).cast("int")
+    off_compass = F.when(F.isnotnull("winddirection"), _OFF_COMPASS)
+    sector = F.coalesce(compass_sector("winddirection"), off_compass)
     return placed_and_timed(readings).withColumns(
-        {
-            "obs_date": utc_date("event_time"),
-            "block": block,
-            "sector": compass_sector("winddirection"),
-        }
+        {"obs_date": utc_date("event_time"), "block": block, "sector": sector}
     )
 
 
@@ -165,9 +165,8 @@ def _surprise() -> Column:
 
 
 def _sectors(cells: DataFrame) -> DataFrame:
-    return _totals_by(cells, "sector", COMPASS_SECTORS).withColumn(
-        "direction_surprise", _surprise()
-    )
+    sectors = _totals_by(cells, "sector", _OFF_COMPASS + 1)
+    return sectors.withColumn("direction_surprise", _surprise())
 
 
 def _blocks(cells: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ EULER_GAMMA = 0.5772156649
 # A day is unusually hot if its high is more than this above the month's mean high.
 HOT_EXCESS = 5.0
 
-CURVE = record(PLACE_KEY, base_temp=NUMBER, cos_weight=NUMBER, sin_weight=NUMBER)
+CURVE_WEIGHTS = ("base_temp", "cos_weight", "sin_weight")
+
 _NORMAL = record(
     PLACE_KEY, day_of_year=INT, samples=LONG, normal_temp=NUMBER, squares=NUMBER, temp_p90=NUMBER
 )

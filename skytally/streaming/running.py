@@ -20,7 +20,7 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.5
 
 
 @dataclass(frozen=True)

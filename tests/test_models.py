@@ -92,6 +92,12 @@ def test_a_forecast_is_repeatable_and_blind_to_its_own_and_later_days(
         )
     assert_same_rows(*results)
 
+    known = history.where("obs_date < '2024-06-01'")
+    ahead = forecaster(spark, str(tmp_path)).forecast(known, since=date(2024, 6, 1), ahead=True)
+    in_hindsight = results[0].where("obs_date = '2024-06-01'")
+    assert not in_hindsight.isEmpty()
+    assert set(rows_of(in_hindsight)) <= set(rows_of(ahead, *in_hindsight.columns))
+
 
 @pytest.mark.parametrize("training_days", [0, 200])
 def test_forecasts_are_finite_when_training_has_nothing_to_teach(spark, tmp_path, training_days):
@@ -217,3 +223,6 @@ def test_held_out_oddities_outscore_usual_readings(spark, tmp_path):
         assert score > threshold
         assert cause == expected
     assert 0 <= blank[1] < 1
+
+    off_compass = frame(spark, schemas.READING, [usual(midnight, winddirection=999.0)])
+    assert UsualConditions(spark, str(tmp_path)).score(off_compass).first().score > threshold
