@@ -1,7 +1,5 @@
 """Reading dates and instants from text, and cutting instants along the UTC calendar."""
 
-from datetime import UTC, date, datetime, time
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,11 +64,6 @@ def hour_start(instant: ColumnOrName) -> Column:
     return F.timestamp_seconds(time_slot(instant, HOUR_SECONDS) * HOUR_SECONDS)
 
 
-def utc_midnight(day: date) -> Column:
-    """The instant at which a UTC day begins, as a literal that a scan can filter on."""
-    return F.lit(datetime.combine(day, time.min, UTC))
-
-
 def whole_millis(instant: ColumnOrName) -> Column:
     """An instant cut to milliseconds."""
     return F.timestamp_millis(F.unix_millis(instant))

@@ -113,7 +113,7 @@ def _clip_in_arrays(counts: DataFrame, keys: Sequence[str], sigmas: float) -> Da
         rounds = np.zeros(len(groups), np.int32)
         while True:
             kept = np.bincount(group, copies).astype(np.int64)
-            mean = np.bincount(group, copies / kept[group] * value)
+            mean = np.bincount(group, copies * value) / kept
             offset = value - mean[group]
             deviation = np.sqrt(np.bincount(group, copies * offset**2) / np.maximum(kept - 1, 1))
             is_outlier = np.abs(offset) - sigmas * deviation[group] >= TOLERANCE

@@ -1,19 +1,22 @@
 """What the batch jobs write, and how they behave when they are run again."""
 
 import json
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from skytally import schemas
 from skytally.jobs import history, ingest, profiles, rollups, topics
-from skytally.jobs.backfill import rebuild_anomalies
+from skytally.jobs.backfill import archive_by_week, rebuild_anomalies
 from skytally.jobs.batch_layer import BatchLayer
 from skytally.jobs.running_profile import RunningProfile
 from skytally.operators.anomalies import AnomalyRules
 from skytally.operators.history import deduplicate
 from skytally.operators.profiles import enrich_over_profile, seasonal_profile
 from skytally.plans import ingestion_sql, profiles_sql
+from skytally.sources.archive import Archive
+from skytally.sources.layouts import READING_ARCHIVE
 from skytally.sources.tables import read_history, read_profile, read_table
 from skytally.sources.topics import FileTopic
 from tests.builders import HOME, at, day, frame, messages, reading
@@ -114,6 +117,17 @@ def test_a_backfill_takes_thresholds_and_replaces_its_output(spark, tmp_path):
     assert values_of(rebuild_anomalies(live, days, str(tmp_path)).read(), "reading_id") == [2]
 
 
+def test_archiving_by_week_loses_no_arrival_however_old(spark, tmp_path):
+    monday = datetime(2024, 12, 30, tzinfo=UTC)
+    arrivals = [monday, monday - timedelta(microseconds=1), datetime(1969, 12, 31, tzinfo=UTC)]
+    arrivals += [datetime(1582, 10, 10, tzinfo=UTC), datetime(1, 1, 2, tzinfo=UTC)]
+    rows = (reading(n, arrived_at=arrival) for n, arrival in enumerate(arrivals))
+    archive = Archive(spark, str(tmp_path), READING_ARCHIVE)
+    archive_by_week(frame(spark, schemas.READING, rows), archive)
+    assert values_of(archive.read(), "reading_id") == [0, 1, 2, 3, 4]
+    assert archive.files().count() == 5
+
+
 def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
     table = history.CorrectedHistory(spark, str(tmp_path))
     table.store(deduplicate(frame(spark, schemas.HISTORY, [day("2020-01-01"), day("2020-01-02")])))
