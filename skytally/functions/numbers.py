@@ -63,7 +63,10 @@ def bit_set(small_number: Column) -> Column:
 
 def bit_members(bits: ColumnOrName) -> Column:
     """The numbers in a `bit_set`, as an ascending array."""
-    return F.filter(F.sequence(F.lit(0), F.lit(30)), lambda number: F.bit_get(bits, number) == 1)
+    bits = as_column(bits)
+    members = F.filter(F.lit(list(range(31))), lambda number: F.bit_get(bits, number) == 1)
+    # A lone member, the usual case, needs no search: it is the number of bits below it.
+    return F.when(F.bit_count(bits) == 1, F.array(F.bit_count(bits - 1))).otherwise(members)
 
 
 def middle_of_sorted(values: ColumnOrName, count: Column | None = None) -> tuple[Column, Column]:

@@ -46,6 +46,7 @@ class CorrectedHistory:
 
     def merge(self, messages: DataFrame) -> None:
         """Apply the last message for each place and day, passing over those without a measure."""
+        self._table.tidy()
         usable = screen_history(messages).where(F.col("reason").isNull() & has_a_measure())
         values = F.struct(*DAY_MEASURES)
         sent = usable.groupBy(*PLACE_DAY).agg(

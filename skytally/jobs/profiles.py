@@ -27,9 +27,9 @@ def store_profile(history: DataFrame, path: str, by_place: bool = True) -> Versi
     return _replace(profiles.seasonal_profile(history), path, layout)
 
 
-def store_detection_profile(history: DataFrame, path: str) -> VersionedTable:
-    """Store just what the anomaly rules need. It takes one pass, as it has no quartiles."""
-    return _replace(profiles.detection_profile(history), path, layouts.DETECTION_PROFILE)
+def store_for_detection(profile: DataFrame, path: str) -> VersionedTable:
+    """Store the valid rows of a profile with `wind_std`, and just what the anomaly rules need."""
+    return _replace(profiles.valid_rows(profile), path, layouts.DETECTION_PROFILE)
 
 
 def report_incomplete(profile: DataFrame, path: str) -> VersionedTable:

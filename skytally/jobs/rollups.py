@@ -1,5 +1,7 @@
 """Tables that condense readings or history. A rerun replaces the rows that it covers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from skytally import schemas
@@ -20,19 +22,22 @@ _HOUR = record(
 )
 
 
+def _upsert(rows: DataFrame, path: str, layout: Layout, keys: Sequence[str]) -> VersionedTable:
+    table = VersionedTable(rows.sparkSession, path, layout, keys)
+    table.add(rows)
+    table.tidy()
+    return table
+
+
 def store_hours(live: DataFrame, path: str) -> VersionedTable:
     """Thin readings to one row per place and hour. They must cover their hours in full."""
-    table = VersionedTable(live.sparkSession, path, Layout(_HOUR), keys=(*PLACE, "hour_start"))
-    table.add(readings.hourly(live))
-    return table
+    return _upsert(readings.hourly(live), path, Layout(_HOUR), keys=(*PLACE, "hour_start"))
 
 
 def store_days(live: DataFrame, path: str) -> VersionedTable:
     """Roll readings up into history rows, which `read_history` takes as the profile's input."""
     layout = Layout(record(schemas.DAY, hours_covered=INT))
-    table = VersionedTable(live.sparkSession, path, layout, keys=PLACE_DAY)
-    table.add(readings.daily(live))
-    return table
+    return _upsert(readings.daily(live), path, layout, keys=PLACE_DAY)
 
 
 def store_deduplicated(landed: DataFrame, path: str) -> VersionedTable:
@@ -46,6 +51,4 @@ def store_deduplicated(landed: DataFrame, path: str) -> VersionedTable:
 def store_year_summaries(landed: DataFrame, path: str) -> VersionedTable:
     """Write a quantile sketch per country and year. The history must cover its years in full."""
     layout = Layout(sketches.YEAR_SUMMARY)
-    table = VersionedTable(landed.sparkSession, path, layout, keys=("country", "year"))
-    table.add(sketches.year_summaries(landed))
-    return table
+    return _upsert(sketches.year_summaries(landed), path, layout, keys=("country", "year"))

@@ -46,12 +46,19 @@ def find_shifts(
 
     # A cut is never made twice, so the number of months bounds the passes.
     cuts = differences.select(*PLACE, "period").limit(0)
+    searched = differences
     while True:
-        steps = _clearest_steps(_with_pieces(differences, cuts), search)
+        steps = _clearest_steps(_with_pieces(searched, cuts), search)
         steps, found = materialize_measured(steps, F.count("*"))
         if not found:
-            return _measure_shifts(_with_pieces(differences, cuts), search)
+            break
         cuts = cuts.union(steps)
+        # Only a place that was cut, or that is compared with one, can show anything new.
+        compared = differences.join(as_neighbour(steps), list(NEIGHBOUR), "left_semi")
+        touched = compared.select(*PLACE).union(steps.select(*PLACE)).distinct()
+        searched = differences.join(touched, list(PLACE), "left_semi")
+    shifted = differences.join(cuts, list(PLACE), "left_semi")
+    return _measure_shifts(_with_pieces(shifted, cuts), search)
 
 
 def adjust(history: DataFrame, shifts: DataFrame) -> DataFrame:

@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.numbers import clamp, total
 from skytally.functions.times import utc_date, utc_hour
-from skytally.functions.weather import (
-    COMPASS_SECTORS,
-    PLAUSIBLE_TEMPERATURE,
-    compass_sector,
-)
+from skytally.functions.weather import COMPASS_SECTORS, PLAUSIBLE_TEMPERATURE, compass_sector
 from skytally.operators.climate import seasonal_curves, seasonal_swing
 from skytally.operators.lookups import Lookup
 from skytally.operators.readings import placed_and_timed
@@ -58,10 +54,9 @@ class UsualConditions:
         sound = F.col("temperature").between(*PLAUSIBLE_TEMPERATURE) & (F.col("windspeed") >= 0)
         examples = seasons.join(_with_cells(readings).where(sound), "left", salt_by="reading_id")
         cells = materialize(_sums(_within_fences(_with_values(examples))))
+        blocks = _blocks(cells).join(seasons.table, list(PLACE), "left")
         with self._versions.publishing() as folder:
-            _BLOCK_TABLE.write(
-                _blocks(cells).join(seasons.table, list(PLACE), "left"), f"{folder}/blocks"
-            )
+            _BLOCK_TABLE.write(blocks, f"{folder}/blocks")
             _SECTOR_TABLE.write(_sectors(cells), f"{folder}/sectors")
 
     def score(self, readings: DataFrame) -> DataFrame:
@@ -87,11 +82,8 @@ class UsualConditions:
             "direction": F.col("direction_surprise"),
             "hour": F.col("hour_surprise"),
         }
-        largest = F.greatest(
-            *(
-                F.struct(part.alias("part"), F.lit(cause).alias("cause"))
-                for cause, part in parts.items()
-            )
+        causes = (
+            F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()
         )
         return standardized.select(
             "reading_id",
@@ -100,7 +92,7 @@ class UsualConditions:
             "temp_z",
             "wind_z",
             total(F.coalesce(part, F.lit(0.0)) for part in parts.values()).alias("score"),
-            largest["cause"].alias("main_cause"),
+            F.greatest(*causes)["name"].alias("main_cause"),
         )
 
 
@@ -132,9 +124,8 @@ def _within_fences(examples: DataFrame) -> DataFrame:
             (quartiles[0] - reach).alias(f"{name}_low"),
             (quartiles[1] + reach).alias(f"{name}_high"),
         ]
-    fenced = Lookup(examples.groupBy(*PLACE).agg(*fences), PLACE).join(
-        examples, salt_by="reading_id"
-    )
+    by_place = Lookup(examples.groupBy(*PLACE).agg(*fences), PLACE)
+    fenced = by_place.join(examples, salt_by="reading_id")
     for name in _MIN_SPREAD:
         fenced = fenced.where(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")))
     return fenced

@@ -2,4 +2,7 @@
 
 Any one place may hold a large share of all rows. The operators therefore aggregate to a grain that
 is bounded per place (its days, its distinct values, its time slots) before they sort a place.
+
+Operators that iterate, or that measure a table before joining it, start work when they are called
+and keep their intermediate results in the shared checkpoint folder.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.jobs.backfill import rebuild_anomalies
-from skytally.jobs.profiles import store_detection_profile
+from skytally.jobs.profiles import store_for_detection
 from skytally.operators import anomalies, episodes, outliers, profiles
 from skytally.operators.history import usable_rows
 from skytally.plans.replay import replay
@@ -42,11 +42,11 @@ def anomaly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and archive the anomalies in the stream of readings; returns the archive."""
     job = replay(spark, data_dir, "readings", "detection")
-    history = read_table(spark, data_dir, "daily_history")
-    profile = store_detection_profile(history, f"{job.output}/profile").read()
+    profile = profiles.detection_profile(read_table(spark, data_dir, "daily_history"))
+    stored = store_for_detection(profile, f"{job.output}/profile").read()
     topic = FileTopic(spark, f"{job.output}/anomaly_topic")
     archive = Archive(spark, f"{job.output}/anomalies", layouts.ANOMALY_ARCHIVE)
-    run_to_end(*streams.start_detection(job.source, profile, topic, archive, job.run))
+    run_to_end(*streams.start_detection(job.source, stored, topic, archive, job.run))
     return archive.read().select(*schemas.ANOMALY.names)
 
 

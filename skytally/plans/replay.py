@@ -1,4 +1,8 @@
-"""Running a stream over a stored table until it has been read to its end."""
+"""Running a stream over a stored table until it has been read to its end.
+
+The whole table makes one batch. Its files need not be in arrival order, and taking them a few at a
+time would make readings look late that were not.
+"""
 
 from dataclasses import dataclass
 

@@ -21,7 +21,6 @@ DEFAULT_SETTINGS = {
     # Split a hot join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row of weather compresses to a few bytes, so a megabyte is a lot of work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
 }
 

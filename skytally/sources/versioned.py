@@ -25,7 +25,7 @@ from skytally.sources.layouts import Layout
 VERSION = "version"
 _MARKERS = "_commits"
 
-# A stream merges versions once its table consists of this many, and leaves this many of the
+# Tidying merges versions once a table consists of this many, and leaves this many of the
 # table's latest states in place for readers that are still at work on them.
 TIDY_EVERY = 32
 KEPT_VERSIONS = 30
@@ -153,7 +153,7 @@ class VersionedTable:
         self.replace(self.read())
 
     def tidy(self) -> None:
-        """Keep a table that a stream updates in every batch quick to read.
+        """Keep a table that is updated again and again quick to read.
 
         A version is merged with all later ones once they outweigh it. So the number of versions
         stays bounded, and a row is rewritten only a logarithmic number of times.

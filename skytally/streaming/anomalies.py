@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,12 +103,12 @@ class ProfileEditions:
 
     def lookup(self, editions: tuple[Edition, ...]) -> Lookup:
         """The given editions as one lookup, keyed by place, month and `profile_version`."""
-        profile = layouts.DETECTION_PROFILE.empty(self.spark).withColumn(
-            "profile_version", F.lit(0)
-        )
-        for edition in editions:
+
+        def numbered(edition: Edition) -> DataFrame:
             rows = layouts.DETECTION_PROFILE.read(self.spark, edition.folder)
-            profile = profile.union(rows.withColumn("profile_version", F.lit(edition.number)))
+            return rows.withColumn("profile_version", F.lit(edition.number))
+
+        profile = reduce(DataFrame.union, map(numbered, editions))
         return Lookup(profile, [*PLACE_MONTH, "profile_version"])
 
 
@@ -136,10 +136,8 @@ def start_detection_with_editions(
         number = F.lit(needed[0].number)
         for edition in needed[1:]:
             number = F.when(arrival >= edition.valid_from, edition.number).otherwise(number)
-        readings = anomalies.with_month(graded_readings(batch)).withColumn(
-            "profile_version", number
-        )
-        matched = lookup(needed).join(readings, salt_by="reading_id")
+        readings = graded_readings(batch).withColumn("profile_version", number)
+        matched = lookup(needed).join(anomalies.with_month(readings), salt_by="reading_id")
         table.add(anomalies.only_anomalies(matched, rules), label)
         table.tidy()
 

@@ -31,9 +31,8 @@ class FeedOutages:
 
     def start(self, source: DataFrame, run: StreamRun) -> StreamingQuery:
         """Follow a stream whose batches come in arrival order."""
-        return run.for_each_batch(
-            graded_readings(source).select(*PLACE, "arrived_at"), self._follow
-        )
+        arrivals = graded_readings(source).select(*PLACE, "arrived_at")
+        return run.for_each_batch(arrivals, self._follow)
 
     def _follow(self, arrivals: DataFrame, label: str) -> None:
         signs_of_life = arrivals.union(self._last_seen.read())
