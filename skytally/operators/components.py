@@ -1,51 +1,79 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour with the least hash, and the graph shrinks to the
-links between the groups so formed. A constant share of the nodes disappears per pass whatever the
+In each pass every task joins up the links that it holds, and the graph shrinks to the links
+between the groups so formed. A constant share of the nodes disappears per pass whatever the
 graph's shape, so even one long chain takes a logarithmic number of passes.
 """
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.lookups import Lookup
 from skytally.sources.scratch import materialize_measured
 
+# Tasks carry this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The `component` of each `node` that occurs in `links`.
 
-    `links` has the bigint columns `node` and `other`, which differ in each row. A component is
-    named after one of its nodes.
+    `links` has the bigint columns `node` and `other`. A component is named after one of its nodes.
     """
-    passes: list[Lookup] = []
-    links, remaining = materialize_measured(links.select("node", "other"), F.count("*"))
-    while remaining:
-        passes.append(Lookup(_choose_leaders(links, seed=len(passes)), ["node"]))
-        links, remaining = materialize_measured(_contract(links, passes[-1]), F.count("*"))
+    passes: list[DataFrame] = []
+    while True:
+        roots = _local_roots(links, seed=len(passes))
+        groups, torn = materialize_measured(roots, F.count_if(F.size("roots") > 1))
+        passes.append(groups.select("node", F.array_min("roots").alias("leader")))
+        if not torn:
+            break
+        links = groups.select(F.explode("roots").alias("node"), F.array_min("roots").alias("other"))
+        links = links.where(F.col("node") != F.col("other")).distinct()
 
     # From the last and smallest pass back, so that only the final join has the full size.
-    components = links.select("node", F.col("other").alias("component")).limit(0)
+    components = passes.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(passes):
         later = components.withColumnRenamed("node", "leader")
-        components = leaders.table.join(later, "leader", "left").select(
+        components = leaders.join(later, "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("node", "other")
-    choices = links.withColumn("choice", F.explode(ends)).withColumn("node", F.explode(ends))
-    leader = F.min_by("choice", F.xxhash64("choice", F.lit(seed)))
-    return choices.groupBy("node").agg(leader.alias("leader"))
+def _local_roots(links: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with its `roots`, one from each batch of links in which it occurs."""
 
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, roots = roots_of(batch["node"].to_numpy(), batch["other"].to_numpy(), seed)
+            yield pa.record_batch({"node": nodes, "root": roots})
 
-def _contract(links: DataFrame, leaders: Lookup) -> DataFrame:
-    """The distinct links between different leaders."""
-    for _ in ("node", "other"):
-        links = leaders.join(links).select(
-            F.col("other").alias("node"), F.col("leader").alias("other")
-        )
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
+    turned = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    both_ways = links.select(F.inline(F.array(F.struct("node", "other"), turned)))
+    # Any division of the links gives the right result, so a hub's may be split over tasks.
+    dealt = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
+    found = dealt.mapInArrow(join_up, "node long, root long")
+    return found.groupBy("node").agg(F.collect_set("root").alias("roots"))
+
+
+def roots_of(left: np.ndarray, right: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a batch of links, and for each the node with the least hash that it reaches."""
+    ends = np.concatenate([left, right])
+    # A bijection, so different nodes keep different hashes.
+    multiplier = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | np.uint64(1)
+    hashes = ends.astype(np.uint64) * multiplier
+    hashes = (hashes ^ (hashes >> 32)) * multiplier
+    _, first, ranks = np.unique(hashes, return_index=True, return_inverse=True)
+    one, other = ranks.reshape(2, -1)
+    parent = np.arange(len(first))
+    while (one != other).any():
+        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        one, other = parent[one], parent[other]
+    return ends[first], ends[first][parent]

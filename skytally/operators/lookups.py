@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytally.functions.numbers import total
-from skytally.schemas import TEXT
+from skytally.schemas import BYTES, TEXT
 from skytally.session import size_in_bytes
 from skytally.sources.scratch import materialize_measured
 
@@ -21,14 +22,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        content = total([_value_bytes(value[f.name], f.dataType) for f in kind.fields])
+    elif isinstance(kind, T.ArrayType):
+        nothing = F.lit(0).cast("long")
+        content = F.aggregate(value, nothing, lambda n, x: n + _value_bytes(x, kind.elementType))
+    elif kind in (TEXT, BYTES):
+        content = F.octet_length(value)
+    else:
+        return F.lit(_FIELD_BYTES)
+    return _FIELD_BYTES + F.coalesce(content, F.lit(0))
+
+
 def _row_bytes(table: DataFrame) -> Column:
-    texts = [field.name for field in table.schema.fields if field.dataType == TEXT]
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))
-    return total([fixed, *(F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)])
+    values = (_value_bytes(F.col(f.name), f.dataType) for f in table.schema.fields)
+    return total([F.lit(_ROW_OVERHEAD_BYTES), *values])
 
 
 class Lookup:
-    """A table of plain columns, computed and measured once, to be joined to many more rows.
+    """A table that is computed and measured once, to be joined to many more rows.
 
     Lookups such as the seasonal profile grow with the number of places, so one is broadcast only
     if its measured size is within the session's broadcast limit. A larger one is joined by
@@ -42,7 +55,7 @@ class Lookup:
         self.is_small = self.size_bytes <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", salt_by: str | None = None) -> DataFrame:
-        """Add the lookup's columns to `rows`; `how` is "inner" or "left".
+        """Join `rows` with the lookup; `how` is "inner", "left", "left_semi" or "left_anti".
 
         `salt_by` names a well-spread column of `rows`. A shuffled join then deals every key out
         to `SALTS` tasks from the start, at the price of as many copies of the lookup. That pays
