@@ -1,36 +1,43 @@
 """Strict reading and uniform writing of JSON text."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytally.functions import ColumnOrName, as_column
-from skytally.schemas import FLAG, TEXT, record
+from skytally.schemas import TEXT, record
 
 STRICT_READING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 LOSSLESS_WRITING = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# The name of a frame's array and of its seal. No payload can know it, so none can forge either.
+_SEAL = f"seal_{uuid4().hex[:16]}"
 _DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
-def parse_framed(text: ColumnOrName, content: T.DataType) -> Column:
+def parse_framed(text: ColumnOrName, content: T.StructType | T.MapType) -> Column:
     """Parse `text` inside a frame; `framed_object` takes the result apart.
 
-    Spark's parser stops at the first closing brace and would accept `{} and more`. Inside a frame
-    the parser has to get past the whole text to reach the closing mark. The result's field `fault`
-    is not null where the text is broken or a field has another type than the declared one.
+    Spark's parser stops at the first closing brace and would accept `{} and more`. So the text is
+    made the first element of an array whose second is a seal. The result's field `fault` is not
+    null where the text is broken or a field has another type than the declared one.
     """
-    framed = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
-    frame = record(values=T.ArrayType(content), closed=FLAG, fault=TEXT)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":"on"}}]}}'))
+    element = record(content, **{_SEAL: TEXT}) if isinstance(content, T.StructType) else content
+    frame = record(**{_SEAL: T.ArrayType(element)}, fault=TEXT)
     return F.from_json(framed, frame, {**STRICT_READING, "columnNameOfCorruptRecord": "fault"})
 
 
-def framed_object(frame: Column, text: ColumnOrName) -> Column:
+def framed_object(frame: Column, text: ColumnOrName, content: T.StructType | T.MapType) -> Column:
     """The content of a parsed frame if `text` is exactly one complete JSON object, else null."""
     # The parser carries on after an error within a field, so faulty texts get a syntax check.
     well_formed = frame["fault"].isNull() | F.json_object_keys(text).isNotNull()
-    is_single = frame["closed"] & (F.array_size(frame["values"]) == 1)
-    return F.when(is_single & well_formed, F.get(frame["values"], 0))
+    value, seal = (F.get(frame[_SEAL], place) for place in (0, 1))
+    if isinstance(content, T.StructType):
+        value = value.dropFields(_SEAL)
+    return F.when(seal[_SEAL].isNotNull() & well_formed, value)
 
 
 def json_object(*fields: ColumnOrName) -> Column:

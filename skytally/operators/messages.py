@@ -22,7 +22,7 @@ LIVE_NUMBERS = tuple(f.name for f in schemas.LIVE_PAYLOAD.fields if f.dataType =
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def with_content(rows: DataFrame, text: str, schema: T.DataType) -> DataFrame:
+def with_content(rows: DataFrame, text: str, schema: T.StructType | T.MapType) -> DataFrame:
     """Parse the JSON column `text` into `content` and `mistyped`.
 
     `content` is null unless the text is one complete JSON object. A field of another type than the
@@ -30,7 +30,7 @@ def with_content(rows: DataFrame, text: str, schema: T.DataType) -> DataFrame:
     """
     framed = rows.withColumn("frame", computed_once(parse_framed(text, schema)))
     frame = F.col("frame")
-    parts = {"content": framed_object(frame, text), "mistyped": frame["fault"].isNotNull()}
+    parts = {"content": framed_object(frame, text, schema), "mistyped": frame["fault"].isNotNull()}
     return framed.withColumns(parts).drop("frame")
 
 

@@ -19,6 +19,11 @@ NO_OBJECTS = [
     '{"temperature": 1}{"temperature": 2}',
     '{"temperature": 1}, {"temperature": 2}',
     '{"temperature": 1}]',
+    '{"temperature": 1}], "x": [1',
+    '1], "values": [{"temperature": 1}',
+    '{"temperature": 1}], "closed": true}',
+    '{"temperature": 1}, {"x": [1',
+    '{"temperature": 1}, {}]}',
     '{"temperature": 1, "city": "bad \\q}',
     '{"temperature": 1,}',
     '[{"temperature": 1}]',
