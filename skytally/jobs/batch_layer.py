@@ -74,7 +74,5 @@ class BatchLayer:
             self.enriched.replace(enriched, run_id)
 
     def _distinct_messages(self) -> DataFrame:
-        messages = self.history_topic.read().select("message_id", "payload")
-        # Only an earlier run or a failed attempt can have sent the same messages before.
-        is_first_attempt = self._days_sent.commits()[-1].version == 1
-        return messages if is_first_attempt else messages.distinct()
+        # Kafka delivers at least once: even one attempt repeats messages if a task is retried.
+        return self.history_topic.read().select("message_id", "payload").distinct()

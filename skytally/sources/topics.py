@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,6 +23,7 @@ START_POSITIONS = (EARLIEST, LATEST)
 _MESSAGES = Layout(MESSAGE)
 _KAFKA_SCHEME = "kafka://"
 _ID_HEADER = "message_id"
+_ARRIVAL_HEADER = "arrived_at_micros"
 
 
 class Topic(Protocol):
@@ -114,9 +115,10 @@ class FileTopic:
 class KafkaTopic:
     """A Kafka topic. The session needs Spark's Kafka connector on its class path.
 
-    A record's value is the bare JSON payload. The message id travels in a header, so that a
-    reading keeps its id from topic to topic; records of other producers are numbered by partition
-    and offset. Records have no key, which spreads a busy city over all partitions.
+    A record's value is the bare JSON payload. A message's id and first arrival travel in headers,
+    so that a reading keeps its place in arrival order from topic to topic. Records of other
+    producers are numbered by partition and offset, and arrive at their timestamp. Records have no
+    key, which spreads a busy city over all partitions.
     """
 
     spark: SparkSession
@@ -150,19 +152,26 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
 
+def _header(name: str) -> Column:
+    """The number that a record's header spells out, if it has that header."""
+    header = F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)
+    return header["value"].cast("string").try_cast("bigint")
+
+
 def _from_records(records: DataFrame) -> DataFrame:
-    header = F.get(F.filter("headers", lambda entry: entry["key"] == _ID_HEADER), 0)
-    sent_id = header["value"].cast("string").try_cast("bigint")
     # 44 bits of offset and 18 of partition; bit 62 keeps these ids apart from those sent along.
     position = F.shiftleft(F.col("partition").cast("bigint"), 44) + F.col("offset") + (1 << 62)
     return records.select(
-        F.coalesce(sent_id, position).alias("message_id"),
-        F.col("timestamp").alias("arrived_at"),
+        F.coalesce(_header(_ID_HEADER), position).alias("message_id"),
+        F.coalesce(F.timestamp_micros(_header(_ARRIVAL_HEADER)), "timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
 def _to_records(messages: DataFrame) -> DataFrame:
-    message_id = F.col("message_id").cast("string").cast("binary")
-    header = F.struct(F.lit(_ID_HEADER).alias("key"), message_id.alias("value"))
-    return messages.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
+    numbers = {_ID_HEADER: F.col("message_id"), _ARRIVAL_HEADER: F.unix_micros("arrived_at")}
+    headers = (
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in numbers.items()
+    )
+    return messages.select(F.col("payload").alias("value"), F.array(*headers).alias("headers"))

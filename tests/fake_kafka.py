@@ -1,6 +1,7 @@
 """A connector with the options and columns of Spark's Kafka connector, made up for the tests.
 
 It takes the bootstrap servers for a folder and keeps each topic in it as one file of JSON lines.
+Records go to the partitions in turn.
 """
 
 import json
@@ -19,7 +20,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-PARTITION = 3
+PARTITIONS = (3, 0, 1)
 
 
 def register(spark: SparkSession) -> str:
@@ -54,11 +55,12 @@ class FakeKafka(DataSource):
 
 def _records(log):
     records = []
-    for offset, line in enumerate(log.read_text().splitlines()):
+    for number, line in enumerate(log.read_text().splitlines()):
         value, headers = json.loads(line)
         headers = [{"key": key, "value": text.encode()} for key, text in headers] or None
-        sent_at = datetime.fromtimestamp(offset, UTC)
-        records.append((None, value.encode(), log.name, PARTITION, offset, sent_at, headers))
+        offset, turn = divmod(number, len(PARTITIONS))
+        sent_at = datetime.fromtimestamp(number, UTC)
+        records.append((None, value.encode(), log.name, PARTITIONS[turn], offset, sent_at, headers))
     return records
 
 

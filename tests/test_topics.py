@@ -6,9 +6,9 @@ from skytally import schemas
 from skytally.operators.grading import graded_readings
 from skytally.sources.topics import EARLIEST, LATEST, FileTopic, KafkaTopic, open_topic
 from skytally.streaming.readings import start_grading
-from skytally.streaming.running import StreamRun, run_to_end
+from skytally.streaming.running import StreamGroup, StreamRun, run_to_end
 from tests import fake_kafka
-from tests.builders import frame, messages
+from tests.builders import at, frame, messages
 from tests.compare import rows_of, values_of
 
 
@@ -43,7 +43,7 @@ def test_an_unknown_start_position_is_refused(spark, tmp_path):
         FileTopic(spark, str(tmp_path)).stream("yesterday")
 
 
-def test_a_reading_keeps_its_id_from_one_kafka_topic_to_the_next(spark, tmp_path):
+def test_a_reading_keeps_its_id_and_arrival_from_one_kafka_topic_to_the_next(spark, tmp_path):
     connector = fake_kafka.register(spark)
     live, graded = (
         KafkaTopic(spark, str(tmp_path), n, connector=connector) for n in ("live", "graded")
@@ -54,8 +54,23 @@ def test_a_reading_keeps_its_id_from_one_kafka_topic_to_the_next(spark, tmp_path
 
     run_to_end(start_grading(live.stream(), graded, StreamRun(spark, str(tmp_path / "checkpoint"))))
 
-    numbered_by_position = (1 << 62) + (fake_kafka.PARTITION << 44)
+    numbered_by_position = (1 << 62) + (fake_kafka.PARTITIONS[0] << 44)
     assert rows_of(graded_readings(graded.read()), "reading_id", "wind_alert_level") == [
         (7, "level_1"),
         (numbered_by_position, "level_2"),
     ]
+    assert values_of(graded.read(), "arrived_at", by="message_id")[0] == at(7)
+
+
+def test_a_kafka_stream_can_start_at_the_latest_record_and_see_resends(spark, tmp_path):
+    live = KafkaTopic(spark, str(tmp_path), "live", connector=fake_kafka.register(spark))
+    copy = FileTopic(spark, str(tmp_path / "copy"))
+    send(live, {})
+    run = StreamRun(spark, str(tmp_path / "checkpoint"), every="50 milliseconds")
+    with StreamGroup() as group:
+        (query,) = group.add(run.start(copy.sink(live.stream(LATEST))))
+        for message_id in (2, 1, 2):
+            query.processAllAvailable()
+            send(live, {}, first_id=message_id)
+        query.processAllAvailable()
+    assert rows_of(copy.read(), "arrived_at", "message_id") == [(at(1), 1), (at(2), 2), (at(2), 2)]
