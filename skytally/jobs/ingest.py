@@ -1,4 +1,7 @@
-"""Feeding the topics from saved answers of the weather service."""
+"""Feeding the topics from saved answers of the weather service.
+
+Each answer is parsed once, and what a job returns is exactly what it has published.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,13 +9,14 @@ from skytally.operators import responses
 from skytally.operators.places import place_positions, unlocated_places
 from skytally.schemas import LONG, PLACE_KEY, record
 from skytally.sources.layouts import Layout
+from skytally.sources.scratch import materialize
 from skytally.sources.topics import Topic
 from skytally.sources.versioned import VersionedTable
 
 
 def publish_current_by_coordinate(answers: DataFrame, topic: Topic) -> DataFrame:
     """Publish the observation in each answer to a request by coordinate, and return them."""
-    observations = responses.observations_by_coordinate(answers)
+    observations = materialize(responses.observations_by_coordinate(answers))
     topic.publish(responses.live_messages(observations))
     return observations
 
@@ -28,13 +32,13 @@ def publish_current_by_city(
     """Publish and return the observations for located places; list the others in `report`."""
     positions = place_positions(geocodes)
     report.replace(unlocated_places(answers, positions))
-    observations = responses.observations_by_city(answers, positions)
+    observations = materialize(responses.observations_by_city(answers, positions))
     topic.publish(responses.live_messages(observations))
     return observations
 
 
 def publish_archive_days(answers: DataFrame, geocodes: DataFrame, topic: Topic) -> DataFrame:
     """Publish one history message per day in the answers for located places; return the days."""
-    days = responses.archive_days(answers, place_positions(geocodes))
+    days = materialize(responses.archive_days(answers, place_positions(geocodes)))
     topic.publish(responses.history_messages(days))
     return days
