@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.operators.history import has_a_measure
+from skytally.operators.lookups import Lookup
 from skytally.operators.messages import parse_history, screen_history
 from skytally.operators.records import records_document, records_message
 from skytally.schemas import DAY_MEASURES, PLACE_DAY, TEXT, record
 from skytally.sources import layouts
 from skytally.sources.layouts import Layout
 from skytally.sources.scratch import materialize
+from skytally.sources.tables import read_history
 from skytally.sources.topics import Topic
-from skytally.sources.versioned import VERSION, VersionedTable
+from skytally.sources.versioned import PERIOD, VERSION, VersionedTable
 
 UNCHANGED = "unchanged"
 
@@ -22,6 +24,12 @@ def land(messages: DataFrame, path: str) -> None:
     layouts.LANDED_HISTORY.write(parse_history(messages), path)
 
 
+def days_of(spark: SparkSession, path: str, country: str, city: str | None = None) -> DataFrame:
+    """The landed rows of a country, or of one of its cities. No other folders are read."""
+    days = read_history(spark, path).where(F.col("country") == country)
+    return days if city is None else days.where(F.col("city") == city)
+
+
 def publish_records(history: DataFrame, topic: Topic) -> DataFrame:
     """Publish the all-time records as one JSON document, and return that document."""
     document = materialize(records_document(history))
@@ -32,13 +40,13 @@ def publish_records(history: DataFrame, topic: Topic) -> DataFrame:
 class CorrectedHistory:
     """A history with one row per place and day, in which a new message replaces its day.
 
-    A merge writes only the days that it changes and publishes them in one step. If it is stopped,
-    the table stays as it was.
+    A merge reads only the years that were sent, writes only the days that it changes and publishes
+    them in one step. If it is stopped, the table stays as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         layout = Layout(record(schemas.DAY, change=TEXT))
-        self._table = VersionedTable(spark, path, layout, keys=PLACE_DAY)
+        self._table = VersionedTable(spark, path, layout, PLACE_DAY, period=F.year("obs_date"))
 
     def store(self, days: DataFrame) -> None:
         """Start over from `days`, which hold each place and day once."""
@@ -52,7 +60,11 @@ class CorrectedHistory:
         sent = usable.groupBy(*PLACE_DAY).agg(
             F.max_by(values, F.struct("arrived_at", "message_id")).alias("sent")
         )
-        stored = self._table.read().select(*PLACE_DAY, values.alias("stored"))
+        sent = materialize(sent)
+        years = [year for (year,) in sent.select(F.year("obs_date")).distinct().collect()]
+        stored = self._table.read(F.col(PERIOD).isin(years))
+        stored = Lookup(sent.select(*PLACE_DAY), PLACE_DAY).join(stored, "left_semi")
+        stored = stored.select(*PLACE_DAY, values.alias("stored"))
         change = F.when(F.isnull("stored"), "inserted").otherwise("updated")
         self._table.add(
             sent.join(stored, list(PLACE_DAY), "left")

@@ -1,13 +1,18 @@
 """Storing, validating and enriching the seasonal profile."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skytally import schemas
 from skytally.operators import profiles
-from skytally.schemas import INT, LONG, PLACE_KEY, record
+from skytally.operators.estimates import estimate_missing_months
+from skytally.operators.history import deduplicate
+from skytally.operators.places import name_variants, with_usual_names
+from skytally.operators.repairs import repair
+from skytally.schemas import INT, LONG, PLACE, PLACE_KEY, record
 from skytally.sources import layouts
 from skytally.sources.layouts import Layout, profile_layout
+from skytally.sources.scratch import materialize
 from skytally.sources.versioned import VersionedTable
 
 INCOMPLETE_PLACES = Layout(
@@ -50,3 +55,29 @@ def store_enriched(
     else:
         enriched = profiles.enrich_over_days(profile, history)
     return _replace(enriched, path, profile_layout(schemas.ENRICHED_PROFILE, by_place))
+
+
+def enriched_table(spark: SparkSession, path: str) -> VersionedTable:
+    """An enriched profile that is stored as JSON by place."""
+    return VersionedTable(spark, path, profile_layout(schemas.ENRICHED_PROFILE, by_place=True))
+
+
+def rebuild_cleaned(table: VersionedTable, history: DataFrame, readings: DataFrame) -> DataFrame:
+    """Replace an enriched profile by that of the respelled and repaired history; list the changes.
+
+    Spellings are counted in `history` and `readings`. If this run wrote the old profile, that is
+    deleted, so that any reader of the folder sees the new rows alone.
+    """
+    variants = name_variants(history.select(*PLACE).union(readings.select(*PLACE)))
+    days = materialize(deduplicate(repair(with_usual_names(history, variants))))
+    old = table.read()
+    table.replace(profiles.enrich_over_days(profiles.seasonal_profile(days), days))
+    changes = materialize(profiles.profile_changes(old, table.read()))
+    table.versions.discard_own_obsolete(keep=1)
+    return changes
+
+
+def store_estimates(history: DataFrame, positions: DataFrame, path: str) -> VersionedTable:
+    """Replace the estimates of the months without history, which `read_profile` can read."""
+    estimates = estimate_missing_months(history, positions)
+    return _replace(estimates, path, Layout(estimates.schema))

@@ -10,7 +10,7 @@ from skytally.operators.history import usable_rows
 from skytally.operators.messages import screen_history
 from skytally.schemas import INT, LONG, NUMBER, PLACE_KEY, PLACE_MONTH, record
 from skytally.sources.layouts import Layout
-from skytally.sources.versioned import Versions
+from skytally.sources.versioned import VersionedTable, Versions
 
 # `wind_squares` is the sum of squared distances from the mean. Unlike a plain sum of squares, it
 # can be merged without losing precision.
@@ -31,12 +31,14 @@ class RunningProfile:
     """The profile as mergeable sums per place and month.
 
     Each refresh publishes the new sums together with the messages that went into them, so a
-    message counts once however often and in whatever order it is offered.
+    message counts once however often and in whatever order it is offered. Their ids are then
+    copied to a compact ledger, of which a refresh reads only the range that it is offered.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._versions = Versions(spark, path)
+        self._ledger = VersionedTable(spark, f"{path}/_ledger", Layout(record(message_id=LONG)))
 
     def build(self, history: DataFrame) -> None:
         """Start over from a whole history."""
@@ -47,16 +49,15 @@ class RunningProfile:
 
     def refresh(self, messages: DataFrame) -> None:
         """Fold in the sound history messages that no earlier refresh has applied."""
-        refreshes = self._versions.current()[1:]
-        applied = _APPLIED.read_folders(
-            self._spark, [f"{self._versions.folder(commit)}/applied" for commit in refreshes]
-        )
+        stored = self._stored_sums()
+        first, last = messages.agg(F.min("message_id"), F.max("message_id")).first()
+        applied = self._applied_ids().where(F.col("message_id").between(first, last))
         unseen = messages.join(applied, "message_id", "left_anti")
         days = screen_history(unseen).where(F.col("reason").isNull())
         with self._versions.publishing(since=None) as folder:
             _APPLIED.write(days.select(*_APPLIED.schema.names).distinct(), f"{folder}/applied")
             added = _sums(_APPLIED.read(self._spark, f"{folder}/applied"))
-            _STATE.write(_merge(self._stored_sums(), added), f"{folder}/sums")
+            _STATE.write(_merge(stored, added), f"{folder}/sums")
 
     def read(self) -> DataFrame:
         """The profile, with the `new_rows` that the last refresh added to each month."""
@@ -70,6 +71,17 @@ class RunningProfile:
             sample_deviation("wind_squares", "wind_count").alias("wind_std"),
         )
 
+    def _applied_ids(self) -> DataFrame:
+        """The ledger, brought up to date with the last build or refresh that was published."""
+        *earlier, last = self._versions.current()
+        if earlier:
+            applied = _APPLIED.read(self._spark, f"{self._versions.folder(last)}/applied")
+            self._ledger.add(applied.orderBy("message_id"), label=str(last.version))
+        else:
+            self._ledger.replace(_APPLIED.empty(self._spark), label=str(last.version))
+        self._ledger.tidy()
+        return self._ledger.read()
+
     def _stored_sums(self) -> DataFrame:
         return _STATE.read(self._spark, f"{self._versions.newest_folder()}/sums")
 

@@ -76,7 +76,8 @@ def quarantine_live(messages: DataFrame, path: str) -> tuple[DataFrame, DataFram
     screened.select("outcome", *columns).write.partitionBy("outcome").parquet(path)
     accepted, quarantined = (
         Layout(record(schema, outcome=TEXT), partitions=("outcome",))
-        .read(messages.sparkSession, path, only={"outcome": outcome})
+        .read(messages.sparkSession, path)
+        .where(F.col("outcome") == outcome)
         .drop("outcome")
         for outcome, schema in outputs.items()
     )

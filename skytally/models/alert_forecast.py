@@ -46,8 +46,6 @@ _FEATURES = (
     "week_wind_margin",
     "margin_before",
 )
-# Without training data: yesterday's weather mostly goes on.
-_FALLBACK = LinearModel(0.0, {"nearest_margin": 3.0, "usual_log_odds": 0.5})
 
 _MONTH_RATES = Layout(record(PLACE_KEY, month=INT, days=LONG, alerts=LONG))
 
@@ -68,8 +66,8 @@ class AlertForecaster:
             )
             _MONTH_RATES.write(rates, f"{folder}/rates")
             examples = _with_features(days, _MONTH_RATES.read(self._spark, f"{folder}/rates"))
-            estimator = LogisticRegression(regParam=0.001, tol=1e-5)
-            model = LinearModel.fit(estimator, examples, _FEATURES, F.col("alert")) or _FALLBACK
+            estimator = LogisticRegression(tol=1e-5)
+            model = LinearModel.fit(estimator, examples, _FEATURES, F.col("alert"))
             model.save(Location(self._spark, folder) / "weights.json")
 
     def forecast(self, history: DataFrame, since: date, ahead: bool = False) -> DataFrame:
@@ -91,8 +89,7 @@ class AlertForecaster:
             (1 / (1 + F.exp(-log_odds))).alias("probability"),
         )
 
-    @staticmethod
-    def errors(forecasts: DataFrame) -> DataFrame:
+    def errors(self, forecasts: DataFrame) -> DataFrame:
         """The forecasts' mean squared error (Brier score), beside that of the monthly rate."""
 
         def brier(forecast: str) -> Column:
@@ -102,8 +99,13 @@ class AlertForecaster:
             F.count("alert").alias("days"),
             brier("probability").alias("model_error"),
             brier("baseline").alias("baseline_error"),
+            F.lit(self._weights().examples).alias("training_examples"),
         )
 
+    def _weights(self) -> LinearModel:
+        folder = Location(self._spark, self._versions.newest_folder())
+        return LinearModel.load(folder / "weights.json")
+
 
 def _alert_days(history: DataFrame) -> DataFrame:
     days = day_extremes(history).where(F.coalesce("temp_max", "wind_max").isNotNull())

@@ -42,8 +42,6 @@ _FEATURES = (
     "pull_to_curve",
     "pull_without_curve",
 )
-# Without training data: go a tenth of the way back to the mean of the last month.
-_FALLBACK = LinearModel(0.0, {"pull_to_month": 0.1})
 
 _CURVES = Layout(record(PLACE_KEY, **dict.fromkeys(CURVE_WEIGHTS, NUMBER)))
 
@@ -64,8 +62,8 @@ class HighForecaster:
             _CURVES.write(curves, f"{folder}/curves")
             examples = _with_features(highs, _CURVES.read(self._spark, f"{folder}/curves"))
             change = F.col("temp_max") - F.col("previous_value")
-            estimator = LinearRegression(solver="normal", regParam=0.001)
-            model = LinearModel.fit(estimator, examples, _FEATURES, change) or _FALLBACK
+            estimator = LinearRegression(solver="normal")
+            model = LinearModel.fit(estimator, examples, _FEATURES, change)
             model.save(Location(self._spark, folder) / "weights.json")
 
     def forecast(self, history: DataFrame, since: date, ahead: bool = False) -> DataFrame:
@@ -86,8 +84,7 @@ class HighForecaster:
             (F.col("previous_value") + change).alias("predicted"),
         )
 
-    @staticmethod
-    def errors(forecasts: DataFrame) -> DataFrame:
+    def errors(self, forecasts: DataFrame) -> DataFrame:
         """The forecasts' root mean squared error, beside that of just repeating the day before."""
 
         def rmse(forecast: str) -> Column:
@@ -97,8 +94,13 @@ class HighForecaster:
             F.count("actual").alias("days"),
             rmse("predicted").alias("model_error"),
             rmse("previous_value").alias("baseline_error"),
+            F.lit(self._weights().examples).alias("training_examples"),
         )
 
+    def _weights(self) -> LinearModel:
+        folder = Location(self._spark, self._versions.newest_folder())
+        return LinearModel.load(folder / "weights.json")
+
 
 def _with_features(highs: DataFrame, curves: DataFrame) -> DataFrame:
     """The days that follow a measured day, with features that look only at earlier days."""

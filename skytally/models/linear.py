@@ -1,6 +1,7 @@
 """Linear models that MLlib fits and a plain column expression applies."""
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -16,18 +17,20 @@ from skytally.functions.numbers import total
 from skytally.sources.files import Location
 from skytally.sources.scratch import cached
 
-# With fewer examples than this per feature, a fit is less trustworthy than a rule of thumb.
-MIN_EXAMPLES_PER_FEATURE = 10
+# The penalty on large weights is this plus one over the number of examples, so that a fit to a
+# handful of examples is cautious and one to many is all but free.
+LEAST_PENALTY = 0.001
 # A fit's last digits depend on the order in which tasks finish. Rounding makes reruns agree.
 WEIGHT_DECIMALS = 6
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one weight per feature column."""
+    """An intercept and one weight per feature column, fitted to so many `examples`."""
 
     intercept: float
     weights: Mapping[str, float]
+    examples: int
 
     @classmethod
     def fit(
@@ -36,16 +39,23 @@ class LinearModel:
         examples: DataFrame,
         features: Sequence[str],
         label: Column,
-    ) -> Self | None:
-        """Fit `label` to the columns `features`; none if the examples cannot carry a fit."""
+    ) -> Self:
+        """Fit `label` to the columns `features`. Without any example, all numbers are zero."""
         with cached(examples.select(*features, label.alias("label"))) as labelled:
-            if labelled.count() < MIN_EXAMPLES_PER_FEATURE * len(features):
-                return None
+            if not (count := labelled.count()):
+                return cls(0.0, dict.fromkeys(features, 0.0), examples=0)
             vector = array_to_vector(F.array(*features))
-            fitted = estimator.fit(labelled.select(vector.alias("features"), "label"))
-        numbers = np.round([fitted.intercept, *fitted.coefficients], WEIGHT_DECIMALS)
+            penalty = {estimator.regParam: LEAST_PENALTY + 1 / count}
+            fitted = estimator.fit(labelled.select(vector.alias("features"), "label"), penalty)
+        intercept = fitted.intercept
+        if math.isinf(intercept):
+            # All examples had one outcome. The other gets the odds of a single one.
+            intercept = math.copysign(math.log(count + 1), intercept)
+        numbers = np.round([intercept, *fitted.coefficients], WEIGHT_DECIMALS)
+        if not np.isfinite(numbers).all():
+            raise ArithmeticError(f"the fit to {count} examples is not finite")
         intercept, *weights = numbers.tolist()
-        return cls(intercept, dict(zip(features, weights))) if np.isfinite(numbers).all() else None
+        return cls(intercept, dict(zip(features, weights)), count)
 
     def score(self) -> Column:
         """The intercept plus the weighted features."""

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.numbers import median_of_sorted, middle_of_sorted
-from skytally.operators.history import day_highs, highs_by_month, plausible_highs
+from skytally.operators.history import highs_by_month
 from skytally.operators.places import NEIGHBOUR, as_neighbour
 from skytally.operators.profiles import MONTHS
 from skytally.operators.regions import neighbours_highs
+from skytally.operators.repairs import POSSIBLE_TEMPERATURE, in_celsius
 from skytally.operators.sequences import earlier_rows
 from skytally.schemas import PLACE, PLACE_DAY
 from skytally.sources.scratch import materialize, materialize_measured
@@ -37,12 +38,26 @@ class ShiftSearch:
     min_standard_errors: float = 6.0
 
 
+@dataclass(frozen=True)
+class Findings:
+    """The `shifts` in the daily highs, and the places that could be `tested` for any.
+
+    From the month `shifted_from` on, a place's highs are `shift` degrees Celsius higher.
+    """
+
+    shifts: DataFrame
+    tested: DataFrame
+
+
 def find_shifts(
     history: DataFrame, positions: DataFrame, search: ShiftSearch = ShiftSearch()
-) -> DataFrame:
-    """The shifts in the daily highs: from the month `shifted_from` on, `shift` degrees more."""
-    months = materialize(highs_by_month(plausible_highs(history)))
+) -> Findings:
+    """Compare the possible highs of every place with those of its neighbours."""
+    months = materialize(highs_by_month(in_celsius(history).where(_is_possible())))
     differences = materialize(_monthly_differences(months, positions, search))
+    pairs = differences.groupBy(*_PAIR).count()
+    long_pairs = pairs.where(F.col("count") >= 2 * search.min_months_each_side)
+    tested = long_pairs.groupBy(*PLACE).count().where(F.col("count") >= search.min_neighbours)
 
     # A cut is never made twice, so the number of months bounds the passes.
     cuts = differences.select(*PLACE, "period").limit(0)
@@ -58,22 +73,44 @@ def find_shifts(
         touched = compared.select(*PLACE).union(steps.select(*PLACE)).distinct()
         searched = differences.join(touched, list(PLACE), "left_semi")
     shifted = differences.join(cuts, list(PLACE), "left_semi")
-    return _measure_shifts(_with_pieces(shifted, cuts), search)
+    shifts = materialize(_measure_shifts(_with_pieces(shifted, cuts), search))
+    return Findings(shifts, tested.select(*PLACE))
 
 
-def adjust(history: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Bring each day's high to its place's present level, by adding all later shifts."""
-    by_place = shifts.groupBy(*PLACE).agg(
-        F.sort_array(F.collect_list(F.struct("shifted_from", "shift"))).alias("shifts")
-    )
+def adjust(history: DataFrame, findings: Findings) -> DataFrame:
+    """Bring the high of every measured day, in Celsius, to its place's present level.
+
+    `status` says why a day was left as it is, if it was not "adjusted": there is "no_later_shift",
+    there are "too_few_neighbours" to tell, or all its copies have an "impossible_value". In the
+    last two cases the `adjustment` is null.
+    """
+    steps = F.sort_array(F.collect_list(F.struct("shifted_from", "shift"))).alias("shifts")
+    tested = findings.tested.withColumn("tested", F.lit(True))
+    by_place = tested.join(findings.shifts.groupBy(*PLACE).agg(steps), list(PLACE), "left")
+    high = F.coalesce(F.max(F.when(_is_possible(), F.col("temp_max"))), F.max("temp_max"))
+    measured = in_celsius(history).where(F.col("temp_max").isNotNull())
+    days = measured.groupBy(*PLACE_DAY).agg(high.alias("temp_max"))
+
     later = F.filter("shifts", lambda shift: shift["shifted_from"] > F.col("obs_date"))
     added_up = F.aggregate(later, F.lit(0.0), lambda so_far, shift: so_far + shift["shift"])
-    return (
-        day_highs(history)
-        .join(by_place, list(PLACE), "left")
-        .select(*PLACE_DAY, "temp_max", F.coalesce(added_up, F.lit(0.0)).alias("adjustment"))
-        .withColumn("adjusted_temp_max", F.col("temp_max") + F.col("adjustment"))
+    adjustment = F.when(_is_possible() & F.col("tested"), F.coalesce(added_up, F.lit(0.0)))
+    status = (
+        F.when(~_is_possible(), "impossible_value")
+        .when(F.isnull("tested"), "too_few_neighbours")
+        .when(F.array_size(later) > 0, "adjusted")
+        .otherwise("no_later_shift")
     )
+    return days.join(by_place, list(PLACE), "left").select(
+        *PLACE_DAY,
+        "temp_max",
+        adjustment.alias("adjustment"),
+        (F.col("temp_max") + F.coalesce(adjustment, F.lit(0.0))).alias("adjusted_temp_max"),
+        status.alias("status"),
+    )
+
+
+def _is_possible() -> Column:
+    return F.col("temp_max").between(*POSSIBLE_TEMPERATURE)
 
 
 def _monthly_differences(months: DataFrame, positions: DataFrame, search: ShiftSearch) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.numbers import clamp, total
+from skytally.functions.places import has_place
 from skytally.functions.times import utc_date, utc_hour
-from skytally.functions.weather import COMPASS_SECTORS, PLAUSIBLE_TEMPERATURE, compass_sector
+from skytally.functions.weather import COMPASS_SECTORS, compass_sector, if_plausible
 from skytally.operators.climate import seasonal_curves, seasonal_swing
 from skytally.operators.lookups import Lookup
 from skytally.operators.readings import placed_and_timed
+from skytally.operators.repairs import POSSIBLE_TEMPERATURE, POSSIBLE_WIND
 from skytally.schemas import INT, NUMBER, PLACE, PLACE_KEY, record
 from skytally.sources.layouts import Layout
 from skytally.sources.scratch import materialize
@@ -49,10 +51,14 @@ class UsualConditions:
         self._versions = Versions(spark, path)
 
     def train(self, readings: DataFrame, history: DataFrame) -> None:
-        """Learn from the readings that are no gross faults, and store the newest model."""
+        """Learn from each measure's values that are no gross faults, and store the newest model."""
         seasons = Lookup(seasonal_curves(history).select(*PLACE, *_SEASON), PLACE)
-        sound = F.col("temperature").between(*PLAUSIBLE_TEMPERATURE) & (F.col("windspeed") >= 0)
-        examples = seasons.join(_with_cells(readings).where(sound), "left", salt_by="reading_id")
+        possible = {
+            "temperature": if_plausible("temperature", POSSIBLE_TEMPERATURE),
+            "windspeed": if_plausible("windspeed", POSSIBLE_WIND),
+        }
+        examples = _with_cells(placed_and_timed(readings)).withColumns(possible)
+        examples = seasons.join(examples, "left", salt_by="reading_id")
         cells = materialize(_sums(_within_fences(_with_values(examples))))
         blocks = _blocks(cells).join(seasons.table, list(PLACE), "left")
         with self._versions.publishing() as folder:
@@ -60,14 +66,16 @@ class UsualConditions:
             _SECTOR_TABLE.write(_sectors(cells), f"{folder}/sectors")
 
     def score(self, readings: DataFrame) -> DataFrame:
-        """Score the timed readings of the places that the model knows. They may be a stream.
+        """One row for every reading; they may be a stream.
 
-        `main_cause` names the largest part of the score. A missing value adds nothing to it.
+        `main_cause` names the largest part of the score. A value adds nothing to it if it is
+        missing, or if the place had none of its kind in training. Unless `status` is "scored", the
+        score is null: the reading has "no_place" or "no_time", or comes from an "unknown_place".
         """
         folder = self._versions.newest_folder()
         blocks = Lookup(_BLOCK_TABLE.read(self._spark, f"{folder}/blocks"), [*PLACE, "block"])
         sectors = Lookup(_SECTOR_TABLE.read(self._spark, f"{folder}/sectors"), [*PLACE, "sector"])
-        matched = blocks.join(_with_cells(readings), salt_by="reading_id")
+        matched = blocks.join(_with_cells(readings), "left", salt_by="reading_id")
         matched = _with_values(sectors.join(matched, "left", salt_by="reading_id"))
         standardized = matched.withColumns(
             {f"{x}_z": (F.col(x) - F.col(f"{x}_mean")) / F.col(f"{x}_std") for x in _MIN_SPREAD}
@@ -85,14 +93,22 @@ class UsualConditions:
         causes = (
             F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()
         )
+        is_scored = F.col("hour_surprise").isNotNull()
+        score = total(F.coalesce(part, F.lit(0.0)) for part in parts.values())
+        status = (
+            F.when(is_scored, "scored")
+            .when(has_place(), F.when(F.isnull("event_time"), "no_time").otherwise("unknown_place"))
+            .otherwise("no_place")
+        )
         return standardized.select(
             "reading_id",
             *PLACE,
             "event_time",
             "temp_z",
             "wind_z",
-            total(F.coalesce(part, F.lit(0.0)) for part in parts.values()).alias("score"),
-            F.greatest(*causes)["name"].alias("main_cause"),
+            F.when(is_scored, score).alias("score"),
+            F.when(is_scored, F.greatest(*causes)["name"]).alias("main_cause"),
+            status.alias("status"),
         )
 
 
@@ -100,7 +116,7 @@ def _with_cells(readings: DataFrame) -> DataFrame:
     block = (utc_hour("event_time") / _BLOCK_HOURS).cast("int")
     off_compass = F.when(F.isnotnull("winddirection"), _OFF_COMPASS)
     sector = F.coalesce(compass_sector("winddirection"), off_compass)
-    return placed_and_timed(readings).withColumns(
+    return readings.withColumns(
         {"obs_date": utc_date("event_time"), "block": block, "sector": sector}
     )
 
@@ -127,18 +143,23 @@ def _within_fences(examples: DataFrame) -> DataFrame:
     by_place = Lookup(examples.groupBy(*PLACE).agg(*fences), PLACE)
     fenced = by_place.join(examples, salt_by="reading_id")
     for name in _MIN_SPREAD:
-        fenced = fenced.where(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")))
+        inside = F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
+        fenced = fenced.withColumn(name, F.when(inside, F.col(name)))
     return fenced
 
 
 def _products() -> dict[str, Column]:
+    """What is averaged, each over the readings that have it."""
     temp, wind = F.col("temp"), F.col("wind")
-    return {"t": temp, "w": wind, "tt": temp * temp, "ww": wind * wind, "tw": temp * wind}
+    both = temp.isNotNull() & wind.isNotNull()
+    paired = {"tw": temp * wind, "paired_t": F.when(both, temp), "paired_w": F.when(both, wind)}
+    return {"t": temp, "w": wind, "tt": temp * temp, "ww": wind * wind, **paired}
 
 
 def _sums(examples: DataFrame) -> DataFrame:
-    sums = (F.sum(product).alias(name) for name, product in _products().items())
-    return examples.groupBy(*PLACE, "block", "sector").agg(F.count("*").alias("n"), *sums)
+    sums = [F.sum(product).alias(name) for name, product in _products().items()]
+    counts = [F.count(product).alias(f"n_{name}") for name, product in _products().items()]
+    return examples.groupBy(*PLACE, "block", "sector").agg(F.count("*").alias("n"), *sums, *counts)
 
 
 def _totals_by(cells: DataFrame, key: str, size: int) -> DataFrame:
@@ -146,7 +167,8 @@ def _totals_by(cells: DataFrame, key: str, size: int) -> DataFrame:
     every_value = F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias(key)
     blanks = cells.select(*PLACE).distinct().select(*PLACE, every_value)
     padded = cells.where(F.col(key).isNotNull()).unionByName(blanks, allowMissingColumns=True)
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n", *_products()))
+    figures = cells.drop(*PLACE, "block", "sector").columns
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures)
     return padded.groupBy(*PLACE, key).agg(*sums)
 
 
@@ -164,16 +186,18 @@ def _blocks(cells: DataFrame) -> DataFrame:
     whole_day = Window.partitionBy(*PLACE)
 
     def blended_mean(name: str) -> Column:
-        typical = F.sum(name).over(whole_day) / F.sum("n").over(whole_day)
-        return (F.col(name) + _BORROWED_READINGS * typical) / (F.col("n") + _BORROWED_READINGS)
+        count = F.col(f"n_{name}")
+        typical = F.try_divide(F.sum(name).over(whole_day), F.sum(count).over(whole_day))
+        return (F.col(name) + _BORROWED_READINGS * typical) / (count + _BORROWED_READINGS)
 
     means = _totals_by(cells, "block", _BLOCKS).withColumns(
         {"hour_surprise": _surprise(), **{name: blended_mean(name) for name in _products()}}
     )
-    t, w, tt, ww, tw = map(F.col, _products())
+    t, w, tt, ww, tw, paired_t, paired_w = map(F.col, _products())
     temp_std = F.sqrt(F.greatest(tt - t * t, F.lit(_MIN_SPREAD["temp"] ** 2)))
     wind_std = F.sqrt(F.greatest(ww - w * w, F.lit(_MIN_SPREAD["wind"] ** 2)))
-    correlation = clamp((tw - t * w) / (temp_std * wind_std), -_MAX_CORRELATION, _MAX_CORRELATION)
+    covariance = F.coalesce(tw - paired_t * paired_w, F.lit(0.0))
+    correlation = clamp(covariance / (temp_std * wind_std), -_MAX_CORRELATION, _MAX_CORRELATION)
     return means.withColumns(
         {
             "temp_mean": t,

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytally import schemas
 from skytally.functions.times import whole_millis
@@ -15,16 +17,18 @@ def grade(readings: DataFrame, scales: Sequence[AlertScale] = SCALES) -> DataFra
     return readings.withColumns({scale.column: scale.level() for scale in scales})
 
 
-def graded_readings(source: DataFrame) -> DataFrame:
+def graded_readings(
+    source: DataFrame, fields: Sequence[str] = tuple(schemas.GRADED_PAYLOAD.names)
+) -> DataFrame:
     """Graded readings from the graded topic's JSON messages or from typed readings.
 
-    Levels that the source already carries are kept, as they may come from other scales.
+    Of a message, only the given `fields` are parsed. Levels that the source already carries are
+    kept, as they may come from other scales.
     """
     if "payload" in source.columns and "temperature" not in source.columns:
-        parsed = parse_payloads(source, schemas.GRADED_PAYLOAD)
-        return parsed.withColumnRenamed("message_id", "reading_id").select(
-            *schemas.GRADED_READING.names, "arrived_at"
-        )
+        wanted = T.StructType([field for field in schemas.GRADED_READING if field.name in fields])
+        parsed = parse_payloads(source, wanted)
+        return parsed.select(F.col("message_id").alias("reading_id"), *wanted.names, "arrived_at")
     return grade(source, [scale for scale in SCALES if scale.column not in source.columns])
 
 

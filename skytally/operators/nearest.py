@@ -30,35 +30,38 @@ def nearest_sites(
     tie_break: Sequence[Column | str],
     beyond_km: float | None = None,
     crowded_cell: int = CROWDED_CELL,
+    alike: Sequence[str] = (),
 ) -> DataFrame:
     """For each distinct position in `points`, its `count` nearest `sites` up to `max_km` away.
 
     Both inputs have `latitude` and `longitude`. The result has the point's coordinates, the site's
     other columns and `distance_km`. With `beyond_km`, only sites further away than that count.
+    A point and its sites also agree in the columns `alike`, such as a month.
 
     Where sites are dense, a search over the full radius would pair every point with all of them.
     So it starts narrow, and only the points that have not found enough go on to a wider radius.
     """
-    site_columns = sites.drop(*COORDINATES).columns
+    site_columns = sites.drop(*COORDINATES, *alike).columns
+    point = [*COORDINATES, *alike]
     sites = sites.withColumnsRenamed(dict(zip(COORDINATES, _SITE_COORDINATES)))
     # Of the sites that share a position, only the first `count` can ever be chosen.
-    sites = materialize(_first(sites, _SITE_COORDINATES, tie_break, count))
-    points = points.select(*COORDINATES).dropna().distinct()
+    sites = materialize(_first(sites, [*_SITE_COORDINATES, *alike], tie_break, count))
+    points = points.select(point).dropna().distinct()
 
     def search(points: DataFrame, radius: float) -> DataFrame:
         distance = F.round("distance_km", _DISTANCE_DECIMALS)
-        pairs = _pairs_in_reach(points, sites, radius).where(distance <= radius)
+        pairs = _pairs_in_reach(points, sites, radius, alike).where(distance <= radius)
         if beyond_km is not None:
             pairs = pairs.where(distance > beyond_km)
-        nearest = _first(pairs, COORDINATES, [distance, *tie_break], count)
-        return nearest.select(*COORDINATES, *site_columns, "distance_km")
+        nearest = _first(pairs, point, [distance, *tie_break], count)
+        return nearest.select(*point, *site_columns, "distance_km")
 
     found = []
     for radius in _narrow_radii(sites, max_km, beyond_km or 0.0, crowded_cell):
-        hits = F.count("*").over(Window.partitionBy(*COORDINATES))
+        hits = F.count("*").over(Window.partitionBy(point))
         near = search(points, radius).withColumn("hits", hits)
         found.append(materialize(near.where(F.col("hits") == count).drop("hits")))
-        points = materialize(points.join(found[-1], list(COORDINATES), "left_anti"))
+        points = materialize(points.join(found[-1], point, "left_anti"))
     return reduce(DataFrame.unionByName, found, search(points, max_km))
 
 
@@ -75,7 +78,9 @@ def _cell(coordinates: Sequence[str], radius: Column, shift: float = 0.0) -> dic
     return {name: F.floor(axis / (2.001 * radius) + shift) for name, axis in zip(_CELL, axes)}
 
 
-def _pairs_in_reach(points: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
+def _pairs_in_reach(
+    points: DataFrame, sites: DataFrame, radius: float, alike: Sequence[str]
+) -> DataFrame:
     """Each point with the sites in the eight cubes that its search sphere can touch."""
     corners = F.array(*(F.lit(list(corner)) for corner in product((0, 1), repeat=3)))
     probes = (
@@ -83,7 +88,8 @@ def _pairs_in_reach(points: DataFrame, sites: DataFrame, radius: float) -> DataF
         .withColumn("corner", F.explode(corners))
         .withColumns({name: F.col(name) + F.col("corner")[at] for at, name in enumerate(_CELL)})
     )
-    pairs = probes.join(sites.withColumns(_cell(_SITE_COORDINATES, F.lit(radius))), list(_CELL))
+    placed = sites.withColumns(_cell(_SITE_COORDINATES, F.lit(radius)))
+    pairs = probes.join(placed, [*_CELL, *alike])
     return pairs.withColumn("distance_km", great_circle_km(*COORDINATES, *_SITE_COORDINATES))
 
 

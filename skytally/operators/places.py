@@ -69,6 +69,13 @@ def name_variants(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_usual_names(history: DataFrame, variants: DataFrame) -> DataFrame:
+    """Rename each history row as `name_variants` maps its place. Other names stay."""
+    renamed = Lookup(variants, PLACE).join(history, "left", salt_by="obs_date")
+    usual = {name: F.coalesce(f"usual_{name}", name) for name in PLACE}
+    return renamed.withColumns(usual).select(history.columns)
+
+
 def name_by_position(readings: DataFrame, positions: DataFrame, max_km: float = 25.0) -> DataFrame:
     """The readings that have coordinates but no city, named after the nearest place.
 

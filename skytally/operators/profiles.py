@@ -38,10 +38,15 @@ def seasonal_profile(history: DataFrame, is_alert: Column | None = None) -> Data
     return months.agg(*profile_means(is_alert), F.count("*").alias("day_rows"))
 
 
+def profile_with_deviation(history: DataFrame) -> DataFrame:
+    """The means of every country, city and month, with the deviation of the daily wind."""
+    months = all_rows(history).groupBy(*PLACE_MONTH)
+    return months.agg(*profile_means(), F.stddev_samp("wind_max").alias("wind_std"))
+
+
 def detection_profile(history: DataFrame) -> DataFrame:
     """The valid profile with the deviation of the daily wind: all that the anomaly rules need."""
-    months = all_rows(history).groupBy(*PLACE_MONTH)
-    return valid_rows(months.agg(*profile_means(), F.stddev_samp("wind_max").alias("wind_std")))
+    return valid_rows(profile_with_deviation(history))
 
 
 def rejection_reason(
@@ -145,3 +150,22 @@ def yearly_departures(history: DataFrame) -> DataFrame:
             "temp_change": F.col("avg_temperature") - year_before,
         }
     ).drop("temp_count", "wind_count")
+
+
+def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two profiles side by side, and whether each row was "added", "removed" or "kept"."""
+    figures = F.struct(
+        F.col("avg_temperature").alias("temperature"),
+        F.col("avg_wind_speed").alias("wind_speed"),
+        "wind_std",
+    )
+    old = old.select(*PLACE_MONTH, figures.alias("old"))
+    new = new.select(*PLACE_MONTH, figures.alias("new"))
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("kept")
+    pairs = (
+        F.col(side)[name].alias(f"{side}_{name}")
+        for name in ("temperature", "wind_speed", "wind_std")
+        for side in ("old", "new")
+    )
+    both = old.join(new, list(PLACE_MONTH), "full")
+    return both.select(*PLACE_MONTH, change.alias("change"), *pairs)

@@ -124,37 +124,40 @@ def stuck_stretches(readings: DataFrame, min_observations: int = 10) -> DataFram
 def spikes(readings: DataFrame, steps: Mapping[str, float] = SPIKE_STEPS) -> DataFrame:
     """The observations that stand out, up or down, from both the one before and the one after.
 
-    `steps` gives the least jump for each measure, and both others must be within half an hour.
-    Each day of a place is searched on its own, together with half an hour of the adjoining days.
+    `steps` gives the least jump for each measure. The others are the nearest that have a value of
+    it, and must be within half an hour. Each day of a place is searched on its own, together with
+    half an hour of the adjoining days.
     """
     time, reach = F.col("event_time"), F.lit(timedelta(seconds=_SPIKE_REACH_SECONDS))
     days = F.sequence(*(time_slot(edge, DAY_SECONDS) for edge in (time - reach, time + reach)))
-    in_day = Window.partitionBy("day", "city", "country").orderBy("event_time")
-    pause = F.greatest(
-        seconds_between(F.lag(time).over(in_day), time),
-        seconds_between(time, F.lead(time).over(in_day)),
-    )
-    triples = (
+    in_day = Window.partitionBy("day", "city", "country", "measure").orderBy("event_time")
+    measures = (
         F.struct(
             F.lit(measure).alias("measure"),
-            F.lag(measure).over(in_day).alias("value_before"),
             F.col(measure).alias("observed_value"),
-            F.lead(measure).over(in_day).alias("value_after"),
             F.lit(float(step)).alias("step"),
         )
         for measure, step in steps.items()
     )
+    others = {
+        "value_before": F.lag("observed_value").over(in_day),
+        "value_after": F.lead("observed_value").over(in_day),
+        "pause": F.greatest(
+            seconds_between(F.lag(time).over(in_day), time),
+            seconds_between(time, F.lead(time).over(in_day)),
+        ),
+    }
     rise, fall = (F.col("observed_value") - F.col(f"value_{side}") for side in ("before", "after"))
     stands_out = any_true(exceeds(s * rise, "step") & exceeds(s * fall, "step") for s in (1, -1))
     return (
         observations(readings)
+        .select(*PLACE, "event_time", F.inline(F.array(*measures)))
+        .where(F.col("observed_value").isNotNull())
         .withColumn("day", F.explode(days))
-        .withColumns({"pause": pause, "triples": F.array(*triples)})
+        .withColumns(others)
         .where(F.col("day") == time_slot(time, DAY_SECONDS))
-        .where(F.col("pause") <= _SPIKE_REACH_SECONDS)
-        .select(*PLACE, "event_time", F.inline("triples"))
-        .where(stands_out)
-        .drop("step")
+        .where((F.col("pause") <= _SPIKE_REACH_SECONDS) & stands_out)
+        .select(*PLACE, "event_time", "measure", "value_before", "observed_value", "value_after")
     )
 
 

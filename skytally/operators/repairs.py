@@ -1,12 +1,13 @@
 """Repairing the faults that a daily history is known to have, before it feeds a profile."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.numbers import exceeds
 from skytally.functions.weather import PLAUSIBLE_TEMPERATURE, if_plausible
 from skytally.operators.history import has_a_measure, usable_rows
 from skytally.operators.lookups import Lookup
-from skytally.schemas import PLACE, PLACE_DAY
+from skytally.schemas import DAY_MEASURES, PLACE, PLACE_DAY, PLACE_MONTH
 
 # Closed ranges beyond which nothing has ever been measured: in °C, and in any usual unit of wind.
 # They are wider than the plausible ranges, so that ice caps and summits keep their values.
@@ -14,6 +15,15 @@ POSSIBLE_TEMPERATURE = (-90.0, 60.0)
 POSSIBLE_WIND = (0.0, 410.0)
 
 _HOTTEST_IN_FAHRENHEIT = PLAUSIBLE_TEMPERATURE[1] * 9 / 5 + 32
+_TEMPERATURES = ("temp_max", "temp_min")
+
+# A sound value lies within this many quartile distances of its month's median, or within the least
+# reach. A storm may pass the median wind by this many times that median; a tenfold spike may not.
+_FENCE_SPREADS = 8.0
+_MIN_REACH = 20.0
+_STORM_FACTOR = 3.0
+# Among fewer days there is no majority to tell which temperature is the spike.
+_MIN_DAYS = 3
 
 
 def fahrenheit_places(history: DataFrame, min_share: float = 0.1, min_days: int = 7) -> DataFrame:
@@ -34,20 +44,58 @@ def fahrenheit_places(history: DataFrame, min_share: float = 0.1, min_days: int
     return places.where((F.col("share") >= min_share) & (span >= min_days))
 
 
+def in_celsius(history: DataFrame) -> DataFrame:
+    """The usable rows, with the temperatures of the `fahrenheit_places` converted."""
+    units = fahrenheit_places(history).select(*PLACE, F.lit(True).alias("in_fahrenheit"))
+    rows = Lookup(units, PLACE).join(usable_rows(history), "left", salt_by="obs_date")
+    converted = {
+        name: F.when(F.col("in_fahrenheit"), (F.col(name) - 32) * 5 / 9).otherwise(F.col(name))
+        for name in _TEMPERATURES
+    }
+    return rows.withColumns(converted).drop("in_fahrenheit")
+
+
+def _fence(measure: str) -> Column:
+    """An aggregate: the `median` of a place's month, and the `reach` of sound values around it.
+
+    The spread is taken on the side of the median where spikes have not widened it.
+    """
+    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75])
+    lower, median, upper = (quartiles[at] for at in range(3))
+    reach = _FENCE_SPREADS * F.least(median - lower, upper - median)
+    dated = F.when(F.isnotnull(measure), F.col("obs_date"))
+    can_tell = F.least(F.count(dated), F.datediff(F.max(dated), F.min(dated)) + 1) >= _MIN_DAYS
+    if measure == "wind_max":
+        # Wind spikes only upwards, so even of two values the lower can be trusted.
+        reach, can_tell = F.greatest(reach, _STORM_FACTOR * median), F.lit(True)
+    fence = F.struct(median.alias("median"), F.greatest(reach, F.lit(_MIN_REACH)).alias("reach"))
+    return F.when(can_tell, fence).alias(f"{measure}_fence")
+
+
+def _without_spikes(rows: DataFrame) -> DataFrame:
+    """Null the values beyond their month's fence. Identical copies of a row count once in it."""
+    distinct = rows.select(*PLACE_DAY, "month", *DAY_MEASURES).distinct()
+    fences = Lookup(distinct.groupBy(*PLACE_MONTH).agg(*map(_fence, DAY_MEASURES)), PLACE_MONTH)
+    fenced = fences.join(rows, salt_by="obs_date")
+    for name in DAY_MEASURES:
+        spike = exceeds(F.abs(F.col(name) - F.col(f"{name}_fence.median")), f"{name}_fence.reach")
+        fenced = fenced.withColumn(name, F.when(spike, None).otherwise(F.col(name)))
+    return fenced
+
+
 def repair(history: DataFrame) -> DataFrame:
-    """The usable rows in Celsius, without impossible values, and with the high above the low.
+    """The usable rows in Celsius, without impossible values or spikes, and the high above the low.
 
+    A spike is judged against the place's own calendar month, so a windy summit keeps its values.
     A row with no value left is dropped, so that another copy of its day can take its place.
     """
-    units = fahrenheit_places(history).select(*PLACE, F.lit(True).alias("in_fahrenheit"))
-    rows = Lookup(units, PLACE).join(usable_rows(history), "left", salt_by="obs_date")
-    for name in ("temp_max", "temp_min"):
-        celsius = F.when(F.col("in_fahrenheit"), (F.col(name) - 32) * 5 / 9).otherwise(F.col(name))
-        rows = rows.withColumn(name, if_plausible(celsius, POSSIBLE_TEMPERATURE))
+    possible = {name: if_plausible(name, POSSIBLE_TEMPERATURE) for name in _TEMPERATURES}
+    possible["wind_max"] = if_plausible("wind_max", POSSIBLE_WIND)
+    rows = _without_spikes(in_celsius(history).withColumns(possible))
     high, low = F.col("temp_max"), F.col("temp_min")
     return rows.select(
         *PLACE_DAY,
         F.when(low > high, low).otherwise(high).alias("temp_max"),
         F.when(low > high, high).otherwise(low).alias("temp_min"),
-        if_plausible("wind_max", POSSIBLE_WIND).alias("wind_max"),
+        "wind_max",
     ).where(has_a_measure())

@@ -35,8 +35,9 @@ def _readings_and_profile(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def anomaly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the anomaly archive from all stored readings; returns the archive."""
-    readings, history = _readings_and_history(spark, data_dir)
-    return rebuild_anomalies(readings, history, new_workspace(spark, "anomalies")).read()
+    archive = Archive(spark, new_workspace(spark, "anomalies"), layouts.ANOMALY_ARCHIVE)
+    rebuild_anomalies(*_readings_and_history(spark, data_dir), archive)
+    return archive.read()
 
 
 def stream_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """Landing, correcting and checking the daily history."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skytally.jobs.history import CorrectedHistory, land
+from skytally.functions.places import has_place
+from skytally.jobs.history import CorrectedHistory, days_of, land
 from skytally.jobs.rollups import store_deduplicated
 from skytally.operators import history, repairs
 from skytally.operators.places import place_positions
 from skytally.operators.regions import neighbour_disagreements
 from skytally.plans.replay import replay
+from skytally.schemas import DAY_MEASURES, PLACE, PLACE_DAY
 from skytally.sources import layouts
 from skytally.sources.scratch import new_workspace
 from skytally.sources.tables import read_table
@@ -74,3 +79,26 @@ def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one repaired row per city and day, and return them."""
     repaired = repairs.repair(read_table(spark, data_dir, "daily_history"))
     return store_deduplicated(repaired, new_workspace(spark, "repaired-history")).read()
+
+
+def place_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the history, then fetch the busiest city, the longest-named and the first country."""
+    days = read_table(spark, data_dir, "daily_history")
+    path = new_workspace(spark, "landed-history")
+    layouts.LANDED_HISTORY.write(days, path)
+    requests = (
+        days.where(has_place())
+        .groupBy(*PLACE)
+        .count()
+        .agg(
+            F.min_by(F.array(*PLACE), F.struct(-F.col("count"), *PLACE)).alias("busiest_place"),
+            F.min_by(F.array(*PLACE), F.struct(-F.length("city"), *PLACE)).alias("longest_name"),
+            F.min(F.array("country")).alias("first_country"),
+        )
+        .first()
+    )
+    answers = []
+    for name, place in requests.asDict().items():
+        found = days_of(spark, path, *place) if place else days.limit(0)
+        answers.append(found.select(F.lit(name).alias("request"), *PLACE_DAY, *DAY_MEASURES))
+    return reduce(DataFrame.union, answers)

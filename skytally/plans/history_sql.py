@@ -1,6 +1,13 @@
 """The results of `history`, stated in SQL."""
 
-from skytally.plans.shared_sql import DAY_VALUES, HISTORY, POSITIONS, SENT_HISTORY, great_circle_km
+from skytally.plans.shared_sql import (
+    DAY_VALUES,
+    HAS_PLACE,
+    HISTORY,
+    POSITIONS,
+    SENT_HISTORY,
+    great_circle_km,
+)
 
 _BEST_COPIES = f"""{HISTORY},
 best_copies AS (
@@ -120,10 +127,24 @@ fahrenheit AS (
 
 FAHRENHEIT_PLACES = f"WITH {_FAHRENHEIT} SELECT * FROM fahrenheit"
 
+
+def _fence(value: str, medians: int = 0, min_days: int = 3) -> str:
+    lower, median, upper = (f"quantile_disc({value}, {share})" for share in (0.25, 0.5, 0.75))
+    spread = f"least({median} - {lower}, {upper} - {median})"
+    dated = f"if({value} IS NULL, NULL, obs_date)"
+    days = f"least(count({value}), max({dated}) - min({dated}) + 1)"
+    reach = f"if({days} >= {min_days}, greatest(8 * {spread}, {medians} * {median}, 20), NULL)"
+    return f"{median} AS {value}_median, {reach} AS {value}_reach"
+
+
+def _fenced(value: str) -> str:
+    return f"if(abs({value} - {value}_median) > {value}_reach + 1e-9, NULL, {value}) AS {value}"
+
+
 REPAIR_HISTORY = f"""
 WITH {_FAHRENHEIT},
 celsius AS (
-    SELECT country, city, obs_date, wind_max AS wind,
+    SELECT country, city, obs_date, month, wind_max AS wind,
            if(share IS NULL, temp_max, (temp_max - 32) * 5 / 9) AS high,
            if(share IS NULL, temp_min, (temp_min - 32) * 5 / 9) AS low
     FROM history LEFT JOIN fahrenheit USING (country, city)
@@ -136,10 +157,19 @@ possible AS (
     )
     FROM celsius
 ),
+fences AS (
+    SELECT country, city, month,
+           {_fence("high")}, {_fence("low")}, {_fence("wind", medians=3, min_days=0)}
+    FROM (SELECT DISTINCT * FROM possible) GROUP BY ALL
+),
+sound AS (
+    SELECT country, city, obs_date, {_fenced("high")}, {_fenced("low")}, {_fenced("wind")}
+    FROM possible JOIN fences USING (country, city, month)
+),
 repaired AS (
     SELECT country, city, obs_date, if(low > high, low, high) AS temp_max,
            if(low > high, high, low) AS temp_min, wind AS wind_max
-    FROM possible WHERE coalesce(high, low, wind) IS NOT NULL
+    FROM sound WHERE coalesce(high, low, wind) IS NOT NULL
 )
 SELECT *, count(*) OVER (PARTITION BY country, city, obs_date) AS copies
 FROM repaired
@@ -147,3 +177,18 @@ QUALIFY row_number() OVER (
     PARTITION BY country, city, obs_date
     ORDER BY list_count([temp_max, temp_min, wind_max]) DESC,
              temp_max DESC NULLS LAST, temp_min DESC NULLS LAST, wind_max DESC NULLS LAST) = 1"""
+
+PLACE_HISTORY_LOOKUP = f"""
+WITH places AS (
+    SELECT country, city, count(*) AS days FROM daily_history WHERE {HAS_PLACE} GROUP BY ALL
+),
+requests(request, country, wanted) AS (
+    (SELECT 'busiest_place', country, city FROM places ORDER BY days DESC, 2, 3 LIMIT 1)
+    UNION ALL
+    (SELECT 'longest_name', country, city FROM places ORDER BY -length(city), 2, 3 LIMIT 1)
+    UNION ALL
+    SELECT 'first_country', min(country), NULL FROM places
+)
+SELECT request, country, nullif(city, '') AS city, obs_date, temp_max, temp_min, wind_max
+FROM daily_history JOIN requests USING (country) WHERE wanted IS NULL OR city = wanted
+"""

@@ -1,5 +1,8 @@
 """The results of `live`, stated in SQL."""
 
+from skytally.plans.history_sql import DEDUPE_HISTORY
+from skytally.plans.ingestion_sql import QUARANTINE_READING_MESSAGES
+from skytally.plans.readings_sql import READINGS_TO_DAILY
 from skytally.plans.shared_sql import (
     HAS_PLACE,
     HEAT_LEVEL,
@@ -14,18 +17,19 @@ _ALERT_COUNTS = """
     count(*) FILTER (windspeed IS NULL OR windspeed >= 10) AS wind_alerts,
     count(*) FILTER (temperature IS NULL OR temperature >= 25) AS heat_alerts"""
 
-_WINDOWS = f"""
-windows AS (
-    SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, latitude, longitude,
-           count(*) AS reading_count, {_ALERT_COUNTS}, avg(temperature) AS avg_temperature,
-           min(temperature) AS min_temperature, max(temperature) AS max_temperature
-    FROM (
-        SELECT *, date_trunc('minute', event_time) - to_minutes(unnest(range(5))) AS window_start
-        FROM readings WHERE event_time IS NOT NULL
-    )
-    GROUP BY ALL
+_WINDOW_ENTRIES = """
+entries AS (
+    SELECT *, date_trunc('minute', event_time) - to_minutes(unnest(range(5))) AS window_start
+    FROM readings WHERE event_time IS NOT NULL
 )"""
 
+_WINDOW_FIGURES = f"""
+    window_start, window_start + INTERVAL 5 MINUTE AS window_end, latitude, longitude,
+    count(*) AS reading_count, {_ALERT_COUNTS}, avg(temperature) AS avg_temperature,
+    min(temperature) AS min_temperature, max(temperature) AS max_temperature"""
+
+_WINDOWS = f"{_WINDOW_ENTRIES}, windows AS (SELECT {_WINDOW_FIGURES} FROM entries GROUP BY ALL)"
+
 _HAZARDS = f"""
 hazards AS (
     SELECT * FROM (
@@ -63,9 +67,22 @@ FROM windows
 """
 
 # A stored table is drained in one batch, so no reading is dropped for being late.
+# A late reading is dropped from the windows that an earlier week of arrivals has closed.
 STREAM_CLOSED_WINDOWS = f"""
-WITH {_WINDOWS}
-SELECT * FROM windows WHERE window_end <= (SELECT max(event_time) FROM readings) - INTERVAL 1 HOUR
+WITH {_WINDOW_ENTRIES},
+slices AS (
+    SELECT slice, max(newest) OVER (ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - INTERVAL 1 HOUR AS closed_until
+    FROM (
+        SELECT floor(epoch(arrived_at) / 604800) AS slice, max(event_time) AS newest
+        FROM readings GROUP BY ALL
+    )
+)
+SELECT {_WINDOW_FIGURES}
+FROM entries JOIN slices ON slice = floor(epoch(arrived_at) / 604800)
+WHERE coalesce(window_start + INTERVAL 5 MINUTE > closed_until, true)
+  AND window_start + INTERVAL 65 MINUTE <= (SELECT max(event_time) FROM readings)
+GROUP BY ALL
 """
 
 STREAM_CURRENT_CONDITIONS = f"""
@@ -159,3 +176,33 @@ SELECT nullif(country, '') AS country, nullif(city, '') AS city, count(*) AS arc
        count(*) FILTER (variable = 'alert') AS alert_anomalies
 FROM {judged("live_messages")} GROUP BY 1, 2
 """
+
+SERVING_LAYER_RUN = f"""
+SELECT country, city, obs_date, temp_max, temp_min, wind_max,
+       CASE list_count([temp_max, temp_min, wind_max])
+           WHEN 0 THEN 'none' WHEN landed THEN 'history' ELSE if(landed = 0, 'live', 'mixed')
+       END AS source,
+       hours_covered
+FROM (
+    SELECT country, city, obs_date, coalesce(h.temp_max, l.temp_max) AS temp_max,
+           coalesce(h.temp_min, l.temp_min) AS temp_min,
+           coalesce(h.wind_max, l.wind_max) AS wind_max,
+           list_count([h.temp_max, h.temp_min, h.wind_max]) AS landed,
+           coalesce(hours_covered, 0) AS hours_covered
+    FROM ({DEDUPE_HISTORY}) h FULL JOIN ({READINGS_TO_DAILY}) l USING (country, city, obs_date)
+)
+"""
+
+STREAM_TOPIC_MONITOR = f"""
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS message_count,
+       count(*) - count(reason) AS accepted, count(*) FILTER (reason = 'empty') AS empty_payload,
+       count(*) FILTER (reason = 'not_object') AS not_object,
+       count(*) FILTER (reason = 'bad_type') AS bad_type,
+       count(*) FILTER (reason = 'bad_time') AS bad_time,
+       count(reason) / count(*) AS malformed_share
+FROM (
+    SELECT reason, date_trunc('minute', arrived_at) - to_minutes(unnest(range(5))) AS window_start
+    FROM reading_messages LEFT JOIN ({QUARANTINE_READING_MESSAGES}) USING (message_id)
+)
+GROUP BY ALL
+"""

@@ -62,13 +62,17 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(readings)
 
 
-def temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When and by how much each city's highs shifted against its neighbours'."""
+def _shift_findings(spark: SparkSession, data_dir: str) -> shifts.Findings:
     positions = place_positions(read_table(spark, data_dir, "geocode_responses"))
     return shifts.find_shifts(read_table(spark, data_dir, "daily_history"), positions)
 
 
+def temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and by how much each city's highs shifted against its neighbours'."""
+    return _shift_findings(spark, data_dir).shifts
+
+
 def homogenize_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily highs, adjusted for the shifts in its history."""
+    """Every measured day's high, adjusted for the shifts in its city's history."""
     history = read_table(spark, data_dir, "daily_history")
-    return shifts.adjust(history, temperature_shifts(spark, data_dir))
+    return shifts.adjust(history, _shift_findings(spark, data_dir))

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.jobs.batch_layer import BatchLayer
-from skytally.jobs.profiles import report_incomplete, store_enriched, store_profile
+from skytally.jobs.profiles import (
+    rebuild_cleaned,
+    report_incomplete,
+    store_enriched,
+    store_estimates,
+    store_profile,
+)
 from skytally.jobs.running_profile import RunningProfile
 from skytally.operators import clipping, profiles, sketches
+from skytally.operators.places import place_positions
 from skytally.schemas import PLACE_MONTH
-from skytally.sources.scratch import new_workspace
+from skytally.sources.scratch import cached, new_workspace
 from skytally.sources.tables import read_table
 
 
@@ -24,8 +31,9 @@ def enriched_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stored profile and store it with the dispersion of its own rows."""
     workspace = new_workspace(spark, "enrichment")
     profile = store_profile(_history(spark, data_dir), f"{workspace}/profile").read()
-    report_incomplete(profile, f"{workspace}/incomplete")
-    return store_enriched(profile, f"{workspace}/enriched").read()
+    with cached(profile):
+        report_incomplete(profile, f"{workspace}/incomplete")
+        return store_enriched(profile, f"{workspace}/enriched").read()
 
 
 def enriched_profile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +80,17 @@ def batch_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.enriched.read().select(
         *PLACE_MONTH, "day_rows", *means, "temp_std", "wind_std", "nb_months"
     )
+
+
+def cleaned_profile_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the enriched profile with unified spellings and repaired values; list the changes."""
+    history, path = _history(spark, data_dir), new_workspace(spark, "cleaned-profile")
+    table = store_enriched(profiles.seasonal_profile(history), path, history)
+    return rebuild_cleaned(table, history, read_table(spark, data_dir, "readings"))
+
+
+def estimate_missing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store estimates from nearby cities for the months that a city has no history for."""
+    positions = place_positions(read_table(spark, data_dir, "geocode_responses"))
+    path = new_workspace(spark, "estimated-profile")
+    return store_estimates(_history(spark, data_dir), positions, path).read()

@@ -1,13 +1,17 @@
 """The results of `profiles`, stated in SQL."""
 
+from skytally.plans.history_sql import REPAIR_HISTORY
+from skytally.plans.ingestion_sql import PLACE_NAME_VARIANTS
 from skytally.plans.shared_sql import (
     ARCHIVE_DAYS,
     HISTORY,
+    POSITIONS,
     PROFILE_MEANS,
     REALISTIC,
     REALISTIC_TEMPERATURE,
     REALISTIC_WIND,
     SENT_HISTORY,
+    great_circle_km,
     valid_date,
 )
 
@@ -102,3 +106,49 @@ months AS (
 SELECT *, count(*) OVER (PARTITION BY country, city) AS nb_months
 FROM months WHERE month IS NOT NULL QUALIFY {REALISTIC}
 """
+
+# Within `cleaned`, the name `daily_history` stands for the respelled rows.
+CLEANED_PROFILE_REBUILD = f"""
+WITH respelled AS (
+    SELECT coalesce(usual_country, country) AS country, coalesce(usual_city, city) AS city,
+           obs_date, temp_max, temp_min, wind_max
+    FROM daily_history LEFT JOIN ({PLACE_NAME_VARIANTS}) USING (country, city)
+),
+cleaned AS (WITH daily_history AS (FROM respelled) FROM ({REPAIR_HISTORY})),
+rebuilt AS (
+    SELECT country, city, month(obs_date)::INT AS month, {PROFILE_MEANS},
+           stddev_samp(wind_max) AS wind_std
+    FROM cleaned GROUP BY ALL HAVING {REALISTIC}
+)
+SELECT country, city, month,
+       CASE WHEN o.avg_temperature IS NULL THEN 'added'
+            WHEN n.avg_temperature IS NULL THEN 'removed' ELSE 'kept' END AS change,
+       o.avg_temperature AS old_temperature, n.avg_temperature AS new_temperature,
+       o.avg_wind_speed AS old_wind_speed, n.avg_wind_speed AS new_wind_speed,
+       o.wind_std AS old_wind_std, n.wind_std AS new_wind_std
+FROM ({ENRICHED_PROFILE_DAILY}) o FULL JOIN rebuilt n USING (country, city, month)
+"""
+
+_WEIGHTED_MEANS = ", ".join(
+    f"sum(weight * {name}) / sum(weight) FILTER ({name} IS NOT NULL) AS {name}"
+    for name in ("avg_temperature", "avg_wind_speed", "wind_std", "alert_probability")
+)
+
+ESTIMATE_MISSING_PROFILES = f"""
+WITH {HISTORY}, {POSITIONS},
+missing AS (
+    FROM (SELECT *, unnest(range(1, 13))::INT AS month FROM positions)
+    ANTI JOIN history USING (country, city, month)
+),
+known AS (FROM ({ENRICHED_PROFILE_DAILY}) JOIN positions USING (country, city)),
+donors AS (
+    SELECT m.country, m.city, m.month, avg_temperature, avg_wind_speed, wind_std, alert_probability,
+           {great_circle_km("m", "k")} AS km, 1 / greatest(km, 1) ^ 2 AS weight
+    FROM missing m JOIN known k ON m.month = k.month
+    WHERE km <= 300 + 1e-9
+    QUALIFY row_number() OVER (
+        PARTITION BY m.country, m.city, m.month ORDER BY round(km, 9), k.country, k.city) <= 5
+)
+SELECT country, city, month, count(weight)::INT AS donors, {_WEIGHTED_MEANS}
+FROM missing LEFT JOIN donors USING (country, city, month) GROUP BY ALL
+"""

@@ -95,7 +95,7 @@ measures AS (
 )
 SELECT country, city, event_time, measure, lag(value) OVER series AS value_before,
        value AS observed_value, lead(value) OVER series AS value_after
-FROM measures
+FROM measures WHERE value IS NOT NULL
 WINDOW series AS (PARTITION BY country, city, measure ORDER BY event_time)
 QUALIFY epoch(event_time - lag(event_time) OVER series) <= 1800
     AND epoch(lead(event_time) OVER series - event_time) <= 1800

@@ -1,22 +1,24 @@
 """Running a stream over a stored table until it has been read to its end.
 
-The whole table makes one batch. Its files need not be in arrival order, and taking them a few at a
-time would make readings look late that were not.
+A table's files need not be in arrival order, and taking them a few at a time would make readings
+look late that were not. So a table is either one batch, or is first cut into slices by arrival.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.session import executor_memory
+from skytally.functions.times import DAY_SECONDS, time_slot
+from skytally.schemas import LONG, record
 from skytally.sources.files import Location
+from skytally.sources.layouts import Layout
 from skytally.sources.scratch import new_workspace
-from skytally.sources.tables import stream_table, table_path
+from skytally.sources.tables import stream_table
+from skytally.sources.topics import stream_parquet
 from skytally.streaming.running import StreamRun
 
-# State stays on the heap only if that is this many times larger than the table is on disk.
-# Five windows per reading take about a hundred times the reading's compressed size.
-_HEAP_PER_TABLE_BYTE = 512
+SLICE_SECONDS = 7 * DAY_SECONDS
 
 
 @dataclass(frozen=True)
@@ -29,9 +31,26 @@ class Replay:
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, purpose: str) -> Replay:
-    """Prepare the replay of an input table."""
+    """Prepare the replay of an input table as one batch."""
     workspace = new_workspace(spark, purpose)
-    table_bytes = Location(spark, table_path(data_dir, table)).size_bytes()
-    fits = table_bytes * _HEAP_PER_TABLE_BYTE <= executor_memory(spark)
-    run = StreamRun(spark, f"{workspace}/checkpoint", state_in_memory=fits)
+    run = StreamRun(spark, f"{workspace}/checkpoint")
     return Replay(stream_table(spark, data_dir, table), run, f"{workspace}/output")
+
+
+def replay_in_slices(
+    rows: DataFrame, workspace: str, slice_seconds: int = SLICE_SECONDS
+) -> Iterator[DataFrame]:
+    """Deliver `rows` to a stream in slices of `arrived_at`, yielding the stream after each.
+
+    Drain it every time, with the same checkpoint. A stream with a watermark then holds the state
+    of one slice at most, however long a time the rows span.
+    """
+    spark = rows.sparkSession
+    waiting, inbox = (Location(spark, workspace) / name for name in ("waiting", "inbox"))
+    sliced = rows.withColumn("slice", time_slot("arrived_at", slice_seconds))
+    Layout(record(rows.schema, slice=LONG), partitions=("slice",)).write(sliced, waiting.path)
+    inbox.make_folder()
+    numbers = (name.removeprefix("slice=") for name in waiting.names() if name.startswith("slice="))
+    for number in sorted(numbers, key=int):
+        (waiting / f"slice={number}").move_to(inbox / number)
+        yield stream_parquet(spark, (inbox / "*").path, rows.schema)

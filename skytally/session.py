@@ -39,10 +39,10 @@ def build_session(
     return spark
 
 
-def size_in_bytes(setting: str, default_unit: str = "") -> int:
+def size_in_bytes(setting: str) -> int:
     """The number of bytes that a setting such as "64m" stands for."""
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?b?)", setting.strip().lower()).groups()
-    prefix = (unit or default_unit).removesuffix("b")
+    prefix = unit.removesuffix("b")
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(prefix)
 
 
@@ -51,12 +51,6 @@ def is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
-def executor_memory(spark: SparkSession) -> int:
-    """The heap, in bytes, of a process that runs tasks."""
-    key = "spark.driver.memory" if is_local(spark) else "spark.executor.memory"
-    return size_in_bytes(spark.sparkContext.getConf().get(key, "1g"), default_unit="m")
-
-
 def bundled_listing(spark: SparkSession) -> dict[str, str]:
     """The setting that lists many folders with two tasks per core instead of one per folder."""
     tasks = 2 * spark.sparkContext.defaultParallelism

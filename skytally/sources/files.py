@@ -80,6 +80,12 @@ class Location:
             system.rename(draft._resolve()[1], path)
         return self.read_text()
 
+    def move_to(self, target: "Location") -> None:
+        """Give a file or folder a new place on the same file system."""
+        system, path = self._resolve()
+        if not system.rename(path, target._resolve()[1]):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def remove(self) -> None:
         """Delete a file or folder. Only for those that the caller has created in this run."""
         system, path = self._resolve()

@@ -1,6 +1,6 @@
 """How rows are laid out in a folder: schema, file format and partitioning."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -14,12 +14,21 @@ from skytally.schemas import INT, LONG, PLACE, TEXT, record
 from skytally.session import FOLDER_WRITING, bundled_listing, unless_chosen
 from skytally.sources.files import Location
 
+STREAM_LOG = "_spark_metadata"
+
 # File systems allow 255 bytes per path segment; this leaves room for the column name.
 _MAX_FOLDER_BYTES = 240
 # The characters that Spark writes as three bytes in a folder name.
 _ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 # Names that would be read back as null, be skipped as unfinished copies or break a path.
 _UNFIT_FOR_FOLDERS = r"\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z|[\x00}]"
+_HASH_LENGTH = 64
+
+
+def refuse_stream_folder(spark: SparkSession, path: str) -> None:
+    """Fail if a stream fills the folder: Spark reads only the files that its log names."""
+    if (Location(spark, path) / STREAM_LOG).exists():
+        raise ValueError(f"{path} is filled by a stream; its readers would miss a batch")
 
 
 def _fits_a_folder(name: Column) -> Column:
@@ -49,8 +58,7 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Add `rows` to the folder, keeping what it holds."""
-        if (Location(rows.sparkSession, path) / "_spark_metadata").exists():
-            raise ValueError(f"{path} is filled by a stream; its readers would miss a batch")
+        refuse_stream_folder(rows.sparkSession, path)
         writer = self._to_files(rows).write.format(self.format).options(**self._write_options)
         with unless_chosen(rows.sparkSession, FOLDER_WRITING if self.partitions else {}):
             writer.partitionBy(*self.partitions).mode("append").save(path)
@@ -65,21 +73,20 @@ class Layout:
         spark: SparkSession,
         path: str,
         parts: Sequence[str] | None = None,
-        only: Mapping[str, str | int] | None = None,
+        pick: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Read the folder, or just the files or subfolders `parts` of it.
+        """Read the folder, or just the subfolders `parts` of it.
 
-        `only` picks partition values, as in `{"country": "Chile"}`; other folders are not opened.
+        A filter on partition columns opens only the matching folders. `pick` chooses among the
+        stored rows by their file's `_metadata`; files that it does not want may have been deleted.
         """
+        reader = self._reader(spark).option("ignoreMissingFiles", pick is not None)
         with unless_chosen(spark, bundled_listing(spark)):
             if parts is None:
-                rows = self._reader(spark).load(path)
+                rows = reader.load(path)
             else:
-                rows = self._reader(spark).option("basePath", path).load(list(parts))
-        for name, value in (only or {}).items():
-            wanted = _folder_name(F.lit(value)) if name in self._spelled_out else value
-            rows = rows.where(F.col(name) == wanted)
-        return self._from_files(rows)
+                rows = reader.option("basePath", path).load(list(parts))
+        return self._from_files(pick(rows) if pick else rows)
 
     def read_folders(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """Read any number of unpartitioned folders as one table."""
@@ -122,9 +129,14 @@ class Layout:
         return rows.withColumns(filed).withColumnsRenamed(dict(self.stored_as))
 
     def _from_files(self, rows: DataFrame) -> DataFrame:
-        columns = {name: F.col(self.stored_as.get(name, name)) for name in self.schema.names}
-        columns |= {name: F.coalesce(full, name) for name, full in self._spelled_out.items()}
-        return rows.select(*(column.alias(name) for name, column in columns.items()))
+        for name, full in self._spelled_out.items():
+            # In each branch the name is a plain column, so that a filter on it prunes folders.
+            # Spark carries a wanted name through this equation to the folder with its hash.
+            hashed = (F.length(name) == _HASH_LENGTH) & (F.sha2(full, 256) == F.col(name))
+            spelled_out = rows.where(hashed).withColumn(name, F.col(full))
+            rows = rows.where(F.isnull(full)).union(spelled_out)
+        stored = (F.col(self.stored_as.get(name, name)).alias(name) for name in self.schema.names)
+        return rows.select(*stored)
 
 
 READING_ARCHIVE = Layout(schemas.GRADED_READING, "json", PLACE)

@@ -15,14 +15,15 @@ from dataclasses import dataclass, replace
 from typing import Self
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.schemas import INT, record
+from skytally.schemas import INT, LONG, record
 from skytally.sources.files import Location
 from skytally.sources.layouts import Layout
 
 VERSION = "version"
+PERIOD = "period"
 _MARKERS = "_commits"
 
 # Tidying merges versions once a table consists of this many, and leaves this many of the
@@ -121,9 +122,17 @@ class Versions:
         other runs are never touched.
         """
         for commit in sorted(self._own.intersection(self.obsolete(keep))):
-            self.marker_file(commit).remove()
-            Location(self._root.spark, self.folder(commit)).remove()
-            self._own.remove(commit)
+            self.discard(commit)
+
+    def own(self) -> list[Commit]:
+        """The commits that this object itself wrote, which are the only ones that it may delete."""
+        return sorted(self._own)
+
+    def discard(self, commit: Commit) -> None:
+        """Withdraw and delete one of the `own` commits."""
+        self._own.remove(commit)
+        self.marker_file(commit).remove()
+        Location(self._root.spark, self.folder(commit)).remove()
 
 
 class VersionedTable:
@@ -131,14 +140,28 @@ class VersionedTable:
 
     With `keys`, an added row replaces the stored row of the same key, so an update writes only
     what changed. A write with a `label` happens at most once, which makes retries harmless.
+
+    A `period` is a number that follows from the keys, such as a day or year. Rows are filed by it,
+    so that some periods can be read alone, and only those with updates are merged when read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        keys: Sequence[str] = (),
+        period: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.layout = layout
         self.keys = list(keys)
         self.versions = Versions(spark, path)
+        self._period = period
+        if period is not None:
+            schema = record(layout.schema, **{PERIOD: LONG})
+            self.layout = replace(layout, schema=schema, partitions=(PERIOD, *layout.partitions))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole content of the table."""
@@ -166,9 +189,9 @@ class VersionedTable:
             self._write(self._content_of(merged), merged[0].since, label="")
         self.versions.discard_own_obsolete(KEPT_VERSIONS)
 
-    def read(self) -> DataFrame:
-        """The content of the table; empty if nothing was published yet."""
-        return self.read_with_version().drop(VERSION)
+    def read(self, periods: Column | None = None) -> DataFrame:
+        """The content of the table, or of the `periods` that meet a condition on `PERIOD`."""
+        return self._content_of(self.versions.current(), periods).drop(VERSION)
 
     def read_with_version(self) -> DataFrame:
         """The content of the table, with the `version` that wrote each row."""
@@ -181,21 +204,28 @@ class VersionedTable:
             return layout.empty(self.spark)
         return layout.read(self.spark, self.path, [self.versions.folder(c) for c in commits])
 
-    def _content_of(self, commits: Sequence[Commit]) -> DataFrame:
+    def _content_of(self, commits: Sequence[Commit], periods: Column | None = None) -> DataFrame:
+        wanted = F.lit(True) if periods is None else periods
         if len(commits) < 2 or not self.keys:
-            return self.read_commits(commits)
+            return self.read_commits(commits).where(wanted).drop(PERIOD)
+        bulk, updates = (self.read_commits(c).where(wanted) for c in (commits[:1], commits[1:]))
+        updated = F.lit(True)
+        if self._period is not None:
+            touched = updates.select(PERIOD).distinct().collect()
+            updated = F.col(PERIOD).isin([period for (period,) in touched])
         # The bulk of the table is only probed with the updated keys, never grouped.
-        bulk, updates = self.read_commits(commits[:1]), self.read_commits(commits[1:])
         same_key = [bulk[key].eqNullSafe(updates[key]) for key in self.keys]
-        untouched = bulk.join(updates, same_key, "left_anti")
+        untouched = bulk.where(updated).join(updates, same_key, "left_anti")
         if len(commits) > 2:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
             ranked = updates.withColumn("age", F.row_number().over(newest_first))
             updates = ranked.where(F.col("age") == 1).drop("age")
-        return untouched.unionByName(updates)
+        return untouched.union(bulk.where(~updated)).unionByName(updates).drop(PERIOD)
 
     def _write(self, rows: DataFrame, since: int | None, label: str) -> None:
         if label and self.versions.has(label):
             return
+        if self._period is not None:
+            rows = rows.withColumn(PERIOD, self._period)
         with self.versions.publishing(since, label) as folder:
             self.layout.write(rows, folder)

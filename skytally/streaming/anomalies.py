@@ -32,6 +32,7 @@ BROKEN_RECORDS = Layout(
     )
 )
 
+_JUDGED_FIELDS = ("country", "city", "event_time", "temperature", "windspeed", "wind_alert_level")
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -48,7 +49,7 @@ def start_detection(
     The run works on a copy of `profile` taken at its start. Pass the two queries to `run_to_end`,
     which ends both when either fails.
     """
-    found = anomalies.detect(source, profile, rules)
+    found = anomalies.detect(graded_readings(source, _JUDGED_FIELDS), profile, rules)
     return run.fan_out(
         topic=topic.sink(anomalies.anomaly_messages(found)),
         archive=archive.sink(anomalies.with_archive_period(found)),

@@ -5,11 +5,11 @@ all episodes in every batch. Here a batch is reduced to one span per place and h
 with the stored episodes that it can touch, and only those are written back.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.times import seconds_between
+from skytally.functions.times import DAY_SECONDS, seconds_between, time_slot
 from skytally.functions.weather import SCALES
 from skytally.operators.distributions import by_measure
 from skytally.operators.episodes import MAX_PAUSE_SECONDS, join_up, to_spans
@@ -17,7 +17,8 @@ from skytally.operators.grading import graded_readings
 from skytally.operators.readings import placed_and_timed
 from skytally.schemas import FLAG, INSTANT, LONG, NUMBER, PLACE, PLACE_KEY, TEXT, record
 from skytally.sources.layouts import Layout
-from skytally.sources.versioned import VersionedTable
+from skytally.sources.scratch import cached
+from skytally.sources.versioned import PERIOD, VersionedTable
 from skytally.streaming.running import StreamRun
 
 _SERIES = (*PLACE, "hazard")
@@ -36,39 +37,44 @@ class Episodes:
 
     def __init__(self, spark: SparkSession, path: str, max_pause_seconds: int = MAX_PAUSE_SECONDS):
         self._pause = max_pause_seconds
-        # A late reading can merge episodes; the rows of those that cease to exist are `absorbed`.
-        layout = Layout(record(_EPISODE, absorbed=FLAG))
-        self._table = VersionedTable(spark, path, layout, keys=(*_SERIES, "episode_start"))
+        # Episodes are filed by the day of their end, so that a batch need not read those long over.
+        # The row of one that is merged into another, or grows into a new day, is `absorbed`.
+        layout = Layout(record(_EPISODE, end_day=LONG, absorbed=FLAG))
+        keys = (*_SERIES, "episode_start", "end_day")
+        self._table = VersionedTable(spark, path, layout, keys, period=F.col("end_day"))
 
-    def read(self) -> DataFrame:
-        """All episodes so far, including those that may still go on."""
-        return self._table.read().where(~F.col("absorbed")).drop("absorbed")
+    def read(self, days: Column | None = None) -> DataFrame:
+        """The episodes so far, also those that may go on; `days` picks the periods of their end."""
+        return self._table.read(days).where(~F.col("absorbed")).select(_EPISODE.names)
 
     def start(self, source: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the episodes up to date. Readings may come in any order."""
         return run.for_each_batch(_severe_alerts(graded_readings(source)), self._merge)
 
     def _merge(self, alerts: DataFrame, label: str) -> None:
-        spans = to_spans(alerts, _SERIES, self._pause)
-        start, key = F.col("episode_start"), F.col("key")
-        stored = self._within_reach(spans).withColumn("stored_start", start)
-        merged = join_up(
-            stored.unionByName(spans, allowMissingColumns=True),
-            _SERIES,
-            self._pause,
-            F.collect_list("stored_start").alias("stored_starts"),
-        )
-        keyed = merged.withColumn("key", F.explode(F.array_union(F.array(start), "stored_starts")))
-        changes = keyed.withColumns({"absorbed": key != start, "episode_start": key})
-        self._table.add(changes, label)
+        key = F.struct("episode_start", time_slot("episode_end", DAY_SECONDS).alias("end_day"))
+        with cached(to_spans(alerts, _SERIES, self._pause)) as spans:
+            first = spans.agg(F.min(F.unix_seconds("episode_start"))).first()[0]
+            if first is None:
+                return
+            stored = self._within_reach(spans, (first - self._pause) // DAY_SECONDS)
+            merged = join_up(
+                stored.withColumn("key", key).unionByName(spans, allowMissingColumns=True),
+                _SERIES,
+                self._pause,
+                F.collect_list("key").alias("stored_keys"),
+            )
+            keyed = merged.withColumn("key", F.explode(F.array_union(F.array(key), "stored_keys")))
+            filed = {name: F.col("key")[name] for name in ("episode_start", "end_day")}
+            self._table.add(keyed.withColumns({"absorbed": F.col("key") != key, **filed}), label)
         self._table.tidy()
 
-    def _within_reach(self, spans: DataFrame) -> DataFrame:
+    def _within_reach(self, spans: DataFrame, first_day: int) -> DataFrame:
         reach = spans.groupBy(*_SERIES).agg(
             F.min("episode_start").alias("first_alert"), F.max("episode_end").alias("last_alert")
         )
         return (
-            self.read()
+            self.read(F.col(PERIOD) >= first_day)
             .join(reach, list(_SERIES))
             .where(seconds_between("episode_end", "first_alert") <= self._pause)
             .where(seconds_between("last_alert", "episode_start") <= self._pause)

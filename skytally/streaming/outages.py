@@ -4,7 +4,7 @@ Time is told by the latest arrival in the whole stream, not by the wall clock. A
 finds the same outages, and a stalled job does not declare every place silent.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,45 +18,76 @@ from skytally.sources.versioned import VersionedTable
 from skytally.streaming.running import StreamRun
 
 _LAST_SEEN = record(PLACE_KEY, last_seen=INSTANT)
+# An outage that turned out to be none keeps its row, without `silent_seconds`.
 _OUTAGE = record(_LAST_SEEN, resumed_at=INSTANT, silent_seconds=LONG)
 
 
 class FeedOutages:
-    """The `outages` so far. One that still lasts has no `resumed_at` and grows with each batch."""
+    """The outages so far. One that still lasts has no `resumed_at` and grows with each batch."""
 
     def __init__(self, spark: SparkSession, path: str, max_silence_seconds: int = HOUR_SECONDS):
         self._silence = max_silence_seconds
-        self.outages = VersionedTable(spark, f"{path}/outages", Layout(_OUTAGE), _LAST_SEEN.names)
+        self._outages = VersionedTable(spark, f"{path}/outages", Layout(_OUTAGE), _LAST_SEEN.names)
         self._last_seen = VersionedTable(spark, f"{path}/last_seen", Layout(_LAST_SEEN))
 
+    def read(self) -> DataFrame:
+        """All outages so far."""
+        return self._outages.read().where(F.col("silent_seconds").isNotNull())
+
     def start(self, source: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Follow a stream whose batches come in arrival order."""
-        arrivals = graded_readings(source).select(*PLACE, "arrived_at")
+        """Follow a stream. A straggler can split or cancel an outage, but never opens one."""
+        arrivals = graded_readings(source, PLACE).select(*PLACE, "arrived_at")
         return run.for_each_batch(arrivals, self._follow)
 
     def _follow(self, arrivals: DataFrame, label: str) -> None:
-        signs_of_life = arrivals.union(self._last_seen.read())
         # No outage fits within one slot, so only a slot's first and last arrival matter.
-        slots = signs_of_life.groupBy(*PLACE, time_slot("arrived_at", self._silence)).agg(
+        slots = arrivals.groupBy(*PLACE, time_slot("arrived_at", self._silence).alias("slot")).agg(
             F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
         )
+        known = self._last_seen.read()
+        slots = slots.join(known.withColumnRenamed("last_seen", "known_until"), list(PLACE), "left")
         with cached(slots):
+            seen = slots.select(known.columns).union(known)
+            silences = self._since(known, slots, now=seen.agg(F.max("last_seen")).scalar())
+            stragglers = slots.where(F.col("first_seen") < F.col("known_until"))
+            if not stragglers.isEmpty():
+                silences = silences.union(self._split_by(stragglers))
             # Outages go first: a replay after a crash in between then starts from the same state.
-            self.outages.add(self._silences(slots), label)
-            latest = slots.groupBy(*PLACE).agg(F.max("last_seen").alias("last_seen"))
+            self._outages.add(silences, label)
+            latest = seen.groupBy(*PLACE).agg(F.max("last_seen").alias("last_seen"))
             self._last_seen.replace(latest, label)
-        self.outages.tidy()
+        self._outages.tidy()
         self._last_seen.tidy()
 
-    def _silences(self, slots: DataFrame) -> DataFrame:
+    def _since(self, known: DataFrame, slots: DataFrame, now: Column) -> DataFrame:
+        """The silences from each place's last known arrival on."""
+        before = known.agg(F.max("last_seen")).scalar()
+        reported = seconds_between("last_seen", before) > self._silence
+        newer = slots.where(F.isnull("known_until") | (F.col("last_seen") > F.col("known_until")))
         # Readings without a place have no outages, but they do move the clock.
-        now = slots.agg(F.max("last_seen")).scalar()
+        signs = newer.unionByName(known.withColumn("reported", reported), allowMissingColumns=True)
         resumed_at = F.lead("first_seen").over(Window.partitionBy(*PLACE).orderBy("last_seen"))
-        silence = seconds_between("last_seen", F.coalesce("resumed_at", now))
+        silences = signs.where(has_place()).withColumn("resumed_at", resumed_at)
+        return self._changes(silences, F.coalesce("resumed_at", now))
+
+    def _split_by(self, stragglers: DataFrame) -> DataFrame:
+        """The pieces of the ended outages into which stragglers fall."""
+        ended = self.read().select(*PLACE, "last_seen", "resumed_at").toDF(*PLACE, "began", "ended")
+        inside = (F.col("last_seen") > F.col("began")) & (F.col("first_seen") < F.col("ended"))
+        hits = stragglers.join(ended, list(PLACE)).where(inside)
+        starts = hits.select(*PLACE, "began", "ended").distinct()
+        starts = starts.withColumns({"last_seen": F.col("began"), "reported": F.lit(True)})
+        in_order = Window.partitionBy(*PLACE, "began").orderBy("last_seen")
+        resumed_at = F.coalesce(F.lead("first_seen").over(in_order), "ended")
+        signs = hits.unionByName(starts, allowMissingColumns=True)
+        return self._changes(signs.withColumn("resumed_at", resumed_at), F.col("resumed_at"))
+
+    def _changes(self, silences: DataFrame, end: Column) -> DataFrame:
+        """The silences that are outages, and those that were `reported` as such but are not."""
+        seconds = F.col("silent_seconds")
         return (
-            slots.where(has_place())
-            .withColumn("resumed_at", resumed_at)
-            .withColumn("silent_seconds", silence)
-            .where(F.col("silent_seconds") > self._silence)
-            .withColumn("silent_seconds", F.floor("silent_seconds"))
+            silences.withColumn("silent_seconds", seconds_between("last_seen", end))
+            .where((seconds > self._silence) | F.col("reported"))
+            .withColumn("silent_seconds", F.when(seconds > self._silence, F.floor(seconds)))
+            .select(_OUTAGE.names)
         )

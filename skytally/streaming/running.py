@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally.session import FOLDER_WRITING, unless_chosen
 from skytally.sources.files import Location
+from skytally.sources.scratch import cached
 from skytally.sources.versioned import VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -67,23 +68,37 @@ class StreamRun:
         writer = rows.writeStream.outputMode(mode)
         return self.start(writer.foreachBatch(lambda batch, n: handle(batch, f"{stream}-{n}")))
 
-    def update_table(self, aggregates: DataFrame, table: VersionedTable) -> StreamingQuery:
-        """Add the rows that change in each batch to `table`, exactly once."""
+    def update_table(
+        self, aggregates: DataFrame, table: VersionedTable, echo: bool = False
+    ) -> StreamingQuery:
+        """Add the rows that change in each batch to `table`, exactly once; `echo` prints them."""
 
         def add(batch: DataFrame, label: str) -> None:
             if table.versions.has(label):
                 # A replayed batch must still be computed, or its state would not be saved.
                 batch.write.format("noop").mode("append").save()
-            else:
-                table.add(batch, label)
-                table.tidy()
+                return
+            table.add(batch, label)
+            if echo:
+                _print(table.read_commits(table.versions.commits()[-1:]).select(batch.columns))
+            table.tidy()
 
         return self.for_each_batch(aggregates, add, mode="update")
 
     def show(self, rows: DataFrame, mode: str = "append") -> StreamingQuery:
         """Print each batch to the console."""
-        console = rows.writeStream.outputMode(mode).format("console").option("truncate", False)
-        return self.start(console)
+
+        def show_batch(batch: DataFrame, label: str) -> None:
+            with cached(batch):
+                _print(batch)
+
+        return self.for_each_batch(rows, show_batch, mode)
+
+
+def _print(batch: DataFrame) -> None:
+    """Print the size of a batch, and untruncated the rows that come last by its first column."""
+    print(f"{batch.count()} rows changed")
+    batch.orderBy(batch[0].desc()).show(truncate=False)
 
 
 class StreamGroup:

@@ -65,14 +65,15 @@ class SpeedLayer:
             if not run.every:
                 group.wait(grading)
 
-            graded = graded_readings(self.graded_topic.stream())
+            graded = self.graded_topic.stream()
             outputs = self.anomaly_topic, self.anomaly_archive
             detection = group.add(
                 *start_detection(graded, profile, *outputs, run.part("detection"), rules)
             )
+            entries = graded_readings(graded)
             group.add(
                 start_sliding_windows(graded, self.windows, run.part("windows"), lateness),
-                feeds.start_feed(graded, self.reading_feed, run.part("reading_feed")),
+                feeds.start_feed(entries, self.reading_feed, run.part("reading_feed")),
                 start_archiving(graded, self.reading_archive, run.part("archive")),
             )
             if not run.every:

@@ -1,6 +1,7 @@
 """Comparing results regardless of row order, and running the plans' SQL in DuckDB."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -65,3 +66,20 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def values_of(result: DataFrame, column: str, by: str | None = None) -> list:
     """One column's values, ordered by the column `by` or else by themselves."""
     return [row[-1] for row in rows_of(result, *([by] if by else []), column)]
+
+
+def files_read(result: DataFrame) -> int:
+    """How many files the scans of a query are left with after pruning."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    nodes = (leaves.apply(at) for at in range(leaves.size()))
+    scans = (node for node in nodes if node.getClass().getSimpleName() == "FileSourceScanExec")
+    files = (file for scan in scans for file in scan.selectedPartitions().toPartitionArray())
+    return len({file.urlEncodedPath() for file in files})
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Deliberately corrupt some files, so that any job that reads one of them fails."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)

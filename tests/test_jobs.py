@@ -13,14 +13,16 @@ from skytally.jobs.batch_layer import BatchLayer
 from skytally.jobs.running_profile import RunningProfile
 from skytally.operators.anomalies import AnomalyRules
 from skytally.operators.history import deduplicate
-from skytally.operators.profiles import enrich_over_profile, seasonal_profile
+from skytally.operators.profiles import detection_profile, enrich_over_profile, seasonal_profile
 from skytally.plans import ingestion_sql, profiles_sql
 from skytally.sources.archive import Archive
-from skytally.sources.layouts import READING_ARCHIVE
+from skytally.sources.layouts import ANOMALY_ARCHIVE, READING_ARCHIVE
 from skytally.sources.tables import read_history, read_profile, read_table
 from skytally.sources.topics import FileTopic
-from tests.builders import HOME, at, day, frame, messages, reading
-from tests.compare import assert_same_rows, rows_of, run_sql, values_of
+from skytally.streaming.anomalies import start_detection
+from skytally.streaming.running import StreamRun, run_to_end
+from tests.builders import HOME, Inbox, at, day, frame, messages, reading
+from tests.compare import assert_same_rows, rows_of, run_sql, spoil, values_of
 
 
 def sent_days(spark, *days, first_id=0):
@@ -108,13 +110,60 @@ def test_enrichment_over_several_profile_rows_per_key(spark):
 
 
 def test_a_backfill_takes_thresholds_and_replaces_its_output(spark, tmp_path):
-    live = frame(
-        spark, schemas.READING, [reading(1, temperature=14.0), reading(2, temperature=16.0)]
-    )
+    live = frame(spark, schemas.READING, [reading(n, temperature=12.0 + 2 * n) for n in (1, 2)])
+    days = frame(spark, schemas.HISTORY, [day("2020-01-01")])
+    archive = Archive(spark, str(tmp_path), ANOMALY_ARCHIVE)
+    rebuild_anomalies(live, days, archive, AnomalyRules(temp_delta=3))
+    assert values_of(archive.read(), "reading_id") == [1, 2]
+    rebuild_anomalies(live, days, archive)
+    assert values_of(archive.read(), "reading_id") == [2]
+    assert values_of(spark.read.json(str(tmp_path)), "reading_id") == [2]
+
+
+def test_a_backfill_rebuilds_the_archive_that_a_stream_fills(spark, tmp_path):
+    def archive():
+        return Archive(spark, str(tmp_path / "archive"), ANOMALY_ARCHIVE)
+
+    def detect(*polls):
+        inbox.deliver(polls)
+        run_to_end(*start_detection(inbox.stream(), detection_profile(days), topic, archive(), run))
+
+    inbox, run = Inbox(spark, tmp_path / "inbox"), StreamRun(spark, str(tmp_path / "checkpoint"))
+    topic = FileTopic(spark, str(tmp_path / "topic"))
     days = frame(spark, schemas.HISTORY, [day("2020-01-01")])
-    strict = rebuild_anomalies(live, days, str(tmp_path), AnomalyRules(temp_delta=3))
-    assert values_of(strict.read(), "reading_id") == [1, 2]
-    assert values_of(rebuild_anomalies(live, days, str(tmp_path)).read(), "reading_id") == [2]
+    polls = [reading(n, temperature=10.5 + n) for n in (3, 5, 8)]
+    detect(*polls)
+    for delta, expected in ((3, [3, 5, 8]), (8, [8])):
+        rules = AnomalyRules(temp_delta=delta)
+        rebuild_anomalies(frame(spark, schemas.READING, polls), days, archive(), rules)
+        assert values_of(archive().read(), "reading_id") == expected
+    detect(reading(9, temperature=30.0))
+    assert archive().compact().files_after == 1
+    assert values_of(archive().read(), "reading_id") == [8, 9]
+
+
+def test_a_cleaned_rebuild_leaves_only_the_new_profile_for_any_reader(spark, tmp_path):
+    rows = [day("2020-01-01", 10.0), day("2020-01-01", 100.0), day("2020-01-02", 20.0, city="ALBA")]
+    days = frame(spark, schemas.HISTORY, rows)
+    table = profiles.store_enriched(seasonal_profile(days), str(tmp_path), days)
+    changes = profiles.rebuild_cleaned(table, days, frame(spark, schemas.READING, []))
+    assert rows_of(changes, "city", "change", "old_temperature", "new_temperature") == [
+        ("ALBA", "removed", 20.0, None),
+        ("Alba", "kept", 55.0, 15.0),
+    ]
+    plain = spark.read.schema(schemas.ENRICHED_PROFILE).json(str(tmp_path))
+    assert rows_of(plain, "city", "avg_temperature") == [("Alba", 15.0)]
+
+
+def test_a_missing_month_is_estimated_by_inverse_square_distance(spark, tmp_path):
+    latitudes = {"Alba": 0.0, "Near": 1.0, "Far": -2.0, "Too far": 3.0}
+    places = ({**HOME, "city": c, "latitude": y, "longitude": 0.0} for c, y in latitudes.items())
+    highs = {"Near": 10.0, "Far": 20.0, "Too far": 40.0}
+    days = frame(spark, schemas.HISTORY, (day("2020-01-01", t, city=c) for c, t in highs.items()))
+    profiles.store_estimates(days, frame(spark, schemas.READING, places), str(tmp_path))
+    estimates = read_profile(spark, str(tmp_path)).dropna(subset="avg_temperature")
+    expected = ("Alba", 1, pytest.approx((4 * 10 + 20) / 5))
+    assert rows_of(estimates, "city", "month", "avg_temperature") == [expected]
 
 
 def test_archiving_by_week_loses_no_arrival_however_old(spark, tmp_path):
@@ -141,6 +190,15 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
     assert values_of(read_history(spark, str(tmp_path)), "temp_max", by="obs_date") == [10, 12, 13]
 
 
+def test_a_merge_reads_only_the_years_that_were_sent(spark, tmp_path):
+    table = history.CorrectedHistory(spark, str(tmp_path))
+    table.store(deduplicate(frame(spark, schemas.HISTORY, [day("2019-01-01"), day("2020-01-01")])))
+    spoil(tmp_path.glob("*/period=2019/*.parquet"))
+    for high in (11, 12):
+        table.merge(sent_days(spark, ("2020-01-01", high)))
+    assert values_of(spark.read.parquet(str(tmp_path / "version=3")), "change") == ["updated"]
+
+
 def test_a_refresh_counts_each_message_once_in_any_order(spark, tmp_path):
     profile = RunningProfile(spark, str(tmp_path))
     profile.build(frame(spark, schemas.HISTORY, [day("2020-01-01", 10.0, wind_max=2.0)]))
@@ -150,6 +208,13 @@ def test_a_refresh_counts_each_message_once_in_any_order(spark, tmp_path):
     columns = ("day_rows", "new_rows", "avg_temperature", "wind_std")
     assert rows_of(profile.read(), *columns) == [(3, 1, 20.0, pytest.approx(3**0.5))]
 
+    spoil(tmp_path.glob("version=2/applied/*.parquet"))
+    profile.refresh(later)
+    assert rows_of(profile.read(), "day_rows", "new_rows") == [(3, 0)]
+    profile.build(frame(spark, schemas.HISTORY, []))
+    profile.refresh(later)
+    assert rows_of(profile.read(), "day_rows", "new_rows") == [(1, 1)]
+
 
 def test_a_rerun_replaces_only_the_hours_that_it_covers(spark, tmp_path):
     first = [reading(1, 0), reading(2, 60), reading(3, 60, city="Brae")]
@@ -218,3 +283,15 @@ def test_the_batch_layer_resumes_without_landing_days_twice(spark, tmp_path, awk
     assert len(layer.history.versions.commits()) == 1
     assert layer.records_topic.read().count() == 1
     assert all(months < 12 for months in values_of(layer.incomplete.read(), "nb_months"))
+
+
+def test_the_batch_layer_lands_resent_messages_once(spark, tmp_path, awkward_tables):
+    class ResendingTopic(FileTopic):
+        def publish(self, messages):
+            super().publish(messages.union(messages.where("message_id % 3 = 0")))
+
+    inputs = [read_table(spark, awkward_tables, f"{n}_responses") for n in ("archive", "geocode")]
+    layer = BatchLayer(spark, str(tmp_path), ResendingTopic(spark, str(tmp_path / "days")))
+    layer.run(*inputs, "night")
+    sent = run_sql(ingestion_sql.INGEST_DAILY_ARCHIVE, awkward_tables).num_rows
+    assert layer.history.read().count() == sent < layer.history_topic.read().count()

@@ -1,5 +1,6 @@
 """The models, judged on held-out data and on made-up weather whose truth is known."""
 
+import json
 import math
 from datetime import date, timedelta
 from random import Random
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from skytally import schemas
 from skytally.models import alert_forecast, high_forecast, shifts, zones
 from skytally.models.usual_conditions import UsualConditions
-from skytally.operators.history import day_highs
 from skytally.operators.profiles import seasonal_profile
 from skytally.plans import models
 from skytally.plans.shared_sql import HIGHS, HISTORY, IS_ALERT, PROFILE_MEANS, REALISTIC
@@ -52,15 +52,16 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def test_the_high_forecast_beats_repeating_the_day_before(spark, data_dir):
+def test_the_high_forecast_beats_repeating_the_day_before(spark, data_dir, caplog):
+    caplog.set_level("INFO", models.log.name)
     forecasts = models.forecast_next_day_max(spark, data_dir)
     assert_same_rows(forecasts.drop("predicted"), run_sql(HELD_OUT_HIGHS, data_dir))
     actual, previous, predicted = np.array(
         rows_of(forecasts, "actual", "previous_value", "predicted")
     ).T
-    errors = high_forecast.HighForecaster.errors(forecasts).first()
-    assert errors.model_error == pytest.approx(np.sqrt(np.mean((predicted - actual) ** 2)))
-    assert errors.model_error < np.sqrt(np.mean((previous - actual) ** 2))
+    (report,) = (json.loads(*record.args) for record in caplog.records)
+    assert report["model_error"] == pytest.approx(np.sqrt(np.mean((predicted - actual) ** 2)))
+    assert report["model_error"] < np.sqrt(np.mean((previous - actual) ** 2))
 
 
 def test_the_alert_forecast_beats_the_monthly_rate(spark, data_dir):
@@ -109,6 +110,18 @@ def test_forecasts_are_finite_when_training_has_nothing_to_teach(spark, tmp_path
         forecasts = rows_of(model.forecast(history, since=models.HELD_OUT_FROM))
         assert len(forecasts) >= 2
         assert all(math.isfinite(row[-1]) for row in forecasts)
+        errors = model.errors(model.forecast(history, since=models.HELD_OUT_FROM)).first()
+        assert errors.training_examples == max(training_days - 1, 0)
+
+
+def test_forecasts_learn_from_a_few_weeks(spark, tmp_path):
+    days = (day(models.HELD_OUT_FROM + timedelta(n), 23.0 + 4 * (n % 2)) for n in range(-40, 9))
+    history = frame(spark, schemas.HISTORY, days)
+    for forecaster in (high_forecast.HighForecaster, alert_forecast.AlertForecaster):
+        model = forecaster(spark, str(tmp_path / forecaster.__name__))
+        model.train(history, until=models.HELD_OUT_FROM)
+        errors = model.errors(model.forecast(history, since=models.HELD_OUT_FROM)).first()
+        assert errors.model_error < errors.baseline_error / 10
 
 
 def test_zones_are_a_repeatable_and_tight_clustering(spark, medium_tables, tmp_path):
@@ -163,6 +176,8 @@ def test_planted_shifts_are_found_blamed_on_the_right_place_and_removed(spark):
         for n, city in enumerate(cities):
             moved = sum(size for since, size in planted.get(city, []) if today >= since)
             high = 15 + n + season * (1 + n / 20) + weather + moved + random.gauss(0, 0.8)
+            # One place lies on an ice cap, and another reports Fahrenheit.
+            high = {"1": high - 70, "4": high * 9 / 5 + 32}.get(city, high)
             if city != "2" or today.year >= 2018:
                 rows.append(
                     day(today, random.choice([high] * 200 + [None, -999.0, 55.0]), city=city)
@@ -176,13 +191,21 @@ def test_planted_shifts_are_found_blamed_on_the_right_place_and_removed(spark):
 
     found = shifts.find_shifts(history, positions)
 
-    assert rows_of(found, "city", "shifted_from", "shift") == [
-        (city, since, pytest.approx(size, abs=0.2)) for city in planted for since, size in planted[
-            city
-        ]
+    assert rows_of(found.shifts, "city", "shifted_from", "shift") == [
+        (city, since, pytest.approx(size, abs=0.2))
+        for city, moves in planted.items()
+        for since, size in moves
     ]
     adjusted = shifts.adjust(history, found)
-    assert adjusted.count() == day_highs(history).count()
+    assert adjusted.count() == sum(row["temp_max"] is not None for row in rows)
+    statuses = set(rows_of(adjusted.where("temp_max > -100"), "city", "status"))
+    assert statuses == {
+        *((str(n), "no_later_shift") for n in range(7)),
+        *((city, "adjusted") for city in planted),
+        ("Remote", "too_few_neighbours"),
+    }
+    faulty = adjusted.where("temp_max < -100")
+    assert set(rows_of(faulty, "status", "adjustment")) == {("impossible_value", None)}
     early = adjusted.where("obs_date BETWEEN '2018-01-01' AND '2018-06-30' AND adjustment <> 0")
     assert rows_of(early.select("city", "adjustment").distinct()) == [
         ("1", pytest.approx(2.0, abs=0.2)),
@@ -226,3 +249,17 @@ def test_held_out_oddities_outscore_usual_readings(spark, tmp_path):
 
     off_compass = frame(spark, schemas.READING, [usual(midnight, winddirection=999.0)])
     assert UsualConditions(spark, str(tmp_path)).score(off_compass).first().score > threshold
+
+
+def test_every_reading_gets_a_score_or_a_reason(spark, tmp_path):
+    windless = (reading(n, 10 * n, temperature=10.0 + n % 3, windspeed=None) for n in range(500))
+    model = UsualConditions(spark, str(tmp_path))
+    model.train(frame(spark, schemas.READING, windless), frame(spark, schemas.HISTORY, []))
+    polls = [reading(1, temperature=21.0), reading(2, city=""), reading(3, None)]
+    scored = model.score(frame(spark, schemas.READING, [*polls, reading(4, city="New")]))
+    assert rows_of(scored, "reading_id", "status", "score", "main_cause") == [
+        (1, "scored", pytest.approx(50, abs=1), "temperature"),
+        (2, "no_place", None, None),
+        (3, "no_time", None, None),
+        (4, "unknown_place", None, None),
+    ]

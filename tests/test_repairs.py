@@ -38,3 +38,23 @@ def test_a_spike_at_midnight_is_found_once_and_a_lasting_change_is_none(spark):
     polls = (reading(n, minute, temperature=series[minute]) for n, minute in enumerate(series))
     found = spikes(frame(spark, schemas.READING, polls))
     assert rows_of(found.drop(*schemas.PLACE)) == [(at(0), "temperature", 10.0, 100.0, 11.0)]
+
+
+def test_a_fault_is_found_beside_a_missing_value(spark):
+    polls = (reading(n, 5 * n, temperature=t) for n, t in enumerate([22.0, -999.0, None, 22.1]))
+    found = spikes(frame(spark, schemas.READING, polls))
+    assert rows_of(found.drop(*schemas.PLACE)) == [(at(5), "temperature", 22.0, -999.0, 22.1)]
+
+
+def test_spikes_go_but_a_storm_and_a_windy_summit_stay(spark):
+    winds = {"Alba": [24.9, 254.9, 21.4], "Coast": [20.0, 75.0, 25.0], "Summit": [180, 255, 140]}
+    days = [
+        day(date(2020, 1, n), 4.0 + n / 2, city=city, wind_max=wind)
+        for city, series in winds.items()
+        for n, wind in enumerate(series, start=1)
+    ]
+    days += [day("2020-01-01", 45.0, city="Coast", wind_max=200.0)] * 9
+    repaired = deduplicate(repair(frame(spark, schemas.HISTORY, days)))
+    found = rows_of(repaired, "city", "obs_date", "temp_max", "wind_max")
+    assert [row[2] for row in found] == [4.5, 5.0, 5.5] * 3
+    assert [row[3] for row in found] == [24.9, None, 21.4, *winds["Coast"], *winds["Summit"]]

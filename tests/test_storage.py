@@ -1,22 +1,26 @@
 import json
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally import schemas
+from skytally.jobs.history import days_of
 from skytally.operators.grading import archived_form
 from skytally.schemas import INT, TEXT, record
 from skytally.sources import layouts, versioned
 from skytally.sources.archive import Archive, CompactionReport
+from skytally.sources.files import Location
 from skytally.sources.layouts import Layout
 from skytally.sources.scratch import new_workspace
 from skytally.sources.versioned import VersionedTable
 from skytally.streaming.readings import start_archiving
 from skytally.streaming.running import StreamRun, run_to_end
 from tests.builders import Inbox, day, frame, reading
-from tests.compare import rows_of, values_of
+from tests.compare import files_read, rows_of, values_of
 
 PAIRS = Layout(record(key=TEXT, value=INT))
 HARD_NAMES = [
@@ -48,6 +52,10 @@ def readings_of(spark, *rows):
     return archived_form(frame(spark, schemas.READING, rows))
 
 
+def files_by_city(folder):
+    return Counter(file.parent.name for file in folder.rglob("part-*.json"))
+
+
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
 def test_any_name_survives_being_a_folder(spark, tmp_path, file_format):
     layout = replace(layouts.LANDED_HISTORY, format=file_format)
@@ -56,8 +64,16 @@ def test_any_name_survives_being_a_folder(spark, tmp_path, file_format):
     layout.write(frame(spark, schemas.HISTORY, rows), str(tmp_path))
     expected = [(n, name or None, name or None) for n, name in enumerate(names)]
     assert rows_of(layout.read(spark, str(tmp_path)), "temp_max", "country", "city") == expected
-    picked = layout.read(spark, str(tmp_path), only={"city": "Ж" * 200})
-    assert values_of(picked, "city") == ["Ж" * 200]
+
+
+@pytest.mark.parametrize("name", ["007", "a/b=c%20", "Ж" * 200])
+def test_an_ordinary_filter_opens_only_the_matching_folders(spark, tmp_path, name):
+    rows = [day("2020-01-01", country=each, city=each) for each in HARD_NAMES]
+    layouts.LANDED_HISTORY.write(frame(spark, schemas.HISTORY, rows), str(tmp_path))
+    for city in (None, name):
+        picked = days_of(spark, str(tmp_path), name, city)
+        assert values_of(picked, "city") == [name]
+        assert files_read(picked) == 1
 
 
 def test_landed_history_is_plain_json_by_country_and_city(spark, tmp_path):
@@ -100,6 +116,17 @@ def test_added_rows_replace_those_of_their_key(spark, tmp_path):
     assert len(table.versions.current()) == 1
 
 
+def test_a_table_with_periods_is_read_and_merged_period_by_period(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, keys=["key"], period=F.length("key"))
+    table.replace(pairs(spark, *(("x" * n, 0) for n in range(1, 6))))
+    table.add(pairs(spark, ("xx", 1)))
+    assert values_of(table.read(), "value", by="key") == [0, 1, 0, 0, 0]
+    assert rows_of(table.read(F.col(versioned.PERIOD) == 2)) == [("xx", 1)]
+    assert files_read(table.read(F.col(versioned.PERIOD) == 5)) == 1
+    table.consolidate()
+    assert values_of(table.read(), "value", by="key") == [0, 1, 0, 0, 0]
+
+
 def test_a_labelled_write_happens_once(spark, tmp_path):
     for value in (1, 2):
         VersionedTable(spark, str(tmp_path), PAIRS).add(pairs(spark, ("a", value)), "day 1/2: é.x")
@@ -142,18 +169,48 @@ def test_compaction_merges_crowded_folders_and_keeps_later_appends(spark, tmp_pa
     )
     archive.append(readings_of(spark, reading(4), reading(5, city="a/b {c}")))
     before = rows_of(archive.read())
+    assert sorted(files_by_city(tmp_path).values()) == [1, 2, 2]
     assert archive.compact() == CompactionReport(files_before=5, files_after=3)
     assert rows_of(archive.read()) == before
-    assert archive.replaced_files().count() == 4
+    assert sorted(files_by_city(tmp_path).values()) == [1, 1, 1]
+    assert values_of(spark.read.json(str(tmp_path)), "reading_id") == [1, 2, 3, 4, 5]
     assert archive.compact() == CompactionReport(files_before=3, files_after=3)
 
     archive.append(readings_of(spark, reading(6)))
-    assert values_of(archive.read(city="Alba"), "reading_id") == [1, 4, 6]
+    assert values_of(archive.read().where("city = 'Alba'"), "reading_id") == [1, 4, 6]
     assert archive.compact() == CompactionReport(files_before=4, files_after=3)
     assert values_of(archive.read(), "reading_id") == [1, 2, 3, 4, 5, 6]
     assert len(archive.read().inputFiles()) == 3
 
 
+def test_compaction_deletes_nothing_that_another_run_wrote(spark, tmp_path):
+    for rows in ([reading(1), reading(2, city="Solo")], [reading(3)]):
+        Archive(spark, str(tmp_path), layouts.READING_ARCHIVE).append(readings_of(spark, *rows))
+    archive = Archive(spark, str(tmp_path), layouts.READING_ARCHIVE)
+    assert archive.compact() == CompactionReport(3, 2, left_behind=2)
+    assert files_by_city(tmp_path).total() == 4
+    assert archive.replaced_files().count() == 2
+    assert values_of(archive.read(), "reading_id") == [1, 2, 3]
+
+
+def test_a_compaction_that_stops_while_deleting_is_finished_later(spark, tmp_path, monkeypatch):
+    archive = Archive(spark, str(tmp_path), layouts.READING_ARCHIVE)
+    for n in (1, 2):
+        archive.append(readings_of(spark, reading(n), reading(10 * n, city=str(n))))
+    remove = Location.remove
+
+    def remove_then_stop(location):
+        remove(location)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Location, "remove", remove_then_stop)
+        archive.compact()
+    assert values_of(archive.read(), "reading_id") == [1, 2, 10, 20]
+    assert archive.compact() == CompactionReport(3, 3)
+    assert files_by_city(tmp_path).total() == 3
+
+
 def test_compaction_leaves_large_files_alone(spark, tmp_path):
     archive = Archive(spark, str(tmp_path), layouts.READING_ARCHIVE)
     for reading_id in (1, 2):
@@ -185,7 +242,7 @@ def test_a_stream_can_go_on_appending_to_a_compacted_archive(spark, tmp_path):
     for reading_id in (1, 2):
         inbox.deliver([reading(reading_id, city="100% Zoë")])
     run_to_end(start_archiving(inbox.stream(), archive, run))
-    assert archive.compact() == CompactionReport(2, 1)
+    assert archive.compact() == CompactionReport(2, 1, left_behind=2)
     inbox.deliver([reading(3, city="100% Zoë")])
     run_to_end(start_archiving(inbox.stream(), archive, run))
     assert rows_of(archive.read(), "reading_id", "city") == [(n, "100% Zoë") for n in (1, 2, 3)]

@@ -130,7 +130,7 @@ def test_level_changes(spark, trial):
 def test_outages(spark, trial):
     watcher = FeedOutages(spark, trial.output)
     trial.run_job(watcher.start)
-    trial.expect(watcher.outages.read(), live_sql.STREAM_FEED_OUTAGES)
+    trial.expect(watcher.read(), live_sql.STREAM_FEED_OUTAGES)
 
 
 def test_record_watch(spark, trial):

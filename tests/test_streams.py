@@ -1,5 +1,6 @@
 """What the streams do from one batch to the next."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.plans.live_sql import STREAM_ALERT_LEVEL_CHANGES
+from skytally.plans.replay import replay_in_slices
 from skytally.sources import layouts
 from skytally.sources.archive import Archive
 from skytally.sources.topics import FileTopic
@@ -17,8 +19,9 @@ from skytally.streaming.episodes import Episodes
 from skytally.streaming.level_changes import LevelChanges
 from skytally.streaming.outages import FeedOutages
 from skytally.streaming.running import StreamGroup, StreamRun, run_to_end
-from tests.builders import HOME, Inbox, at, frame, reading, write_parquet
-from tests.compare import assert_same_rows, rows_of, run_sql, values_of
+from skytally.streaming.serving import ServedDays
+from tests.builders import HOME, Inbox, at, day, frame, reading, write_parquet
+from tests.compare import assert_same_rows, rows_of, run_sql, spoil, values_of
 
 
 @pytest.fixture
@@ -79,6 +82,29 @@ def test_closed_windows_are_written_once_and_their_state_is_released(
     assert query.lastProgress.stateOperators[0].numRowsTotal == 5
 
 
+def test_a_sliced_replay_holds_as_much_state_however_long_it_is(spark, tmp_path):
+    def peak_state(days):
+        minutes = range(0, days * 1440, 30)
+        polls = frame(spark, schemas.READING, (reading(minute, minute) for minute in minutes))
+        folder = str(tmp_path / str(days))
+        run, held = StreamRun(spark, f"{folder}/checkpoint", state_in_memory=True), []
+        for source in replay_in_slices(polls, folder, slice_seconds=86_400):
+            run_to_end(query := aggregates.start_closed_windows(source, f"{folder}/out", run))
+            held += [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress]
+        closed = aggregates.CLOSED_WINDOWS.read(spark, f"{folder}/out")
+        assert closed.count() == 5 * (len(minutes) - 3)
+        return max(held)
+
+    assert peak_state(days=2) == peak_state(days=4)
+
+
+def test_windows_before_1970_are_closed_like_any_other(spark, inbox, run, output):
+    inbox.deliver([reading(1, -30_000_000), reading(2, 0)])
+    run_to_end(aggregates.start_closed_windows(inbox.stream(), output, run))
+    starts = values_of(aggregates.CLOSED_WINDOWS.read(spark, output), "window_start")
+    assert starts == [at(-30_000_000 - minutes) for minutes in range(4, -1, -1)]
+
+
 def test_a_lateness_bounds_what_deduplication_remembers(spark, inbox, output, tmp_path):
     run = StreamRun(spark, str(tmp_path / "checkpoint"), state_in_memory=True)
     table = readings.observation_table(spark, output)
@@ -129,6 +155,44 @@ def test_a_late_alert_joins_two_episodes(spark, inbox, run, output):
     assert rows_of(episodes.read(), *columns) == [(at(-30), at(60), 4), (at(121), at(121), 1)]
 
 
+def test_an_episode_goes_on_over_midnight_without_reading_older_ones(spark, inbox, run, output):
+    episodes = Episodes(spark, output)
+    inbox.deliver([reading(1, -9000, windspeed=21.0), reading(2, -10, windspeed=21.0)])
+    run_to_end(episodes.start(inbox.stream(), run))
+    long_over, recent = sorted(Path(output).glob("*/period=*"))
+    spoil(long_over.glob("*.parquet"))
+    inbox.deliver([reading(3, 10, windspeed=21.0)])
+    run_to_end(episodes.start(inbox.stream(), run))
+    lately = episodes.read(F.col("period") >= int(recent.name.partition("=")[2]))
+    assert rows_of(lately, "episode_start", "episode_end") == [(at(-10), at(10))]
+
+
+def test_a_straggler_splits_or_cancels_an_outage_but_opens_none(spark, inbox, run, output):
+    watcher = FeedOutages(spark, output)
+    steps = [
+        ([reading(n) for n in (0, 300, 350, 400, 450)], [(0, 300)]),
+        ([reading(310)], [(0, 300)]),
+        ([reading(30), reading(200), reading(530, city="")], [(30, 200), (200, 300), (450, None)]),
+        ([reading(250), reading(480)], [(30, 200)]),
+    ]
+    for delivery, expected in steps:
+        inbox.deliver(delivery)
+        run_to_end(watcher.start(inbox.stream(), run))
+        outages = rows_of(watcher.read(), "last_seen", "resumed_at")
+        assert outages == [(at(start), end and at(end)) for start, end in expected]
+
+
+def test_history_that_lands_later_supersedes_the_live_days(spark, inbox, run, output):
+    served, columns = ServedDays(spark, output), ("temp_max", "wind_max", "source", "hours_covered")
+    inbox.deliver([reading(1, 0)])
+    run_to_end(served.start(inbox.stream(), run))
+    assert rows_of(served.read(), *columns) == [(10.0, 5.0, "live", 1)]
+    served.land(frame(spark, schemas.HISTORY, [day("2025-01-01", 12.0, wind_max=None)]))
+    inbox.deliver([reading(2, 60, temperature=15.0, windspeed=7.0)])
+    run_to_end(served.start(inbox.stream(), run))
+    assert rows_of(served.read(), *columns) == [(12.0, 7.0, "mixed", 2)]
+
+
 def test_a_silent_place_is_reported_before_it_resumes(spark, inbox, running, output):
     watcher, columns = FeedOutages(spark, output), ("last_seen", "resumed_at", "silent_seconds")
     steps = [
@@ -141,7 +205,7 @@ def test_a_silent_place_is_reported_before_it_resumes(spark, inbox, running, out
         for delivery, expected in steps:
             inbox.deliver(delivery)
             query.processAllAvailable()
-            assert rows_of(watcher.outages.read(), *columns) == expected
+            assert rows_of(watcher.read(), *columns) == expected
 
 
 def test_levels_survive_a_crash_between_their_two_writes(spark, inbox, run, output, monkeypatch):
