@@ -13,7 +13,7 @@ bucket of its table. A crowded bucket is covered again over the bits that its ma
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from skytally.sources.scratch import materialize
 
 _SHINGLE_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_BUCKETS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -152,9 +153,10 @@ def _spread_over_tables(entries: DataFrame, masks: list[int], radius: int) -> Da
 
 def _links_in_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Connect the near fingerprints of each bucket, with a link per fingerprint, not per pair."""
-    for batch in batches:
-        nodes = pc.list_flatten(batch[0]).to_numpy()
-        sizes = pc.list_value_length(batch[0]).to_numpy()
+    pieces = (pa.table(batch).to_batches(_BUCKETS_AT_ONCE) for batch in batches)
+    for buckets in chain.from_iterable(pieces):
+        nodes = pc.list_flatten(buckets[0]).to_numpy()
+        sizes = pc.list_value_length(buckets[0]).to_numpy()
         at = np.arange(len(nodes))
         bucket_end = np.repeat(np.cumsum(sizes), sizes)
         left, right = [nodes[:0]], [nodes[:0]]
