@@ -46,13 +46,14 @@ def start_detection(
 ) -> list[StreamingQuery]:
     """Publish each anomaly to `topic` and append it to `archive`.
 
-    The run works on a copy of `profile` taken at its start. Pass the two queries to `run_to_end`,
-    which ends both when either fails.
+    The run works on a copy of `profile` taken at its start. Pass the queries to `run_to_end`,
+    which ends them all when one fails.
     """
     found = anomalies.detect(graded_readings(source, _JUDGED_FIELDS), profile, rules)
-    return run.fan_out(
-        topic=topic.sink(anomalies.anomaly_messages(found)),
-        archive=archive.sink(anomalies.with_archive_period(found)),
+    return run.share(
+        found,
+        to_topic=lambda rows: topic.sink(anomalies.anomaly_messages(rows)),
+        to_archive=lambda rows: archive.sink(anomalies.with_archive_period(rows)),
     )
 
 

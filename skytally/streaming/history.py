@@ -16,9 +16,10 @@ def start_landing(
 
     A rerun with the same checkpoint takes only the messages that it has not seen.
     """
-    screened = screen_history(messages)
     is_sound = F.col("reason").isNull()
-    return run.fan_out(
-        landed=layouts.LANDED_MESSAGES.sink(screened.where(is_sound), path),
-        quarantine=layouts.QUARANTINE.sink(screened.where(~is_sound), quarantine_path),
+    screened = screen_history(messages).withColumn("payload", F.when(~is_sound, F.col("payload")))
+    return run.share(
+        screened,
+        to_history=lambda rows: layouts.LANDED_MESSAGES.sink(rows.where(is_sound), path),
+        to_quarantine=lambda rows: layouts.QUARANTINE.sink(rows.where(~is_sound), quarantine_path),
     )

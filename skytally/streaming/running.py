@@ -10,7 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally.session import FOLDER_WRITING, unless_chosen
 from skytally.sources.files import Location
+from skytally.sources.layouts import STREAM_LOG, Layout
 from skytally.sources.scratch import cached
+from skytally.sources.topics import stream_parquet
 from skytally.sources.versioned import VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -59,6 +61,25 @@ class StreamRun:
             started.pop_all()
         return queries
 
+    def share(
+        self, rows: DataFrame, **sinks: Callable[[DataFrame], DataStreamWriter]
+    ) -> list[StreamingQuery]:
+        """Compute costly `rows` once, into Parquet beside the checkpoint, and fan out from there.
+
+        Every step is exactly once. Unless the run goes on, this waits for the first to catch up.
+        """
+        shared = Location(self.spark, self.checkpoint) / "shared"
+        (shared / STREAM_LOG).make_folder()
+        with ExitStack() as started:
+            first = self.part("sharing").start(Layout(rows.schema).sink(rows, shared.path))
+            started.callback(first.stop)
+            if not self.every:
+                first.awaitTermination()
+            source = stream_parquet(self.spark, shared.path, rows.schema)
+            outputs = self.fan_out(**{name: sink(source) for name, sink in sinks.items()})
+            started.pop_all()
+        return [first, *outputs]
+
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
     ) -> StreamingQuery:
