@@ -130,9 +130,11 @@ class Versions:
 
     def discard(self, commit: Commit) -> None:
         """Withdraw and delete one of the `own` commits."""
-        self._own.remove(commit)
+        if commit not in self._own:
+            raise ValueError(f"{self.folder(commit)} was written by another run")
         self.marker_file(commit).remove()
         Location(self._root.spark, self.folder(commit)).remove()
+        self._own.remove(commit)
 
 
 class VersionedTable:

@@ -217,6 +217,12 @@ def test_compaction_leaves_large_files_alone(spark, tmp_path):
         archive.append(readings_of(spark, reading(reading_id)))
     assert archive.compact(small_file_bytes=10) == CompactionReport(2, 2)
 
+    archive.append(readings_of(spark, reading(3), *(reading(n, city="Big") for n in range(4, 40))))
+    (large,) = tmp_path.rglob("city=Big/*.json")
+    assert archive.compact(small_file_bytes=1000) == CompactionReport(4, 2)
+    assert files_by_city(tmp_path).total() == 2 and large.exists()
+    assert values_of(archive.read(), "reading_id") == list(range(1, 40))
+
 
 def test_a_stopped_compaction_changes_nothing_and_can_be_run_again(spark, tmp_path, monkeypatch):
     archive = Archive(spark, str(tmp_path), layouts.READING_ARCHIVE)
