@@ -32,7 +32,7 @@ class QualityRules:
 
     max_training_documents: int = 50_000
     hold_out_one_in: int = 5
-    trusted_quantile: float = 0.95
+    trusted_quantile: float = 0.99
     slack: float = 15.0
 
 
