@@ -55,8 +55,9 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
 
     turned = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     both_ways = links.select(F.inline(F.array(F.struct("node", "other"), turned)))
-    # Any division of the links gives the right result, so a hub's may be split over tasks.
-    dealt = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
+    # Any division of the links gives the right result, so a hub's may be split over tasks. The full
+    # order makes a task that is run again form the batches, and so the roots, that it had before.
+    dealt = both_ways.hint("rebalance", "node").sortWithinPartitions("node", "other")
     found = dealt.mapInArrow(join_up, "node long, root long")
     return found.groupBy("node").agg(F.collect_set("root").alias("roots"))
 
