@@ -248,6 +248,7 @@ def score(docs: DataFrame, model: LanguageModel, lane_bytes: int = LANE_BYTES) -
     rows = docs.select(F.struct(*docs.drop("text").columns).alias("row"), text_bytes())
     # In a fixed order, a task that is run again forms the very blocks that it formed before.
     rows = rows.sortWithinPartitions(F.xxhash64("row", "text"))
+    # This gives blocks of repeated rows different rosters, and so different names.
     rows = rows.withColumn("place", F.monotonically_increasing_id())
 
     vocabulary, smoothing = model.vocabulary, model.smoothing

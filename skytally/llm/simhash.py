@@ -138,7 +138,9 @@ def link_fingerprints(nodes: DataFrame, rules: SimHashRules = SimHashRules()) ->
         entries = entries.where(crowded)
         # The rules fix how many masks there can be, whatever the data.
         crowded_masks = [row.mask for row in entries.select("mask").distinct().collect()]
-    return connected_components(reduce(DataFrame.union, links))
+    # Which links a task picks depends on the order of its buckets. Once they are stored, a lost
+    # executor cannot leave some from one attempt and some from another.
+    return connected_components(materialize(reduce(DataFrame.union, links)))
 
 
 def _spread_over_tables(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
