@@ -1,19 +1,20 @@
 """A trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The model is a table of trigram counts, sharded by the *middle* token. All that the smoothing needs
-for `P(c | a b)` then lies in the shard of `b`: the counts after the context `a b`, and the
-continuation counts after `b`. Only the discounts and the unigram level, whose size the vocabulary
-fixes, are shared by all tasks.
+The model is a table of trigram counts, sharded over a grid that grows with the training text. The
+middle token of `a b c` picks the row and the last token the column, so even the trigrams around
+the most frequent word are spread out. A shard then holds both counts that `P(c | a b)` needs, of
+`a b c` and of the tokens before `b c`, and its row has the totals of the contexts `a b` and `b`.
+Only the discounts and the unigram level, whose size the vocabulary fixes, are shared by all tasks.
 
 To score a corpus, each block of documents sends its trigrams to their shards, where they are joined
 with the counts. A shard answers with one sum per document. Trigrams travel sorted and packed, at
-about three bytes each. The corpus is dealt into lanes, each with its own copy of the counts, so
-the work for a frequent word is spread over more tasks as the corpus grows.
+about three bytes each. A shard that is asked a lot is copied into as many lanes as it needs, so a
+task's work does not grow with the corpus.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,15 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import chunks, look_up, merge_counts
-from skytally.llm.documents import text_bytes, whole_text
+from skytally.llm.documents import text_bytes
 from skytally.llm.packing import pack_numbers, pack_table, unpack_numbers, unpack_table
-from skytally.llm.vocabulary import BOUNDARY, Vocabulary, learn_vocabulary
+from skytally.llm.vocabulary import ANY_TOKEN, BOUNDARY, Vocabulary, learn_vocabulary
 from skytally.schemas import LONG, NUMBER, record
 from skytally.sources.scratch import materialize
 
 VOCABULARY_WORDS = 20_000
-SHARD_BITS = 6
-LANE_BYTES = 1 << 30
+WORDS_PER_SHARD = 1 << 20
+TRIGRAMS_PER_LANE = 1 << 24
 # An unknown word is taken to be one of this many equally likely words of its shape.
 WORDS_PER_SHAPE = 100_000
 
@@ -45,16 +46,57 @@ _BLOCK_BYTES, _BLOCK_ROWS = 1 << 24, 1 << 16
 _TICK = 2.0**-12
 # The shard number under which a block's list of documents travels beside its trigrams.
 _ROSTER = -1
+# An n-gram is three fields of 16 bits: its middle, last and first token. This blanks the last.
+_CONTEXT = 0xFFFF_0000_FFFF
+_MIN_ROW_BITS, _MAX_SHARD_BITS = 6, 16
+_COUNT_CELLS = "shard long, grams binary, counts binary"
 
+# Sorted n-grams and a count for each.
+_Counts = tuple[np.ndarray, np.ndarray]
+_NO_COUNTS = np.empty(0, np.uint64), np.empty(0, np.int64)
 
-def _trigrams(
-    block: pa.RecordBatch, vocabulary: Vocabulary, shard_bits: int, training: bool
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """A block's sorted trigrams for each shard, and how many each document has.
 
-    A trigram is four fields of 16 bits: the middle token, turned so that its shard leads, the
-    last token, the first token, and the document.
-    """
+@dataclass(frozen=True)
+class Grid:
+    """The shards of a model: `2 ** row_bits` rows of `2 ** column_bits`, numbered row by row."""
+
+    row_bits: int
+    column_bits: int
+
+    def __post_init__(self):
+        if self.row_bits + self.column_bits > _MAX_SHARD_BITS:
+            raise ValueError(f"a grid has at most {2**_MAX_SHARD_BITS} shards")
+
+    @classmethod
+    def for_words(cls, words: int) -> "Grid":
+        """A grid with about `WORDS_PER_SHARD` of so many training words in a shard, or fewer."""
+        bits = min((words // WORDS_PER_SHARD).bit_length(), _MAX_SHARD_BITS)
+        row_bits = max(_MIN_ROW_BITS, math.ceil(bits / 2))
+        return cls(row_bits, max(0, bits - row_bits))
+
+    @property
+    def shards(self) -> int:
+        """The number of shards."""
+        return 2 ** (self.row_bits + self.column_bits)
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each trigram of `_trigrams`."""
+        row = keys >> 48 & (2**self.row_bits - 1)
+        column = keys >> 32 & (2**self.column_bits - 1)
+        return (row << self.column_bits | column).astype(np.uint16)
+
+    def deal(self, keys: np.ndarray) -> dict[int, np.ndarray]:
+        """The sorted trigrams of each shard that gets any."""
+        keys = np.sort(keys)
+        shards = self.shard_of(keys)
+        parts = np.split(keys[np.argsort(shards, kind="stable")], np.cumsum(np.bincount(shards)))
+        return {shard: part for shard, part in enumerate(parts) if len(part)}
+
+
+def _trigrams(
+    block: pa.RecordBatch, vocabulary: Vocabulary, training: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """A block's trigrams, each followed by 16 bits for its document, and their number in each."""
     parts, lengths, first_row = [], [], 0
     for chunk in chunks([block]):
         tokens, rows = vocabulary.encode(chunk["text"].to_pylist())
@@ -66,24 +108,47 @@ def _trigrams(
         padded = np.full(len(tokens) + 2 * len(chunk) + 2, BOUNDARY, np.uint64)
         padded[np.arange(len(tokens)) + 2 * rows + 2] = tokens
         first, middle, last = padded[:-2], padded[1:-1], padded[2:]
-        turned = ((middle << (16 - shard_bits)) | (middle >> shard_bits)) & 0xFFFF
         owner = np.repeat(np.arange(first_row, first_row + len(chunk), dtype=np.uint64), words + 2)
-        keys = turned << 48 | last << 32 | first << 16 | owner
+        keys = middle << 48 | last << 32 | first << 16 | owner
         parts.append(keys[(middle != BOUNDARY) | (last != BOUNDARY)])
         lengths.append(words + (words > 0))
         first_row += len(chunk)
-    keys = np.concatenate(parts)
-    keys.sort()
-    cuts = np.searchsorted(keys, np.arange(1, 2**shard_bits, dtype=np.uint64) << (64 - shard_bits))
-    return np.split(keys, cuts), np.concatenate(lengths)
+    return np.concatenate(parts), np.concatenate(lengths)
+
+
+def _counts_cell(shard: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    cell = {"shard": shard, "grams": pack_numbers(grams << 16), "counts": pack_numbers(counts)}
+    return pa.RecordBatch.from_pylist([cell])
+
+
+def _read_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Counts]]:
+    for cell in (cell for batch in batches for cell in batch.to_pylist()):
+        grams, counts = unpack_numbers(cell["grams"]), unpack_numbers(cell["counts"])
+        yield cell["shard"], (grams >> 16, counts.view(np.int64))
+
+
+def _summed(cells: DataFrame) -> DataFrame:
+    """One stored cell for each shard, with the total of its cells."""
 
+    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, waiting, backlog = _NO_COUNTS, [], 0
+        for _, part in _read_cells(batches):
+            waiting.append(part)
+            backlog += len(part[0])
+            if backlog > max(WORDS_PER_SHARD, len(total[0])):
+                total, waiting, backlog = merge_counts([total, *waiting]), [], 0
+        yield _counts_cell(key[0].as_py(), *merge_counts([total, *waiting]))
 
-def _counts_cell(trigrams: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    return {"trigrams": pack_numbers(trigrams << 16), "counts": pack_numbers(counts)}
+    return materialize(cells.groupBy("shard").applyInArrow(add, _COUNT_CELLS))
 
 
-def _read_counts(cell: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return unpack_numbers(cell["trigrams"]) >> 16, unpack_numbers(cell["counts"]).view(np.int64)
+def _continuations(trigrams: np.ndarray) -> _Counts:
+    """The bigrams that end the trigrams, and how many different tokens come before each."""
+    return np.unique(trigrams | ANY_TOKEN, return_counts=True)
+
+
+def _last_tokens(grams: np.ndarray) -> np.ndarray:
+    return (grams >> 16 & 0xFFFF).astype(np.intp)
 
 
 def _count_classes(counts: np.ndarray) -> np.ndarray:
@@ -112,50 +177,57 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. `counts` has one row for each shard that holds a trigram."""
+    """A trained model: the `counts` of each shard, and the `contexts` of each row of shards."""
 
     vocabulary: Vocabulary
-    shard_bits: int
+    grid: Grid
     counts: DataFrame
+    contexts: DataFrame
     smoothing: Smoothing
 
 
 def train(
-    docs: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, shard_bits: int = SHARD_BITS
+    docs: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, grid: Grid | None = None
 ) -> LanguageModel:
-    """Count the trigrams of every `text` into `2 ** shard_bits` shards.
+    """Count every trigram of every `text`. Without any text, all tokens are equally likely.
 
-    A task holds one shard, so allow one for every few million words. Without any text, all tokens
-    are equally likely.
+    The `grid` affects the size of tasks, never a probability. By default it suits the text.
     """
     vocabulary = learn_vocabulary(docs, vocabulary_words)
+    grid = grid or Grid.for_words(vocabulary.words_read)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, _BLOCK_BYTES, _BLOCK_ROWS):
-            shards, _ = _trigrams(block, vocabulary, shard_bits, training=True)
-            for shard, keys in enumerate(shards):
-                if len(keys):
-                    cell = _counts_cell(*np.unique(keys >> 16, return_counts=True))
-                    yield pa.RecordBatch.from_pylist([{"shard": shard, **cell}])
+            keys, _ = _trigrams(block, vocabulary, training=True)
+            for shard, part in grid.deal(keys).items():
+                yield _counts_cell(shard, *np.unique(part >> 16, return_counts=True))
+
+    counts = _summed(docs.select(text_bytes()).mapInArrow(count_blocks, _COUNT_CELLS))
+    contexts = _summed(counts.mapInArrow(partial(_tally_contexts, grid), _COUNT_CELLS))
+    return LanguageModel(vocabulary, grid, counts, contexts, _smoothing(counts, vocabulary.size))
 
-    def merge(parts: pa.Table) -> pa.Table:
-        cell = _counts_cell(*merge_counts(map(_read_counts, parts.to_pylist())))
-        return pa.Table.from_pylist([{"shard": parts["shard"][0].as_py(), **cell}])
 
-    schema = "shard long, trigrams binary, counts binary"
-    partial_counts = docs.select(text_bytes()).mapInArrow(count_blocks, schema)
-    counts = materialize(partial_counts.groupBy("shard").applyInArrow(merge, schema))
-    return LanguageModel(vocabulary, shard_bits, counts, _smoothing(counts, vocabulary.size))
+def _tally_contexts(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each shard adds to the contexts of its row.
+
+    A tally's key is the context with a number for its last token. Number 0 counts the context's
+    uses; 1, 2 and 3 count the tokens that follow it once, twice and more often.
+    """
+    for shard, trigrams in _read_cells(batches):
+        tallies = []
+        for grams, counts in (trigrams, _continuations(trigrams[0])):
+            contexts, classes = grams & _CONTEXT, np.minimum(counts, 3).astype(np.uint64)
+            tallies += [(contexts, counts), (contexts | classes << 16, np.ones_like(counts))]
+        yield _counts_cell(shard >> grid.column_bits, *merge_counts(tallies))
 
 
 def _smoothing(counts: DataFrame, tokens: int) -> Smoothing:
     """Add up the shards' counts of counts, and how many tokens each token follows."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in (cell for batch in batches for cell in batch.to_pylist()):
-            trigrams, uses = _read_counts(cell)
-            bigrams, continuations = np.unique(trigrams >> 16, return_counts=True)
-            follows = np.bincount((bigrams & 0xFFFF).astype(np.intp), minlength=tokens)
+        for _, (trigrams, uses) in _read_cells(batches):
+            bigrams, continuations = _continuations(trigrams)
+            follows = np.bincount(_last_tokens(bigrams), minlength=tokens)
             tallies = np.concatenate([follows, _count_classes(continuations), _count_classes(uses)])
             places = np.flatnonzero(tallies)
             yield pa.record_batch({"place": places, "tally": tallies[places]})
@@ -175,53 +247,89 @@ def _smoothing(counts: DataFrame, tokens: int) -> Smoothing:
 class _Level:
     """One order of a shard: each n-gram's discounted share, and what each context leaves over."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, mask: int):
-        taken = discounts[np.minimum(counts, 3)]
-        self._grams, self._context_mask = grams, mask
-        self._contexts, context = np.unique(grams & mask, return_inverse=True)
-        totals = np.bincount(context, counts)
-        self._shares = (counts - taken) / totals[context]
-        self._left_over = np.bincount(context, taken) / totals
+    def __init__(self, counted: _Counts, tallied: _Counts, discounts: np.ndarray):
+        (self._grams, counts), (keys, tallies) = counted, tallied
+        classes = _last_tokens(keys)
+        self._contexts, totals = keys[classes == 0], tallies[classes == 0]
+        taken = np.bincount(self._context_of(keys), tallies * discounts[classes])
+        self._left_over = taken / totals
+        kept = counts - discounts[np.minimum(counts, 3)]
+        self._shares = kept / totals[self._context_of(self._grams)]
+
+    def _context_of(self, grams: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._contexts, grams & _CONTEXT)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probabilities of `grams`, given those of the order below."""
-        left_over = look_up(self._contexts, self._left_over, grams & self._context_mask, 1.0)
+        left_over = look_up(self._contexts, self._left_over, grams & _CONTEXT, 1.0)
         return look_up(self._grams, self._shares, grams, 0.0) + left_over * lower
 
 
+def _plan_lanes(docs: DataFrame, model: LanguageModel, trigrams_per_lane: int) -> DataFrame:
+    """The number of `lanes` for each `shard` that the documents will ask."""
+    vocabulary, grid = model.vocabulary, model.grid
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = np.zeros(grid.shards, np.int64)
+        for chunk in chunks(batches):
+            keys, _ = _trigrams(chunk, vocabulary, training=False)
+            load += np.bincount(grid.shard_of(keys), minlength=grid.shards)
+        yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
+
+    loads = docs.select(text_bytes()).mapInArrow(measure, "shard long, load long")
+    lanes = F.ceil(F.sum("load") / trigrams_per_lane).alias("lanes")
+    return materialize(loads.groupBy("shard").agg(lanes))
+
+
+def _copies(model: LanguageModel, lanes: DataFrame) -> DataFrame:
+    """For each lane of each shard, the shard's counts and the contexts of its row."""
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    # There is a row for each shard at most, so this is never more than a few megabytes.
+    lanes = F.broadcast(lanes.withColumn("row", F.shiftright("shard", model.grid.column_bits)))
+    counts = model.counts.withColumn("is_context", F.lit(False))
+    contexts = model.contexts.withColumn("is_context", F.lit(True))
+    contexts = contexts.withColumnRenamed("shard", "row").join(lanes, "row")
+    cells = counts.join(lanes, "shard").unionByName(contexts)
+    return cells.select("shard", each_lane, "is_context", "grams", "counts")
+
+
 def _ask(
-    vocabulary: Vocabulary, shard_bits: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, grid: Grid, lanes: dict[int, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each block, its roster and its trigrams by shard. A block is named after its roster."""
     for block in chunks(batches, _BLOCK_BYTES, _BLOCK_ROWS):
-        shards, lengths = _trigrams(block, vocabulary, shard_bits, training=False)
+        keys, lengths = _trigrams(block, vocabulary, training=False)
         roster = pack_table(pa.table(block.drop_columns("text")).append_column("tokens", [lengths]))
-        cells = {shard: pack_numbers(keys) for shard, keys in enumerate(shards) if len(keys)}
-        cells[_ROSTER] = roster
-        names = [hashlib.sha256(roster).digest()] * len(cells)
-        yield pa.record_batch({"block": names, "shard": list(cells), "cell": list(cells.values())})
+        name = hashlib.sha256(roster).digest()
+        draw = int.from_bytes(name[:7])
+        cells = [{"block": name, "shard": _ROSTER, "lane": draw, "cell": roster}]
+        cells += [
+            {"block": name, "shard": shard, "lane": draw % lanes[shard], "cell": pack_numbers(part)}
+            for shard, part in grid.deal(keys).items()
+        ]
+        yield pa.RecordBatch.from_pylist(cells)
 
 
 def _answer(
-    vocabulary: Vocabulary, smoothing: Smoothing, asked: pa.Table, counts: pa.Table
+    vocabulary: Vocabulary, smoothing: Smoothing, asked: pa.Table, copy: pa.Table
 ) -> pa.Table:
     """Replace each block's trigrams in one shard by their summed surprisal for each document."""
     asked = asked.select(["block", "shard", "cell"])
     if not len(asked) or asked["shard"][0].as_py() == _ROSTER:
         return asked
-    nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
-    trigrams, uses = _read_counts(counts.to_pylist()[0]) if len(counts) else nothing
-    bigrams, continuations = np.unique(trigrams >> 16, return_counts=True)
-    second = _Level(bigrams, continuations, smoothing.bigram_discounts, mask=0xFFFF_0000)
-    third = _Level(trigrams, uses, smoothing.trigram_discounts, mask=0xFFFF_0000_FFFF)
+    counted = (counts for _, counts in _read_cells(copy.to_batches()))
+    cells = dict(zip(copy["is_context"].to_pylist(), counted))
+    trigrams, contexts = cells.get(False, _NO_COUNTS), cells.get(True, _NO_COUNTS)
+    second = _Level(_continuations(trigrams[0]), contexts, smoothing.bigram_discounts)
+    third = _Level(trigrams, contexts, smoothing.trigram_discounts)
     sums = []
     for cell in asked["cell"]:
         keys = unpack_numbers(cell.as_py())
-        last = (keys >> 32 & 0xFFFF).astype(np.intp)
-        chance = second.interpolate(keys >> 32, smoothing.unigram_probabilities[last])
-        chance = third.interpolate(keys >> 16, chance)
+        grams, owner = keys >> 16, (keys & 0xFFFF).astype(np.intp)
+        last = _last_tokens(grams)
+        chance = second.interpolate(grams | ANY_TOKEN, smoothing.unigram_probabilities[last])
+        chance = third.interpolate(grams, chance)
         surprisal = vocabulary.is_unknown(last) * math.log(WORDS_PER_SHAPE) - np.log(chance)
-        owner = (keys & 0xFFFF).astype(np.intp)
         sums.append(pack_numbers(np.bincount(owner, np.rint(surprisal / _TICK))))
     return asked.set_column(2, "cell", pa.array(sums))
 
@@ -236,15 +344,15 @@ def _add_up(answers: pa.Table) -> pa.Table:
     return roster.select(["row", "tokens"]).append_column("surprisal", [ticks * _TICK])
 
 
-def score(docs: DataFrame, model: LanguageModel, lane_bytes: int = LANE_BYTES) -> DataFrame:
+def score(
+    docs: DataFrame, model: LanguageModel, trigrams_per_lane: int = TRIGRAMS_PER_LANE
+) -> DataFrame:
     """Replace each `text` by its number of `tokens` and its `perplexity` under `model`.
 
     The tokens are the words and the end of the text. A text without words has no tokens and a
     null perplexity. The other columns of `docs` travel along, so select only those needed.
-    A lane takes about `lane_bytes` of text.
     """
-    size = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 1
-    lanes = math.ceil(size / lane_bytes)
+    lanes = _plan_lanes(docs, model, trigrams_per_lane)
     rows = docs.select(F.struct(*docs.drop("text").columns).alias("row"), text_bytes())
     # In a fixed order, a task that is run again forms the very blocks that it formed before.
     rows = rows.sortWithinPartitions(F.xxhash64("row", "text"))
@@ -252,14 +360,15 @@ def score(docs: DataFrame, model: LanguageModel, lane_bytes: int = LANE_BYTES) -
     rows = rows.withColumn("place", F.monotonically_increasing_id())
 
     vocabulary, smoothing = model.vocabulary, model.smoothing
-    cells = "block binary, shard long, cell binary"
-    asked = rows.mapInArrow(partial(_ask, vocabulary, model.shard_bits), cells)
-    asked = asked.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
-    copies = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    ask = partial(_ask, vocabulary, model.grid, dict(lanes.collect()))
     answers = (
-        asked.groupBy("shard", "lane")
-        .cogroup(copies.groupBy("shard", "lane"))
-        .applyInArrow(lambda asked, counts: _answer(vocabulary, smoothing, asked, counts), cells)
+        rows.mapInArrow(ask, "block binary, shard long, lane long, cell binary")
+        .groupBy("shard", "lane")
+        .cogroup(_copies(model, lanes).groupBy("shard", "lane"))
+        .applyInArrow(
+            lambda asked, copy: _answer(vocabulary, smoothing, asked, copy),
+            "block binary, shard long, cell binary",
+        )
     )
     totals = record(row=rows.schema["row"].dataType, tokens=LONG, surprisal=NUMBER)
     scored = answers.groupBy("block").applyInArrow(_add_up, totals)

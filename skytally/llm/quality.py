@@ -1,7 +1,7 @@
 """Keeping the documents that read like trusted text.
 
-A Kneser-Ney model is trained on documents labelled as good, and every document is scored by its
-perplexity. What is normal differs by language, so the cutoff is a quantile within each language
+A Kneser-Ney model is trained on all documents labelled as good, and every document is scored by
+its perplexity. What is normal differs by language, so the cutoff is a quantile within each language
 (Wenzek et al., "CCNet", 2020).
 """
 
@@ -23,14 +23,12 @@ _BINS_PER_NAT = 100
 class QualityRules:
     """How the model is trained and where the cutoff lies.
 
-    `max_training_documents` bounds the sample of trusted documents that the model learns from.
     One in `hold_out_one_in` of all trusted texts is never trained on. A language's cutoff is the
     `trusted_quantile` of their perplexities, but no lower than where its worst third begins.
     A short text's perplexity is noisy, so its logarithm may pass the cutoff's by
     `slack / sqrt(tokens)`; the default is about three standard errors.
     """
 
-    max_training_documents: int = 50_000
     hold_out_one_in: int = 5
     trusted_quantile: float = 0.99
     slack: float = 15.0
@@ -50,17 +48,17 @@ def judge_quality(
     quantiles. A perplexity equal to the cutoff stays. A null id is never trusted, and with no
     trusted text at all, every document that has a word stays.
     """
-    trusted = trusted_ids.select(doc_id()).dropna().distinct()
+    trusted = Lookup(trusted_ids.select(doc_id()).dropna().distinct(), ["doc_id"])
     text_key = F.xxhash64(whole_text()).alias("text_key")
     texts = docs.select(doc_id(), row_key(), text_key, "lang", "text")
     held_out = F.pmod("text_key", F.lit(rules.hold_out_one_in)) == 0
 
-    sample = trusted.orderBy(F.xxhash64("doc_id")).limit(rules.max_training_documents)
-    training = texts.join(F.broadcast(materialize(sample)), "doc_id", "left_semi").where(~held_out)
-    model = kneser_ney.train(training)
+    training = trusted.join(texts.where(~held_out), "left_semi").select("text")
+    # Training reads its text twice, which should not take two shuffles of the corpus.
+    model = kneser_ney.train(training if trusted.is_small else materialize(training))
     scores = materialize(kneser_ney.score(texts, model))
 
-    marked = scores.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    marked = scores.join(trusted.table.withColumn("trusted", F.lit(True)), "doc_id", "left")
     limits = _limits(marked, F.col("trusted") & held_out, rules.trusted_quantile)
     by_language = scores.withColumn("language", F.struct("lang"))
     judged = Lookup(limits, ["language"]).join(by_language, "left", salt_by="row_key")

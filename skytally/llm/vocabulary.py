@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import Joined, chunks, joined_bytes, merge_counts, span_hashes
 from skytally.llm.documents import text_bytes
+from skytally.sources.scratch import materialize_measured
 
 # The token before the first word of a text and after its last.
 BOUNDARY = 0
+# No word has this token, so it can stand for any.
+ANY_TOKEN = 0xFFFF
 
 # A shape is the kind of the first and last byte, the number of marks, and the length in pairs.
 _KINDS, _MARK_COUNTS, _LENGTHS = 8, 4, 16
@@ -29,7 +32,7 @@ _BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, ".,", "!?", "\"'():;-")
 _FIRST_MARK_KIND = 4
 
 # Tokens fit 16 bits: the boundary, the words, the shapes and the stutter.
-MAX_WORDS = 2**16 - _SHAPES - 2
+MAX_WORDS = ANY_TOKEN - _SHAPES - 2
 
 
 class _Words(NamedTuple):
@@ -59,9 +62,13 @@ def _shapes(words: _Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words, most frequent first. Their tokens count from 1."""
+    """The hashes of the known words, most frequent first. Their tokens count from 1.
+
+    `words_read` is the length of the text that they were learned from.
+    """
 
     words: np.ndarray
+    words_read: int
 
     @property
     def stutter(self) -> int:
@@ -105,6 +112,7 @@ def learn_vocabulary(docs: DataFrame, max_words: int) -> Vocabulary:
             yield pa.record_batch({"word": words.view(np.int64), "uses": counts})
 
     counted = docs.select(text_bytes()).mapInArrow(count_words, "word long, uses long")
-    totals = counted.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
-    frequent = totals.orderBy(F.desc("uses"), "word").limit(max_words).toArrow()
-    return Vocabulary(frequent["word"].to_numpy().view(np.uint64))
+    totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+    totals, words_read = materialize_measured(totals, F.sum("uses"))
+    frequent = totals.where(F.col("uses") > 1).orderBy(F.desc("uses"), "word").limit(max_words)
+    return Vocabulary(frequent.toArrow()["word"].to_numpy().view(np.uint64), words_read)

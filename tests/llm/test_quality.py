@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 
 from skytally.llm import kneser_ney
+from skytally.llm.kneser_ney import WORDS_PER_SHARD, Grid
+from skytally.llm.packing import unpack_numbers
 from skytally.llm.quality import judge_quality
 from skytally.llm.vocabulary import BOUNDARY
 from tests.llm.corpora import corpus, prose, table
@@ -49,23 +51,37 @@ class PlainModel:
         return math.exp(-np.log(chances).mean())
 
 
-def test_sharded_perplexities_match_the_formulas(spark):
+@pytest.mark.parametrize("grid", [Grid(3, 0), Grid(2, 3), Grid(7, 3)])
+def test_sharded_perplexities_match_the_formulas(spark, grid):
     chance = np.random.default_rng(3)
     texts = [" ".join(f"w{n}" for n in chance.zipf(1.3, 400)) for _ in range(40)]
     training = texts[:36] + [f"{'x' * n}{mark}" for n in range(1, 30, 2) for mark in "!;#"]
-    model = kneser_ney.train(corpus(spark, enumerate(training)), shard_bits=3)
+    model = kneser_ney.train(corpus(spark, enumerate(training)), grid=grid)
     plain = PlainModel(training, model.vocabulary)
     tokens = range(model.vocabulary.size)
     assert sum(plain.probability((1, 2, token)) for token in tokens) == pytest.approx(1)
 
     cases = [*texts[34:], "w1", "Quite NEW w1 w1 w1 w1 w2"]
     docs = corpus(spark, enumerate(cases)).select("doc_id", "text")
-    scores = sorted(kneser_ney.score(docs, model, lane_bytes=4000).collect())
+    scores = sorted(kneser_ney.score(docs, model, trigrams_per_lane=100).collect())
     assert [row.tokens for row in scores] == [len(text.split()) + 1 for text in cases]
     expected = [plain.perplexity(text) for text in cases]
     assert [row.perplexity for row in scores] == pytest.approx(expected, rel=2e-4)
 
 
+def test_the_grid_grows_with_the_training_text():
+    grids = [Grid.for_words(n * WORDS_PER_SHARD) for n in (0, 63, 64, 2000, 30_000, 10**9)]
+    assert grids == [Grid(6, 0), Grid(6, 0), Grid(6, 1), Grid(6, 5), Grid(8, 7), Grid(8, 8)]
+
+
+def test_the_trigrams_around_one_word_are_spread_over_a_row_of_shards(spark):
+    text = " ".join(f"w{n % 97} the w{n % 89}" for n in range(5000))
+    model = kneser_ney.train(corpus(spark, [(1, text)]), grid=Grid(0, 3))
+    sizes = [len(unpack_numbers(row.grams)) for row in model.counts.collect()]
+    assert model.vocabulary.words_read == 15_000
+    assert len(sizes) == 8 and min(sizes) > 5000 / 8
+
+
 def test_discounts_fall_back_where_the_counts_define_none():
     assert kneser_ney.discounts_for(np.array([0, 9, 0, 0, 0, 0])).tolist() == [0, 0.5, 1, 1.5]
 
