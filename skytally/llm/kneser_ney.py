@@ -1,10 +1,10 @@
 """A trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The model is a table of trigram counts, sharded over a grid that grows with the training text. The
-middle token of `a b c` picks the row and the last token the column, so even the trigrams around
-the most frequent word are spread out. A shard then holds both counts that `P(c | a b)` needs, of
-`a b c` and of the tokens before `b c`, and its row has the totals of the contexts `a b` and `b`.
-Only the discounts and the unigram level, whose size the vocabulary fixes, are shared by all tasks.
+The model is a table of trigram counts, sharded by the *middle* token. All that the smoothing needs
+for `P(c | a b)` then lies in the shard of `b`: the counts after the context `a b`, and the
+continuation counts after `b`. More training text makes more shards. A token that is too frequent
+for one is split over several by `c`, and each of these gets the totals of its contexts. Only the
+discounts and the unigram level, whose size the vocabulary fixes, are shared by all tasks.
 
 To score a corpus, each block of documents sends its trigrams to their shards, where they are joined
 with the counts. A shard answers with one sum per document. Trigrams travel sorted and packed, at
@@ -14,12 +14,13 @@ task's work does not grow with the corpus.
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,47 +49,47 @@ _TICK = 2.0**-12
 _ROSTER = -1
 # An n-gram is three fields of 16 bits: its middle, last and first token. This blanks the last.
 _CONTEXT = 0xFFFF_0000_FFFF
-_MIN_ROW_BITS, _MAX_SHARD_BITS = 6, 16
+# Even a small model has about this many shards, so that tasks can share the scoring.
+_MIN_SHARDS = 64
 _COUNT_CELLS = "shard long, grams binary, counts binary"
 
 # Sorted n-grams and a count for each.
 _Counts = tuple[np.ndarray, np.ndarray]
 _NO_COUNTS = np.empty(0, np.uint64), np.empty(0, np.int64)
+_Vectors = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
 
 @dataclass(frozen=True)
-class Grid:
-    """The shards of a model: `2 ** row_bits` rows of `2 ** column_bits`, numbered row by row."""
+class Sharding:
+    """For each middle token, its `first` shard and the number of `pieces` that it is split into."""
 
-    row_bits: int
-    column_bits: int
-
-    def __post_init__(self):
-        if self.row_bits + self.column_bits > _MAX_SHARD_BITS:
-            raise ValueError(f"a grid has at most {2**_MAX_SHARD_BITS} shards")
+    first: np.ndarray
+    pieces: np.ndarray
 
     @classmethod
-    def for_words(cls, words: int) -> "Grid":
-        """A grid with about `WORDS_PER_SHARD` of so many training words in a shard, or fewer."""
-        bits = min((words // WORDS_PER_SHARD).bit_length(), _MAX_SHARD_BITS)
-        row_bits = max(_MIN_ROW_BITS, math.ceil(bits / 2))
-        return cls(row_bits, max(0, bits - row_bits))
+    def balanced(cls, uses: np.ndarray, words_per_shard: int) -> "Sharding":
+        """Fill shards evenly, given how often each token occurs in the training text."""
+        size = min(words_per_shard, uses.sum() // _MIN_SHARDS + 1)
+        return cls(first=(np.cumsum(uses) - uses) // size, pieces=uses // size + 1)
 
     @property
     def shards(self) -> int:
         """The number of shards."""
-        return 2 ** (self.row_bits + self.column_bits)
+        return int((self.first + self.pieces).max())
+
+    def is_split(self, grams: np.ndarray) -> np.ndarray:
+        """Whether each n-gram has a context that other shards add to."""
+        return self.pieces[_middle_tokens(grams)] > 1
 
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of each trigram of `_trigrams`."""
-        row = keys >> 48 & (2**self.row_bits - 1)
-        column = keys >> 32 & (2**self.column_bits - 1)
-        return (row << self.column_bits | column).astype(np.uint16)
+    def shard_of(self, grams: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram."""
+        middle = _middle_tokens(grams)
+        return self.first[middle] + _last_tokens(grams) % self.pieces[middle]
 
     def deal(self, keys: np.ndarray) -> dict[int, np.ndarray]:
-        """The sorted trigrams of each shard that gets any."""
+        """The keys of `_trigrams`, sorted, for each shard that gets any."""
         keys = np.sort(keys)
-        shards = self.shard_of(keys)
+        shards = self.shard_of(keys >> 16).astype(np.min_scalar_type(self.shards))
         parts = np.split(keys[np.argsort(shards, kind="stable")], np.cumsum(np.bincount(shards)))
         return {shard: part for shard, part in enumerate(parts) if len(part)}
 
@@ -116,6 +117,33 @@ def _trigrams(
     return np.concatenate(parts), np.concatenate(lengths)
 
 
+def _histogram(
+    docs: DataFrame, vocabulary: Vocabulary, bin_of: Callable[[np.ndarray], np.ndarray], bins: int
+) -> np.ndarray:
+    """How many of the documents' trigrams fall in each bin."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for chunk in chunks(batches):
+            keys, _ = _trigrams(chunk, vocabulary, training=False)
+            yield np.bincount(bin_of(keys >> 16), minlength=bins)
+
+    return _sum_of_vectors(docs.select(text_bytes()), count, bins)
+
+
+def _sum_of_vectors(rows: DataFrame, vectors_of: _Vectors, length: int) -> np.ndarray:
+    """Add up the vectors that `vectors_of` makes of each partition."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(vectors_of(batches), np.zeros(length, np.int64))
+        yield pa.record_batch({"place": np.flatnonzero(total), "tally": total[total > 0]})
+
+    summed = rows.mapInArrow(add, "place long, tally long").groupBy("place").sum("tally")
+    places, tallies = (column.to_numpy() for column in summed.toArrow())
+    total = np.zeros(length, np.int64)
+    total[places] = tallies
+    return total
+
+
 def _counts_cell(shard: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     cell = {"shard": shard, "grams": pack_numbers(grams << 16), "counts": pack_numbers(counts)}
     return pa.RecordBatch.from_pylist([cell])
@@ -147,6 +175,10 @@ def _continuations(trigrams: np.ndarray) -> _Counts:
     return np.unique(trigrams | ANY_TOKEN, return_counts=True)
 
 
+def _middle_tokens(grams: np.ndarray) -> np.ndarray:
+    return (grams >> 32).astype(np.intp)
+
+
 def _last_tokens(grams: np.ndarray) -> np.ndarray:
     return (grams >> 16 & 0xFFFF).astype(np.intp)
 
@@ -177,65 +209,78 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the `counts` of each shard, and the `contexts` of each row of shards."""
+    """A trained model: each shard's `counts`, and the `contexts` of the split tokens in it."""
 
     vocabulary: Vocabulary
-    grid: Grid
+    sharding: Sharding
     counts: DataFrame
     contexts: DataFrame
     smoothing: Smoothing
 
 
 def train(
-    docs: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, grid: Grid | None = None
+    docs: DataFrame, max_words: int = VOCABULARY_WORDS, words_per_shard: int = WORDS_PER_SHARD
 ) -> LanguageModel:
     """Count every trigram of every `text`. Without any text, all tokens are equally likely.
 
-    The `grid` affects the size of tasks, never a probability. By default it suits the text.
+    The vocabulary has `max_words`. `words_per_shard` affects the size of tasks, never a result.
     """
-    vocabulary = learn_vocabulary(docs, vocabulary_words)
-    grid = grid or Grid.for_words(vocabulary.words_read)
+    vocabulary = learn_vocabulary(docs, max_words)
+    uses = _histogram(docs, vocabulary, _middle_tokens, vocabulary.size)
+    sharding = Sharding.balanced(uses, words_per_shard)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, _BLOCK_BYTES, _BLOCK_ROWS):
             keys, _ = _trigrams(block, vocabulary, training=True)
-            for shard, part in grid.deal(keys).items():
+            for shard, part in sharding.deal(keys).items():
                 yield _counts_cell(shard, *np.unique(part >> 16, return_counts=True))
 
     counts = _summed(docs.select(text_bytes()).mapInArrow(count_blocks, _COUNT_CELLS))
-    contexts = _summed(counts.mapInArrow(partial(_tally_contexts, grid), _COUNT_CELLS))
-    return LanguageModel(vocabulary, grid, counts, contexts, _smoothing(counts, vocabulary.size))
+    contexts, smoothing = _split_contexts(counts, sharding), _smoothing(counts, vocabulary.size)
+    return LanguageModel(vocabulary, sharding, counts, contexts, smoothing)
 
 
-def _tally_contexts(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each shard adds to the contexts of its row.
+def _tally_contexts(trigrams: np.ndarray, uses: np.ndarray) -> _Counts:
+    """Tallies for the contexts of some trigrams and of the bigrams that end them.
 
     A tally's key is the context with a number for its last token. Number 0 counts the context's
     uses; 1, 2 and 3 count the tokens that follow it once, twice and more often.
     """
-    for shard, trigrams in _read_cells(batches):
-        tallies = []
-        for grams, counts in (trigrams, _continuations(trigrams[0])):
-            contexts, classes = grams & _CONTEXT, np.minimum(counts, 3).astype(np.uint64)
-            tallies += [(contexts, counts), (contexts | classes << 16, np.ones_like(counts))]
-        yield _counts_cell(shard >> grid.column_bits, *merge_counts(tallies))
+    tallies = []
+    for grams, counts in ((trigrams, uses), _continuations(trigrams)):
+        contexts, classes = grams & _CONTEXT, np.minimum(counts, 3).astype(np.uint64)
+        tallies += [(contexts, counts), (contexts | classes << 16, np.ones_like(counts))]
+    return merge_counts(tallies)
+
+
+def _split_contexts(counts: DataFrame, sharding: Sharding) -> DataFrame:
+    """The tallies of each split token, added up in its first shard and copied to all of them."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (trigrams, uses) in _read_cells(batches):
+            middle = _middle_tokens(trigrams)
+            for token in np.unique(middle[sharding.is_split(trigrams)]):
+                tallies = _tally_contexts(trigrams[middle == token], uses[middle == token])
+                yield _counts_cell(sharding.first[token], *tallies)
+
+    def hand_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, (keys, tallies) in _read_cells(batches):
+            for piece in range(sharding.pieces[_middle_tokens(keys)[0]]):
+                yield _counts_cell(first + piece, keys, tallies)
+
+    return _summed(counts.mapInArrow(gather, _COUNT_CELLS)).mapInArrow(hand_out, _COUNT_CELLS)
 
 
 def _smoothing(counts: DataFrame, tokens: int) -> Smoothing:
     """Add up the shards' counts of counts, and how many tokens each token follows."""
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, (trigrams, uses) in _read_cells(batches):
             bigrams, continuations = _continuations(trigrams)
             follows = np.bincount(_last_tokens(bigrams), minlength=tokens)
-            tallies = np.concatenate([follows, _count_classes(continuations), _count_classes(uses)])
-            places = np.flatnonzero(tallies)
-            yield pa.record_batch({"place": places, "tally": tallies[places]})
-
-    summed = counts.mapInArrow(summarize, "place long, tally long").groupBy("place").sum("tally")
-    places, values = (column.to_numpy() for column in summed.toArrow())
-    tallies = np.zeros(tokens + 2 * _COUNT_CLASSES, np.int64)
-    tallies[places] = values
+            yield np.concatenate([follows, _count_classes(continuations), _count_classes(uses)])
+
+    tallies = _sum_of_vectors(counts, summarize, tokens + 2 * _COUNT_CLASSES)
     follows, bigram_classes, trigram_classes = np.split(tallies, [tokens, tokens + _COUNT_CLASSES])
     taken = discounts_for(_count_classes(follows))[np.minimum(follows, 3)]
     weights = follows - taken + taken.sum() / tokens if follows.any() else np.ones(tokens)
@@ -265,36 +310,21 @@ class _Level:
         return look_up(self._grams, self._shares, grams, 0.0) + left_over * lower
 
 
-def _plan_lanes(docs: DataFrame, model: LanguageModel, trigrams_per_lane: int) -> DataFrame:
-    """The number of `lanes` for each `shard` that the documents will ask."""
-    vocabulary, grid = model.vocabulary, model.grid
+def _copies(model: LanguageModel, lanes: list[int]) -> DataFrame:
+    """The model's cells, once for each lane of their shard."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = np.zeros(grid.shards, np.int64)
-        for chunk in chunks(batches):
-            keys, _ = _trigrams(chunk, vocabulary, training=False)
-            load += np.bincount(grid.shard_of(keys), minlength=grid.shards)
-        yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            for lane in range(lanes[cell["shard"][0].as_py()]):
+                yield cell.append_column("lane", [lane])
 
-    loads = docs.select(text_bytes()).mapInArrow(measure, "shard long, load long")
-    lanes = F.ceil(F.sum("load") / trigrams_per_lane).alias("lanes")
-    return materialize(loads.groupBy("shard").agg(lanes))
-
-
-def _copies(model: LanguageModel, lanes: DataFrame) -> DataFrame:
-    """For each lane of each shard, the shard's counts and the contexts of its row."""
-    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    # There is a row for each shard at most, so this is never more than a few megabytes.
-    lanes = F.broadcast(lanes.withColumn("row", F.shiftright("shard", model.grid.column_bits)))
     counts = model.counts.withColumn("is_context", F.lit(False))
-    contexts = model.contexts.withColumn("is_context", F.lit(True))
-    contexts = contexts.withColumnRenamed("shard", "row").join(lanes, "row")
-    cells = counts.join(lanes, "shard").unionByName(contexts)
-    return cells.select("shard", each_lane, "is_context", "grams", "counts")
+    cells = counts.union(model.contexts.withColumn("is_context", F.lit(True)))
+    return cells.mapInArrow(copy, record(cells.schema, lane=LONG))
 
 
 def _ask(
-    vocabulary: Vocabulary, grid: Grid, lanes: dict[int, int], batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, sharding: Sharding, lanes: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each block, its roster and its trigrams by shard. A block is named after its roster."""
     for block in chunks(batches, _BLOCK_BYTES, _BLOCK_ROWS):
@@ -302,26 +332,38 @@ def _ask(
         roster = pack_table(pa.table(block.drop_columns("text")).append_column("tokens", [lengths]))
         name = hashlib.sha256(roster).digest()
         draw = int.from_bytes(name[:7])
-        cells = [{"block": name, "shard": _ROSTER, "lane": draw, "cell": roster}]
+        cells = [{"block": name, "shard": _ROSTER, "cell": roster, "lane": draw}]
         cells += [
-            {"block": name, "shard": shard, "lane": draw % lanes[shard], "cell": pack_numbers(part)}
-            for shard, part in grid.deal(keys).items()
+            {"block": name, "shard": shard, "cell": pack_numbers(part), "lane": draw % lanes[shard]}
+            for shard, part in sharding.deal(keys).items()
         ]
         yield pa.RecordBatch.from_pylist(cells)
 
 
+def _levels(cells: pa.Table, sharding: Sharding, smoothing: Smoothing) -> tuple[_Level, _Level]:
+    """The bigram and the trigram level of one shard."""
+
+    def read(is_context: bool) -> list[_Counts]:
+        chosen = cells.filter(pc.equal(cells["is_context"], is_context))
+        return [counts for _, counts in _read_cells(chosen.to_batches())]
+
+    trigrams, uses = next(iter(read(is_context=False)), _NO_COUNTS)
+    whole = ~sharding.is_split(trigrams)
+    contexts = merge_counts([_tally_contexts(trigrams[whole], uses[whole]), *read(is_context=True)])
+    return (
+        _Level(_continuations(trigrams), contexts, smoothing.bigram_discounts),
+        _Level((trigrams, uses), contexts, smoothing.trigram_discounts),
+    )
+
+
 def _answer(
-    vocabulary: Vocabulary, smoothing: Smoothing, asked: pa.Table, copy: pa.Table
+    vocabulary: Vocabulary, sharding: Sharding, smoothing: Smoothing, asked: pa.Table, own: pa.Table
 ) -> pa.Table:
     """Replace each block's trigrams in one shard by their summed surprisal for each document."""
     asked = asked.select(["block", "shard", "cell"])
     if not len(asked) or asked["shard"][0].as_py() == _ROSTER:
         return asked
-    counted = (counts for _, counts in _read_cells(copy.to_batches()))
-    cells = dict(zip(copy["is_context"].to_pylist(), counted))
-    trigrams, contexts = cells.get(False, _NO_COUNTS), cells.get(True, _NO_COUNTS)
-    second = _Level(_continuations(trigrams[0]), contexts, smoothing.bigram_discounts)
-    third = _Level(trigrams, contexts, smoothing.trigram_discounts)
+    second, third = _levels(own, sharding, smoothing)
     sums = []
     for cell in asked["cell"]:
         keys = unpack_numbers(cell.as_py())
@@ -352,23 +394,23 @@ def score(
     The tokens are the words and the end of the text. A text without words has no tokens and a
     null perplexity. The other columns of `docs` travel along, so select only those needed.
     """
-    lanes = _plan_lanes(docs, model, trigrams_per_lane)
+    vocabulary, sharding = model.vocabulary, model.sharding
+    loads = _histogram(docs, vocabulary, sharding.shard_of, sharding.shards)
+    lanes = [math.ceil(load / trigrams_per_lane) for load in loads]
     rows = docs.select(F.struct(*docs.drop("text").columns).alias("row"), text_bytes())
     # In a fixed order, a task that is run again forms the very blocks that it formed before.
     rows = rows.sortWithinPartitions(F.xxhash64("row", "text"))
     # This gives blocks of repeated rows different rosters, and so different names.
     rows = rows.withColumn("place", F.monotonically_increasing_id())
 
-    vocabulary, smoothing = model.vocabulary, model.smoothing
-    ask = partial(_ask, vocabulary, model.grid, dict(lanes.collect()))
+    ask = partial(_ask, vocabulary, sharding, lanes)
+    answer = partial(_answer, vocabulary, sharding, model.smoothing)
+    cells = "block binary, shard long, cell binary"
     answers = (
-        rows.mapInArrow(ask, "block binary, shard long, lane long, cell binary")
+        rows.mapInArrow(ask, f"{cells}, lane long")
         .groupBy("shard", "lane")
         .cogroup(_copies(model, lanes).groupBy("shard", "lane"))
-        .applyInArrow(
-            lambda asked, copy: _answer(vocabulary, smoothing, asked, copy),
-            "block binary, shard long, cell binary",
-        )
+        .applyInArrow(lambda asked, own: answer(asked, own), cells)
     )
     totals = record(row=rows.schema["row"].dataType, tokens=LONG, surprisal=NUMBER)
     scored = answers.groupBy("block").applyInArrow(_add_up, totals)

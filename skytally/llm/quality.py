@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from skytally.llm import kneser_ney
 from skytally.llm.documents import doc_id, row_key, whole_text, without
 from skytally.operators.lookups import Lookup
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import materialize, materialize_measured
 
 # Quantiles come from a histogram of log perplexity with this many bins per nat.
 _BINS_PER_NAT = 100
+# So many ids make a broadcast of some 30 MB, which is far cheaper than shuffling the texts.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -48,17 +50,15 @@ def judge_quality(
     quantiles. A perplexity equal to the cutoff stays. A null id is never trusted, and with no
     trusted text at all, every document that has a word stays.
     """
-    trusted = Lookup(trusted_ids.select(doc_id()).dropna().distinct(), ["doc_id"])
+    trusted = trusted_ids.select(doc_id()).dropna().distinct()
     text_key = F.xxhash64(whole_text()).alias("text_key")
     texts = docs.select(doc_id(), row_key(), text_key, "lang", "text")
     held_out = F.pmod("text_key", F.lit(rules.hold_out_one_in)) == 0
 
-    training = trusted.join(texts.where(~held_out), "left_semi").select("text")
-    # Training reads its text twice, which should not take two shuffles of the corpus.
-    model = kneser_ney.train(training if trusted.is_small else materialize(training))
+    model = kneser_ney.train(_texts_of(texts.where(~held_out), trusted))
     scores = materialize(kneser_ney.score(texts, model))
 
-    marked = scores.join(trusted.table.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    marked = scores.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
     limits = _limits(marked, F.col("trusted") & held_out, rules.trusted_quantile)
     by_language = scores.withColumn("language", F.struct("lang"))
     judged = Lookup(limits, ["language"]).join(by_language, "left", salt_by="row_key")
@@ -90,6 +90,14 @@ def drop_low_quality(
     return without(docs, judge_quality(docs, trusted_ids, rules).where(~F.col("kept")), "lang")
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the listed documents, in a form that is cheap to read several times."""
+    ids, count = materialize_measured(ids, F.count("*"))
+    if count <= MAX_BROADCAST_IDS:
+        return docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text")
+    return materialize(docs.join(ids.hint("merge"), "doc_id", "left_semi").select("text"))
+
+
 def _limits(scores: DataFrame, calibrates: Column, trusted_quantile: float) -> DataFrame:
     """Per `language`, the log perplexities at which `head` and `middle` end, and the `cutoff`."""
     level = (F.floor(F.log("perplexity") * _BINS_PER_NAT) + 1) / _BINS_PER_NAT

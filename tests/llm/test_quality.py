@@ -4,8 +4,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from skytally.llm import kneser_ney
-from skytally.llm.kneser_ney import WORDS_PER_SHARD, Grid
+from skytally.llm import kneser_ney, quality
+from skytally.llm.kneser_ney import WORDS_PER_SHARD, Sharding
 from skytally.llm.packing import unpack_numbers
 from skytally.llm.quality import judge_quality
 from skytally.llm.vocabulary import BOUNDARY
@@ -51,12 +51,12 @@ class PlainModel:
         return math.exp(-np.log(chances).mean())
 
 
-@pytest.mark.parametrize("grid", [Grid(3, 0), Grid(2, 3), Grid(7, 3)])
-def test_sharded_perplexities_match_the_formulas(spark, grid):
+@pytest.mark.parametrize("words_per_shard", [WORDS_PER_SHARD, 20])
+def test_sharded_perplexities_match_the_formulas(spark, words_per_shard):
     chance = np.random.default_rng(3)
     texts = [" ".join(f"w{n}" for n in chance.zipf(1.3, 400)) for _ in range(40)]
     training = texts[:36] + [f"{'x' * n}{mark}" for n in range(1, 30, 2) for mark in "!;#"]
-    model = kneser_ney.train(corpus(spark, enumerate(training)), grid=grid)
+    model = kneser_ney.train(corpus(spark, enumerate(training)), words_per_shard=words_per_shard)
     plain = PlainModel(training, model.vocabulary)
     tokens = range(model.vocabulary.size)
     assert sum(plain.probability((1, 2, token)) for token in tokens) == pytest.approx(1)
@@ -69,17 +69,19 @@ def test_sharded_perplexities_match_the_formulas(spark, grid):
     assert [row.perplexity for row in scores] == pytest.approx(expected, rel=2e-4)
 
 
-def test_the_grid_grows_with_the_training_text():
-    grids = [Grid.for_words(n * WORDS_PER_SHARD) for n in (0, 63, 64, 2000, 30_000, 10**9)]
-    assert grids == [Grid(6, 0), Grid(6, 0), Grid(6, 1), Grid(6, 5), Grid(8, 7), Grid(8, 8)]
+def test_shards_grow_in_number_with_the_training_text_and_split_frequent_tokens():
+    uses = np.array([3000, 10, 0, 990, 5])
+    small, large = (Sharding.balanced(uses * scale, 100_000) for scale in (1, 10_000))
+    assert (small.shards, large.shards) == (64, 401)
+    assert large.first.tolist() == [0, 300, 301, 301, 400]
+    assert large.pieces.tolist() == [301, 2, 1, 100, 1]
 
 
-def test_the_trigrams_around_one_word_are_spread_over_a_row_of_shards(spark):
+def test_a_word_that_is_a_third_of_the_text_fills_no_shard(spark):
     text = " ".join(f"w{n % 97} the w{n % 89}" for n in range(5000))
-    model = kneser_ney.train(corpus(spark, [(1, text)]), grid=Grid(0, 3))
+    model = kneser_ney.train(corpus(spark, [(1, text)]))
     sizes = [len(unpack_numbers(row.grams)) for row in model.counts.collect()]
-    assert model.vocabulary.words_read == 15_000
-    assert len(sizes) == 8 and min(sizes) > 5000 / 8
+    assert sum(sizes) > 14_000 and max(sizes) < sum(sizes) / 25
 
 
 def test_discounts_fall_back_where_the_counts_define_none():
@@ -122,3 +124,11 @@ def test_texts_without_words_have_no_perplexity(judged):
 def test_without_trusted_text_every_document_with_words_stays(spark):
     docs = table(spark, SCHEMA, [(1, "a", "xx"), (2, "b", "xx"), (3, "### " * 999, "xx")])
     assert all(row.kept for row in judge_quality(docs, docs.limit(0)).collect())
+
+
+def test_too_many_trusted_ids_for_a_broadcast_give_the_same_scores(spark, monkeypatch):
+    docs = table(spark, SCHEMA, [(n % 38, prose(n, 60), "xx") for n in range(40)])
+    trusted = docs.where("doc_id < 30")
+    by_broadcast = sorted(judge_quality(docs, trusted).collect())
+    monkeypatch.setattr(quality, "MAX_BROADCAST_IDS", 29)
+    assert sorted(judge_quality(docs, trusted).collect()) == by_broadcast
