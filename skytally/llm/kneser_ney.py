@@ -8,7 +8,7 @@ discounts and the unigram level, whose size the vocabulary fixes, are shared by
 
 To score a corpus, each block of documents sends its trigrams to their shards, where they are joined
 with the counts. A shard answers with one sum per document. Trigrams travel sorted and packed, at
-about three bytes each. A shard that is asked a lot is copied into as many lanes as it needs, so a
+a few bytes each. A shard that is asked a lot is copied into as many lanes as it needs, so a
 task's work does not grow with the corpus.
 """
 
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import chunks, look_up, merge_counts
+from skytally.llm.arrays import chunks, look_up, merge_counts, run_starts
 from skytally.llm.documents import text_bytes
 from skytally.llm.packing import pack_numbers, pack_table, unpack_numbers, unpack_table
 from skytally.llm.vocabulary import ANY_TOKEN, BOUNDARY, Vocabulary, learn_vocabulary
@@ -43,6 +43,7 @@ _PLAIN_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _COUNT_CLASSES = 6
 # A document's number within its block fits 16 bits.
 _BLOCK_BYTES, _BLOCK_ROWS = 1 << 24, 1 << 16
+_KEYS_AT_ONCE = 1 << 16
 # Surprisals are added up as whole multiples of this, so the order of addition does not matter.
 _TICK = 2.0**-12
 # The shard number under which a block's list of documents travels beside its trigrams.
@@ -86,12 +87,16 @@ class Sharding:
         middle = _middle_tokens(grams)
         return self.first[middle] + _last_tokens(grams) % self.pieces[middle]
 
-    def deal(self, keys: np.ndarray) -> dict[int, np.ndarray]:
-        """The keys of `_trigrams`, sorted, for each shard that gets any."""
-        keys = np.sort(keys)
-        shards = self.shard_of(keys >> 16).astype(np.min_scalar_type(self.shards))
-        parts = np.split(keys[np.argsort(shards, kind="stable")], np.cumsum(np.bincount(shards)))
-        return {shard: part for shard, part in enumerate(parts) if len(part)}
+    def deal(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Sort the keys of `_trigrams` in place, and yield those of each shard that gets any."""
+        keys.sort()
+        shards = np.empty(len(keys), np.min_scalar_type(self.shards))
+        for start in range(0, len(keys), _KEYS_AT_ONCE):
+            some = slice(start, start + _KEYS_AT_ONCE)
+            shards[some] = self.shard_of(keys[some] >> 16)
+        order = np.argsort(shards, kind="stable")
+        for places in np.split(order, np.flatnonzero(run_starts(shards[order])))[1:]:
+            yield int(shards[places[0]]), keys[places]
 
 
 def _trigrams(
@@ -232,7 +237,7 @@ def train(
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, _BLOCK_BYTES, _BLOCK_ROWS):
             keys, _ = _trigrams(block, vocabulary, training=True)
-            for shard, part in sharding.deal(keys).items():
+            for shard, part in sharding.deal(keys):
                 yield _counts_cell(shard, *np.unique(part >> 16, return_counts=True))
 
     counts = _summed(docs.select(text_bytes()).mapInArrow(count_blocks, _COUNT_CELLS))
@@ -268,7 +273,8 @@ def _split_contexts(counts: DataFrame, sharding: Sharding) -> DataFrame:
             for piece in range(sharding.pieces[_middle_tokens(keys)[0]]):
                 yield _counts_cell(first + piece, keys, tallies)
 
-    return _summed(counts.mapInArrow(gather, _COUNT_CELLS)).mapInArrow(hand_out, _COUNT_CELLS)
+    totals = _summed(counts.mapInArrow(gather, _COUNT_CELLS))
+    return materialize(totals.mapInArrow(hand_out, _COUNT_CELLS))
 
 
 def _smoothing(counts: DataFrame, tokens: int) -> Smoothing:
@@ -335,7 +341,7 @@ def _ask(
         cells = [{"block": name, "shard": _ROSTER, "cell": roster, "lane": draw}]
         cells += [
             {"block": name, "shard": shard, "cell": pack_numbers(part), "lane": draw % lanes[shard]}
-            for shard, part in sharding.deal(keys).items()
+            for shard, part in sharding.deal(keys)
         ]
         yield pa.RecordBatch.from_pylist(cells)
 
