@@ -46,6 +46,8 @@ _BLOCK_BYTES, _BLOCK_ROWS = 1 << 24, 1 << 16
 _KEYS_AT_ONCE = 1 << 16
 # Surprisals are added up as whole multiples of this, so the order of addition does not matter.
 _TICK = 2.0**-12
+# A shard answers only for the documents that asked it: each with its number, then its sum in ticks.
+_SUM_BITS = 48
 # The shard number under which a block's list of documents travels beside its trigrams.
 _ROSTER = -1
 # An n-gram is three fields of 16 bits: its middle, last and first token. This blanks the last.
@@ -378,7 +380,9 @@ def _answer(
         chance = second.interpolate(grams | ANY_TOKEN, smoothing.unigram_probabilities[last])
         chance = third.interpolate(grams, chance)
         surprisal = vocabulary.is_unknown(last) * math.log(WORDS_PER_SHAPE) - np.log(chance)
-        sums.append(pack_numbers(np.bincount(owner, np.rint(surprisal / _TICK))))
+        ticks = np.bincount(owner, np.rint(surprisal / _TICK))
+        present = np.flatnonzero(ticks).astype(np.uint64)
+        sums.append(pack_numbers(present << _SUM_BITS | ticks[present].astype(np.uint64)))
     return asked.set_column(2, "cell", pa.array(sums))
 
 
@@ -388,7 +392,7 @@ def _add_up(answers: pa.Table) -> pa.Table:
     roster = unpack_table(cells.pop(_ROSTER))
     ticks = np.zeros(len(roster), np.uint64)
     for sums in map(unpack_numbers, cells.values()):
-        ticks[: len(sums)] += sums
+        ticks[sums >> _SUM_BITS] += sums & (2**_SUM_BITS - 1)
     return roster.select(["row", "tokens"]).append_column("surprisal", [ticks * _TICK])
 
 

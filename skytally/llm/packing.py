@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+_COUNT_BYTES = 4
+
 
 def pack_table(table: pa.Table) -> bytes:
     """A small table as a compressed Arrow stream."""
@@ -21,16 +23,19 @@ def unpack_table(cell: bytes) -> pa.Table:
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Unsigned 64-bit numbers, which take least room when sorted.
 
-    The upper halves are stored as differences, and each of the eight bytes as a column of its own.
+    The upper halves are stored as differences, and each of the eight bytes in a frame of its own.
+    Only the count goes before the frames, as a large model has many cells with few numbers.
     """
     halves = numbers.astype("<u8").view("<u4").reshape(-1, 2)
     halves[1:, 1] = np.diff(halves[:, 1])
     planes = np.ascontiguousarray(halves.view(np.uint8).T)
-    return pack_table(pa.table({str(place): plane for place, plane in enumerate(planes)}))
+    return b"".join([len(numbers).to_bytes(_COUNT_BYTES), *map(pa.Codec("zstd").compress, planes)])
 
 
 def unpack_numbers(cell: bytes) -> np.ndarray:
     """The inverse of `pack_numbers`."""
-    halves = np.column_stack([plane.to_numpy() for plane in unpack_table(cell)]).view("<u4")
+    count = int.from_bytes(cell[:_COUNT_BYTES])
+    planes = np.frombuffer(pa.decompress(cell[_COUNT_BYTES:], 8 * count, "zstd"), np.uint8)
+    halves = np.column_stack(planes.reshape(8, count)).view("<u4")
     halves[:, 1] = np.cumsum(halves[:, 1], dtype="<u4")
     return halves.view("<u8").ravel()

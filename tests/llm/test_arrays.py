@@ -33,3 +33,7 @@ def test_a_spans_hash_depends_on_its_content_alone(words):
 @given(st.lists(st.integers(0, 2**64 - 1)))
 def test_packed_numbers_come_back_unchanged(numbers):
     assert unpack_numbers(pack_numbers(np.uint64(numbers))).tolist() == numbers
+
+
+def test_a_cell_with_few_numbers_is_small():
+    assert len(pack_numbers(np.uint64([2**64 - 1]))) < 100
