@@ -1,9 +1,11 @@
 """A Bloom filter of bounded size, built by Spark and probed with NumPy."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +41,20 @@ def build_filter(rows: DataFrame, column: str, max_bytes: int = MAX_FILTER_BYTES
     words = np.zeros(size, np.int64)
     words[places.to_numpy()] = values.to_numpy()
     return BloomFilter(words.view(np.uint64))
+
+
+def sift(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The `rows` whose `key` is in the one column of `wanted`, and a few others, without a shuffle.
+
+    It goes before an exact join with more keys than can be broadcast, so that the rest of a corpus
+    stays where it is. Both keys have the same type. Up to 20 million keys, about one in a hundred
+    other rows gets through at most; beyond that, ever more do.
+    """
+    known = build_filter(wanted.select(F.xxhash64("*").alias("hash")), "hash")
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(known.candidates(batch["hash"].to_numpy().view(np.uint64)))
+
+    hashed = rows.select(F.xxhash64(key).alias("hash"), F.struct("*").alias("row"))
+    return hashed.mapInArrow(probe, hashed.schema).select("row.*")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm import kneser_ney
+from skytally.llm.bloom import sift
 from skytally.llm.documents import doc_id, row_key, whole_text, without
 from skytally.operators.lookups import Lookup
 from skytally.sources.scratch import materialize, materialize_measured
@@ -95,7 +96,8 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     ids, count = materialize_measured(ids, F.count("*"))
     if count <= MAX_BROADCAST_IDS:
         return docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text")
-    return materialize(docs.join(ids.hint("merge"), "doc_id", "left_semi").select("text"))
+    likely = sift(docs.select("doc_id", "text"), F.col("doc_id"), ids)
+    return materialize(likely.join(ids.hint("merge"), "doc_id", "left_semi").select("text"))
 
 
 def _limits(scores: DataFrame, calibrates: Column, trusted_quantile: float) -> DataFrame:
