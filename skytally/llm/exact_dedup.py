@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.llm.bloom import sift
 from skytally.llm.documents import WHITE_SPACE, doc_id, id_order, row_key, survivors, whole_text
 from skytally.llm.groups import salted, with_group_values
 from skytally.llm.perfect_hash import NO_SLOT, build_levels, slots_of
@@ -169,10 +170,12 @@ def drop_known(
 ) -> DataFrame:
     """The rows to append to `history`: the winner of each text of `arrivals` that it lacks.
 
-    `index` is the history's, from `build_index`. The history is not hashed again; it is read only
-    for the texts that locators point to.
+    `index` is the history's, from `build_index`. The history is not digested again, and is sifted
+    for the texts that locators point to before any is shuffled.
     """
     rows = _anchored(materialize(_digested(arrivals, digest)), index)
-    texts = arrivals.select(doc_id(), "text").union(history.select(doc_id(), "text"))
+    locators = rows.where("in_history").select("anchor")
+    located = sift(history.select(doc_id(), "text"), row_key(), locators)
+    texts = arrivals.select(doc_id(), "text").union(located)
     decisions = _decided(_with_variant(rows, texts))
     return survivors(arrivals, decisions.withColumn("kept", F.col("kept") & ~F.col("in_history")))

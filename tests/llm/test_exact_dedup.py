@@ -65,3 +65,11 @@ def test_a_stored_index_admits_only_new_texts(spark, tmp_path):
     fresh = drop_known(arrivals, history, spark.read.parquet(str(tmp_path / "index")))
     assert fresh.columns == arrivals.columns
     assert [(row.doc_id, row.kept) for row in fresh.collect()] == [(5, "mine")]
+
+
+def test_an_arrival_is_checked_against_the_bytes_of_the_history(spark):
+    history = corpus(spark, [(1, "old news"), (None, "nameless"), (2, "unrelated")])
+    arrivals = corpus(spark, [(3, "old  news"), (4, "other news"), (5, "name less"), (6, "new")])
+    index = build_index(history, first_letter_only)
+    fresh = drop_known(arrivals, history, index, first_letter_only)
+    assert sorted(row.doc_id for row in fresh.collect()) == [4, 6]
