@@ -4,7 +4,7 @@ The model is a table of trigram counts, sharded by the *middle* token. All that
 for `P(c | a b)` then lies in the shard of `b`: the counts after the context `a b`, and the
 continuation counts after `b`. More training text makes more shards. A token that is too frequent
 for one is split over several by `c`, and each of these gets the totals of its contexts. Only the
-discounts and the unigram level, whose size the vocabulary fixes, are shared by all tasks.
+discounts, the vocabulary and the unigram level are broadcast, at some 24 bytes for each word.
 
 To score a corpus, each block of documents sends its trigrams to their shards, where they are joined
 with the counts. A shard answers with one sum per document. Trigrams travel sorted and packed, at
@@ -17,21 +17,31 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import chunks, look_up, merge_counts, run_starts
 from skytally.llm.documents import text_bytes
-from skytally.llm.packing import pack_numbers, pack_table, unpack_numbers, unpack_table
+from skytally.llm.packing import (
+    pack_numbers,
+    pack_pairs,
+    pack_planes,
+    pack_table,
+    unpack_numbers,
+    unpack_pairs,
+    unpack_planes,
+    unpack_table,
+)
 from skytally.llm.vocabulary import ANY_TOKEN, BOUNDARY, Vocabulary, learn_vocabulary
 from skytally.schemas import LONG, NUMBER, record
 from skytally.sources.scratch import materialize
 
-VOCABULARY_WORDS = 20_000
 WORDS_PER_SHARD = 1 << 20
 TRIGRAMS_PER_LANE = 1 << 24
 # An unknown word is taken to be one of this many equally likely words of its shape.
@@ -50,16 +60,27 @@ _TICK = 2.0**-12
 _SUM_BITS = 48
 # The shard number under which a block's list of documents travels beside its trigrams.
 _ROSTER = -1
-# An n-gram is three fields of 16 bits: its middle, last and first token. This blanks the last.
-_CONTEXT = 0xFFFF_0000_FFFF
+# A pair is two fields of 32 bits in one number. These pick one of them.
+_UPPER, _LOWER = 0xFFFF_FFFF << 32, 0xFFFF_FFFF
 # Even a small model has about this many shards, so that tasks can share the scoring.
 _MIN_SHARDS = 64
-_COUNT_CELLS = "shard long, grams binary, counts binary"
+_COUNT_CELLS = "shard long, grams binary, firsts binary, counts binary"
 
-# Sorted n-grams and a count for each.
-_Counts = tuple[np.ndarray, np.ndarray]
-_NO_COUNTS = np.empty(0, np.uint64), np.empty(0, np.int64)
-_Vectors = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
+_Bins = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
+
+
+class _Counts(NamedTuple):
+    """N-grams, each as the pair of its middle and last token and its first token, with counts."""
+
+    pairs: np.ndarray
+    firsts: np.ndarray
+    counts: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "_Counts":
+        return _Counts(*(column[chosen] for column in self))
+
+
+_NO_COUNTS = _Counts(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))
 
 
 @dataclass(frozen=True)
@@ -73,39 +94,40 @@ class Sharding:
     def balanced(cls, uses: np.ndarray, words_per_shard: int) -> "Sharding":
         """Fill shards evenly, given how often each token occurs in the training text."""
         size = min(words_per_shard, uses.sum() // _MIN_SHARDS + 1)
-        return cls(first=(np.cumsum(uses) - uses) // size, pieces=uses // size + 1)
+        first, pieces = (np.cumsum(uses) - uses) // size, uses // size + 1
+        narrow = np.min_scalar_type((first + pieces).max())
+        return cls(first.astype(narrow), pieces.astype(narrow))
 
     @property
     def shards(self) -> int:
         """The number of shards."""
         return int((self.first + self.pieces).max())
 
-    def is_split(self, grams: np.ndarray) -> np.ndarray:
+    def is_split(self, pairs: np.ndarray) -> np.ndarray:
         """Whether each n-gram has a context that other shards add to."""
-        return self.pieces[_middle_tokens(grams)] > 1
+        return self.pieces[_middle_tokens(pairs)] > 1
 
-    def shard_of(self, grams: np.ndarray) -> np.ndarray:
+    def shard_of(self, pairs: np.ndarray) -> np.ndarray:
         """The shard of each n-gram."""
-        middle = _middle_tokens(grams)
-        return self.first[middle] + _last_tokens(grams) % self.pieces[middle]
-
-    def deal(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Sort the keys of `_trigrams` in place, and yield those of each shard that gets any."""
-        keys.sort()
-        shards = np.empty(len(keys), np.min_scalar_type(self.shards))
-        for start in range(0, len(keys), _KEYS_AT_ONCE):
+        middle = _middle_tokens(pairs)
+        return self.first[middle] + _last_tokens(pairs) % self.pieces[middle]
+
+    def deal(self, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each shard that gets any of `pairs`, their places in the order that sorts them."""
+        shards = np.empty(len(pairs), self.first.dtype)
+        for start in range(0, len(pairs), _KEYS_AT_ONCE):
             some = slice(start, start + _KEYS_AT_ONCE)
-            shards[some] = self.shard_of(keys[some] >> 16)
+            shards[some] = self.shard_of(pairs[some])
         order = np.argsort(shards, kind="stable")
         for places in np.split(order, np.flatnonzero(run_starts(shards[order])))[1:]:
-            yield int(shards[places[0]]), keys[places]
+            yield int(shards[places[0]]), places[np.argsort(pairs[places])]
 
 
 def _trigrams(
     block: pa.RecordBatch, vocabulary: Vocabulary, training: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """A block's trigrams, each followed by 16 bits for its document, and their number in each."""
-    parts, lengths, first_row = [], [], 0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's trigrams: the pair of the middle and last token, the first, and the document."""
+    parts, first_row = [], 0
     for chunk in chunks([block]):
         tokens, rows = vocabulary.encode(chunk["text"].to_pylist())
         if training:
@@ -116,32 +138,35 @@ def _trigrams(
         padded = np.full(len(tokens) + 2 * len(chunk) + 2, BOUNDARY, np.uint64)
         padded[np.arange(len(tokens)) + 2 * rows + 2] = tokens
         first, middle, last = padded[:-2], padded[1:-1], padded[2:]
-        owner = np.repeat(np.arange(first_row, first_row + len(chunk), dtype=np.uint64), words + 2)
-        keys = middle << 48 | last << 32 | first << 16 | owner
-        parts.append(keys[(middle != BOUNDARY) | (last != BOUNDARY)])
-        lengths.append(words + (words > 0))
+        owner = np.repeat(np.arange(len(chunk), dtype=np.uint16) + first_row, words + 2)
+        real = (middle != BOUNDARY) | (last != BOUNDARY)
+        parts.append(((middle << 32 | last)[real], first[real].astype(np.uint32), owner[real]))
         first_row += len(chunk)
-    return np.concatenate(parts), np.concatenate(lengths)
+    return tuple(np.concatenate(column) for column in zip(*parts))
 
 
 def _histogram(
-    docs: DataFrame, vocabulary: Vocabulary, bin_of: Callable[[np.ndarray], np.ndarray], bins: int
+    docs: DataFrame,
+    vocabulary: Broadcast[Vocabulary],
+    bin_of: Callable[[np.ndarray], np.ndarray],
+    bins: int,
 ) -> np.ndarray:
     """How many of the documents' trigrams fall in each bin."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for chunk in chunks(batches):
-            keys, _ = _trigrams(chunk, vocabulary, training=False)
-            yield np.bincount(bin_of(keys >> 16), minlength=bins)
+            yield bin_of(_trigrams(chunk, vocabulary.value, training=False)[0])
 
-    return _sum_of_vectors(docs.select(text_bytes()), count, bins)
+    return _count_bins(docs.select(text_bytes()), place, bins)
 
 
-def _sum_of_vectors(rows: DataFrame, vectors_of: _Vectors, length: int) -> np.ndarray:
-    """Add up the vectors that `vectors_of` makes of each partition."""
+def _count_bins(rows: DataFrame, bins_of: _Bins, length: int) -> np.ndarray:
+    """How often `bins_of` names each bin, over all partitions."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(vectors_of(batches), np.zeros(length, np.int64))
+        total = np.zeros(length, np.int64)
+        for bins in bins_of(batches):
+            np.add.at(total, bins, 1)
         yield pa.record_batch({"place": np.flatnonzero(total), "tally": total[total > 0]})
 
     summed = rows.mapInArrow(add, "place long, tally long").groupBy("place").sum("tally")
@@ -151,15 +176,28 @@ def _sum_of_vectors(rows: DataFrame, vectors_of: _Vectors, length: int) -> np.nd
     return total
 
 
-def _counts_cell(shard: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    cell = {"shard": shard, "grams": pack_numbers(grams << 16), "counts": pack_numbers(counts)}
+def _merged(parts: Iterable[_Counts]) -> _Counts:
+    """Add up the counts of equal n-grams, which come back sorted."""
+    pairs, firsts, counts = (np.concatenate(column) for column in zip(*parts))
+    distinct, ranks = np.unique(pairs, return_inverse=True)
+    keys, counts = merge_counts([(ranks.astype(np.uint64) << 32 | firsts, counts)])
+    return _Counts(distinct[keys >> 32], keys & _LOWER, counts)
+
+
+def _counts_cell(shard: int, grams: _Counts) -> pa.RecordBatch:
+    cell = {
+        "shard": shard,
+        "grams": pack_pairs(grams.pairs),
+        "firsts": pack_planes(grams.firsts),
+        "counts": pack_planes(grams.counts),
+    }
     return pa.RecordBatch.from_pylist([cell])
 
 
 def _read_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Counts]]:
     for cell in (cell for batch in batches for cell in batch.to_pylist()):
-        grams, counts = unpack_numbers(cell["grams"]), unpack_numbers(cell["counts"])
-        yield cell["shard"], (grams >> 16, counts.view(np.int64))
+        firsts, counts = unpack_planes(cell["firsts"]), unpack_planes(cell["counts"])
+        yield cell["shard"], _Counts(unpack_pairs(cell["grams"]), firsts, counts.view(np.int64))
 
 
 def _summed(cells: DataFrame) -> DataFrame:
@@ -171,27 +209,28 @@ def _summed(cells: DataFrame) -> DataFrame:
             waiting.append(part)
             backlog += len(part[0])
             if backlog > max(WORDS_PER_SHARD, len(total[0])):
-                total, waiting, backlog = merge_counts([total, *waiting]), [], 0
-        yield _counts_cell(key[0].as_py(), *merge_counts([total, *waiting]))
+                total, waiting, backlog = _merged([total, *waiting]), [], 0
+        yield _counts_cell(key[0].as_py(), _merged([total, *waiting]))
 
     return materialize(cells.groupBy("shard").applyInArrow(add, _COUNT_CELLS))
 
 
-def _continuations(trigrams: np.ndarray) -> _Counts:
+def _continuations(trigrams: _Counts) -> _Counts:
     """The bigrams that end the trigrams, and how many different tokens come before each."""
-    return np.unique(trigrams | ANY_TOKEN, return_counts=True)
+    pairs, counts = np.unique(trigrams.pairs, return_counts=True)
+    return _Counts(pairs, np.full_like(pairs, ANY_TOKEN), counts)
 
 
-def _middle_tokens(grams: np.ndarray) -> np.ndarray:
-    return (grams >> 32).astype(np.intp)
+def _middle_tokens(pairs: np.ndarray) -> np.ndarray:
+    return (pairs >> 32).astype(np.intp)
 
 
-def _last_tokens(grams: np.ndarray) -> np.ndarray:
-    return (grams >> 16 & 0xFFFF).astype(np.intp)
+def _last_tokens(pairs: np.ndarray) -> np.ndarray:
+    return (pairs & _LOWER).astype(np.intp)
 
 
-def _count_classes(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, _COUNT_CLASSES - 1), minlength=_COUNT_CLASSES)
+def _count_class(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, _COUNT_CLASSES - 1)
 
 
 def discounts_for(count_classes: np.ndarray) -> np.ndarray:
@@ -218,62 +257,69 @@ class Smoothing:
 class LanguageModel:
     """A trained model: each shard's `counts`, and the `contexts` of the split tokens in it."""
 
-    vocabulary: Vocabulary
-    sharding: Sharding
+    shared_vocabulary: Broadcast[Vocabulary]
+    sharding: Broadcast[Sharding]
     counts: DataFrame
     contexts: DataFrame
-    smoothing: Smoothing
+    smoothing: Broadcast[Smoothing]
+
+    @property
+    def vocabulary(self) -> Vocabulary:
+        """The words that the model knows."""
+        return self.shared_vocabulary.value
 
 
-def train(
-    docs: DataFrame, max_words: int = VOCABULARY_WORDS, words_per_shard: int = WORDS_PER_SHARD
-) -> LanguageModel:
+def train(docs: DataFrame, words_per_shard: int = WORDS_PER_SHARD) -> LanguageModel:
     """Count every trigram of every `text`. Without any text, all tokens are equally likely.
 
-    The vocabulary has `max_words`. `words_per_shard` affects the size of tasks, never a result.
+    Every word that occurs twice is known. `words_per_shard` affects task sizes, never a result.
     """
-    vocabulary = learn_vocabulary(docs, max_words)
-    uses = _histogram(docs, vocabulary, _middle_tokens, vocabulary.size)
-    sharding = Sharding.balanced(uses, words_per_shard)
+    share = docs.sparkSession.sparkContext.broadcast
+    vocabulary = share(learn_vocabulary(docs))
+    tokens = vocabulary.value.size
+    uses = _histogram(docs, vocabulary, _middle_tokens, tokens)
+    sharding = share(Sharding.balanced(uses, words_per_shard))
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, _BLOCK_BYTES, _BLOCK_ROWS):
-            keys, _ = _trigrams(block, vocabulary, training=True)
-            for shard, part in sharding.deal(keys):
-                yield _counts_cell(shard, *np.unique(part >> 16, return_counts=True))
+            pairs, firsts, _ = _trigrams(block, vocabulary.value, training=True)
+            for shard, at in sharding.value.deal(pairs):
+                seen = _Counts(pairs[at], firsts[at], np.ones(len(at), np.int64))
+                yield _counts_cell(shard, _merged([seen]))
 
     counts = _summed(docs.select(text_bytes()).mapInArrow(count_blocks, _COUNT_CELLS))
-    contexts, smoothing = _split_contexts(counts, sharding), _smoothing(counts, vocabulary.size)
+    contexts, smoothing = _split_contexts(counts, sharding), share(_smoothing(counts, tokens))
     return LanguageModel(vocabulary, sharding, counts, contexts, smoothing)
 
 
-def _tally_contexts(trigrams: np.ndarray, uses: np.ndarray) -> _Counts:
+def _tally_contexts(trigrams: _Counts) -> _Counts:
     """Tallies for the contexts of some trigrams and of the bigrams that end them.
 
     A tally's key is the context with a number for its last token. Number 0 counts the context's
     uses; 1, 2 and 3 count the tokens that follow it once, twice and more often.
     """
     tallies = []
-    for grams, counts in ((trigrams, uses), _continuations(trigrams)):
-        contexts, classes = grams & _CONTEXT, np.minimum(counts, 3).astype(np.uint64)
-        tallies += [(contexts, counts), (contexts | classes << 16, np.ones_like(counts))]
-    return merge_counts(tallies)
+    for pairs, firsts, counts in (trigrams, _continuations(trigrams)):
+        middles, classes = pairs & _UPPER, np.minimum(counts, 3).astype(np.uint64)
+        tallies.append(_merged([_Counts(middles, firsts, counts)]))
+        tallies.append(_merged([_Counts(middles | classes, firsts, np.ones_like(counts))]))
+    return _merged(tallies)
 
 
-def _split_contexts(counts: DataFrame, sharding: Sharding) -> DataFrame:
+def _split_contexts(counts: DataFrame, sharding: Broadcast[Sharding]) -> DataFrame:
     """The tallies of each split token, added up in its first shard and copied to all of them."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (trigrams, uses) in _read_cells(batches):
-            middle = _middle_tokens(trigrams)
-            for token in np.unique(middle[sharding.is_split(trigrams)]):
-                tallies = _tally_contexts(trigrams[middle == token], uses[middle == token])
-                yield _counts_cell(sharding.first[token], *tallies)
+        for _, trigrams in _read_cells(batches):
+            middle = _middle_tokens(trigrams.pairs)
+            for token in np.unique(middle[sharding.value.is_split(trigrams.pairs)]):
+                tallies = _tally_contexts(trigrams.where(middle == token))
+                yield _counts_cell(int(sharding.value.first[token]), tallies)
 
     def hand_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first, (keys, tallies) in _read_cells(batches):
-            for piece in range(sharding.pieces[_middle_tokens(keys)[0]]):
-                yield _counts_cell(first + piece, keys, tallies)
+        for first, tallies in _read_cells(batches):
+            for piece in range(sharding.value.pieces[_middle_tokens(tallies.pairs)[0]]):
+                yield _counts_cell(first + piece, tallies)
 
     totals = _summed(counts.mapInArrow(gather, _COUNT_CELLS))
     return materialize(totals.mapInArrow(hand_out, _COUNT_CELLS))
@@ -283,14 +329,16 @@ def _smoothing(counts: DataFrame, tokens: int) -> Smoothing:
     """Add up the shards' counts of counts, and how many tokens each token follows."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for _, (trigrams, uses) in _read_cells(batches):
-            bigrams, continuations = _continuations(trigrams)
-            follows = np.bincount(_last_tokens(bigrams), minlength=tokens)
-            yield np.concatenate([follows, _count_classes(continuations), _count_classes(uses)])
+        for _, trigrams in _read_cells(batches):
+            bigrams = _continuations(trigrams)
+            yield _last_tokens(bigrams.pairs)
+            yield tokens + _count_class(bigrams.counts)
+            yield tokens + _COUNT_CLASSES + _count_class(trigrams.counts)
 
-    tallies = _sum_of_vectors(counts, summarize, tokens + 2 * _COUNT_CLASSES)
+    tallies = _count_bins(counts, summarize, tokens + 2 * _COUNT_CLASSES)
     follows, bigram_classes, trigram_classes = np.split(tallies, [tokens, tokens + _COUNT_CLASSES])
-    taken = discounts_for(_count_classes(follows))[np.minimum(follows, 3)]
+    unigram_classes = np.bincount(_count_class(follows), minlength=_COUNT_CLASSES)
+    taken = discounts_for(unigram_classes)[np.minimum(follows, 3)]
     weights = follows - taken + taken.sum() / tokens if follows.any() else np.ones(tokens)
     return Smoothing(
         weights / weights.sum(), discounts_for(bigram_classes), discounts_for(trigram_classes)
@@ -301,21 +349,27 @@ class _Level:
     """One order of a shard: each n-gram's discounted share, and what each context leaves over."""
 
     def __init__(self, counted: _Counts, tallied: _Counts, discounts: np.ndarray):
-        (self._grams, counts), (keys, tallies) = counted, tallied
-        classes = _last_tokens(keys)
-        self._contexts, totals = keys[classes == 0], tallies[classes == 0]
-        taken = np.bincount(self._context_of(keys), tallies * discounts[classes])
-        self._left_over = taken / totals
+        contexts, classes = tallied.pairs & _UPPER | tallied.firsts, _last_tokens(tallied.pairs)
+        self._contexts, totals = contexts[classes == 0], tallied.counts[classes == 0]
+        taken = tallied.counts * discounts[classes]
+        self._left_over = np.bincount(np.searchsorted(self._contexts, contexts), taken) / totals
+        pairs, firsts, counts = counted
+        self._pairs = pairs[run_starts(pairs)]
+        self._ranks = np.arange(len(self._pairs))
+        self._grams = self._keys(pairs, firsts)
         kept = counts - discounts[np.minimum(counts, 3)]
-        self._shares = kept / totals[self._context_of(self._grams)]
+        self._shares = kept / totals[np.searchsorted(self._contexts, pairs & _UPPER | firsts)]
 
-    def _context_of(self, grams: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._contexts, grams & _CONTEXT)
+    def _keys(self, pairs: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """One number for each n-gram: the rank of its pair in this shard, and its first token."""
+        ranks = look_up(self._pairs, self._ranks, pairs, len(self._pairs))
+        return ranks.astype(np.uint64) << 32 | firsts
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probabilities of `grams`, given those of the order below."""
-        left_over = look_up(self._contexts, self._left_over, grams & _CONTEXT, 1.0)
-        return look_up(self._grams, self._shares, grams, 0.0) + left_over * lower
+    def interpolate(self, pairs: np.ndarray, firsts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probabilities of some n-grams, given those of the order below."""
+        left_over = look_up(self._contexts, self._left_over, pairs & _UPPER | firsts, 1.0)
+        shares = look_up(self._grams, self._shares, self._keys(pairs, firsts), 0.0)
+        return shares + left_over * lower
 
 
 def _copies(model: LanguageModel, lanes: list[int]) -> DataFrame:
@@ -332,18 +386,28 @@ def _copies(model: LanguageModel, lanes: list[int]) -> DataFrame:
 
 
 def _ask(
-    vocabulary: Vocabulary, sharding: Sharding, lanes: list[int], batches: Iterator[pa.RecordBatch]
+    vocabulary: Broadcast[Vocabulary],
+    sharding: Broadcast[Sharding],
+    lanes: list[int],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """For each block, its roster and its trigrams by shard. A block is named after its roster."""
     for block in chunks(batches, _BLOCK_BYTES, _BLOCK_ROWS):
-        keys, lengths = _trigrams(block, vocabulary, training=False)
+        pairs, firsts, owners = _trigrams(block, vocabulary.value, training=False)
+        lengths = np.bincount(owners, minlength=len(block))
         roster = pack_table(pa.table(block.drop_columns("text")).append_column("tokens", [lengths]))
         name = hashlib.sha256(roster).digest()
         draw = int.from_bytes(name[:7])
-        cells = [{"block": name, "shard": _ROSTER, "cell": roster, "lane": draw}]
+        cells = [{"block": name, "shard": _ROSTER, "cell": roster, "grams": b"", "lane": draw}]
         cells += [
-            {"block": name, "shard": shard, "cell": pack_numbers(part), "lane": draw % lanes[shard]}
-            for shard, part in sharding.deal(keys)
+            {
+                "block": name,
+                "shard": shard,
+                "cell": pack_planes(firsts[at].astype(np.uint64) << 32 | owners[at]),
+                "grams": pack_pairs(pairs[at]),
+                "lane": draw % lanes[shard],
+            }
+            for shard, at in sharding.value.deal(pairs)
         ]
         yield pa.RecordBatch.from_pylist(cells)
 
@@ -355,31 +419,35 @@ def _levels(cells: pa.Table, sharding: Sharding, smoothing: Smoothing) -> tuple[
         chosen = cells.filter(pc.equal(cells["is_context"], is_context))
         return [counts for _, counts in _read_cells(chosen.to_batches())]
 
-    trigrams, uses = next(iter(read(is_context=False)), _NO_COUNTS)
-    whole = ~sharding.is_split(trigrams)
-    contexts = merge_counts([_tally_contexts(trigrams[whole], uses[whole]), *read(is_context=True)])
+    trigrams = next(iter(read(is_context=False)), _NO_COUNTS)
+    whole = trigrams.where(~sharding.is_split(trigrams.pairs))
+    contexts = _merged([_tally_contexts(whole), *read(is_context=True)])
     return (
         _Level(_continuations(trigrams), contexts, smoothing.bigram_discounts),
-        _Level((trigrams, uses), contexts, smoothing.trigram_discounts),
+        _Level(trigrams, contexts, smoothing.trigram_discounts),
     )
 
 
 def _answer(
-    vocabulary: Vocabulary, sharding: Sharding, smoothing: Smoothing, asked: pa.Table, own: pa.Table
+    vocabulary: Broadcast[Vocabulary],
+    sharding: Broadcast[Sharding],
+    smoothing: Broadcast[Smoothing],
+    asked: pa.Table,
+    own: pa.Table,
 ) -> pa.Table:
     """Replace each block's trigrams in one shard by their summed surprisal for each document."""
-    asked = asked.select(["block", "shard", "cell"])
+    grams, asked = asked["grams"], asked.select(["block", "shard", "cell"])
     if not len(asked) or asked["shard"][0].as_py() == _ROSTER:
         return asked
-    second, third = _levels(own, sharding, smoothing)
+    second, third = _levels(own, sharding.value, smoothing.value)
     sums = []
-    for cell in asked["cell"]:
-        keys = unpack_numbers(cell.as_py())
-        grams, owner = keys >> 16, (keys & 0xFFFF).astype(np.intp)
-        last = _last_tokens(grams)
-        chance = second.interpolate(grams | ANY_TOKEN, smoothing.unigram_probabilities[last])
-        chance = third.interpolate(grams, chance)
-        surprisal = vocabulary.is_unknown(last) * math.log(WORDS_PER_SHAPE) - np.log(chance)
+    for packed, cell in zip(grams, asked["cell"]):
+        pairs, rest = unpack_pairs(packed.as_py()), unpack_planes(cell.as_py())
+        last, owner = _last_tokens(pairs), (rest & _LOWER).astype(np.intp)
+        chance = smoothing.value.unigram_probabilities[last]
+        chance = second.interpolate(pairs, np.full_like(pairs, ANY_TOKEN), chance)
+        chance = third.interpolate(pairs, rest >> 32, chance)
+        surprisal = vocabulary.value.is_unknown(last) * math.log(WORDS_PER_SHAPE) - np.log(chance)
         ticks = np.bincount(owner, np.rint(surprisal / _TICK))
         present = np.flatnonzero(ticks).astype(np.uint64)
         sums.append(pack_numbers(present << _SUM_BITS | ticks[present].astype(np.uint64)))
@@ -404,8 +472,9 @@ def score(
     The tokens are the words and the end of the text. A text without words has no tokens and a
     null perplexity. The other columns of `docs` travel along, so select only those needed.
     """
-    vocabulary, sharding = model.vocabulary, model.sharding
-    loads = _histogram(docs, vocabulary, sharding.shard_of, sharding.shards)
+    vocabulary, sharding = model.shared_vocabulary, model.sharding
+    shards = sharding.value.shards
+    loads = _histogram(docs, vocabulary, lambda pairs: sharding.value.shard_of(pairs), shards)
     lanes = [math.ceil(load / trigrams_per_lane) for load in loads]
     rows = docs.select(F.struct(*docs.drop("text").columns).alias("row"), text_bytes())
     # In a fixed order, a task that is run again forms the very blocks that it formed before.
@@ -417,7 +486,7 @@ def score(
     answer = partial(_answer, vocabulary, sharding, model.smoothing)
     cells = "block binary, shard long, cell binary"
     answers = (
-        rows.mapInArrow(ask, f"{cells}, lane long")
+        rows.mapInArrow(ask, f"{cells}, grams binary, lane long")
         .groupBy("shard", "lane")
         .cogroup(_copies(model, lanes).groupBy("shard", "lane"))
         .applyInArrow(lambda asked, own: answer(asked, own), cells)

@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+from skytally.llm.arrays import run_starts
+
 _COUNT_BYTES = 4
 
 
@@ -20,22 +22,47 @@ def unpack_table(cell: bytes) -> pa.Table:
     return pa.ipc.open_stream(cell, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
-def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Unsigned 64-bit numbers, which take least room when sorted.
+def pack_planes(numbers: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers in any order, with each of the eight bytes in a frame of its own.
 
-    The upper halves are stored as differences, and each of the eight bytes in a frame of its own.
     Only the count goes before the frames, as a large model has many cells with few numbers.
     """
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return b"".join([len(numbers).to_bytes(_COUNT_BYTES), *map(pa.Codec("zstd").compress, planes)])
+
+
+def unpack_planes(cell: bytes) -> np.ndarray:
+    """The inverse of `pack_planes`."""
+    count = int.from_bytes(cell[:_COUNT_BYTES])
+    planes = np.frombuffer(pa.decompress(cell[_COUNT_BYTES:], 8 * count, "zstd"), np.uint8)
+    return np.column_stack(planes.reshape(8, count)).view("<u8").ravel()
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers, best sorted, as their upper halves are stored as differences."""
     halves = numbers.astype("<u8").view("<u4").reshape(-1, 2)
     halves[1:, 1] = np.diff(halves[:, 1])
-    planes = np.ascontiguousarray(halves.view(np.uint8).T)
-    return b"".join([len(numbers).to_bytes(_COUNT_BYTES), *map(pa.Codec("zstd").compress, planes)])
+    return pack_planes(halves.view("<u8").ravel())
 
 
 def unpack_numbers(cell: bytes) -> np.ndarray:
     """The inverse of `pack_numbers`."""
-    count = int.from_bytes(cell[:_COUNT_BYTES])
-    planes = np.frombuffer(pa.decompress(cell[_COUNT_BYTES:], 8 * count, "zstd"), np.uint8)
-    halves = np.column_stack(planes.reshape(8, count)).view("<u4")
+    halves = unpack_planes(cell).view("<u4").reshape(-1, 2)
     halves[:, 1] = np.cumsum(halves[:, 1], dtype="<u4")
     return halves.view("<u8").ravel()
+
+
+def pack_pairs(pairs: np.ndarray) -> bytes:
+    """Like `pack_numbers`, but while the upper half stays, the lower is a difference too."""
+    halves = pairs.astype("<u8").view("<u4").reshape(-1, 2)
+    halves[1:, 0] -= halves[:-1, 0] * (halves[1:, 1] == halves[:-1, 1])
+    return pack_numbers(halves.view("<u8").ravel())
+
+
+def unpack_pairs(cell: bytes) -> np.ndarray:
+    """The inverse of `pack_pairs`."""
+    halves = unpack_numbers(cell).view("<u4").reshape(-1, 2)
+    starts = run_starts(halves[:, 1])
+    sums = np.cumsum(halves[:, 0], dtype="<u4")
+    halves[:, 0] = sums - (sums - halves[:, 0])[starts][np.cumsum(starts) - 1]
+    return halves.view("<u8").ravel()

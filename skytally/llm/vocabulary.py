@@ -1,4 +1,4 @@
-"""The tokens of the language model: frequent words as they are, and all others by their shape.
+"""The tokens of the language model: all words seen twice as they are, and others by their shape.
 
 A word is whatever stands between white space, with its case and punctuation, because these are
 what tells prose from junk.
@@ -11,17 +11,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import Joined, chunks, joined_bytes, merge_counts, span_hashes
+from skytally.llm.arrays import Joined, chunks, joined_bytes, look_up, merge_counts, span_hashes
 from skytally.llm.documents import text_bytes
 
 # The token before the first word of a text and after its last.
 BOUNDARY = 0
 # No word has this token, so it can stand for any.
-ANY_TOKEN = 0xFFFF
+ANY_TOKEN = 0xFFFF_FFFF
 
 # A shape is the kind of the first and last byte, the number of marks, and the length in pairs.
 _KINDS, _MARK_COUNTS, _LENGTHS = 8, 4, 16
@@ -30,9 +29,6 @@ _SHAPES = _KINDS * _KINDS * _MARK_COUNTS * _LENGTHS
 _BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, ".,", "!?", "\"'():;-")
 _FIRST_MARK_KIND = 4
 
-# Tokens fit 16 bits: the boundary, the words, the shapes and the stutter.
-MAX_WORDS = ANY_TOKEN - _SHAPES - 2
-
 
 class _Words(NamedTuple):
     text: Joined
@@ -61,9 +57,10 @@ def _shapes(words: _Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words, most frequent first. Their tokens count from 1."""
+    """The sorted hashes of the known words, and their tokens: from 1, most frequent first."""
 
     words: np.ndarray
+    tokens: np.ndarray
 
     @property
     def stutter(self) -> int:
@@ -85,20 +82,19 @@ class Vocabulary:
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The token of every word of `texts`, and the number of the text that it belongs to."""
         words = _split(texts)
-        rank = pc.index_in(pa.array(words.hashes), pa.array(self.words)).fill_null(-1).to_numpy()
-        tokens = 1 + np.where(rank >= 0, rank, len(self.words) + _shapes(words))
+        distinct, places = np.unique(words.hashes, return_inverse=True)
+        known = look_up(self.words, self.tokens, distinct, 0)[places]
+        tokens = np.where(known > 0, known, 1 + len(self.words) + _shapes(words))
         echo = words.hashes[1:] == words.hashes[:-1]
         tokens[2:][echo[1:] & echo[:-1]] = self.stutter
         return tokens, words.text.text_of(words.starts)
 
 
-def learn_vocabulary(docs: DataFrame, max_words: int) -> Vocabulary:
-    """The `max_words` most frequent words of `docs`, ties going to the smaller hash.
+def learn_vocabulary(docs: DataFrame) -> Vocabulary:
+    """Every word that `docs` hold more than once. Equally frequent ones are ordered by hash.
 
     Words that occur once stay out, so that a model learns how often text holds a new word.
     """
-    if not 0 < max_words <= MAX_WORDS:
-        raise ValueError(f"a vocabulary has from 1 to {MAX_WORDS} words")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -108,5 +104,8 @@ def learn_vocabulary(docs: DataFrame, max_words: int) -> Vocabulary:
 
     counted = docs.select(text_bytes()).mapInArrow(count_words, "word long, uses long")
     totals = counted.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
-    frequent = totals.orderBy(F.desc("uses"), "word").limit(max_words).toArrow()
-    return Vocabulary(frequent["word"].to_numpy().view(np.uint64))
+    words, uses = (column.to_numpy() for column in totals.toArrow())
+    by_hash = np.argsort(words.view(np.uint64))
+    tokens = np.empty(len(words), np.uint32)
+    tokens[np.argsort(-uses[by_hash], kind="stable")] = np.arange(1, len(words) + 1)
+    return Vocabulary(words.view(np.uint64)[by_hash], tokens)

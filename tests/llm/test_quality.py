@@ -69,6 +69,19 @@ def test_sharded_perplexities_match_the_formulas(spark, words_per_shard):
     assert [row.perplexity for row in scores] == pytest.approx(expected, rel=2e-4)
 
 
+def test_every_word_seen_twice_keeps_its_own_counts(spark):
+    words = [f"w{n:05}" for n in range(70_000)]
+    model = kneser_ney.train(corpus(spark, enumerate([" ".join(words)] * 2)))
+    tokens, _ = model.vocabulary.encode([" ".join(words).encode()])
+    assert len(set(tokens)) == len(words) and not model.vocabulary.is_unknown(tokens).any()
+
+    docs = corpus(spark, enumerate([" ".join(words), " ".join(reversed(words))]))
+    seen, backwards = sorted(kneser_ney.score(docs.select("doc_id", "text"), model).collect())
+    # The trigram and the bigram level each keep half of what reaches them.
+    assert seen.perplexity == pytest.approx(4 / 3, rel=1e-3)
+    assert backwards.perplexity > len(words)
+
+
 def test_shards_grow_in_number_with_the_training_text_and_split_frequent_tokens():
     uses = np.array([3000, 10, 0, 990, 5])
     small, large = (Sharding.balanced(uses * scale, 100_000) for scale in (1, 10_000))
