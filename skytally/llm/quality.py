@@ -2,7 +2,7 @@
 
 A Kneser-Ney model is trained on all documents labelled as good, and every document is scored by
 its perplexity. What is normal differs by language, so the cutoff is a quantile within each language
-(Wenzek et al., "CCNet", 2020).
+(Wenzek et al., "CCNet", 2020). It is taken from trusted text alone, so junk cannot move it.
 """
 
 from dataclasses import dataclass
@@ -27,7 +27,8 @@ class QualityRules:
     """How the model is trained and where the cutoff lies.
 
     One in `hold_out_one_in` of all trusted texts is never trained on. A language's cutoff is the
-    `trusted_quantile` of their perplexities, but no lower than where its worst third begins.
+    `trusted_quantile` of their perplexities. A language with under `min_held_out` of them goes by
+    those of all languages together.
     A short text's perplexity is noisy, so its logarithm may pass the cutoff's by
     `slack / sqrt(tokens)`; the default is about three standard errors.
     """
@@ -35,6 +36,7 @@ class QualityRules:
     hold_out_one_in: int = 5
     trusted_quantile: float = 0.99
     slack: float = 15.0
+    min_held_out: int = 10
 
 
 def judge_quality(
@@ -49,7 +51,7 @@ def judge_quality(
     A null, empty or blank text has no perplexity or bucket and is rejected. A null language is a
     language of its own. Repeated rows get the same answer, and copies of a text count once in the
     quantiles. A perplexity equal to the cutoff stays. A null id is never trusted, and with no
-    trusted text at all, every document that has a word stays.
+    trusted text to train on or none to hold out, every document that has a word stays.
     """
     trusted = trusted_ids.select(doc_id()).dropna().distinct()
     text_key = F.xxhash64(whole_text()).alias("text_key")
@@ -60,13 +62,14 @@ def judge_quality(
     scores = materialize(kneser_ney.score(texts, model))
 
     marked = scores.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    limits = _limits(marked, F.col("trusted") & held_out, rules.trusted_quantile)
+    limits = _limits(marked, F.col("trusted") & held_out, rules)
     by_language = scores.withColumn("language", F.struct("lang"))
     judged = Lookup(limits, ["language"]).join(by_language, "left", salt_by="row_key")
 
     level = F.log("perplexity")
     allowed = F.col("cutoff") + F.try_divide(F.lit(rules.slack), F.sqrt("tokens"))
-    kept = level.isNotNull() & ((level <= allowed) | F.lit(model.counts.isEmpty()))
+    unjudged = F.col("cutoff").isNull() | F.lit(model.counts.isEmpty())
+    kept = level.isNotNull() & (unjudged | (level <= allowed))
     bucket = (
         F.when(level <= F.col("head"), "head")
         .when(level <= F.col("middle"), "middle")
@@ -100,7 +103,7 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return materialize(likely.join(ids.hint("merge"), "doc_id", "left_semi").select("text"))
 
 
-def _limits(scores: DataFrame, calibrates: Column, trusted_quantile: float) -> DataFrame:
+def _limits(scores: DataFrame, calibrates: Column, rules: QualityRules) -> DataFrame:
     """Per `language`, the log perplexities at which `head` and `middle` end, and the `cutoff`."""
     level = (F.floor(F.log("perplexity") * _BINS_PER_NAT) + 1) / _BINS_PER_NAT
     texts = (
@@ -111,22 +114,25 @@ def _limits(scores: DataFrame, calibrates: Column, trusted_quantile: float) -> D
     histogram = texts.groupBy("language", "level").agg(
         F.count("*").alias("all"), F.count_if("calibrates").alias("trusted")
     )
-    language = Window.partitionBy("language")
-    shares = {
-        name: F.try_divide(F.sum(name).over(language.orderBy("level")), F.sum(name).over(language))
-        for name in ("all", "trusted")
-    }
+
+    def share(of: str) -> Column:
+        language = Window.partitionBy("language")
+        return F.try_divide(F.sum(of).over(language.orderBy("level")), F.sum(of).over(language))
 
     def quantile(of: str, share: float) -> Column:
         return F.min(F.when(F.col(of) >= share, F.col("level")))
 
-    middle = quantile("all", 2 / 3)
+    cutoff = quantile("below", rules.trusted_quantile)
+    together = histogram.groupBy(F.lit(0).alias("language"), "level")
+    pooled = together.agg(F.sum("trusted").alias("trusted")).withColumn("below", share("trusted"))
+    fallback = pooled.agg(cutoff).first()[0]
+    enough = F.sum("trusted") >= rules.min_held_out
     return (
-        histogram.withColumns(shares)
+        histogram.withColumns({"all": share("all"), "below": share("trusted")})
         .groupBy("language")
         .agg(
             quantile("all", 1 / 3).alias("head"),
-            middle.alias("middle"),
-            F.greatest(middle, quantile("trusted", trusted_quantile)).alias("cutoff"),
+            quantile("all", 2 / 3).alias("middle"),
+            F.when(enough, cutoff).otherwise(fallback).alias("cutoff"),
         )
     )

@@ -129,6 +129,16 @@ def test_each_language_has_its_own_cutoff_and_thirds(judged):
     assert all(60 <= thirds[name] <= 74 for name in ("head", "middle", "tail"))
 
 
+def test_junk_goes_even_where_it_is_half_or_all_of_a_language(spark):
+    rows = [(n, prose(n, 150), "labelled" if n < 200 else "unlabelled") for n in range(220)]
+    # Deliberately corrupted text, made up for the test.
+    junk = ["labelled"] * 200 + ["unlabelled"] * 20 + ["only junk"] * 20
+    rows += [(n, prose(n, 150, "xq zzw kkj vbn"), lang) for n, lang in enumerate(junk, start=1000)]
+    docs = table(spark, SCHEMA, rows)
+    judged = judge_quality(docs, docs.where("doc_id < 150")).collect()
+    assert sorted(row.doc_id for row in judged if row.kept) == list(range(220))
+
+
 def test_texts_without_words_have_no_perplexity(judged):
     blank = {(row.doc_id, row.perplexity, row.bucket) for row in judged if row.tokens == 0}
     assert blank == {(n, None, None) for n in (1005, 1006, 1007)}
