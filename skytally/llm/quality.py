@@ -5,6 +5,7 @@ its perplexity. What is normal differs by language, so the cutoff is a quantile
 (Wenzek et al., "CCNet", 2020). It is taken from trusted text alone, so junk cannot move it.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,13 +30,14 @@ class QualityRules:
     One in `hold_out_one_in` of all trusted texts is never trained on. A language's cutoff is the
     `trusted_quantile` of their perplexities. A language with under `min_held_out` of them goes by
     those of all languages together.
-    A short text's perplexity is noisy, so its logarithm may pass the cutoff's by
-    `slack / sqrt(tokens)`; the default is about three standard errors.
+
+    A short text's perplexity is noisy. So the quantile is that of a text's excess: how far its log
+    perplexity lies above the median, divided by `sqrt(median tokens / tokens)` if it is shorter
+    than the median text.
     """
 
     hold_out_one_in: int = 5
     trusted_quantile: float = 0.99
-    slack: float = 15.0
     min_held_out: int = 10
 
 
@@ -45,8 +47,8 @@ def judge_quality(
     """Score every document, and decide whether it stays.
 
     `docs` has `doc_id`, `text` and `lang`; `trusted_ids` lists the `doc_id` of good documents. The
-    result has `doc_id`, `kept`, `lang`, `tokens`, `perplexity`, the language's `cutoff`, a `bucket`
-    ("head", "middle" or "tail": the third of its language that the document is in) and `row_key`.
+    result has `doc_id`, `kept`, `lang`, `tokens`, `perplexity`, the `cutoff` for its language and
+    length, a `bucket` ("head", "middle" or "tail": its third of the language) and `row_key`.
 
     A null, empty or blank text has no perplexity or bucket and is rejected. A null language is a
     language of its own. Repeated rows get the same answer, and copies of a text count once in the
@@ -67,9 +69,9 @@ def judge_quality(
     judged = Lookup(limits, ["language"]).join(by_language, "left", salt_by="row_key")
 
     level = F.log("perplexity")
-    allowed = F.col("cutoff") + F.try_divide(F.lit(rules.slack), F.sqrt("tokens"))
-    unjudged = F.col("cutoff").isNull() | F.lit(model.counts.isEmpty())
-    kept = level.isNotNull() & (unjudged | (level <= allowed))
+    cutoff = F.exp(F.col("median") + F.col("allowance") * _noise())
+    unjudged = cutoff.isNull() | F.lit(model.counts.isEmpty())
+    kept = level.isNotNull() & (unjudged | (F.col("perplexity") <= cutoff))
     bucket = (
         F.when(level <= F.col("head"), "head")
         .when(level <= F.col("middle"), "middle")
@@ -81,7 +83,7 @@ def judge_quality(
         "lang",
         "tokens",
         "perplexity",
-        F.exp("cutoff").alias("cutoff"),
+        cutoff.alias("cutoff"),
         bucket.alias("bucket"),
         "row_key",
     )
@@ -104,35 +106,77 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _limits(scores: DataFrame, calibrates: Column, rules: QualityRules) -> DataFrame:
-    """Per `language`, the log perplexities at which `head` and `middle` end, and the `cutoff`."""
+    """Per `language`, the log perplexities at which `head` and `middle` end, and its norms."""
     level = (F.floor(F.log("perplexity") * _BINS_PER_NAT) + 1) / _BINS_PER_NAT
-    texts = (
-        scores.where(F.col("tokens") > 0)
-        .groupBy(F.struct("lang").alias("language"), level.alias("level"), "text_key")
-        .agg(F.bool_or(calibrates).alias("calibrates"))
+    texts = scores.where(F.col("tokens") > 0).select(
+        F.struct("lang").alias("language"),
+        level.alias("level"),
+        "tokens",
+        "text_key",
+        calibrates.alias("calibrates"),
     )
-    histogram = texts.groupBy("language", "level").agg(
-        F.count("*").alias("all"), F.count_if("calibrates").alias("trusted")
+    held_out = materialize(texts.where("calibrates").distinct())
+    by_language = _with_excess(held_out, "language")
+    usual = _usual_allowance(by_language, rules)
+
+    quantile = F.percentile("excess", rules.trusted_quantile)
+    allowance = F.when(_shows_quantile(rules), quantile).otherwise(F.greatest(quantile, usual))
+    medians = (F.max(name).alias(name) for name in ("median", "median_tokens"))
+    norms = F.struct(*medians, allowance.alias("allowance"))
+    enough = F.count("*") >= rules.min_held_out
+    own = by_language.groupBy("language").agg(F.when(enough, norms).alias("own"))
+    pooled = _with_excess(held_out.withColumn("pool", F.lit(0)), "pool").agg(norms.alias("pooled"))
+    return (
+        _thirds(texts.drop("calibrates").distinct())
+        .join(own, "language", "left")
+        .crossJoin(F.broadcast(pooled))
+        .withColumn("norms", F.coalesce("own", "pooled"))
+        .select("language", "head", "middle", "norms.*")
     )
 
-    def share(of: str) -> Column:
-        language = Window.partitionBy("language")
-        return F.try_divide(F.sum(of).over(language.orderBy("level")), F.sum(of).over(language))
 
-    def quantile(of: str, share: float) -> Column:
-        return F.min(F.when(F.col(of) >= share, F.col("level")))
+def _noise() -> Column:
+    """How many times as widely texts of this length scatter as those of the median length."""
+    return F.sqrt(F.greatest(F.try_divide("median_tokens", "tokens"), F.lit(1.0)))
 
-    cutoff = quantile("below", rules.trusted_quantile)
-    together = histogram.groupBy(F.lit(0).alias("language"), "level")
-    pooled = together.agg(F.sum("trusted").alias("trusted")).withColumn("below", share("trusted"))
-    fallback = pooled.agg(cutoff).first()[0]
-    enough = F.sum("trusted") >= rules.min_held_out
-    return (
-        histogram.withColumns({"all": share("all"), "below": share("trusted")})
-        .groupBy("language")
-        .agg(
-            quantile("all", 1 / 3).alias("head"),
-            quantile("all", 2 / 3).alias("middle"),
-            F.when(enough, cutoff).otherwise(fallback).alias("cutoff"),
-        )
+
+def _with_excess(texts: DataFrame, group: str) -> DataFrame:
+    """Add the `median` level and the `median_tokens` of each text's group, and its `excess`."""
+    medians = texts.groupBy(group).agg(
+        F.median("level").alias("median"), F.median("tokens").alias("median_tokens")
+    )
+    excess = F.ceil((F.col("level") - F.col("median")) / _noise() * _BINS_PER_NAT) / _BINS_PER_NAT
+    return Lookup(medians, [group]).join(texts, salt_by="text_key").withColumn("excess", excess)
+
+
+def _shows_quantile(rules: QualityRules) -> Column:
+    """Whether a group has so many texts that one of them is expected beyond the quantile."""
+    return F.count("*") * (1 - rules.trusted_quantile) >= 1
+
+
+def _usual_allowance(texts: DataFrame, rules: QualityRules) -> Column:
+    """The least allowance where texts are too few to show their quantile: that of all languages.
+
+    If even these are too few, their scatter above the median bounds the quantile, by the one-sided
+    Vysochanskij-Petunin inequality.
+    """
+    excess, tail = F.col("excess"), 1 - rules.trusted_quantile
+    deviations = math.sqrt(max(4 / (9 * tail) - 1, 0)) if tail else 0
+    bound = deviations * F.sqrt(F.avg(F.when(excess > 0, excess**2)))
+    bound = F.ceil(bound * _BINS_PER_NAT) / _BINS_PER_NAT
+    quantile = F.percentile(excess, rules.trusted_quantile)
+    return F.lit(texts.agg(F.when(_shows_quantile(rules), quantile).otherwise(bound)).first()[0])
+
+
+def _thirds(texts: DataFrame) -> DataFrame:
+    """Per `language`, the levels at which `head` and `middle` end."""
+    language = Window.partitionBy("language")
+    below = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("below") >= share, F.col("level")))
+
+    histogram = texts.groupBy("language", "level").count().withColumn("below", below)
+    return histogram.groupBy("language").agg(
+        quantile(1 / 3).alias("head"), quantile(2 / 3).alias("middle")
     )

@@ -139,6 +139,17 @@ def test_junk_goes_even_where_it_is_half_or_all_of_a_language(spark):
     assert sorted(row.doc_id for row in judged if row.kept) == list(range(220))
 
 
+def test_partly_garbled_texts_go_and_the_reported_cutoff_is_the_one_applied(spark):
+    rows = [(n, prose(n, 40 + n % 160), "xx") for n in range(2000)]
+    # Deliberately corrupted text, made up for the test.
+    rows += [(n, f"{prose(n, 90)} {prose(n, 10, 'xq zzw kkj')}", "xx") for n in range(2000, 2050)]
+    docs = table(spark, SCHEMA, rows)
+    judged = judge_quality(docs, docs.where("doc_id < 1000")).collect()
+    kept = Counter(row.doc_id // 1000 for row in judged if row.kept)
+    assert kept[1] >= 970 and kept[2] == 0
+    assert all(row.kept == (row.perplexity <= row.cutoff) for row in judged)
+
+
 def test_texts_without_words_have_no_perplexity(judged):
     blank = {(row.doc_id, row.perplexity, row.bucket) for row in judged if row.tokens == 0}
     assert blank == {(n, None, None) for n in (1005, 1006, 1007)}
