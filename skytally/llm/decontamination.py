@@ -4,7 +4,8 @@ Documents and items are cut into windows of a few tokens, both word for word and
 the windows are joined by hash. A Bloom filter of the benchmark's windows keeps nearly all of the
 corpus out of that join. Windows that match at the same offset form an alignment. It counts only if
 its slots are consistent: a name or number that recurs in the item is replaced by one and the same
-value throughout, and different ones stay different.
+value throughout, and different ones stay different. Windows that are nearly all slots match far too
+much to start an alignment, so they only extend those that other windows seed.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,9 +47,11 @@ class LeakRules:
 
     Its consistent alignments must cover `min_tokens` tokens of the item, or all of a shorter one.
     Windows have `window` tokens; a shorter item is one window. Items of under `min_item_tokens`
-    tokens, and windows with under `min_fixed_words` words besides their slots, are too common to
-    prove anything. `min_consistency` is the share of an alignment's slots that must agree, which
-    allows for two numbers of a question being equal by chance.
+    tokens are too common to prove anything. So are windows with under `min_fixed_words` words
+    besides their slots, unless they continue one that has enough. An item that has only such
+    windows must match as a whole, and one without any fixed word must match word for word.
+    `min_consistency` is the share of an alignment's slots that must agree, which allows for two
+    numbers of a question being equal by chance.
     """
 
     window: int = 8
@@ -89,17 +92,36 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
     """All documents' keys, and one row for each item that one of them holds."""
-    items = Lookup(_item_windows(benchmark, rules), ["template"])
-    widths = [row.item_width for row in items.table.select("item_width").distinct().collect()]
-    known = build_filter(items.table, "template")
+    items = materialize(_item_windows(benchmark, rules))
+    widths = [row.item_width for row in items.select("item_width").distinct().collect()]
+    known = build_filter(items, "template")
     texts = docs.select(doc_id(), row_key(), text_bytes())
     scanned = _with_windows(texts, widths, lambda tokens, width, hashes: known.candidates(hashes))
     scanned = materialize(scanned)
-    matches = items.join(scanned.select("row_key", F.inline("windows")), salt_by="row_key")
-    return scanned.drop("windows"), _leaks(_alignments(matches), rules)
+    windows = scanned.select("row_key", F.inline("windows"))
+    seeds = Lookup(items.where("seeds"), ["template"]).join(windows, salt_by="row_key")
+    matches = seeds.unionByName(_extensions(seeds, items.where(~F.col("seeds")), windows))
+    whole = F.size("covered") == F.col("item_tokens")
+    # Seeds also count by themselves, so slots that disagree further on cannot hide a leak.
+    alignments = _alignments(seeds).union(_alignments(matches)).where(F.col("telling") | whole)
+    return scanned.drop("windows"), _leaks(alignments, rules)
+
+
+def _extensions(seeds: DataFrame, others: DataFrame, windows: DataFrame) -> DataFrame:
+    """The matches of the items' `others` windows, at just the places where `seeds` expect them."""
+    started = seeds.select("row_key", "item_key", "item_reading", _shift()).distinct()
+    expected = started.join(others, ["item_key", "item_reading"])
+    placed = expected.withColumn("position", F.col("item_position") + F.col("shift"))
+    return placed.drop("shift").join(windows, ["row_key", "position", "template"])
+
+
+def _shift() -> Column:
+    return (F.col("position") - F.col("item_position")).alias("shift")
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """All windows of the items: whether each is `telling`, and whether it `seeds` alignments."""
+
     def of_full_width(tokens: Tokens, width: int, hashes: np.ndarray) -> np.ndarray:
         lengths = np.bincount(tokens.rows)[tokens.rows[: len(hashes)]]
         return np.flatnonzero(np.minimum(lengths, rules.window) == width)
@@ -108,10 +130,14 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     widths = range(min(rules.min_item_tokens, rules.window), rules.window + 1)
     cut = _with_windows(items.distinct(), widths, of_full_width)
     windows = cut.select("item_id", "item_key", F.inline("windows"))
-    telling = windows.where(F.col("width") - F.size("slot_values") >= rules.min_fixed_words)
-    needed = "width", "position", "tokens", "slot_places", "slot_values"
+    fixed = F.col("width") - F.size("slot_values")
+    telling = fixed >= rules.min_fixed_words
+    by_fixed = Window.partitionBy("item_id", "item_key", "reading").orderBy(-fixed, "position")
+    seeds = telling | ((F.row_number().over(by_fixed) == 1) & (fixed > 0))
+    needed = "reading", "width", "position", "tokens", "slot_places", "slot_values"
     renamed = (F.col(name).alias(f"item_{name}") for name in needed)
-    return telling.select("template", "item_id", "item_key", *renamed)
+    flags = telling.alias("telling"), seeds.alias("seeds")
+    return windows.select("template", "item_id", "item_key", *renamed, *flags)
 
 
 def _with_windows(texts: DataFrame, widths: Sequence[int], choose: _Choose) -> DataFrame:
@@ -162,12 +188,12 @@ def _describe(
 
 def _alignments(matches: DataFrame) -> DataFrame:
     """The item's tokens that each alignment has `covered`, and how its slots were filled."""
-    shift = (F.col("position") - F.col("item_position")).alias("shift")
     fillings = F.arrays_zip("item_slot_places", "item_slot_values", "slot_values")
-    keys = "row_key", "item_id", "item_key", "reading", "item_tokens", "width", shift
+    keys = "row_key", "item_id", "item_key", "reading", "item_tokens", "width", _shift()
     aligned = matches.groupBy(*keys).agg(
         F.collect_set("item_position").alias("firsts"),
         F.array_distinct(F.flatten(F.collect_set(fillings))).alias("slots"),
+        F.bool_or("telling").alias("telling"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
     )

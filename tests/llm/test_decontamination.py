@@ -75,6 +75,28 @@ def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(report):
     assert sorted(row.contaminated for row in report if row.doc_id == 99) == [False, True, True]
 
 
+def test_questions_that_are_mostly_slots_are_found_with_new_values(spark):
+    # The questions are made up for the test.
+    items = [
+        (1, "Tom has 3 apples, 4 pears and 5 plums. How many fruits?"),
+        (2, "Tom drives 60 km in two hours"),
+        (3, "Tom mixes 2 cups, 3 grams, 4 liters, 5 pints with 6 ounces"),
+    ]
+    holds = {
+        "so: Ana has 7 figs, 8 limes and 9 dates. How many fruits?": 1,
+        "so: Maria drives 4.5 miles in 20 minutes, they say": 2,
+        "Ana mixes 7 kg, 8 mg, 9 ml, 10 tons with 11 pounds": 3,
+        "Ana eats 7 figs, 8 limes and 9 dates. How many fruits?": None,
+        "Ana has 7 figs, 7 figs and 7 figs. How many fruits?": None,
+        "Maria walks 4.5 miles in 20 minutes": None,
+        "Ana mixes 7 kg, 8 mg, 9 ml, 10 tons with care": None,
+    }
+    benchmark = table(spark, "item_id long, text string", items)
+    rows = sorted(find_leaks(corpus(spark, enumerate(holds)), benchmark).collect())
+    assert [row.item_id for row in rows] == list(holds.values())
+    assert {row.coverage for row in rows if row.contaminated} == {1.0}
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     nothing = table(spark, "item_id long, text string", [])
     assert not find_leaks(corpus(spark, [(1, ITEM)]), nothing).first().contaminated
