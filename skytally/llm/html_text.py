@@ -23,15 +23,17 @@ class LineBlockRules:
     """How the distribution is drawn and read.
 
     Lengths are summed over `window` lines. A surge reaches `surge_share` of the page's highest
-    sum, so a page with a one-line article has one too. A line counts for nothing if more than
+    sum, so a page with a one-line article has one too. A sum of `surge_length`, about two
+    sentences, is a surge however long other blocks are. A line counts for nothing if more than
     `max_link_share` of it is links. If the page marks an article, other lines count
-    `unmarked_weight` of their length.
+    `unmarked_weight` of their length, and surge only by their share.
     """
 
     window: int = 3
     surge_share: float = 0.5
     max_link_share: float = 0.5
     unmarked_weight: float = 0.1
+    surge_length: int = 140
 
 
 def _spaced(lines: list[Line], rules: LineBlockRules) -> Iterator[tuple[Line | None, float]]:
@@ -55,8 +57,12 @@ def main_text(page: str, rules: LineBlockRules = LineBlockRules()) -> str:
     # Sum number i is over the window that ends with line i.
     sums = np.convolve(lengths, np.ones(rules.window))
     rises_and_dives = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2)
-    surge = rules.surge_share * sums.max()
-    surging = [sums[rise:dive].max() >= surge for rise, dive in rises_and_dives]
+    top, relative = max(line.mark for line in lines if line), rules.surge_share * sums.max()
+    either = min(relative, rules.surge_length)
+    surging = [
+        sums[rise:dive].max() >= (either if lines[rise].mark == top else relative)
+        for rise, dive in rises_and_dives
+    ]
     # A marked article goes on after a list of links, however little of it is left.
     owners = {lines[rise].owner for rise, _ in rises_and_dives[surging] if lines[rise].mark}
     kept = (

@@ -37,6 +37,14 @@ def test_exactly_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("longest", [120, 5000])
+@pytest.mark.parametrize("container", ["<div>", "<div class=story>"])
+def test_a_long_section_does_not_push_out_its_siblings(longest, container):
+    sections = [prose(1, 40), prose(2, longest), prose(3, 40)]
+    page = "".join(f"{container}<p>{section}</p></div>" for section in sections)
+    assert main_text(f"{page}<div><p>{NOISE}</p></div>") == "\n".join(sections)
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
