@@ -42,7 +42,7 @@ def test_secret_findings_match_a_full_scan(spark, medium_tables, texts):
     assert len(found) == len(texts) and any(row.n_assign for row in found)
     for row in found:
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, length) in GENERIC_SECRETS.items()
             for match in re.finditer(pattern, texts[row.doc_id], re.ASCII)
             if len(match[group]) >= length
@@ -52,6 +52,17 @@ def test_secret_findings_match_a_full_scan(spark, medium_tables, texts):
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"é token=short passwd: '{'ab' * 12}'"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = plans.secret_findings(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
+    assert row.spans == "assign:14:47,hex:23:47"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
 def test_page_texts_are_the_articles(spark, medium_tables):
     expected = {}
     for page_id, page in column_by_id(medium_tables, "pages", "html").items():

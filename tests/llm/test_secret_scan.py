@@ -14,9 +14,9 @@ HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP00" * 2
 LONG = prose(1, 200_000)
 CASES = [
-    (1, f'é😀 Token = "{HEX}"', [("assign", 12, 44), ("hex", 12, 44)]),
+    (1, f'é😀 Token = "{HEX}"', [("assign", 3, 44), ("hex", 12, 44)]),
     (2, f"{ACCESS} {ACCESS[:-1]} {HEX[:23]}", [("access", 0, 20)]),
-    (3, "token=token: swallowed, API_KEY:'sixsix' paſſword=notascii", [("assign", 33, 39)]),
+    (3, "token=token: swallowed, API_KEY:'sixsix' paſſword=notascii", [("assign", 24, 39)]),
     (4, f"ghp_{'X' * 36} ftp://me:made-up@host", [("github", 0, 40), ("url_password", 50, 57)]),
     (5, f"{LONG} {HEX}", [("hex", len(LONG) + 1, len(LONG) + 33)]),
     (6, None, []),
