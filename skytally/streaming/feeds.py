@@ -1,6 +1,9 @@
 """Streams that keep the dashboard's feeds of the newest readings and anomalies."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,10 +34,34 @@ def start_feed(
     entries: DataFrame, feed: VersionedTable, run: StreamRun, size: int = FEED_SIZE
 ) -> StreamingQuery:
     """Keep the `size` entries that arrived last in `feed`, which is readable at all times."""
-    columns = [name for name in feed.layout.schema.names if name != "feed_position"]
+    shown = entries.select(*_entry_columns(feed))
+    return run.for_each_batch(shown, lambda batch, label: _refresh(feed, batch, size, label))
+
+
+def start_message_feed(
+    messages: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    feed: VersionedTable,
+    run: StreamRun,
+    size: int = FEED_SIZE,
+) -> StreamingQuery:
+    """Like `start_feed`, for a topic. Only the newest messages of a batch are parsed.
+
+    `parse` must give one entry for each message, with the message's id and arrival.
+    """
 
     def refresh(batch: DataFrame, label: str) -> None:
-        feed.replace(newest(batch.unionByName(feed.read().select(*columns)), size), label)
-        feed.tidy()
+        last = batch.orderBy(F.desc("arrived_at"), F.desc("message_id")).limit(size)
+        _refresh(feed, parse(last), size, label)
+
+    return run.for_each_batch(messages, refresh)
+
+
+def _entry_columns(feed: VersionedTable) -> list[str]:
+    return [name for name in feed.layout.schema.names if name != "feed_position"]
+
 
-    return run.for_each_batch(entries.select(*columns), refresh)
+def _refresh(feed: VersionedTable, entries: DataFrame, size: int, label: str) -> None:
+    columns = _entry_columns(feed)
+    feed.replace(newest(entries.select(*columns).union(feed.read().select(*columns)), size), label)
+    feed.tidy()

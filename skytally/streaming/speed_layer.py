@@ -70,17 +70,18 @@ class SpeedLayer:
             detection = group.add(
                 *start_detection(graded, profile, *outputs, run.part("detection"), rules)
             )
-            entries = graded_readings(graded)
             group.add(
                 start_sliding_windows(graded, self.windows, run.part("windows"), lateness),
-                feeds.start_feed(entries, self.reading_feed, run.part("reading_feed")),
+                feeds.start_message_feed(
+                    graded, graded_readings, self.reading_feed, run.part("reading_feed")
+                ),
                 start_archiving(graded, self.reading_archive, run.part("archive")),
             )
             if not run.every:
                 group.wait(detection)
 
-            found = parse_anomalies(self.anomaly_topic.stream())
-            group.add(feeds.start_feed(found, self.anomaly_feed, run.part("anomaly_feed")))
+            found, feeding = self.anomaly_topic.stream(), run.part("anomaly_feed")
+            group.add(feeds.start_message_feed(found, parse_anomalies, self.anomaly_feed, feeding))
             group.wait()
 
     def account(self) -> DataFrame:
