@@ -7,7 +7,9 @@ the negative log of how likely a reading is next to the most usual one: 0 is as
 10 is some 20,000 times rarer.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.numbers import clamp, total
@@ -72,11 +74,10 @@ class UsualConditions:
         missing, or if the place had none of its kind in training. Unless `status` is "scored", the
         score is null: the reading has "no_place" or "no_time", or comes from an "unknown_place".
         """
-        folder = self._versions.newest_folder()
-        blocks = Lookup(_BLOCK_TABLE.read(self._spark, f"{folder}/blocks"), [*PLACE, "block"])
-        sectors = Lookup(_SECTOR_TABLE.read(self._spark, f"{folder}/sectors"), [*PLACE, "sector"])
-        matched = blocks.join(_with_cells(readings), "left", salt_by="reading_id")
-        matched = _with_values(sectors.join(matched, "left", salt_by="reading_id"))
+        placed = Lookup(self._by_place(), PLACE).join(readings, "left", salt_by="reading_id")
+        figures = {name: F.get(name, F.col("block")) for name in _BLOCK_FIGURES}
+        figures["direction_surprise"] = F.get("direction_surprise", F.col("sector"))
+        matched = _with_values(_with_cells(placed).withColumns(figures))
         standardized = matched.withColumns(
             {f"{x}_z": (F.col(x) - F.col(f"{x}_mean")) / F.col(f"{x}_std") for x in _MIN_SPREAD}
         )
@@ -111,6 +112,20 @@ class UsualConditions:
             status.alias("status"),
         )
 
+    def _by_place(self) -> DataFrame:
+        """The newest model with one row per place, so that a single join brings all of it."""
+        folder = self._versions.newest_folder()
+        blocks = _BLOCK_TABLE.read(self._spark, f"{folder}/blocks").groupBy(*PLACE, *_SEASON)
+        sectors = _SECTOR_TABLE.read(self._spark, f"{folder}/sectors").groupBy(*PLACE)
+        by_sector = _as_arrays(sectors, "sector", ["direction_surprise"])
+        return _as_arrays(blocks, "block", _BLOCK_FIGURES).join(by_sector, list(PLACE))
+
+
+def _as_arrays(groups: GroupedData, index: str, figures: Sequence[str]) -> DataFrame:
+    """Each figure as an array, for groups that have one row for every `index` from 0 on."""
+    gathered = groups.agg(F.sort_array(F.collect_list(F.struct(index, *figures))).alias("rows"))
+    return gathered.withColumns({name: F.col("rows")[name] for name in figures}).drop("rows")
+
 
 def _with_cells(readings: DataFrame) -> DataFrame:
     block = (utc_hour("event_time") / _BLOCK_HOURS).cast("int")

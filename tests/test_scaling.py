@@ -135,6 +135,12 @@ def test_the_profile_reads_only_its_columns_and_shuffles_once(spark, small_table
     assert "partial_avg" in plan
 
 
+def test_readings_meet_a_large_model_in_one_join(spark, awkward_tables, configure, plan_of):
+    configure({BROADCAST_LIMIT: "-1", "spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(plans()["learned_anomaly_scores"](spark, awkward_tables))
+    assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 1
+
+
 def test_top_days_are_cut_before_the_shuffle_by_country(spark, small_tables, plan_of):
     plan = plan_of(records.top_days(read_table(spark, small_tables, "daily_history")))
     assert re.search(r"row_number\(\), 10, Partial", plan)
