@@ -1,6 +1,6 @@
 """Roll-ups and checks of the stored live readings."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -25,6 +25,7 @@ from skytally.functions.weather import (
 )
 from skytally.operators.feeds import ARRIVAL
 from skytally.operators.history import usable_rows
+from skytally.operators.partitioning import tasks_for
 from skytally.operators.sequences import with_run_numbers
 from skytally.schemas import PLACE, PLACE_DAY
 
@@ -40,12 +41,18 @@ def placed_and_timed(readings: DataFrame) -> DataFrame:
     return readings.where(has_place() & F.col("event_time").isNotNull())
 
 
-def observations(readings: DataFrame) -> DataFrame:
-    """One row per place and event time, with the values of the poll that arrived last."""
+def observations(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per place and event time, with the values of the poll that arrived last.
+
+    `within` names columns to keep that follow from place and time. Readings that are partitioned
+    by them are not shuffled again, and come out in order of them and then of time.
+    """
     # This aggregate sorts its input, which is quickest with the most varied key in front.
-    polls = placed_and_timed(readings).groupBy("event_time", "city", "country")
+    keys = dict.fromkeys([*within, "event_time", "city", "country"])
+    polls = placed_and_timed(readings).groupBy(*keys)
     last = polls.agg(F.max(F.struct(*ARRIVAL, *_VALUES)).alias("last"))
-    return last.select(*PLACE, "event_time", *(f"last.{name}" for name in _VALUES))
+    kept = dict.fromkeys([*PLACE, "event_time", *within])
+    return last.select(*kept, *(f"last.{name}" for name in _VALUES))
 
 
 def hourly(readings: DataFrame) -> DataFrame:
@@ -83,16 +90,28 @@ def stuck_stretches(readings: DataFrame, min_observations: int = 10) -> DataFram
     """Stretches of a place's successive observations with unchanging temperature and wind.
 
     Stretches are first found within each day. Only the two that touch a day's ends can go on in
-    another day, so joining them up takes two rows per place and day.
+    another day, so joining them up takes two rows per place and day. More readings make more
+    tasks, not larger ones.
     """
     values = F.struct(*_VALUES)
-    in_day = Window.partitionBy(*PLACE, "day").orderBy("event_time")
-    series = observations(readings.dropna(subset=_VALUES)).withColumn("day", utc_date("event_time"))
-    at_an_end = F.lag("day").over(in_day).isNull() | F.lead("day").over(in_day).isNull()
-    series = series.withColumn("at_an_end", at_an_end)
+    # The hash in front settles most comparisons of the sort without looking at the names.
+    place_day = ("day_hash", "day", *PLACE)
+    polls = (
+        placed_and_timed(readings.dropna(subset=_VALUES))
+        .withColumn("day", utc_date("event_time"))
+        .withColumn("day_hash", F.hash("day", *PLACE))
+        .repartition(tasks_for(readings), "day_hash")
+    )
+    in_day = Window.partitionBy(*place_day).orderBy("event_time")
+    before, after = F.lag(values).over(in_day), F.lead(values).over(in_day)
+    series = observations(polls, place_day).withColumns({"before": before, "after": after})
+    series = series.withColumn("at_an_end", F.isnull("before") | F.isnull("after"))
+    continues = values == F.col("before")
+    if min_observations > 1:
+        series = series.where(F.col("at_an_end") | continues | (values == F.col("after")))
     pieces = (
-        with_run_numbers(series, in_day, continues=values == F.lag(values).over(in_day))
-        .groupBy(*PLACE, "day", "run", *_VALUES)
+        with_run_numbers(series, in_day, continues)
+        .groupBy(*place_day, "run", *_VALUES)
         .agg(
             F.min("event_time").alias("stuck_from"),
             F.max("event_time").alias("stuck_until"),
