@@ -20,8 +20,6 @@ STREAM_LOG = "_spark_metadata"
 _MAX_FOLDER_BYTES = 240
 # The characters that Spark writes as three bytes in a folder name.
 _ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
-# Names that would be read back as null, be skipped as unfinished copies or break a path.
-_UNFIT_FOR_FOLDERS = r"\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z|[\x00}]"
 _HASH_LENGTH = 64
 
 
@@ -35,7 +33,11 @@ def _fits_a_folder(name: Column) -> Column:
     size = F.octet_length(name)
     escaped_size = size + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_FOLDERS))
     short_enough = (3 * size <= _MAX_FOLDER_BYTES) | (escaped_size <= _MAX_FOLDER_BYTES)
-    return short_enough & ~name.rlike(_UNFIT_FOR_FOLDERS)
+    # Every row comes by here, and plain comparisons need not decode its names as a pattern would.
+    read_as_null = name == "__HIVE_DEFAULT_PARTITION__"
+    skipped_as_unfinished = name.endswith("._COPYING_")
+    breaks_a_path = name.contains("\x00") | name.contains("}")
+    return short_enough & ~(read_as_null | skipped_as_unfinished | breaks_a_path)
 
 
 def _folder_name(name: Column) -> Column:
