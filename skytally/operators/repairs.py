@@ -1,12 +1,14 @@
 """Repairing the faults that a daily history is known to have, before it feeds a profile."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.functions import computed_once
 from skytally.functions.numbers import exceeds
 from skytally.functions.weather import PLAUSIBLE_TEMPERATURE, if_plausible
 from skytally.operators.history import has_a_measure, usable_rows
 from skytally.operators.lookups import Lookup
+from skytally.operators.partitioning import tasks_for
 from skytally.schemas import DAY_MEASURES, PLACE, PLACE_DAY, PLACE_MONTH
 
 # Closed ranges beyond which nothing has ever been measured: in °C, and in any usual unit of wind.
@@ -24,6 +26,8 @@ _MIN_REACH = 20.0
 _STORM_FACTOR = 3.0
 # Among fewer days there is no majority to tell which temperature is the spike.
 _MIN_DAYS = 3
+# The hash in front settles most comparisons of a sort without looking at the names.
+_MONTH_KEY = ("month_hash", *PLACE_MONTH)
 
 
 def fahrenheit_places(history: DataFrame, min_share: float = 0.1, min_days: int = 7) -> DataFrame:
@@ -55,32 +59,45 @@ def in_celsius(history: DataFrame) -> DataFrame:
     return rows.withColumns(converted).drop("in_fahrenheit")
 
 
-def _fence(measure: str) -> Column:
-    """An aggregate: the `median` of a place's month, and the `reach` of sound values around it.
+def _month_figures(measure: str) -> dict[str, Column]:
+    """The quartiles of a measure in the row's place and month, and the days that they rest on."""
+    month = Window.partitionBy(*_MONTH_KEY)
+    value = F.when(~F.col("is_copy"), F.col(measure))
+    dated = F.when(value.isNotNull(), F.col("obs_date"))
+    count, first, last = (of(dated).over(month) for of in (F.count, F.min, F.max))
+    return {
+        f"{measure}_quartiles": F.percentile_approx(value, [0.25, 0.5, 0.75]).over(month),
+        f"{measure}_days": F.least(count, F.datediff(last, first) + 1),
+    }
+
+
+def _is_spike(measure: str) -> Column:
+    """Whether a value lies beyond the reach of sound values around its month's median.
 
     The spread is taken on the side of the median where spikes have not widened it.
     """
-    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75])
-    lower, median, upper = (quartiles[at] for at in range(3))
+    lower, median, upper = (F.col(f"{measure}_quartiles")[at] for at in range(3))
     reach = _FENCE_SPREADS * F.least(median - lower, upper - median)
-    dated = F.when(F.isnotnull(measure), F.col("obs_date"))
-    can_tell = F.least(F.count(dated), F.datediff(F.max(dated), F.min(dated)) + 1) >= _MIN_DAYS
+    can_tell = F.col(f"{measure}_days") >= _MIN_DAYS
     if measure == "wind_max":
         # Wind spikes only upwards, so even of two values the lower can be trusted.
         reach, can_tell = F.greatest(reach, _STORM_FACTOR * median), F.lit(True)
-    fence = F.struct(median.alias("median"), F.greatest(reach, F.lit(_MIN_REACH)).alias("reach"))
-    return F.when(can_tell, fence).alias(f"{measure}_fence")
+    return can_tell & exceeds(F.abs(F.col(measure) - median), F.greatest(reach, F.lit(_MIN_REACH)))
 
 
-def _without_spikes(rows: DataFrame) -> DataFrame:
-    """Null the values beyond their month's fence. Identical copies of a row count once in it."""
-    distinct = rows.select(*PLACE_DAY, "month", *DAY_MEASURES).distinct()
-    fences = Lookup(distinct.groupBy(*PLACE_MONTH).agg(*map(_fence, DAY_MEASURES)), PLACE_MONTH)
-    fenced = fences.join(rows, salt_by="obs_date")
-    for name in DAY_MEASURES:
-        spike = exceeds(F.abs(F.col(name) - F.col(f"{name}_fence.median")), f"{name}_fence.reach")
-        fenced = fenced.withColumn(name, F.when(spike, None).otherwise(F.col(name)))
-    return fenced
+def _without_spikes(rows: DataFrame, tasks: int) -> DataFrame:
+    """Null the values beyond their month's fence. Identical copies of a row count once in it.
+
+    One shuffle by place and calendar month serves to find the fences and to apply them.
+    """
+    months = rows.withColumn("month_hash", F.hash(*PLACE_MONTH)).repartition(tasks, "month_hash")
+    content = F.struct("obs_date", *DAY_MEASURES)
+    in_order = Window.partitionBy(*_MONTH_KEY).orderBy("obs_date", *DAY_MEASURES)
+    marked = months.withColumn("is_copy", content.eqNullSafe(F.lag(content).over(in_order)))
+    figures = {name: figure for m in DAY_MEASURES for name, figure in _month_figures(m).items()}
+    sound = (F.when(_is_spike(m), None).otherwise(F.col(m)).alias(m) for m in DAY_MEASURES)
+    fenced = marked.withColumns(figures).withColumn("sound", computed_once(F.struct(*sound)))
+    return fenced.select(*PLACE_DAY, "sound.*")
 
 
 def repair(history: DataFrame) -> DataFrame:
@@ -91,7 +108,7 @@ def repair(history: DataFrame) -> DataFrame:
     """
     possible = {name: if_plausible(name, POSSIBLE_TEMPERATURE) for name in _TEMPERATURES}
     possible["wind_max"] = if_plausible("wind_max", POSSIBLE_WIND)
-    rows = _without_spikes(in_celsius(history).withColumns(possible))
+    rows = _without_spikes(in_celsius(history).withColumns(possible), tasks_for(history))
     high, low = F.col("temp_max"), F.col("temp_min")
     return rows.select(
         *PLACE_DAY,

@@ -58,3 +58,14 @@ def test_spikes_go_but_a_storm_and_a_windy_summit_stay(spark):
     found = rows_of(repaired, "city", "obs_date", "temp_max", "wind_max")
     assert [row[2] for row in found] == [4.5, 5.0, 5.5] * 3
     assert [row[3] for row in found] == [24.9, None, 21.4, *winds["Coast"], *winds["Summit"]]
+
+
+def test_fences_are_found_and_applied_after_one_shuffle(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.adaptive.enabled": "false"})
+    rows = [day(f"2020-01-{n:02}", 55.0 if n == 9 else 10.0) for n in range(1, 10)]
+    result = repair(frame(spark, schemas.HISTORY, rows * 2))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert [row.temp_max for row in result.orderBy("obs_date").collect()] == [10] * 16 + [None] * 2
