@@ -224,6 +224,47 @@ def test_compaction_leaves_large_files_alone(spark, tmp_path):
     assert values_of(archive.read(), "reading_id") == list(range(1, 40))
 
 
+def test_compaction_beside_large_files_joins_no_rows_and_deletes_by_folder(
+    spark, tmp_path, monkeypatch, capsys
+):
+    archive = Archive(spark, str(tmp_path), layouts.READING_ARCHIVE)
+    for first in (0, 100):
+        small = [reading(first + n, country="Wide/land", city=str(n)) for n in range(10)]
+        large = [reading(first + n, city="Big") for n in range(10, 99)]
+        archive.append(readings_of(spark, *small, *large, reading(first + 99)))
+    write, remove, removed = Layout.write, Location.remove, []
+
+    def explain_and_write(layout, rows, path):
+        rows.explain()
+        write(layout, rows, path)
+
+    def note_and_remove(location):
+        removed.append(location.path.rpartition("/")[2])
+        remove(location)
+
+    monkeypatch.setattr(Layout, "write", explain_and_write)
+    monkeypatch.setattr(Location, "remove", note_and_remove)
+    assert archive.compact(small_file_bytes=1000) == CompactionReport(24, 13)
+    assert "Join" not in capsys.readouterr().out
+    assert Counter(removed) == {"country=Wide%2Fland": 2, "city=Alba": 2, "_replaced": 3}
+    assert files_by_city(tmp_path).total() == 13
+    assert values_of(archive.read(), "reading_id") == list(range(200))
+
+
+def test_a_few_files_are_passed_over_without_shuffling_rows(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for rows in ([reading(1), reading(2, city="Solo")], [reading(3)]):
+        Archive(spark, str(tmp_path), layouts.READING_ARCHIVE).append(readings_of(spark, *rows))
+    archive = Archive(spark, str(tmp_path), layouts.READING_ARCHIVE)
+    archive.compact()
+    rows = archive.read()
+    rows.explain()
+    plan = capsys.readouterr().out.splitlines()
+    picks = [line for line in plan if "LeftSemi" in line or "LeftAnti" in line]
+    assert picks and all("BroadcastHashJoin" in line for line in picks)
+    assert values_of(rows, "reading_id") == [1, 2, 3]
+
+
 def test_a_stopped_compaction_changes_nothing_and_can_be_run_again(spark, tmp_path, monkeypatch):
     archive = Archive(spark, str(tmp_path), layouts.READING_ARCHIVE)
     for reading_id in (1, 2):
