@@ -7,6 +7,7 @@ its perplexity. What is normal differs by language, so the cutoff is a quantile
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,15 @@ from skytally.llm import kneser_ney
 from skytally.llm.bloom import sift
 from skytally.llm.documents import doc_id, row_key, whole_text, without
 from skytally.operators.lookups import Lookup
+from skytally.session import RELEASING_SHUFFLES, unless_chosen
 from skytally.sources.scratch import materialize, materialize_measured
 
 # Quantiles come from a histogram of log perplexity with this many bins per nat.
 _BINS_PER_NAT = 100
 # So many ids make a broadcast of some 30 MB, which is far cheaper than shuffling the texts.
 MAX_BROADCAST_IDS = 1_000_000
+# Shuffled trigrams outweigh the compressed corpus, so it is scored in parts, one after the other.
+_SCORING_TURNS = 2
 
 
 @dataclass(frozen=True)
@@ -60,8 +64,11 @@ def judge_quality(
     texts = docs.select(doc_id(), row_key(), text_key, "lang", "text")
     held_out = F.pmod("text_key", F.lit(rules.hold_out_one_in)) == 0
 
-    model = kneser_ney.train(_texts_of(texts.where(~held_out), trusted))
-    scores = materialize(kneser_ney.score(texts, model))
+    with unless_chosen(docs.sparkSession, RELEASING_SHUFFLES):
+        model = kneser_ney.train(_texts_of(texts.where(~held_out), trusted))
+        turn = F.pmod(F.hash("row_key"), F.lit(_SCORING_TURNS))
+        parts = (kneser_ney.score(texts.where(turn == n), model) for n in range(_SCORING_TURNS))
+        scores = reduce(DataFrame.union, map(materialize, parts))
 
     marked = scores.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
     limits = _limits(marked, F.col("trusted") & held_out, rules)

@@ -14,6 +14,10 @@ FOLDER_WRITING = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+# For steps whose result is stored or collected: their shuffle files go when they end, and not only
+# when the driver next collects its garbage.
+RELEASING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Runtime settings that apply unless spark-submit or the caller has chosen a value.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -166,3 +166,18 @@ def test_too_many_trusted_ids_for_a_broadcast_give_the_same_scores(spark, monkey
     by_broadcast = sorted(judge_quality(docs, trusted).collect())
     monkeypatch.setattr(quality, "MAX_BROADCAST_IDS", 29)
     assert sorted(judge_quality(docs, trusted).collect()) == by_broadcast
+
+
+def test_the_corpus_is_scored_in_parts_that_release_their_shuffles(spark, monkeypatch):
+    docs = table(spark, SCHEMA, [(n, prose(n, 30), "xx") for n in range(200)])
+    score, parts = kneser_ney.score, []
+
+    def note_and_score(part, model):
+        assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "true"
+        parts.append(part.count())
+        return score(part, model)
+
+    monkeypatch.setattr(kneser_ney, "score", note_and_score)
+    judged = judge_quality(docs, docs.where("doc_id < 100")).collect()
+    assert sorted(row.doc_id for row in judged) == list(range(200))
+    assert sum(parts) == 200 and max(parts) < 120
