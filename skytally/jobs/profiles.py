cleaned_profile_rebuild: stop reshuffling the repaired days

Symptom: A rebuild shuffled about five times the size of its input.
Evidence: On 0.08 GB (4 million history rows) it wrote and read 430 MB of shuffle. 250 MB of that moved days which the repair had already grouped by place and month: 79 MB to drop copies and 171 MB for two exchanges of value counts.
Fix: Copies are merged in the repair's own partitions and sort order. The distinct days, at most 31 a year per place and month, then move once for their quartiles, to a number of tasks that grows with their count. Raw history is still counted before it is shuffled, as its repeats have no bound.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2115 -> 2282 s, shuffle 6.49 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 24 -> 38 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 12795 -> 10184 s, shuffle 45.41 -> 16.56 GB, spill 6.11 -> 5.60 GB, read 4.42 -> 4.42 GB, longest task 176 -> 164 s, peak JVM execution memory of a task 1040 -> 974 MB; with hot keys, at 1 GB of input CPU 2762 -> 2532 s, shuffle 6.00 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -1,6 +1,7 @@
 """Storing, validating and enriching the seasonal profile."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytally import schemas
@@ -12,7 +13,7 @@ from skytally.operators.repairs import repair
 from skytally.schemas import INT, LONG, PLACE, PLACE_KEY, record
 from skytally.sources import layouts
 from skytally.sources.layouts import Layout, profile_layout
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import materialize, materialize_measured
 from skytally.sources.versioned import VersionedTable
 
 INCOMPLETE_PLACES = Layout(
@@ -69,9 +70,10 @@ def rebuild_cleaned(table: VersionedTable, history: DataFrame, readings: DataFra
     deleted, so that any reader of the folder sees the new rows alone.
     """
     variants = name_variants(history.select(*PLACE).union(readings.select(*PLACE)))
-    days = materialize(deduplicate(repair(with_usual_names(history, variants))))
+    repaired = repair(with_usual_names(history, variants), keep_month_key=True)
+    days, count = materialize_measured(deduplicate(repaired), F.count("*"))
     old = table.read()
-    table.replace(profiles.enrich_over_days(profiles.seasonal_profile(days), days))
+    table.replace(profiles.enrich_over_days(profiles.seasonal_profile(days), days, count))
     changes = materialize(profiles.profile_changes(old, table.read()))
     table.versions.discard_own_obsolete(keep=1)
     return changes

@@ -30,18 +30,26 @@ def value_counts(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, st
     return values.groupBy(*keys, "measure", "value").agg(F.count("*").alias("copies"))
 
 
-def describe(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+def describe(
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str], tasks: int | None = None
+) -> DataFrame:
     """One row per key with the deviation, extremes and quartiles of each measure.
 
     `measures` maps a prefix to a column: `{"temp": "temp_max"}` gives `temp_std`, `temp_min`,
     `temp_max`, `temp_median`, `temp_q25` and `temp_q75`. The quantile p of n values is the one at
     ascending position ceil(p * n).
+
+    With `tasks`, the rows are shuffled once to so many tasks, instead of their value counts twice.
+    That is only for rows of which no key can have very many.
     """
     group = Window.partitionBy(*keys, "measure")
     ascending = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value, copies = F.col("value"), F.col("copies")
     # Partitioned by key alone, the windows and the final aggregate share one shuffle.
-    counts = value_counts(rows, keys, measures).repartition(*keys)
+    if tasks is None:
+        counts = value_counts(rows, keys, measures).repartition(*keys)
+    else:
+        counts = value_counts(rows.repartition(tasks, *keys), keys, measures)
     ranked = counts.withColumn("position", F.sum(copies).over(ascending)).withColumns(
         {
             "size": F.sum(copies).over(group),

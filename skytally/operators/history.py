@@ -14,6 +14,9 @@ from skytally.functions.weather import PLAUSIBLE_TEMPERATURE, PLAUSIBLE_WIND
 from skytally.operators.sequences import earlier_rows
 from skytally.schemas import DATE, DAY_MEASURES, PLACE, PLACE_DAY, PLACE_MONTH
 
+# The hash in front settles most comparisons of a sort without looking at the names.
+MONTH_KEY = ("month_hash", *PLACE, "calendar_month")
+
 _DAYS_OF_A_MONTH = range(1, 32)
 
 
@@ -33,6 +36,13 @@ def usable_rows(history: DataFrame) -> DataFrame:
     return _with_calendar(history).where(has_place() & F.col("obs_date").isNotNull())
 
 
+def with_month_key(usable: DataFrame) -> DataFrame:
+    """Add the columns of `MONTH_KEY`, which the rows of one place and calendar month share."""
+    return usable.withColumns(
+        {"month_hash": F.hash(*PLACE_MONTH), "calendar_month": F.col("month")}
+    )
+
+
 def extremes() -> list[Column]:
     """Aggregates for the most extreme value of each daily measure, under the measure's name."""
     return [
@@ -84,11 +94,14 @@ def deduplicate(history: DataFrame) -> DataFrame:
 
     The history has no load time, so the most complete copy wins, then the one with the greatest
     measures. The choice does not depend on row order.
+
+    Rows that a repair has partitioned and sorted by `MONTH_KEY` are merged where they are.
     """
     completeness = count_true(F.col(name).isNotNull() for name in DAY_MEASURES)
+    place = MONTH_KEY if set(MONTH_KEY) <= set(history.columns) else PLACE
     days = (
         usable_rows(history)
-        .groupBy(*PLACE_DAY)
+        .groupBy(*place, "obs_date")
         .agg(
             F.max(F.struct(completeness, *DAY_MEASURES)).alias("best"), F.count("*").alias("copies")
         )

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 750_000
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
     """How many tasks share `rows` in parts of bounded size; a multiple of the number of cores.
 
-    This counts the rows, which is cheapest for a stored table before any filter.
+    Without a `count` this counts the rows, which is cheapest for a stored table before any filter.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(rows.count() / (cores * ROWS_PER_TASK)))
+    count = rows.count() if count is None else count
+    return cores * max(1, math.ceil(count / (cores * ROWS_PER_TASK)))

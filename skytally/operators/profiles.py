@@ -13,6 +13,7 @@ from skytally.functions.places import has_place
 from skytally.functions.weather import PLAUSIBLE_TEMPERATURE, PLAUSIBLE_WIND, is_climate_alert
 from skytally.operators import distributions
 from skytally.operators.history import all_rows, usable_rows
+from skytally.operators.partitioning import tasks_for
 from skytally.schemas import PLACE, PLACE_MONTH
 
 MONTHS = 12
@@ -116,10 +117,20 @@ def enrich_over_profile(profile: DataFrame) -> DataFrame:
     return valid_rows(profile).withColumns(statistics).select(*schemas.ENRICHED_PROFILE.names)
 
 
-def enrich_over_days(profile: DataFrame, history: DataFrame) -> DataFrame:
-    """The valid profile, with the deviation, extremes and exact quartiles of the daily maxima."""
+def enrich_over_days(
+    profile: DataFrame, history: DataFrame, distinct_days: int | None = None
+) -> DataFrame:
+    """The valid profile, with the deviation, extremes and exact quartiles of the daily maxima.
+
+    For a deduplicated `history`, give its number of rows as `distinct_days`. Even a busy place then
+    has at most 31 rows a year in a month, so they need not be counted before they are shuffled.
+    """
     measures = {"temp": "temp_max", "wind": "wind_max"}
-    dispersion = distributions.describe(usable_rows(history), PLACE_MONTH, measures)
+    tasks = None
+    if distinct_days is not None:
+        # A task holds each value three times: in the two steps of the count and in the sort.
+        tasks = 3 * len(measures) * tasks_for(history, distinct_days)
+    dispersion = distributions.describe(usable_rows(history), PLACE_MONTH, measures, tasks)
     return valid_rows(profile).join(dispersion, list(PLACE_MONTH))
 
 

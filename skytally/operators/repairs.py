@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions import computed_once
 from skytally.functions.numbers import exceeds
 from skytally.functions.weather import PLAUSIBLE_TEMPERATURE, if_plausible
-from skytally.operators.history import has_a_measure, usable_rows
+from skytally.operators.history import MONTH_KEY, has_a_measure, usable_rows, with_month_key
 from skytally.operators.lookups import Lookup
 from skytally.operators.partitioning import tasks_for
-from skytally.schemas import DAY_MEASURES, PLACE, PLACE_DAY, PLACE_MONTH
+from skytally.schemas import DAY_MEASURES, PLACE
 
 # Closed ranges beyond which nothing has ever been measured: in °C, and in any usual unit of wind.
 # They are wider than the plausible ranges, so that ice caps and summits keep their values.
@@ -26,8 +25,6 @@ _MIN_REACH = 20.0
 _STORM_FACTOR = 3.0
 # Among fewer days there is no majority to tell which temperature is the spike.
 _MIN_DAYS = 3
-# The hash in front settles most comparisons of a sort without looking at the names.
-_MONTH_KEY = ("month_hash", *PLACE_MONTH)
 
 
 def fahrenheit_places(history: DataFrame, min_share: float = 0.1, min_days: int = 7) -> DataFrame:
@@ -61,7 +58,7 @@ def in_celsius(history: DataFrame) -> DataFrame:
 
 def _month_figures(measure: str) -> dict[str, Column]:
     """The quartiles of a measure in the row's place and month, and the days that they rest on."""
-    month = Window.partitionBy(*_MONTH_KEY)
+    month = Window.partitionBy(*MONTH_KEY)
     value = F.when(~F.col("is_copy"), F.col(measure))
     dated = F.when(value.isNotNull(), F.col("obs_date"))
     count, first, last = (of(dated).over(month) for of in (F.count, F.min, F.max))
@@ -90,29 +87,30 @@ def _without_spikes(rows: DataFrame, tasks: int) -> DataFrame:
 
     One shuffle by place and calendar month serves to find the fences and to apply them.
     """
-    months = rows.withColumn("month_hash", F.hash(*PLACE_MONTH)).repartition(tasks, "month_hash")
+    months = with_month_key(rows).repartition(tasks, "month_hash")
     content = F.struct("obs_date", *DAY_MEASURES)
-    in_order = Window.partitionBy(*_MONTH_KEY).orderBy("obs_date", *DAY_MEASURES)
+    in_order = Window.partitionBy(*MONTH_KEY).orderBy("obs_date", *DAY_MEASURES)
     marked = months.withColumn("is_copy", content.eqNullSafe(F.lag(content).over(in_order)))
     figures = {name: figure for m in DAY_MEASURES for name, figure in _month_figures(m).items()}
     sound = (F.when(_is_spike(m), None).otherwise(F.col(m)).alias(m) for m in DAY_MEASURES)
-    fenced = marked.withColumns(figures).withColumn("sound", computed_once(F.struct(*sound)))
-    return fenced.select(*PLACE_DAY, "sound.*")
+    return marked.withColumns(figures).select(*MONTH_KEY, "obs_date", *sound)
 
 
-def repair(history: DataFrame) -> DataFrame:
+def repair(history: DataFrame, keep_month_key: bool = False) -> DataFrame:
     """The usable rows in Celsius, without impossible values or spikes, and the high above the low.
 
     A spike is judged against the place's own calendar month, so a windy summit keeps its values.
     A row with no value left is dropped, so that another copy of its day can take its place.
+    With `keep_month_key` the rows keep `MONTH_KEY`, which spares `deduplicate` a shuffle and sort.
     """
     possible = {name: if_plausible(name, POSSIBLE_TEMPERATURE) for name in _TEMPERATURES}
     possible["wind_max"] = if_plausible("wind_max", POSSIBLE_WIND)
     rows = _without_spikes(in_celsius(history).withColumns(possible), tasks_for(history))
     high, low = F.col("temp_max"), F.col("temp_min")
-    return rows.select(
-        *PLACE_DAY,
+    return rows.where(has_a_measure()).select(
+        *(MONTH_KEY if keep_month_key else PLACE),
+        "obs_date",
         F.when(low > high, low).otherwise(high).alias("temp_max"),
         F.when(low > high, high).otherwise(low).alias("temp_min"),
         "wind_max",
-    ).where(has_a_measure())
+    )
