@@ -105,9 +105,9 @@ def detect(source: DataFrame, profile: DataFrame, rules: AnomalyRules = DEFAULT_
     return anomalies.select(*schemas.ANOMALY.names, *arrival)
 
 
-def anomaly_messages(anomalies: DataFrame) -> DataFrame:
-    """Anomalies as messages for the anomaly topic."""
-    return to_messages(anomalies, *schemas.ANOMALY_PAYLOAD.names)
+def anomaly_messages(anomalies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Anomalies as messages for the anomaly topic, followed by their columns `keep`."""
+    return to_messages(anomalies, *schemas.ANOMALY_PAYLOAD.names, keep=keep)
 
 
 def parse_anomalies(messages: DataFrame) -> DataFrame:

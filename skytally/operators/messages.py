@@ -1,5 +1,7 @@
 """From JSON messages to typed rows and back. Everything here works on batches and streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,12 +48,14 @@ def to_messages(
     *fields: ColumnOrName,
     message_id: ColumnOrName = "reading_id",
     arrived_at: ColumnOrName = "arrived_at",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One message per row, with a JSON object of `fields` as its payload."""
+    """One message per row, with a JSON object of `fields` as its payload and the columns `keep`."""
     return rows.select(
         as_column(message_id).alias("message_id"),
         as_column(arrived_at).alias("arrived_at"),
         json_object(*fields).alias("payload"),
+        *keep,
     )
 
 

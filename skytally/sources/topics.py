@@ -77,11 +77,15 @@ def _check_start(start: str) -> None:
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic kept as Parquet files. It is filled either by batches or by one stream."""
+    """A topic kept as Parquet files. It is filled either by batches or by one stream.
+
+    A stream stores its `extra_columns` beside each message. The topic's consumers do not read them.
+    """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    extra_columns: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
         return _MESSAGES.read(self.spark, self.path)
@@ -104,7 +108,8 @@ class FileTopic:
         _MESSAGES.write(messages, self.path)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        return _MESSAGES.sink(messages, self.path)
+        stored = messages.select(*MESSAGE.names, *self.extra_columns)
+        return Layout(stored.schema).sink(stored, self.path)
 
     def _last_written(self) -> str:
         files = self.spark.read.format("binaryFile").load(self.path)

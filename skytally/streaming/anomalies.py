@@ -1,12 +1,12 @@
 """Streams that hold live readings against the history: anomalies and broken records."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally import schemas
 from skytally.operators import anomalies
@@ -18,7 +18,7 @@ from skytally.schemas import INSTANT, INT, LONG, NUMBER, PLACE_KEY, PLACE_MONTH,
 from skytally.sources import layouts
 from skytally.sources.archive import Archive
 from skytally.sources.layouts import Layout
-from skytally.sources.topics import Topic
+from skytally.sources.topics import FileTopic, Topic
 from skytally.sources.versioned import VersionedTable, Versions
 from skytally.streaming.running import StreamRun
 
@@ -49,12 +49,20 @@ def start_detection(
     The run works on a copy of `profile` taken at its start. Pass the queries to `run_to_end`,
     which ends them all when one fails.
     """
+
+    def to_topic(rows: DataFrame) -> DataStreamWriter:
+        return topic.sink(anomalies.anomaly_messages(rows))
+
+    def to_archive(rows: DataFrame) -> DataStreamWriter:
+        return archive.sink(anomalies.with_archive_period(rows))
+
     found = anomalies.detect(graded_readings(source, _JUDGED_FIELDS), profile, rules)
-    return run.share(
-        found,
-        to_topic=lambda rows: topic.sink(anomalies.anomaly_messages(rows)),
-        to_archive=lambda rows: archive.sink(anomalies.with_archive_period(rows)),
-    )
+    # Kafka may repeat a message, and progress that was saved against a copy holds only for that.
+    if not isinstance(topic, FileTopic) or run.shared_copy.exists():
+        return run.share(found, to_topic=to_topic, to_archive=to_archive)
+    typed = tuple(schemas.ANOMALY.names)
+    messages = anomalies.anomaly_messages(found, keep=typed)
+    return run.share(messages, via=replace(topic, extra_columns=typed), to_archive=to_archive)
 
 
 def start_record_watch(

@@ -12,7 +12,7 @@ from skytally.session import FOLDER_WRITING, unless_chosen
 from skytally.sources.files import Location
 from skytally.sources.layouts import STREAM_LOG, Layout
 from skytally.sources.scratch import cached
-from skytally.sources.topics import stream_parquet
+from skytally.sources.topics import FileTopic, stream_parquet
 from skytally.sources.versioned import VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -61,17 +61,27 @@ class StreamRun:
             started.pop_all()
         return queries
 
+    @property
+    def shared_copy(self) -> Location:
+        """The folder beside the checkpoint in which `share` keeps its rows."""
+        return Location(self.spark, self.checkpoint) / "shared"
+
     def share(
-        self, rows: DataFrame, **sinks: Callable[[DataFrame], DataStreamWriter]
+        self,
+        rows: DataFrame,
+        via: FileTopic | None = None,
+        **sinks: Callable[[DataFrame], DataStreamWriter],
     ) -> list[StreamingQuery]:
         """Compute costly `rows` once, into Parquet beside the checkpoint, and fan out from there.
 
+        With `via`, the rows are published to that topic, whose files take the place of the copy.
         Every step is exactly once. Unless the run goes on, this waits for the first to catch up.
         """
-        shared = Location(self.spark, self.checkpoint) / "shared"
+        shared = Location(self.spark, via.path) if via else self.shared_copy
         (shared / STREAM_LOG).make_folder()
+        writer = via.sink(rows) if via else Layout(rows.schema).sink(rows, shared.path)
         with ExitStack() as started:
-            first = self.part("sharing").start(Layout(rows.schema).sink(rows, shared.path))
+            first = self.part("sharing").start(writer)
             started.callback(first.stop)
             if not self.every:
                 first.awaitTermination()
