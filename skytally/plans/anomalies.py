@@ -48,7 +48,7 @@ def stream_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FileTopic(spark, f"{job.output}/anomaly_topic")
     archive = Archive(spark, f"{job.output}/anomalies", layouts.ANOMALY_ARCHIVE)
     run_to_end(*streams.start_detection(job.source, stored, topic, archive, job.run))
-    return archive.read().select(*schemas.ANOMALY.names)
+    return archive.read(all_places=True).select(*schemas.ANOMALY.names)
 
 
 def stream_anomalies_profile_swap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,8 +87,8 @@ class SpeedLayer:
     def account(self) -> DataFrame:
         """Per country and city, the readings, alerts and anomalies that the archives hold."""
         levels = [scale.column for scale in SCALES]
-        readings = self.reading_archive.read().select(*PLACE, "event_time", *levels)
-        found = self.anomaly_archive.read().select(*PLACE, "variable")
+        readings = self.reading_archive.read(all_places=True).select(*PLACE, "event_time", *levels)
+        found = self.anomaly_archive.read(all_places=True).select(*PLACE, "variable")
         return (
             readings.unionByName(found, allowMissingColumns=True)
             .groupBy(*PLACE)
